@@ -1,0 +1,18 @@
+"""Small tables of constants, such as the parameters of a model."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from accountloom.sources.schemas import Fields, ddl
+
+
+def constant_rows(spark: SparkSession, rows: Iterable[Sequence], fields: Fields) -> DataFrame:
+    """A few rows as a literal in the plan. Unlike ``createDataFrame``, this starts no workers."""
+    text = json.dumps([dict(zip(fields, row)) for row in rows])
+    records = F.from_json(F.lit(text), f"array<struct<{ddl(fields)}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(records))
