@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping
 from datetime import date
 
@@ -45,7 +46,8 @@ def sql_constant(value: object) -> str:
         case None:
             return "NULL"
         case str():
-            return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+            # An unescaped ${name} would be replaced by the setting of that name.
+            return "'" + re.sub(r"[\\'{]", r"\\\g<0>", value) + "'"
         case date():
             return f"DATE '{value.isoformat()}'"
         case float():

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from hashlib import sha256
+from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -27,13 +28,27 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file; fails if the path is taken."""
+    """Create a small text file, which appears under its name only once it is complete."""
     filesystem, location = _resolve(spark, path)
-    stream = filesystem.create(location, False)
+    folder, name = path.rsplit("/", 1)
+    _, draft = _resolve(spark, f"{folder}/.{name}.{uuid4().hex}")
+    stream = filesystem.create(draft, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+    if not filesystem.rename(draft, location):
+        raise FileExistsError(path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    filesystem, location = _resolve(spark, path)
+    stream = filesystem.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
 
 
 def fingerprint(spark: SparkSession, *paths: str) -> str:

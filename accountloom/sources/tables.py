@@ -7,6 +7,7 @@ marked it with ``_SUCCESS``. Nothing is overwritten or deleted. A table has one
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -213,7 +214,6 @@ class HistoryTable:
     path: str
     ids: Sequence[str]
     date_column: str
-    schema: StructType | None = None
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> DataFrame:
         """Add the records that are not stored yet, and return all that this load has added.
@@ -223,18 +223,25 @@ class HistoryTable:
         """
         load_id = load_id or uuid4().hex
         new = rows.dropDuplicates(list(self.ids)).withColumn("load_id", F.lit(load_id))
-        self.schema = new.schema
         nearby = F.lit(True)
-        if filesystem.exists(self.spark, self.path):
+        if filesystem.exists(self.spark, self._schema_path):
             nearby = within_bounds_of(rows, self.date_column, *self.ids)
             stored = self.read().where(nearby).select(*self.ids)
-            new = new.join(stored, list(self.ids), "left_anti")
+            new = new.join(stored, list(self.ids), "left_anti").select(*new.columns)
+        else:
+            filesystem.write_text(self.spark, self._schema_path, new.schema.json())
         PARQUET.write(new.hint("rebalance", self.date_column), self.path, [self.date_column])
         return self.read().where(nearby & (F.col("load_id") == load_id)).select(*rows.columns)
 
     def read(self) -> DataFrame:
         """All records, each with the ``load_id`` that brought it."""
-        return PARQUET.read(self.spark, self.path, schema=self.schema)
+        schema = json.loads(filesystem.read_text(self.spark, self._schema_path))
+        return PARQUET.read(self.spark, self.path, schema=StructType.fromJson(schema))
+
+    @property
+    def _schema_path(self) -> str:
+        # Until the first record comes, there is no data file to take the schema from.
+        return f"{self.path}/_schema.json"
 
 
 def within_bounds_of(rows: DataFrame, *columns: str) -> Column:
