@@ -73,6 +73,6 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
     return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))
 
 
-def first_name_where(conditions: Mapping[str, Column]) -> Column:
+def first_that_holds(conditions: Mapping[str, Column]) -> Column:
     """The first name whose condition holds, or null if none does."""
     return F.coalesce(*(F.when(holds, name) for name, holds in conditions.items()))

@@ -18,7 +18,7 @@ RESTRICTED_FIELDS = ("industry", "annual_revenue", "phone", "open_deal_amount")
 
 
 def visible_accounts(grants: DataFrame, accounts: DataFrame, opportunities: DataFrame) -> DataFrame:
-    """One row per reader and granted account; a restricted field is null unless a grant opens it."""
+    """One row per reader and granted account; restricted fields are null unless granted too."""
     rights = grants.groupBy("reader_id", "account_id").agg(
         *(
             F.bool_or(F.array_contains("readable_fields", name)).alias(f"sees_{name}")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accountloom.functions.people import is_shared_mailbox
-from accountloom.functions.text import is_filled
+from accountloom.functions.text import blank_to_null, is_filled
 from accountloom.operators.groups import newest_records
 from accountloom.operators.joins import stack
 
@@ -47,10 +47,11 @@ def feed_parties(feed: DataFrame, source: str) -> DataFrame:
 
 
 def all_parties(contacts: DataFrame, web: DataFrame, product: DataFrame) -> DataFrame:
-    """Every party of the three sources, with the ``email`` and ``phone`` it can be matched by."""
+    """Every party of the three sources, with its ``phone`` and its non-blank ``email``."""
     addresses = feed_rows(web, product).where(is_filled("email")).select("email", "source_name")
     outside = addresses.distinct().withColumn("party_id", party_id(F.col("source_name"), "email"))
-    inside = contact_parties(contacts).select("party_id", "source_name", "email", "phone")
+    email = blank_to_null("email").alias("email")
+    inside = contact_parties(contacts).select("party_id", "source_name", email, "phone")
     return stack([inside, outside])
 
 

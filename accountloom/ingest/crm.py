@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from accountloom.functions.text import first_name_where, is_blank
+from accountloom.functions.text import first_that_holds, is_blank
 from accountloom.operators.joins import skew_join, stack
 from accountloom.session import side_by_side
 from accountloom.sources.store import Store
@@ -76,7 +76,7 @@ def _load(
     store: Store, object_type: str, rows: DataFrame, faults: Mapping[str, Column]
 ) -> DataFrame:
     columns = [name for name in rows.columns if not name.startswith("_")]
-    checked = rows.withColumn("reason", first_name_where(faults))
+    checked = rows.withColumn("reason", first_that_holds(faults))
     loaded = store.load(f"crm/{object_type}", checked, columns, evidence=columns)
     return stack(loaded).selectExpr(
         f"'{object_type}' AS object_type",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accountloom.functions.numbers import count_true, or_false
@@ -29,14 +29,19 @@ def rank_for_upsell(trend: DataFrame) -> DataFrame:
     return ranked.select("account_id", "upsell_rank", *evidence.columns[1:])
 
 
-def recommended_actions(trend: DataFrame) -> DataFrame:
-    """One row per account and action that applies to it; priority 1 is the most urgent."""
-    by_priority = {
+def action_rules() -> dict[str, Column]:
+    """Each action and the condition on an account's trend row that calls for it, urgent first."""
+    return {
         "escalate": F.col("escalated_cases") >= SEVERAL_ESCALATIONS,
         "business_review": F.col("score_change") < 0,
         "propose_expansion": is_upsell_ready(),
         "send_case_study": F.expr(f"web_engagement >= {HIGH_WEB_ENGAGEMENT} AND open_deals = 0"),
     }
+
+
+def recommended_actions(trend: DataFrame) -> DataFrame:
+    """One row per account and action that applies to it; priority 1 is the most urgent."""
+    by_priority = action_rules()
     actions = trend.withColumn("action_name", F.explode(names_where(by_priority)))
     priority = F.array_position(literals(by_priority), F.col("action_name")).cast("int")
     return actions.select("account_id", "action_name", priority.alias("priority"), "health_score")

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
 from string import Formatter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accountloom.functions.companies import split_tags
-from accountloom.functions.text import names_where
+from accountloom.functions.text import first_that_holds, names_where
 from accountloom.health.segments import score_band
+from accountloom.insights.actions import action_rules
+from accountloom.insights.risk import rank_at_risk
 
 CONTEXT_TEMPLATE = """\
 Account: {account_name}
@@ -23,6 +26,14 @@ Last Login: {last_login_date}
 Open Cases: {open_cases} ({escalated_cases} escalated)
 Deals: {open_deals} open, total value {open_deal_amount}"""
 
+AT_RISK_TEMPLATE = """\
+{risk_rank}. {account_name}: health score {health_score}/100
+Adoption: {earlier_adoption} to {product_adoption} in 30 days
+Web Engagement: {earlier_web_engagement} to {web_engagement} in 30 days
+Urgency: {days_idle} days since the last login, {escalated_cases} escalated cases
+Next Step: {next_step}
+Contact: {email} ({title})"""
+
 MISSING_VALUE = "unknown"
 
 
@@ -58,6 +69,25 @@ def grounding_contexts(accounts: DataFrame, template: str = CONTEXT_TEMPLATE) ->
     )
 
 
+def at_risk_contexts(
+    trend: DataFrame, contacts: DataFrame, as_of: date, template: str = AT_RISK_TEMPLATE
+) -> DataFrame:
+    """For each At Risk account, a text that says why, how urgent, what next and with whom.
+
+    ``contacts`` holds the one person to approach at each account.
+    """
+    ranked = rank_at_risk(
+        trend,
+        as_of,
+        *("account_name", "product_adoption", "web_engagement"),
+        F.expr("product_adoption - adoption_change AS earlier_adoption"),
+        F.expr("web_engagement - web_change AS earlier_web_engagement"),
+        F.coalesce(first_that_holds(action_rules()), F.lit("none")).alias("next_step"),
+    )
+    facts = ranked.join(contacts.select("account_id", "email", "title"), "account_id", "left")
+    return facts.select("account_id", "risk_rank", fill_template(template).alias("context_text"))
+
+
 def fill_template(template: str) -> Column:
     """The text with each ``{column}`` replaced by its value. Values are never read as template."""
     parts = []

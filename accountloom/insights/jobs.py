@@ -42,7 +42,14 @@ def grounding_context(
 
 def at_risk_ranking(spark: SparkSession, input_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Rank all At Risk accounts by urgency, with four risk signals as evidence."""
-    return risk.rank_at_risk(_trend(RawTables(spark, input_dir), as_of), as_of)
+    trend = _trend(RawTables(spark, input_dir), as_of)
+    return risk.rank_at_risk(trend, as_of, *risk.risk_signals())
+
+
+def at_risk_context(spark: SparkSession, input_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Write the assistant's note on each At Risk account: why, how urgent, next step, contact."""
+    trend = _trend(RawTables(spark, input_dir), as_of)
+    return briefing.at_risk_contexts(trend, most_active_contact(spark, input_dir), as_of)
 
 
 def upsell_candidates(spark: SparkSession, input_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -12,7 +12,7 @@ from accountloom.functions.companies import website_host
 from accountloom.functions.crm import is_escalated, is_open_deal
 from accountloom.functions.events import COMPARISON_PAGES, PRICING_PAGES, is_view_of
 from accountloom.functions.numbers import count_true, or_false, total
-from accountloom.functions.text import fold
+from accountloom.functions.text import ColumnOrName, fold
 from accountloom.functions.times import day_of, days_since
 from accountloom.health.segments import is_at_risk
 from accountloom.operators.groups import newest_records
@@ -26,22 +26,29 @@ COMPETITOR_RESEARCH_DAYS = 7
 PRICING_QUIET_DAYS = 60
 
 
-def rank_at_risk(trend: DataFrame, as_of: date) -> DataFrame:
-    """The At Risk accounts by urgency: escalations first, then time idle, then the score."""
-    evidence = (
+def rank_at_risk(trend: DataFrame, as_of: date, *details: ColumnOrName) -> DataFrame:
+    """The At Risk accounts with the ``details`` asked for and their ``risk_rank``.
+
+    Urgency goes by escalated cases, then by the time since the last login, then by the score.
+    """
+    at_risk = (
         trend.where(is_at_risk())
         .withColumn("days_idle", days_since("last_login_date", as_of))
-        .select(
-            *("account_id", "health_score", "escalated_cases", "days_idle"),
-            or_false(F.col("adoption_change") < 0).alias("adoption_falling"),
-            or_false(F.col("days_idle") > STALE_LOGIN_DAYS).alias("login_stale"),
-            (F.col("escalated_cases") > 0).alias("has_escalation"),
-            or_false(F.col("web_change") < 0).alias("web_falling"),
-        )
+        .select("account_id", "health_score", "escalated_cases", "days_idle", *details)
     )
     urgency = [F.desc("escalated_cases"), F.desc_nulls_last("days_idle"), "health_score"]
-    ranked = number_rows(evidence, [*urgency, "account_id"], "risk_rank")
-    return ranked.select("account_id", "risk_rank", *evidence.columns[1:])
+    ranked = number_rows(at_risk, [*urgency, "account_id"], "risk_rank")
+    return ranked.select("account_id", "risk_rank", *at_risk.columns[1:])
+
+
+def risk_signals() -> list[Column]:
+    """The four signs of risk, as details for :func:`rank_at_risk`; false where data is lacking."""
+    return [
+        or_false(F.col("adoption_change") < 0).alias("adoption_falling"),
+        or_false(F.col("days_idle") > STALE_LOGIN_DAYS).alias("login_stale"),
+        (F.col("escalated_cases") > 0).alias("has_escalation"),
+        or_false(F.col("web_change") < 0).alias("web_falling"),
+    ]
 
 
 def deals_at_risk(scored: DataFrame, opportunities: DataFrame) -> DataFrame:

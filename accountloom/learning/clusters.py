@@ -42,7 +42,7 @@ def fit_centres(rows: DataFrame, columns: Sequence[str], k: int, seed: int) -> l
 def with_nearest_centre(
     rows: DataFrame, columns: Sequence[str], centres: Sequence[Centre]
 ) -> DataFrame:
-    """Add ``cluster_id``, the position of the nearest centre, and the ``squared_distance`` to it."""
+    """Add ``cluster_id``, the position of the nearest centre, and its ``squared_distance``."""
     distances = ", ".join(
         " + ".join(f"pow({name} - {value!r}D, 2)" for name, value in zip(columns, centre))
         for centre in centres

@@ -26,7 +26,7 @@ MAX_PASSES = 100
 
 
 class UnfinishedComponents(RuntimeError):
-    """The graph did not contract in the allowed number of passes, so no labels are returned."""
+    """The graph did not shrink enough in the allowed number of passes."""
 
 
 def connected_components(
@@ -63,14 +63,14 @@ def cluster_by_shared_keys(
     edges than it has rows. List the key that links most rows first: it is resolved by plain
     aggregation, and only the links that other keys add on top of it enter the graph.
     """
-    holders = F.count("*")
-    is_link = holders > 1 if max_holders is None else holders.between(2, max_holders)
+    is_rare = F.lit(True) if max_holders is None else F.count("*") <= max_holders
 
     def hubs(members: DataFrame, key: str, member: str) -> DataFrame:
-        groups = members.groupBy(key).agg(
-            F.min(member).alias("_hub"), F.max(member).alias("_last"), is_link.alias("_is_link")
-        )
-        return groups.where("_is_link AND _hub <> _last").select(key, "_hub")
+        # Nulling the key after the aggregate keeps its null check from being pushed into the
+        # input, which then has the same plan on both sides of the join and is computed once.
+        linking_key = F.when(is_rare & (F.min(member) < F.max(member)), F.col(key))
+        groups = members.groupBy(key).agg(linking_key.alias("_key"), F.min(member).alias("_hub"))
+        return groups.where("_key IS NOT NULL").select(F.col("_key").alias(key), "_hub")
 
     main_key, *other_keys = keys
     grouped = (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,20 +13,28 @@ from accountloom.sources.tables import Table
 
 @dataclass(frozen=True)
 class FederatedTable:
-    """An outside table, registered by its location and only ever read.
+    """An outside table that is only ever read.
+
+    ``live`` opens the table as it is now. Any Spark reader will do, such as ``spark.table`` or a
+    partitioned ``spark.read.jdbc``; filters and column choices are pushed down to it.
 
     The cache is a written copy. A copy kept with ``persist`` would not do: Spark recomputes lost
     blocks from the source, which would let changes in without a refresh.
     """
 
-    location: str
+    live: Callable[[], DataFrame]
     cache: Table
-    schema: str | None = None
-    file_format: FileFormat = PARQUET
 
-    def live(self) -> DataFrame:
-        """The table as it is now. Filters and column choices are pushed down to it."""
-        return self.file_format.read(self.cache.spark, self.location, schema=self.schema)
+    @classmethod
+    def at(
+        cls,
+        location: str,
+        cache: Table,
+        schema: str | None = None,
+        file_format: FileFormat = PARQUET,
+    ) -> FederatedTable:
+        """Register a table of files by its location."""
+        return cls(lambda: file_format.read(cache.spark, location, schema=schema), cache)
 
     def cached(self) -> DataFrame:
         """The table as it was at the last refresh; the first use fills the cache."""

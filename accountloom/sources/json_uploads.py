@@ -27,7 +27,8 @@ def json_records(uploads: DataFrame, file_name: str, fields: Fields) -> DataFram
     # Inside an outer array, it reaches the closing null only if the text is exactly one array.
     wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
     parsed = F.from_json(wrapped, f"array<array<struct<{ddl(fields)}>>>", _STRICT)
-    is_whole = "size(parsed) = 2 AND get(parsed, 1) IS NULL AND forall(parsed[0], r -> isnotnull(r))"
+    is_one_array = "size(parsed) = 2 AND get(parsed, 1) IS NULL"
+    is_whole = f"{is_one_array} AND forall(parsed[0], item -> item IS NOT NULL)"
     return (
         uploads.where(F.col("file_name") == file_name)
         .withColumn("parsed", parsed)

@@ -42,3 +42,18 @@ class RawTables:
             ]
         if problems:
             raise InputSchemaError("; ".join(problems))
+
+
+def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The UTF-8 files in a folder and below it, in the shape of the ``upload_files`` table.
+
+    A file's id is derived from its path, and its upload time is when it was last modified.
+    """
+    files = FileFormat("binaryFile", {"recursiveFileLookup": "true"}).read(spark, folder)
+    return files.selectExpr(
+        "xxhash64(path) AS file_id",
+        "substring_index(path, '/', -1) AS file_name",
+        "TIMESTAMP_NTZ '1970-01-01' + unix_micros(modificationTime) * INTERVAL 1 MICROSECOND"
+        " AS uploaded_at",
+        "string(content) AS file_text",
+    )

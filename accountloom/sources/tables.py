@@ -137,15 +137,29 @@ class UpsertTable(Table):
         ``before`` gives the table as it was before the upsert with that label.
         """
         versions = list(takewhile(lambda version: version.label != before, self._current()))
-        rows = self._read(versions)
-        if only is not None:
-            rows = rows.join(only, only.columns, "left_semi")
-        if len(versions) > 1:
-            rows = latest_per_key(rows, self.keys, [*self.version, "_write_no"])
-        return rows.drop("_write_no")
+        keys = list(self.keys)
+
+        def stored(some: Sequence[Version]) -> DataFrame:
+            rows = self._read(some)
+            return rows if only is None else rows.join(only, only.columns, "left_semi")
+
+        def winners(rows: DataFrame) -> DataFrame:
+            return latest_per_key(rows, keys, [*self.version, "_write_no"])
+
+        if len(versions) <= 1:
+            merged = stored(versions)
+        elif only is not None or not versions[0].is_full:
+            merged = winners(stored(versions))
+        else:
+            # Rows of the full copy that nothing has changed need not be shuffled.
+            full, changes = stored(versions[:1]), stored(versions[1:])
+            contested = full.join(changes, keys, "left_semi").unionByName(changes)
+            merged = full.join(changes, keys, "left_anti").unionByName(winners(contested))
+        return merged.drop("_write_no")
 
     def _write(self, rows: DataFrame, version: Version) -> None:
-        super()._write(rows.withColumn("_write_no", F.lit(version.number)), version)
+        keys_first = rows.select(*dict.fromkeys([*self.keys, *rows.columns]))
+        super()._write(keys_first.withColumn("_write_no", F.lit(version.number)), version)
 
 
 @dataclass(kw_only=True)
@@ -221,13 +235,14 @@ class HistoryTable:
         If a load is stopped and repeated under the same ``load_id``, the result includes what
         the first try stored, so that nothing computed from it is lost.
         """
-        load_id = load_id or uuid4().hex
-        new = rows.dropDuplicates(list(self.ids)).withColumn("load_id", F.lit(load_id))
+        ids, load_id = list(self.ids), load_id or uuid4().hex
+        new = rows.dropDuplicates(ids).withColumn("load_id", F.lit(load_id))
         nearby = F.lit(True)
         if filesystem.exists(self.spark, self._schema_path):
             nearby = within_bounds_of(rows, self.date_column, *self.ids)
-            stored = self.read().where(nearby).select(*self.ids)
-            new = new.join(stored, list(self.ids), "left_anti").select(*new.columns)
+            # Looking the load's ids up first lets Spark scan the history instead of shuffling it.
+            known = self.read().where(nearby).join(new, ids, "left_semi")
+            new = new.join(known, ids, "left_anti").select(*new.columns)
         else:
             filesystem.write_text(self.spark, self._schema_path, new.schema.json())
         PARQUET.write(new.hint("rebalance", self.date_column), self.path, [self.date_column])

@@ -53,7 +53,7 @@ def stream_activity_30d(
 def stream_identity_links(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Tie the people in the event stream to CRM contacts and track their first and last activity."""
+    """Tie the people in the event stream to CRM contacts, and track when they were active."""
     raw, store = RawTables(spark, input_dir), Store(spark, output_dir)
     events = stream_table(raw, "activity_events", store)
     return catch_up(events, IdentityLinks(store, raw["crm_contacts"]), store)

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from accountloom.functions.text import is_filled
 from accountloom.functions.times import day_of
 from accountloom.health.score import SCORES, STANDARD_FORMULA
-from accountloom.health.signals import AccountBook, account_users, crm_signals, with_user_signals
+from accountloom.health.signals import (
+    USER_LEVELS,
+    AccountBook,
+    account_users,
+    crm_signals,
+    with_user_signals,
+)
 from accountloom.model.profiles import CONTACT_VERSION, contact_profiles, extract_versions
 from accountloom.operators.groups import FEED_VERSION
 from accountloom.operators.joins import skew_join, stack
@@ -42,7 +48,7 @@ class LiveScores:
     def __init__(self, store: Store) -> None:
         self.spark = store.spark
         self.scores = store.upserts(self.name, ["account_id"])
-        self.snapshots = store.history("live_score_snapshots", ["batch", "account_id"], "score_date")
+        self.snapshots = store.history("live_score_history", ["batch", "account_id"], "score_date")
         self.accounts = store.table("live_score_inputs/accounts")
         self.contacts = contact_profiles(store, "live_score_inputs/contacts")
         self.web = store.upserts("live_score_inputs/web", ["user_email"], FEED_VERSION)
@@ -52,15 +58,15 @@ class LiveScores:
         """Score all accounts from the book's CRM tables alone, unless that has been done."""
         if self.scores.exists():
             return
+        signals = crm_signals(replace(book, accounts=book.accounts.select("account_id")))
+        contacts = extract_versions(book.contacts).select(*_CONTACT_COLUMNS)
         accounts, _ = together(
             self.spark,
-            lambda: self.accounts.replace(
-                crm_signals(replace(book, accounts=book.accounts.select("account_id")))
-            ),
-            lambda: self.contacts.replace(extract_versions(book.contacts).select(*_CONTACT_COLUMNS)),
+            lambda: self.accounts.replace(signals),
+            lambda: self.contacts.replace(contacts),
         )
-        nobody = account_users(book.contacts.limit(0), book.web, book.product)
-        self.scores.replace(_scores(accounts, nobody))
+        without_users = accounts.withColumns(dict.fromkeys(USER_LEVELS, F.lit(None)))
+        self.scores.replace(_scores(without_users))
 
     def apply(self, batch: DataFrame, load_id: str) -> None:
         """Store the changes of one batch, then the new scores of the accounts they touch."""
@@ -71,15 +77,16 @@ class LiveScores:
         def records_of(feed: Feed) -> DataFrame:
             return rows_of(feed.name).where(is_filled(feed.key)).select(*feed.fields, *FEED_VERSION)
 
+        versions = rows_of(CONTACT_UPDATES).select(*_CONTACT_COLUMNS)
         web, product, updates, last_arrival = together(
             self.spark,
             lambda: self.web.upsert(records_of(WEB), load_id),
             lambda: self.product.upsert(records_of(PRODUCT), load_id),
-            lambda: self.contacts.upsert(rows_of(CONTACT_UPDATES).select(*_CONTACT_COLUMNS), load_id),
+            lambda: self.contacts.upsert(versions, load_id),
             lambda: batch.agg(day_of(F.max("received_at"))).first()[0],
         )
         emails = stack([web, product]).selectExpr("user_email AS email")
-        touched = materialize(self._touched_accounts(emails, updates.select("contact_id"), load_id))
+        touched = self._touched_accounts(emails, updates.select("contact_id"), load_id)
         rescored = self.scores.upsert(self._rescore(touched), load_id)
         dated = rescored.withColumns(
             {"batch": F.lit(load_id), "score_date": F.lit(last_arrival).cast("date")}
@@ -97,15 +104,15 @@ class LiveScores:
             self.contacts.read(only=updated, before=load_id),
             self.contacts.read(only=updated),
         ]
-        return stack(contacts).select("account_id").distinct()
+        return materialize(stack(contacts).select("account_id").distinct())
 
     def _rescore(self, touched: DataFrame) -> DataFrame:
         contacts = skew_join(self.contacts.read(), touched, "account_id", "left_semi")
         emails = contacts.selectExpr("email AS user_email").distinct()
         users = account_users(contacts, self.web.read(only=emails), self.product.read(only=emails))
-        return _scores(self.accounts.read().join(touched, "account_id", "left_semi"), users)
+        accounts = self.accounts.read().join(touched, "account_id", "left_semi")
+        return _scores(with_user_signals(accounts, users))
 
 
-def _scores(accounts: DataFrame, users: DataFrame) -> DataFrame:
-    scored = with_user_signals(accounts, users).withColumns(STANDARD_FORMULA.scores())
-    return scored.select("account_id", *SCORES)
+def _scores(signals: DataFrame) -> DataFrame:
+    return signals.withColumns(STANDARD_FORMULA.scores()).select("account_id", *SCORES)

@@ -7,12 +7,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from accountloom.dates import AS_OF
+from accountloom.operators.joins import stack
 from accountloom.operators.sampling import draw_member, sample_exact, sample_per_group
-from accountloom.sources.files import CSV
+from accountloom.session import side_by_side
+from accountloom.sources import filesystem
+from accountloom.sources.files import CSV, PARQUET
 from accountloom.sources.raw import RawTables
 from accountloom.sources.scratch import materialize
 from accountloom.sources.store import Store
 from accountloom.synthetic import cohorts, crm, feeds
+from accountloom.synthetic.dataset import raw_tables_for
 
 CRM_SEED = 42
 FEED_SEED = 99
@@ -118,6 +122,29 @@ def synth_firmographic(
     return _deliver(Store(spark, output_dir), "firmographic_enrichment", profiles)
 
 
+def synth_raw_tables(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    seed: int = CRM_SEED,
+    as_of: date = AS_OF,
+) -> DataFrame:
+    """Grow the account table into all inputs of a full refresh, and count their rows.
+
+    The tables go to ``synthetic/raw``, which can be given to other jobs as their input. A table
+    that is complete there is kept, so a stopped run can be continued.
+    """
+    target = RawTables(spark, Store(spark, output_dir).path("synthetic/raw"))
+    tables = raw_tables_for(RawTables(spark, input_dir)["crm_accounts"], seed, as_of)
+
+    def write(name: str) -> DataFrame:
+        if not filesystem.exists(spark, f"{target.path(name)}/_SUCCESS"):
+            PARQUET.write(tables[name], target.path(name))
+        return target[name].selectExpr(f"'{name}' AS table_name", "count(*) AS row_count")
+
+    return stack(side_by_side(spark, write, tables))
+
+
 def _deliver(store: Store, name: str, records: DataFrame) -> DataFrame:
     """Write the records as CSV. They are not read back from it, as CSV turns '' into null."""
     records = materialize(records)

@@ -97,7 +97,7 @@ def csv_records(files: list[dict], feed: Feed, aliases: dict | None = None) -> I
     """The records of all uploads of a feed."""
     for file in (file for file in files if file["file_name"] == feed.file_name):
         header = csv_header(file)
-        labels = {name: name if name in header else (aliases or {}).get(name) for name in feed.fields}
+        labels = {n: n if n in header else (aliases or {}).get(n) for n in feed.fields}
         field_at = {header.index(label): name for name, label in labels.items() if label in header}
         for line_no, line in enumerate(re.split("\r?\n", file["file_text"]), start=1):
             if line_no == 1 or not line:

@@ -11,6 +11,7 @@ from datetime import date, datetime, timedelta
 from random import Random
 
 from accountloom.functions.crm import DEPARTMENT_BY_TITLE, PROBABILITY_BY_STAGE
+from accountloom.ingest.uploads import PRODUCT_HEADER_ALIASES
 from accountloom.sources.schemas import FEEDS, Feed
 
 BLANKS = [None, "", "  "]
@@ -137,7 +138,8 @@ class _Builder(Random):
         }
 
     def contact(self, contact_id: str) -> dict:
-        phone = self.choice(["555-01{:02}", "(555) 01{:02}", "55501{:02}"])
+        number = self.randrange(99)
+        phone = self.choice(["555-01{:02}", "(555) 01{:02}", "55501{:02}"]).format(number)
         return {
             "contact_id": contact_id,
             "account_id": self.account_ref(),
@@ -145,7 +147,7 @@ class _Builder(Random):
             "last_name": self.text(LAST_NAMES),
             "title": self.text([*DEPARTMENT_BY_TITLE, "cto", " CTO ", *TEXTS[:4]]),
             "email": self.email(),
-            "phone": self.rarely(phone.format(self.randrange(99)), "000-0000", "000 0000", "12-3456"),
+            "phone": self.rarely(phone, "000-0000", "000 0000", "12-3456"),
             "department": self.text(["Data", "General", *TEXTS]),
             "modified_at": self.choice(ANCHORS[:3]),
         }
@@ -275,7 +277,7 @@ class _Builder(Random):
         header = self.sample(list(feed.fields), len(feed.fields) - self.rarely(0, 1, 2, 4))
         extras = ["note", "email", "adoption_score", "", feed.key, feed.key.upper()]
         header += self.rarely([], self.sample(extras, 3))
-        renamed = self.rarely({}, {"user_email": "email", "feature_adoption_score": "adoption_score"})
+        renamed = self.rarely({}, PRODUCT_HEADER_ALIASES)
         self.shuffle(header)
 
         def cell(name: str) -> str:
@@ -298,4 +300,5 @@ class _Builder(Random):
             members = [f"{json.dumps(name)}: {self.choice(JSON_VALUES)}" for name in chosen]
             return "{" + ",\n ".join(members + self.rarely([], ['"more": [{"a": 1.0}]'])) + "}"
 
-        return self.choice(["[", " \n[\n"]) + ",".join(record() for _ in range(self.randrange(6))) + "]"
+        records = ",".join(record() for _ in range(self.randrange(6)))
+        return self.choice(["[", " \n[\n"]) + records + "]"

@@ -36,12 +36,10 @@ def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
     """Rows of a raw table. A missing id or time is filled in; other missing values are null."""
     fields = RAW_TABLES[name]
     id_column = next(iter(fields))
-    defaults = {key: datetime(2025, 1, 1) for key, kind in fields.items() if kind == "timestamp_ntz"}
+    id_of = "id{:03}".format if fields[id_column] == "string" else int
+    defaults = {key: datetime(2025, 1, 1) for key in fields if fields[key] == "timestamp_ntz"}
     defaults.update(snapshot_date=date(2025, 3, 31), channel="web")
-    filled = [
-        {id_column: f"id{number:03}" if fields[id_column] == "string" else number, **defaults, **row}
-        for number, row in enumerate(rows)
-    ]
+    filled = [{id_column: id_of(number), **defaults, **row} for number, row in enumerate(rows)]
     schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in fields.items()])
     return pa.Table.from_pylist(filled, schema)
 

@@ -11,7 +11,8 @@ from tests.support import run_sql
 
 
 def test_reach_is_close_to_the_exact_count(spark, any_dir):
-    exact = {row[:2]: row[2:] for row in run_sql(any_dir, cross_check_sql("exact_reach")).fetchall()}
+    counts = run_sql(any_dir, cross_check_sql("exact_reach")).fetchall()
+    exact = {row[:2]: row[2:] for row in counts}
     estimates = jobs.domain_reach_approx(spark, any_dir).collect()
     assert sorted(row[:2] for row in estimates) == sorted(exact)
     for domain, period, estimate, last_event_date in estimates:
@@ -51,8 +52,8 @@ def test_percentiles_are_close_in_rank(spark, any_dir):
 
 def test_percentiles_of_a_large_industry(spark):
     users = spark.range(50_000).selectExpr(
-        *("'a' AS account_id", "string(id) AS email", "string(id) AS user_email", "id AS record_id"),
-        *("current_date() AS snapshot_date", "id * id AS api_calls_30d"),
+        *("'a' AS account_id", "string(id) AS email", "string(id) AS user_email"),
+        *("id AS record_id", "current_date() AS snapshot_date", "id * id AS api_calls_30d"),
         *("NULL AS feature_adoption_score", "double('NaN') AS data_volume_gb"),
     )
     accounts = spark.sql("SELECT 'a' AS account_id, 'Retail' AS industry")

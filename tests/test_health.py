@@ -1,5 +1,7 @@
 """The health score on cases that were worked out by hand."""
 
+from collections import defaultdict
+from collections.abc import Sequence
 from datetime import date, datetime
 from typing import NamedTuple
 
@@ -13,73 +15,67 @@ from accountloom.health.signals import AccountBook
 from tests.support import bag, read_tables, reports
 
 
-class Case(NamedTuple):
-    contacts: int
-    adoption: list[int]
-    visits: list[tuple[int, int]]
-    statuses: list[str | None]
-    deals: list[tuple[str, int]]
+class Account(NamedTuple):
+    contacts: int = 1
+    adoption: Sequence[int] = ()
+    visits: Sequence[tuple[int, int]] = ()
+    statuses: Sequence[str | None] = ()
+    deals: Sequence[tuple[str, int]] = ()
+
+
+class Outcome(NamedTuple):
     scores: tuple[int, ...]
     flat_join_score: int
     segment: str | None
 
 
 OPEN = "Qualification"
-CASES = {
-    "repeated cases": Case(
-        3, [60, 75], [(100, 1), (200, 2), (300, 3)], ["New"], [(OPEN, 80), (OPEN, 20)],
-        (68, 53, 85, 50, 65), 50, "Healthy",
-    ),
-    "no data": Case(0, [], [], [], [], (0, 0, 100, 0, 20), 40, "At Risk"),
-    "escalation": Case(1, [50], [(0, 0)], ["Escalated"], [(OPEN, 30)], (50, 0, 60, 30, 38), 38, "At Risk"),
-    "caps": Case(1, [20], [(1000, 9)], ["Escalated"] * 3, [], (20, 100, 0, 0, 28), 28, "At Risk"),
-    "tie": Case(1, [45], [(75, 0)], [], [], (45, 8, 100, 0, 40), 40, "Healthy"),
-    "mean before cap": Case(
-        2, [80], [(1000, 6), (0, 0)], ["Closed", None], [], (80, 100, 100, 0, 72), 72, "Healthy"
+ACCOUNTS = {
+    "repeated cases": Account(
+        3, [60, 75], [(100, 1), (200, 2), (300, 3)], ["New"], [(OPEN, 80), (OPEN, 20)]
     ),
-    "no open deal": Case(1, [90], [(500, 3)], [], [("Closed Won", 100)], (90, 100, 100, 0, 76), 76, None),
-    "ready": Case(1, [90], [(500, 3)], [], [(OPEN, 20)], (90, 100, 100, 20, 80), 80, "Upsell Ready"),
+    "no data": Account(0),
+    "escalation": Account(1, [50], [(0, 0)], ["Escalated"], [(OPEN, 30)]),
+    "caps": Account(1, [20], [(1000, 9)], ["Escalated"] * 3),
+    "tie": Account(1, [45], [(75, 0)]),
+    "mean before cap": Account(2, [80], [(1000, 6), (0, 0)], ["Closed", None]),
+    "no open deal": Account(1, [90], [(500, 3)], deals=[("Closed Won", 100)]),
+    "ready": Account(1, [90], [(500, 3)], deals=[(OPEN, 20)]),
+}
+CASES = {
+    "repeated cases": Outcome((68, 53, 85, 50, 65), 50, "Healthy"),
+    "no data": Outcome((0, 0, 100, 0, 20), 40, "At Risk"),
+    "escalation": Outcome((50, 0, 60, 30, 38), 38, "At Risk"),
+    "caps": Outcome((20, 100, 0, 0, 28), 28, "At Risk"),
+    "tie": Outcome((45, 8, 100, 0, 40), 40, "Healthy"),
+    "mean before cap": Outcome((80, 100, 100, 0, 72), 72, "Healthy"),
+    "no open deal": Outcome((90, 100, 100, 0, 76), 76, None),
+    "ready": Outcome((90, 100, 100, 20, 80), 80, "Upsell Ready"),
 }
 
 
 @pytest.fixture
 def worked(raw_of):
-    """One account per case, named after it."""
-
-    def rows(values_of, build):
-        return [
-            build(name, f"{number}@{name}.example", value)
-            for name, case in CASES.items()
-            for number, value in enumerate(values_of(case))
-        ]
-
-    return raw_of(
-        crm_accounts=[{"account_id": name} for name in CASES],
-        crm_contacts=rows(
-            lambda case: range(case.contacts),
-            lambda name, email, _: {"account_id": name, "email": email},
-        ),
-        product_usage=rows(
-            lambda case: case.adoption,
-            lambda _, email, score: {"user_email": email, "feature_adoption_score": score},
-        ),
-        web_analytics=rows(
-            lambda case: case.visits,
-            lambda _, email, seen: {
-                "user_email": email,
-                "page_views_30d": seen[0],
-                "demo_page_visits": seen[1],
-            },
-        ),
-        crm_cases=rows(
-            lambda case: case.statuses,
-            lambda name, _, status: {"account_id": name, "status": status},
-        ),
-        crm_opportunities=rows(
-            lambda case: case.deals,
-            lambda name, _, deal: {"account_id": name, "stage_name": deal[0], "probability": deal[1]},
-        ),
-    )
+    """Raw tables with the accounts above."""
+    tables = defaultdict(list)
+
+    def add(table, **row):
+        tables[table].append(row)
+
+    for name, account in ACCOUNTS.items():
+        emails = [f"{number}@{name}.example" for number in range(account.contacts)]
+        add("crm_accounts", account_id=name)
+        for email in emails:
+            add("crm_contacts", account_id=name, email=email)
+        for email, score in zip(emails, account.adoption):
+            add("product_usage", user_email=email, feature_adoption_score=score)
+        for email, (views, demos) in zip(emails, account.visits):
+            add("web_analytics", user_email=email, page_views_30d=views, demo_page_visits=demos)
+        for status in account.statuses:
+            add("crm_cases", account_id=name, status=status)
+        for stage, probability in account.deals:
+            add("crm_opportunities", account_id=name, stage_name=stage, probability=probability)
+    return raw_of(**tables)
 
 
 def test_components_and_score(spark, worked):

@@ -24,7 +24,9 @@ def links_of(raw, contacts):
 
 
 def test_a_long_chain_of_emails_and_phones_is_one_person(spark, raw_of):
-    chain = [contact(f"c{n:03}", f"{n // 2}@a.example", f"555-{(n + 1) // 2:04}") for n in range(200)]
+    chain = [
+        contact(f"c{n:03}", f"{n // 2}@a.example", f"555-{(n + 1) // 2:04}") for n in range(200)
+    ]
     raw = raw_of(crm_contacts=chain, web_analytics=[{"user_email": " 99@A.example"}])
     links = jobs.identity_resolution_ruleset(spark, raw.location)
     assert bag(links.select("unified_id", "party_count").distinct()) == bag([("crm:c000", 201)])

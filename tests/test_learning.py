@@ -70,7 +70,8 @@ def test_a_model_finds_known_weights_and_survives_storage(spark, store):
     examples = spark.range(20_000).selectExpr("rand(1) * 10 AS x", "1 AS flat", "NULL AS absent")
     examples = examples.selectExpr("*", "rand(2) < 1 / (1 + exp(4 - 0.8 * x)) AS outcome")
     model = LogisticModel.fit(examples, ["x", "flat", "absent"], "outcome")
-    assert [(term.feature, term.weight) for term in model.terms] == [("x", pytest.approx(0.8, abs=0.05))]
+    weights = {term.feature: term.weight for term in model.terms}
+    assert weights == {"x": pytest.approx(0.8, abs=0.05)}
     assert LogisticModel.from_table(store.publish("model", model.to_table(spark))) == model
 
 
@@ -95,7 +96,10 @@ def test_person_matches_rank_true_duplicates_first(spark, raw_of):
                 }
             )
     pairs = jobs.person_match_model(spark, raw_of(crm_contacts=contacts).location).collect()
-    judged = [(p.match_probability, person_of[p.party_id] == person_of[p.other_party_id]) for p in pairs]
+    judged = [
+        (pair.match_probability, person_of[pair.party_id] == person_of[pair.other_party_id])
+        for pair in pairs
+    ]
     assert all(pair.unified_id != pair.other_unified_id for pair in pairs)
     assert area_under_roc(judged) >= 0.95
     assert sum(is_same and probability > 0.5 for probability, is_same in judged) >= 0.9 * 150

@@ -59,7 +59,8 @@ def test_csv_exports_have_headers_and_reported_counts(spark, small_dir, store):
 
 def test_offending_records_match_the_counts(spark, odd_dir, store):
     for counts in ingest.external_row_checks(spark, odd_dir, store.location).collect():
-        stored = store.table(f"offending_records/{counts.table_name}").read().groupBy("rule").count()
+        offences = store.table(f"offending_records/{counts.table_name}").read()
+        stored = offences.groupBy("rule").count()
         assert dict(stored.collect()) == {rule: counts[rule] for rule in ROW_RULES if counts[rule]}
 
 
@@ -116,7 +117,10 @@ def test_bad_days_go_to_the_alert_table(spark, medium_dir, store):
 
 @pytest.mark.parametrize(
     ("job", "table"),
-    [(insights.grounding_context, "grounding_audit"), (governance.agent_access_audit, "access_audit")],
+    [
+        (insights.grounding_context, "grounding_audit"),
+        (governance.agent_access_audit, "access_audit"),
+    ],
 )
 def test_a_rerun_adds_no_second_audit_entry(spark, odd_dir, store, job, table):
     for _ in range(2):

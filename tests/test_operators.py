@@ -106,7 +106,7 @@ def test_unfinished_components_are_an_error(spark):
 
 def test_keys_with_too_many_holders_link_nothing(spark):
     rows = spark.createDataFrame(
-        [(1, "a", None), (2, "a", "x"), (3, "b", "x"), (4, "b", None), (5, "b", None), (6, None, None)],
+        list(zip(range(1, 7), [*"aabbb", None], [None, "x", "x", None, None, None])),
         "id int, one string, other string",
     )
 
@@ -145,7 +145,7 @@ def test_two_error_search_agrees_with_comparing_all_pairs(spark, block_limit):
     probes, candidates = texts(), texts()
     close = ((p, c) for p in probes for c in candidates if abs(len(p) - len(c)) <= 2)
     expected = [(p, c, d) for p, c in close if (d := edit_distance(p, c)) <= 2]
-    frames = [spark.createDataFrame([(t,) for t in side], "t string") for side in (probes, candidates)]
+    frames = [spark.createDataFrame(list(side), "string") for side in (probes, candidates)]
     assert min(Counter(distance for *_, distance in expected).values()) > 5
     assert bag(pairs_within_two_errors(*frames, block_limit)) == bag(expected)
 
@@ -154,7 +154,8 @@ def test_a_pause_of_exactly_the_gap_continues_a_session(spark):
     start, gap = datetime(2025, 3, 8, 23, 50), timedelta(minutes=30)
     late = start + 9 * gap + timedelta(microseconds=1)
     moments = [start, *(start + step * gap for step in range(9)), late]
-    events = spark.createDataFrame([("a", at, 1) for at in moments], "k string, at timestamp_ntz, n int")
+    rows = [("a", moment, 1) for moment in moments]
+    events = spark.createDataFrame(rows, "k string, at timestamp_ntz, n int")
     assert bag(sessionize(events, "k", "at", gap, {"n": F.sum})) == bag(
         [("a", start, start + 8 * gap, 10), ("a", late, late, 1)]
     )

@@ -31,7 +31,8 @@ def test_a_stopped_refresh_resumes_where_it_was(spark, odd_dir, store, monkeypat
     assert list(resumed.values()) == ["already_done"] * 4 + ["completed"] * 3
 
     written = set(Path(store.location).rglob("*.parquet"))
-    assert_agrees_with_sql(jobs.full_refresh(spark, odd_dir, store.location), odd_dir, "full_refresh")
+    repeated = jobs.full_refresh(spark, odd_dir, store.location)
+    assert_agrees_with_sql(repeated, odd_dir, "full_refresh")
     assert set(Path(store.location).rglob("*.parquet")) == written
 
     profiles = contact_profile_upsert(spark, odd_dir, store.location)

@@ -15,7 +15,8 @@ from tests.odd_tables import TEXTS
 from tests.support import bag, physical_plan
 
 MARCH, APRIL = date(2025, 3, 1), date(2025, 4, 1)
-AWKWARD = [*TEXTS, "\r\n", "\r", "\n", 'a"\r\n"b', "ends\\", '""', "﻿mark", "nul\0", "text", " "]
+AWKWARD = [*TEXTS, "\r\n", "\r", "\n", 'a"\r\n"b', "ends\\", '""', "\ufeffmark", "nul\0"]
+AWKWARD += ["text", " "]
 
 
 def failing(rows):
@@ -33,7 +34,8 @@ def test_csv_round_trip(spark, store, first):
 
 def test_json_round_trip_keeps_null_and_empty_apart(spark, store):
     rows = [(text,) for text in [*AWKWARD, None, ""]]
-    assert bag(store.table("t", JSON_LINES).replace(spark.createDataFrame(rows, "t string"))) == bag(rows)
+    stored = store.table("t", JSON_LINES).replace(spark.createDataFrame(rows, "text string"))
+    assert bag(stored) == bag(rows)
 
 
 def test_csv_types_are_inferred_without_a_schema(spark, tmp_path):
@@ -69,10 +71,11 @@ def test_an_export_replaces_all_its_partitions(spark, store):
 def test_upserts_keep_the_latest_version_through_compaction(spark, store):
     table = store.upserts("t", ["key"], ["version"])
     table.max_changes = 2
-    batches = [[("a", 5, "x")], [("a", 4, "late"), ("b", 1, "x")], [("b", 2, None)], [("a", 1, "x")]]
+    batches = [[("a", 5, "x")], [("a", 4, "y"), ("b", 1, "x")], [("b", 2, None)], [("a", 1, "z")]]
     for batch in batches * 2:
         table.upsert(spark.createDataFrame(batch, "key string, version int, value string"))
-    assert bag(store.upserts("t", ["key"], ["version"]).read()) == bag([("a", 5, "x"), ("b", 2, None)])
+    reopened = store.upserts("t", ["key"], ["version"])
+    assert bag(reopened.read()) == bag([("a", 5, "x"), ("b", 2, None)])
     assert len(table.locations()) <= 3
 
 
@@ -121,7 +124,7 @@ def test_history_ignores_the_leftovers_of_a_killed_write(spark, store):
 def test_a_federated_cache_changes_only_on_refresh(spark, store, tmp_path):
     outside = tmp_path / "outside"
     spark.range(2).write.parquet(str(outside))
-    table = FederatedTable(str(outside), store.table("cache"))
+    table = FederatedTable.at(str(outside), store.table("cache"))
     assert table.cached().count() == 2
 
     spark.range(3).write.mode("append").parquet(str(outside))

@@ -54,7 +54,9 @@ def interrupt(monkeypatch, path: str) -> None:
 
 
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
-def test_stops_replays_and_late_files_change_nothing(spark, odd_dir, tmp_path, store, monkeypatch, job):
+def test_stops_replays_and_late_files_change_nothing(
+    spark, odd_dir, tmp_path, store, monkeypatch, job
+):
     streamed, interrupted_table = STREAMS[job]
     tables, inputs = read_tables(odd_dir), tmp_path / "raw"
     for name, rows in tables.items():
