@@ -10,8 +10,9 @@ from accountloom.functions.text import ColumnOrName
 # Words that vendors append to a company name, at times more than one.
 LEGAL_SUFFIXES = ("inc", "llc")
 
-_AROUND_HOST = r"(?s)\A(?:https?://(?:www\.)?|www\.)|[/:?#].*"
-_TRAILING_SUFFIXES = rf"(?<= )(?:(?:{'|'.join(LEGAL_SUFFIXES)}) )++\z"
+_HOST = r"\A(?:https?://)?+(?:www\.)?+([^/:?#.]*\.[^/:?#]*)"
+_ONLY_SUFFIXES = rf"(?:(?:{'|'.join(LEGAL_SUFFIXES)}) )*+\z"
+_WORDS_BEFORE_SUFFIXES = rf"(?s)\A (?!{_ONLY_SUFFIXES})(.+?) {_ONLY_SUFFIXES}"
 
 
 def website_host(website: ColumnOrName) -> Column:
@@ -19,8 +20,7 @@ def website_host(website: ColumnOrName) -> Column:
 
     Entries such as ``n/a`` that leave no dot have no host.
     """
-    host = F.regexp_replace(F.lower(F.trim(website)), _AROUND_HOST, "")
-    return F.when(host.contains("."), host)
+    return _matched_part(F.lower(F.trim(website)), _HOST)
 
 
 def company_name_key(name: ColumnOrName) -> Column:
@@ -30,9 +30,14 @@ def company_name_key(name: ColumnOrName) -> Column:
     nothing remains.
     """
     words = F.regexp_replace(F.concat(F.lit(" "), F.lower(name), F.lit(" ")), "[ .,]+", " ")
-    return F.nullif(F.trim(F.regexp_replace(words, _TRAILING_SUFFIXES, "")), F.lit(""))
+    return _matched_part(words, _WORDS_BEFORE_SUFFIXES)
 
 
 def split_tags(tags: ColumnOrName) -> Column:
     """The trimmed, non-empty items of a comma-separated list, in order."""
     return F.array_remove(F.transform(F.split(tags, ","), lambda tag: F.trim(tag)), "")
+
+
+def _matched_part(text: Column, pattern: str) -> Column:
+    """The pattern's first group, or null without a match."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern)), 0)

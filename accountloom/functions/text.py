@@ -18,23 +18,23 @@ def as_column(value: ColumnOrName) -> Column:
 
 
 def is_filled(text: ColumnOrName) -> Column:
-    """Filter condition for text that holds more than spaces; null for null text."""
-    return F.trim(text) != ""
+    """Whether the text holds more than spaces; never null."""
+    return F.isnotnull(text) & (F.trim(text) != "")
 
 
 def is_blank(text: ColumnOrName) -> Column:
     """Whether the text is null, empty or only spaces; never null."""
-    return F.coalesce(F.trim(text), F.lit("")) == ""
+    return ~is_filled(text)
 
 
 def blank_to_null(text: ColumnOrName) -> Column:
     """The text unchanged, or null if it is blank."""
-    return F.when(is_filled(text), as_column(text))
+    return F.when(F.trim(text) != "", as_column(text))
 
 
 def fold(text: ColumnOrName) -> Column:
     """The text trimmed of spaces and lower-cased, or null if it is blank."""
-    return F.when(is_filled(text), F.lower(F.trim(text)))
+    return F.lower(F.nullif(F.trim(text), F.lit("")))
 
 
 def sql_constant(value: object) -> str:

@@ -32,8 +32,14 @@ def latest_per_key(rows: DataFrame, keys: str | Sequence[str], version: Sequence
 
 
 def newest_records(feed: DataFrame, key: str = "user_email", by: Sequence[str] = ()) -> DataFrame:
-    """The newest row of a feed for every exact, non-blank key, separately for each ``by`` group."""
-    return latest_per_key(feed.where(is_filled(key)), [key, *by], FEED_VERSION)
+    """The newest row of a feed for every exact, non-blank key, separately for each ``by`` group.
+
+    A feed without version columns, such as a model table, is taken to have one row per key.
+    """
+    keyed = feed.where(is_filled(key))
+    if set(FEED_VERSION).isdisjoint(feed.columns):
+        return keyed
+    return latest_per_key(keyed, [key, *by], FEED_VERSION)
 
 
 def with_group_totals(rows: DataFrame, keys: str | Sequence[str], *totals: Column) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -129,13 +128,15 @@ class Refresh:
 
     def _map_to_model(self) -> None:
         def publish(mapping: SourceMapping) -> None:
-            rows = mapping.apply(self._input(mapping.source_object))
-            self._publish(f"model/{mapping.spec.name}", rows)
+            source = mapping.source_object
+            rows = self.tables["contact_profiles"] if source == "crm_contacts" else self.raw[source]
+            self._publish(f"model/{mapping.spec.name}", mapping.apply(rows))
 
         side_by_side(self.raw.spark, publish, MAPPINGS)
 
     def _resolve_people(self) -> None:
-        parties = all_parties(*map(self._input, ("crm_contacts", "web_analytics", "product_usage")))
+        book = self._book()
+        parties = all_parties(book.contacts, book.web, book.product)
         links = self._publish("exact_identity_links", resolve_by_exact_email(parties))
         report_resolution(self.store, links)
 
@@ -144,12 +145,7 @@ class Refresh:
         self._publish("vendor_links", links)
 
     def _score(self) -> None:
-        book = replace(
-            AccountBook.read(self.raw),
-            accounts=self.raw["crm_accounts"].select("account_id", "account_name", "industry"),
-            contacts=self._input("crm_contacts"),
-        )
-        scored = self._publish("account_signals", score_accounts(book))
+        scored = self._publish("account_signals", score_accounts(self._book()))
         snapshot = self.store.snapshots("health_scores", "score_date").day(self.as_of)
         self._publish("health_scores", scored.select(*SCORE_TABLE_COLUMNS), snapshot)
 
@@ -161,9 +157,16 @@ class Refresh:
         accounts = self.tables["account_signals"].join(self.tables["vendor_links"], "account_id")
         self._publish("account_briefings", briefings(accounts))
 
-    def _input(self, name: str) -> DataFrame:
-        """A raw table, with the merged profiles standing in for the extract's contacts."""
-        return self.tables["contact_profiles"] if name == "crm_contacts" else self.raw[name]
+    def _book(self) -> AccountBook:
+        """The scoring tables, with the merged contacts and the model's already reduced feeds."""
+        return AccountBook(
+            accounts=self.raw["crm_accounts"].select("account_id", "account_name", "industry"),
+            contacts=self.tables["contact_profiles"],
+            opportunities=self.raw["crm_opportunities"],
+            cases=self.raw["crm_cases"],
+            web=self.tables["model/web_analytics"],
+            product=self.tables["model/product_usage"],
+        )
 
     def _publish(
         self, name: str, rows: DataFrame, table: Table | Snapshot | None = None

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, datetime
 from typing import NamedTuple
 
@@ -12,6 +13,7 @@ from accountloom.health import jobs
 from accountloom.health.score import SCORES, Formula, score_accounts
 from accountloom.health.segments import segment_members
 from accountloom.health.signals import AccountBook
+from accountloom.operators.groups import FEED_VERSION
 from tests.support import bag, read_tables, reports
 
 
@@ -108,6 +110,13 @@ def test_formula_and_segment_rules_can_be_replaced(worked):
     )
 
 
+def test_feeds_without_snapshots_are_scored_as_they_are(worked):
+    book = AccountBook.read(worked)
+    web, product = (feed.drop(*FEED_VERSION) for feed in (book.web, book.product))
+    plain = replace(book, web=web, product=product)
+    assert bag(score_accounts(plain)) == bag(score_accounts(book))
+
+
 def test_a_rerun_replaces_only_its_snapshot(spark, worked, small_dir, store):
     jobs.account_health_score(spark, worked.location, store.location, as_of=date(2025, 3, 1))
     jobs.account_health_score(spark, worked.location, store.location)

@@ -76,13 +76,14 @@ def test_a_model_finds_known_weights_and_survives_storage(spark, store):
 
 
 def test_person_matches_rank_true_duplicates_first(spark, raw_of):
-    # Made-up people. Every fourth is entered again under another address, half of those with the
-    # same phone. Namesakes and near-namesakes arise by chance.
+    # Made-up people. Every fourth is entered again under another address. Half of those keep their
+    # phone, and only the others may be misspelt. Namesakes and near-namesakes arise by chance.
     random, contacts, person_of = Random(11), [], {}
     for person in range(1_200):
         first, last = random.choice(words.FIRST_NAMES), random.choice(words.LAST_NAMES[:25])
         for entry in range(2 if person % 4 == 0 else 1):
             phone_owner = person if person % 8 == 0 else person + entry * 5_000
+            is_misspelt = phone_owner != person and random.random() < 0.5
             mailbox = [f"{first}.{last}", f"{first[0]}{last}"][random.randrange(2)]
             person_of[f"crm:{person}-{entry}"] = person
             contacts.append(
@@ -90,7 +91,7 @@ def test_person_matches_rank_true_duplicates_first(spark, raw_of):
                     "contact_id": f"{person}-{entry}",
                     "account_id": f"company{person % 299}",
                     "first_name": first,
-                    "last_name": last[:-1] if entry and random.random() < 0.4 else last,
+                    "last_name": last[:-1] if is_misspelt else last,
                     "email": f"{mailbox}{person}{entry}@company{person % 299}.example",
                     "phone": str(Random(phone_owner).randrange(10**9, 10**10)),
                 }
