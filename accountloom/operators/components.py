@@ -49,12 +49,7 @@ def connected_components(
 
 
 def cluster_by_shared_keys(
-    rows: DataFrame,
-    id_column: str,
-    keys: Sequence[str],
-    name: str,
-    max_holders: int | None = None,
-    remnant_edges: int = REMNANT_EDGES,
+    rows: DataFrame, id_column: str, keys: Sequence[str], name: str, max_holders: int | None = None
 ) -> DataFrame:
     """Add the column ``name``: the smallest id that a row reaches through shared key values.
 
@@ -73,11 +68,8 @@ def cluster_by_shared_keys(
         return groups.where("_key IS NOT NULL").select(F.col("_key").alias(key), "_hub")
 
     main_key, *other_keys = keys
-    grouped = (
-        skew_join(rows, hubs(rows, main_key, id_column), main_key, "left")
-        .withColumn(name, F.coalesce("_hub", id_column))
-        .drop("_hub")
-    )
+    grouped = skew_join(rows, hubs(rows, main_key, id_column), main_key, "left")
+    grouped = grouped.select(*rows.columns, F.coalesce("_hub", id_column).alias(name))
     if not other_keys:
         return grouped
 
@@ -86,12 +78,8 @@ def cluster_by_shared_keys(
         skew_join(grouped, hubs(grouped, key, name), key).select(name, "_hub").toDF("a", "b")
         for key in other_keys
     )
-    merged = connected_components(edges, remnant_edges).toDF(name, "_component")
-    return (
-        skew_join(grouped, merged, name, "left")
-        .withColumn(name, F.coalesce("_component", name))
-        .drop("_component")
-    )
+    merged = skew_join(grouped, connected_components(edges).toDF(name, "_component"), name, "left")
+    return merged.select(*rows.columns, F.coalesce("_component", name).alias(name))
 
 
 def _simplified(edges: DataFrame) -> DataFrame:

@@ -79,7 +79,7 @@ def assert_agrees_with_sql(result: DataFrame, folder: str, name: str) -> None:
     """The result must have the columns and rows that the cross-check of that name gives."""
     expected = run_sql(folder, cross_check_sql(name))
     assert result.columns == expected.columns
-    assert bag(result) == bag(expected.fetchall())
+    assert bag(result) == bag(expected.fetchall()), f"{name} differs on {folder}"
 
 
 def reports(store: Store, name: str) -> list[dict]:
