@@ -13,6 +13,15 @@ from accountloom.sources.store import Store
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
 
+# The tests run many short queries, for which start-up costs matter more than peak speed.
+JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions",
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,8 +29,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "3g",
-            # Tiny inputs never repay the time that the optimising compiler takes.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
