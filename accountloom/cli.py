@@ -7,6 +7,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 from datetime import date
+from typing import get_args, get_type_hints
 
 from pyspark.sql import DataFrame
 
@@ -56,9 +57,13 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
     """Offer each of the job's own parameters, such as its date or seed, as an option."""
+    types = get_type_hints(job)
     for name, parameter in inspect.signature(job).parameters.items():
         if name not in _LOCATION_PARAMETERS:
-            default = parameter.default
-            convert = date.fromisoformat if isinstance(default, date) else type(default)
-            flag = f"--{name.replace('_', '-')}"
-            command.add_argument(flag, type=convert, default=default, help=f"default: {default}")
+            kind, *_ = get_args(types[name]) or [types[name]]
+            command.add_argument(
+                f"--{name.replace('_', '-')}",
+                type=date.fromisoformat if kind is date else kind,
+                default=parameter.default,
+                help=f"default: {parameter.default}",
+            )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from accountloom.dates import AS_OF, periods_before, snapshot_dates
 from accountloom.health import segments
@@ -69,13 +70,28 @@ def health_score_unified(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def health_score_history(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    as_of: date = AS_OF,
+    only: date | None = None,
 ) -> DataFrame:
-    """Backfill the last four score snapshots, with the change from each to the next."""
-    days = snapshot_dates(as_of, HISTORY_SNAPSHOTS)
-    history = score_history(_book(spark, input_dir), days)
+    """Backfill the last four score snapshots, with the change from each to the next.
+
+    ``only`` names one of the four dates to replace, and leaves the other snapshots as they are.
+    """
+    scored_days = stored_days = snapshot_dates(as_of, HISTORY_SNAPSHOTS)
+    if only is not None:
+        if only not in scored_days:
+            raise ValueError(f"{only} is not one of {', '.join(map(str, scored_days))}")
+        scored_days, stored_days = [day for day in scored_days if day <= only][-2:], [only]
+    history = (
+        score_history(_book(spark, input_dir), scored_days)
+        .where(F.col("score_date").isin(stored_days))
+        .select("account_id", "score_date", *SCORES, "score_change")
+    )
     table = Store(spark, output_dir).snapshots("health_score_history", "score_date")
-    return table.replace(history.select("account_id", "score_date", *SCORES, "score_change"), days)
+    return table.replace(history, stored_days)
 
 
 def signal_trend(spark: SparkSession, input_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accountloom.health.signals import AccountBook, with_activity
+from accountloom.operators.flatten import flatten_children
 from accountloom.operators.groups import first_per_key
-from accountloom.operators.joins import skew_join, stack
 from accountloom.sources.schemas import PRODUCT_ACTIVITY, WEB_ACTIVITY
+from accountloom.sources.scratch import materialize
 
 # What makes one contact more active than another, most telling first.
 ACTIVITY_ORDER = ("last_login_date", "api_calls_30d", "page_views_30d")
@@ -39,23 +40,15 @@ def drilldown(book: AccountBook) -> DataFrame:
 
     It is meant for browsing. Its rows multiply, so nothing should be summed over it.
     """
-    accounts = book.accounts.select("account_id")
-
-    def at_least_one(children: DataFrame) -> DataFrame:
-        # A null row for each childless account allows inner joins, in which Spark can split a
-        # large account on either side. A left join could split only its left side.
-        parents = children.select("account_id").distinct()
-        return stack([children, accounts.join(parents, "account_id", "left_anti")])
-
-    contacts = at_least_one(book.contacts.select("account_id", "contact_id", "email"))
-    cases = at_least_one(book.cases.select("account_id", "case_id", "status"))
-    deals = at_least_one(
-        book.opportunities.select("account_id", "opportunity_id", "stage_name", "probability")
-    )
-    rows = with_activity(contacts, book.web, book.product)
-    for other in (accounts, cases, deals):
-        rows = skew_join(rows, other, "account_id")
+    figures = ("page_views_30d", "feature_adoption_score")
+    contacts = activity_of_contacts(book.contacts, book.web, book.product)
+    children = {
+        "contact_id": materialize(contacts.select("account_id", "contact_id", *figures)),
+        "case_id": book.cases.select("account_id", "case_id", "status"),
+        "opportunity_id": book.opportunities,
+    }
+    rows = flatten_children(book.accounts.select("account_id"), "account_id", children)
     return rows.select(
         *("account_id", "contact_id", "case_id", "opportunity_id"),
-        *("page_views_30d", "feature_adoption_score", "status", "stage_name", "probability"),
+        *(*figures, "status", "stage_name", "probability"),
     )

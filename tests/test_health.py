@@ -125,6 +125,15 @@ def test_a_rerun_replaces_only_its_snapshot(spark, worked, small_dir, store):
     assert bag(sizes) == bag([(date(2025, 3, 1), len(CASES)), (date(2025, 3, 31), latest.count())])
 
 
+def test_one_date_of_the_history_can_be_redone(spark, odd_dir, empty_dir, store):
+    day, table = date(2025, 3, 1), store.snapshots("health_score_history", "score_date")
+    history = bag(jobs.health_score_history(spark, odd_dir, store.location))
+    jobs.health_score_history(spark, empty_dir, store.location, only=day)
+    assert bag(table.read()) == bag(row for row in history if day not in row)
+    jobs.health_score_history(spark, odd_dir, store.location, only=day)
+    assert bag(table.read()) == history
+
+
 def test_later_rows_never_change_an_earlier_score(spark, odd_dir, raw_of):
     tables, day = read_tables(odd_dir), date(2025, 1, 30)
     for name in ("web_analytics", "product_usage"):

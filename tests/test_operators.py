@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import datetime, timedelta
+from functools import reduce
 from itertools import pairwise
 from random import Random
 
@@ -13,6 +14,7 @@ from accountloom.operators.components import (
     cluster_by_shared_keys,
     connected_components,
 )
+from accountloom.operators.flatten import flatten_children
 from accountloom.operators.groups import first_per_key, with_group_totals
 from accountloom.operators.joins import skew_join
 from accountloom.operators.near_matches import nearest_earlier, pairs_within_two_errors
@@ -69,6 +71,20 @@ def test_group_totals_keep_column_order_and_skip_null_keys(spark):
     assert bag(counted) == bag([(1, "a", 2), (2, "a", 2), (3, None, None)])
 
 
+def test_flattening_spreads_one_parent_over_many_tasks(spark):
+    parents = spark.range(4).toDF("key")
+    children = {
+        kind: spark.range(size).selectExpr("if(id < 3, id + 1, 0) AS key", f"id AS {kind}")
+        for kind, size in {"a": 60, "b": 40, "c": 2}.items()
+    }
+    with settings(spark, NO_COALESCING):
+        flat = flatten_children(parents, "key", children, piece_size=5)
+        rows = flat.withColumn("task", F.spark_partition_id()).collect()
+    joined = reduce(lambda left, right: left.join(right, "key", "left"), children.values(), parents)
+    assert bag(row[:-1] for row in rows) == bag(joined)
+    assert max(Counter(row.task for row in rows).values()) < len(rows) / 4
+
+
 def test_rows_are_numbered_across_partitions(spark):
     rows = spark.range(5_000, numPartitions=5).selectExpr("id", "pmod(hash(id), 7) AS grade")
     with settings(spark, NO_COALESCING):
