@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from accountloom.functions.text import ColumnOrName, as_column, recode
+from accountloom.functions.lookups import recode
+from accountloom.functions.text import ColumnOrName, as_column
 
 # The industries that most accounts are in.
 INDUSTRIES = ("Financial Services", "Healthcare", "Retail", "Manufacturing", "Technology")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accountloom.functions.text import names_where
+from accountloom.functions.lookups import names_where
 from accountloom.governance.citations import CITABLE_TABLES, CitableTables
 from accountloom.health.signals import deal_signals
 from accountloom.operators.joins import skew_join, stack, with_match_flag

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accountloom.functions.text import recode
+from accountloom.functions.lookups import recode
 from accountloom.operators.joins import skew_join, stack
 
 CitableTables = Mapping[str, DataFrame]

@@ -43,10 +43,19 @@ def health_score_breakdown(spark: SparkSession, input_dir: str) -> DataFrame:
     """Explain every account's score: each component beside the figures behind it, and the band."""
     return score_accounts(_book(spark, input_dir)).select(
         "account_id",
-        *("product_users", "mean_adoption", "product_adoption"),
-        *("web_users", "mean_page_views", "mean_demo_visits", "web_engagement"),
-        *("open_cases", "escalated_cases", "support_health"),
-        *("open_deals", "mean_open_probability", "deal_momentum"),
+        "product_users",
+        "mean_adoption",
+        "product_adoption",
+        "web_users",
+        "mean_page_views",
+        "mean_demo_visits",
+        "web_engagement",
+        "open_cases",
+        "escalated_cases",
+        "support_health",
+        "open_deals",
+        "mean_open_probability",
+        "deal_momentum",
         "health_score",
         segments.score_band().alias("segment"),
     )

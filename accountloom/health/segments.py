@@ -11,9 +11,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from accountloom.functions.lookups import names_where
 from accountloom.functions.numbers import total
 from accountloom.functions.people import email_key, is_personal_email
-from accountloom.functions.text import ColumnOrName, as_column, names_where
+from accountloom.functions.text import ColumnOrName, as_column
 from accountloom.operators.groups import count_where, first_per_key
 from accountloom.operators.joins import skew_join
 

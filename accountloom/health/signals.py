@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accountloom.functions.crm import LATE_STAGES, is_escalated, is_open_case, is_open_deal
-from accountloom.functions.text import literals
+from accountloom.functions.lookups import literals
 from accountloom.functions.times import day_of
 from accountloom.operators.groups import newest_records
 from accountloom.operators.joins import skew_join

@@ -7,8 +7,9 @@ import logging
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from accountloom.functions.lookups import literals
 from accountloom.functions.numbers import or_false, total, whole_percent
-from accountloom.functions.text import blank_to_null, fold, is_filled, literals
+from accountloom.functions.text import blank_to_null, fold, is_filled
 from accountloom.identity.parties import CRM, FEED_SOURCES, contact_parties, feed_rows
 from accountloom.operators.joins import skew_join, with_match_flag
 from accountloom.operators.near_matches import nearest_earlier

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accountloom.functions.companies import website_host
+from accountloom.functions.lookups import names_where
 from accountloom.functions.numbers import whole_percent
 from accountloom.functions.people import is_personal_email
-from accountloom.functions.text import fold, is_filled, names_where
+from accountloom.functions.text import fold, is_filled
 from accountloom.identity.parties import FEED_SOURCES, feed_rows
 from accountloom.operators.groups import count_where
 from accountloom.operators.joins import skew_join, with_match_flag

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from accountloom.functions.text import is_filled, names_where
+from accountloom.functions.lookups import names_where
+from accountloom.functions.text import is_filled
 from accountloom.identity.parties import (
     CRM,
     FEED_SOURCES,

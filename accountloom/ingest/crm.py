@@ -7,7 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from accountloom.functions.text import first_that_holds, is_blank
+from accountloom.functions.lookups import first_that_holds
+from accountloom.functions.text import is_blank
 from accountloom.operators.joins import skew_join, stack
 from accountloom.session import side_by_side
 from accountloom.sources.store import Store

@@ -28,7 +28,12 @@ def contact_records(contacts: DataFrame, accounts: DataFrame) -> DataFrame:
         "crm_account_id AS account_id", "name", "domain", "true AS is_known"
     )
     return skew_join(contacts, companies, "account_id", "left").selectExpr(
-        *("contact_id", "email", "first_name", "last_name", "title", "department"),
+        "contact_id",
+        "email",
+        "first_name",
+        "last_name",
+        "title",
+        "department",
         "if(is_known, name, '') AS account_name",
         "if(is_known, domain, '') AS domain",
         "account_id AS crm_account_id",

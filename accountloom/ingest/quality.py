@@ -9,7 +9,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from accountloom.functions.text import is_blank, is_filled, names_where
+from accountloom.functions.lookups import names_where
+from accountloom.functions.text import is_blank, is_filled
 from accountloom.operators.joins import single_row, skew_join, stack
 from accountloom.sources.csv_uploads import csv_lines
 from accountloom.sources.schemas import Feed

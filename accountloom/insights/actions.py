@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from accountloom.functions.lookups import literals, names_where
 from accountloom.functions.numbers import count_true, or_false
-from accountloom.functions.text import literals, names_where
 from accountloom.health.segments import is_upsell_ready
 from accountloom.operators.numbering import number_rows
 
@@ -18,7 +18,9 @@ SEVERAL_ESCALATIONS = 2
 def rank_for_upsell(trend: DataFrame) -> DataFrame:
     """The Upsell Ready accounts, those with the most evidence of readiness first."""
     evidence = trend.where(is_upsell_ready()).select(
-        *("account_id", "health_score", "demo_visits"),
+        "account_id",
+        "health_score",
+        "demo_visits",
         (F.col("product_adoption") >= HIGH_ADOPTION).alias("high_adoption"),
         (F.col("late_stage_deals") > 0).alias("late_stage"),
         or_false(F.col("user_change") > 0).alias("users_growing"),

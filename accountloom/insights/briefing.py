@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accountloom.functions.companies import split_tags
-from accountloom.functions.text import first_that_holds, names_where
+from accountloom.functions.lookups import first_that_holds, names_where
 from accountloom.health.segments import score_band
 from accountloom.insights.actions import action_rules
 from accountloom.insights.risk import rank_at_risk
@@ -40,12 +40,23 @@ MISSING_VALUE = "unknown"
 def briefings(accounts: DataFrame) -> DataFrame:
     """The briefing row of each scored account that has been given its vendor profile."""
     return accounts.select(
-        *("account_id", "account_name", "industry", "health_score"),
+        "account_id",
+        "account_name",
+        "industry",
+        "health_score",
         score_band().alias("segment"),
-        *("funding_stage", "employee_count"),
+        "funding_stage",
+        "employee_count",
         split_tags("tech_stack_tags").alias("tech_tags"),
-        *("page_views", "demo_visits", "product_adoption", "api_calls", "last_login_date"),
-        *("open_cases", "escalated_cases", "open_deals", "open_deal_amount"),
+        "page_views",
+        "demo_visits",
+        "product_adoption",
+        "api_calls",
+        "last_login_date",
+        "open_cases",
+        "escalated_cases",
+        "open_deals",
+        "open_deal_amount",
     )
 
 
@@ -79,7 +90,9 @@ def at_risk_contexts(
     ranked = rank_at_risk(
         trend,
         as_of,
-        *("account_name", "product_adoption", "web_engagement"),
+        "account_name",
+        "product_adoption",
+        "web_engagement",
         F.expr("product_adoption - adoption_change AS earlier_adoption"),
         F.expr("web_engagement - web_change AS earlier_web_engagement"),
         F.coalesce(first_that_holds(action_rules()), F.lit("none")).alias("next_step"),

@@ -18,7 +18,11 @@ ACTIVITY_ORDER = ("last_login_date", "api_calls_30d", "page_views_30d")
 def activity_of_contacts(contacts: DataFrame, web: DataFrame, product: DataFrame) -> DataFrame:
     """Each contact with the current web and product figures of their exact email."""
     return with_activity(contacts, web, product).select(
-        *("contact_id", "account_id", "email", "in_web", "in_product"),
+        "contact_id",
+        "account_id",
+        "email",
+        "in_web",
+        "in_product",
         *WEB_ACTIVITY,
         *PRODUCT_ACTIVITY,
     )
@@ -49,6 +53,12 @@ def drilldown(book: AccountBook) -> DataFrame:
     }
     rows = flatten_children(book.accounts.select("account_id"), "account_id", children)
     return rows.select(
-        *("account_id", "contact_id", "case_id", "opportunity_id"),
-        *(*figures, "status", "stage_name", "probability"),
+        "account_id",
+        "contact_id",
+        "case_id",
+        "opportunity_id",
+        *figures,
+        "status",
+        "stage_name",
+        "probability",
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from accountloom.functions.text import sql_constant
+from accountloom.functions.lookups import sql_constant
 from accountloom.sources.schemas import FIRMOGRAPHIC, PRODUCT, WEB, Fields
 from accountloom.sources.store import Store
 

@@ -48,8 +48,14 @@ def readiness(book: AccountBook, as_of: date, min_accounts: int = MIN_SCORED_ACC
     )
     is_fresh = (F.col("web_date") >= as_of) & (F.col("product_date") >= as_of)
     return evidence.select(
-        *("accounts", "individuals", "sales_orders", "cases", "contact_point_emails"),
-        *("score_rows", "min_score", "max_score"),
+        "accounts",
+        "individuals",
+        "sales_orders",
+        "cases",
+        "contact_point_emails",
+        "score_rows",
+        "min_score",
+        "max_score",
         F.col("sample.account_id").alias("sample_account_ids"),
         F.col("sample.health_score").alias("sample_scores"),
         (F.col("score_rows") >= min_accounts).alias("passed"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from accountloom.functions.text import sql_constant
+from accountloom.functions.lookups import sql_constant
 from accountloom.sources.tables import Table
 
 

@@ -16,6 +16,7 @@ from accountloom.operators.joins import skew_join, stack
 from accountloom.session import together
 from accountloom.sources.scratch import materialize
 from accountloom.sources.store import Store
+from accountloom.sources.tables import within_bounds_of
 
 REACH = timedelta(weeks=1)
 """How long before or after the opening of a case a page view raises an alert."""
@@ -66,7 +67,7 @@ def _pairs(new: DataFrame, stored: DataFrame) -> DataFrame:
     """The alerts between new rows of one side and stored rows of the other."""
     nearby = new.withColumn("week", F.expr("explode(array(week - 7, week, week + 7))"))
     return (
-        skew_join(nearby, stored, ["host", "week"])
+        skew_join(nearby, stored.where(within_bounds_of(nearby, "week")), ["host", "week"])
         .where(F.abs(F.col("event_time") - F.col("created_at")) <= interval(REACH))
         .select("case_id", "event_id", "account_id", "user_email", "event_time")
     )

@@ -62,17 +62,22 @@ class ActivityCounters:
     def apply(self, batch: DataFrame, load_id: str) -> None:
         """Add the events of one batch that have not been counted yet."""
         events = batch.where(is_filled("user_email")).select(
-            *("event_id", "event_time", "user_email"),
+            "event_id",
+            "event_time",
+            "user_email",
             count_true(is_page_view()).alias("page_views"),
             count_true(is_view_of(DEMO_PAGES)).alias("demo_visits"),
             api_calls_made().alias("api_calls"),
         )
-        new = self.counted.admit(events, load_id).withColumn("activity_date", day_of("event_time"))
-        days = _with_stored(new, self.counters, "user_email").groupBy("user_email", "activity_date")
-        daily = days.agg(
-            F.count("event_id").alias("new_events"),
-            *(total(name).alias(name) for name in DAILY_COUNTERS),
+        new = self.counted.admit(events, load_id).withColumns(
+            {"activity_date": day_of("event_time"), "new_events": F.lit(1)}
         )
+
+        def per_day(rows: DataFrame) -> DataFrame:
+            sums = (total(name).alias(name) for name in ("new_events", *DAILY_COUNTERS))
+            return rows.groupBy("user_email", "activity_date").agg(*sums)
+
+        daily = per_day(_with_stored(materialize(per_day(new)), self.counters, "user_email"))
         # A person has one row per day here, so even the busiest makes a small window.
         trailing = (
             Window.partitionBy("user_email")
@@ -112,17 +117,19 @@ class IdentityLinks:
             "bigint(channel = 'web') AS web_events",
             "bigint(channel = 'product') AS product_events",
         )
-        people = _with_stored(new, self.links, "email").groupBy("email")
-        activity = people.agg(
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-            F.sum("web_events").alias("web_events"),
-            F.sum("product_events").alias("product_events"),
-        )
-        linked = activity.join(self.contacts, "email", "left")
-        changed = self.links.upsert(
-            linked.select(*self.contacts.columns, *activity.columns[1:]), load_id
-        )
+
+        def per_person(rows: DataFrame) -> DataFrame:
+            return rows.groupBy("email").agg(
+                F.min("first_seen").alias("first_seen"),
+                F.max("last_seen").alias("last_seen"),
+                F.sum("web_events").alias("web_events"),
+                F.sum("product_events").alias("product_events"),
+            )
+
+        people = materialize(per_person(new))
+        activity = per_person(_with_stored(people, self.links, "email"))
+        contacts = self.contacts.join(people, "email", "left_semi")
+        changed = self.links.upsert(contacts.join(activity, "email", "right"), load_id)
         rate = changed.agg(F.count("*").alias("emails"), F.count("contact_id").alias("matched"))
         rate = rate.withColumn("match_pct", whole_percent("matched", "emails"))
         self.store.report(f"stream_match_rates/{load_id}", rate)
@@ -144,5 +151,8 @@ class _Ledger:
 
 
 def _with_stored(new: DataFrame, table: UpsertTable, key: str) -> DataFrame:
-    """The new rows together with what the table already holds for their keys."""
-    return stack([new, table.read(only=new.select(key).distinct())]) if table.exists() else new
+    """The new rows together with what the table already holds for their keys.
+
+    If ``new`` is materialized, Spark knows when it is small and does not shuffle the table.
+    """
+    return stack([new, table.read(only=new.select(key))]) if table.exists() else new

@@ -108,6 +108,7 @@ class LiveScores:
 
     def _rescore(self, touched: DataFrame) -> DataFrame:
         contacts = skew_join(self.contacts.read(), touched, "account_id", "left_semi")
+        contacts = materialize(contacts.select("account_id", "email"))
         emails = contacts.selectExpr("email AS user_email").distinct()
         users = account_users(contacts, self.web.read(only=emails), self.product.read(only=emails))
         accounts = self.accounts.read().join(touched, "account_id", "left_semi")

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accountloom.functions.draws import Draws
+from accountloom.functions.lookups import recode
 from accountloom.functions.numbers import or_false
-from accountloom.functions.text import recode
 from accountloom.operators.sampling import held_out_keys
 
 # Roles that are not tracked on the website, and how many further people are left out at random.

@@ -17,8 +17,8 @@ from accountloom.functions.crm import (
     probability_of,
 )
 from accountloom.functions.draws import Draws
+from accountloom.functions.lookups import recode
 from accountloom.functions.people import company_email, mailbox_name
-from accountloom.functions.text import recode
 from accountloom.operators.sampling import sample_per_group
 from accountloom.synthetic import words
 
@@ -63,7 +63,11 @@ def contacts_for(accounts: DataFrame, seed: int) -> DataFrame:
         "(555) %d-%d", contact.between("exchange", 200, 999), contact.between("line", 1000, 9999)
     )
     return people.select(
-        *("account_id", "contact_no", "name.first_name", "name.last_name", "title"),
+        "account_id",
+        "contact_no",
+        "name.first_name",
+        "name.last_name",
+        "title",
         department_of("title").alias("department"),
         company_email(mailbox, "holder_no", "host").alias("email"),
         phone.alias("phone"),

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from accountloom.functions.companies import company_name_key, split_tags, website_host
+from accountloom.functions.lookups import sql_constant
 from accountloom.functions.numbers import round_half_up
 from accountloom.functions.people import email_domain, email_key, phone_key
-from accountloom.functions.text import fold, is_blank, sql_constant
+from accountloom.functions.text import fold, is_blank
 from accountloom.functions.times import time_slot
 from accountloom.insights.briefing import fill_template
 from tests.odd_tables import TEXTS
