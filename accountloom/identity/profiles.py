@@ -38,14 +38,13 @@ def unified_profiles(
             feed_parties(product, PRODUCT_SOURCE),
         ]
     )
-    latest_contact_first = F.expr("struct(TIMESTAMP_NTZ '1970-01-01' - modified_at, party_id)")
-    feed_version = F.struct(*FEED_VERSION)
+    age = F.expr("TIMESTAMP_NTZ '1970-01-01' - modified_at")
 
     def from_contacts(name: str) -> Column:
-        return F.min_by(name, F.when(is_filled(name), latest_contact_first))
+        return F.min(F.when(is_filled(name), F.struct(age, "party_id", name)))[name]
 
     def from_feeds(name: str) -> Column:
-        return F.max_by(name, F.when(F.isnotnull(name), feed_version))
+        return F.max(F.when(F.isnotnull(name), F.struct(*FEED_VERSION, name)))[name]
 
     source = F.col("source_name")
     outside_email = F.min_by("user_email", F.when(source != CRM, F.col("party_id")))

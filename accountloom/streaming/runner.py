@@ -17,6 +17,7 @@ CATCH_UP_BATCHES = 3
 """What has arrived before a stream starts is read in about this many batches."""
 
 MAX_FILES_PER_BATCH = 5_000
+ROWS_WORTH_A_TASK = 20_000
 
 
 class Consumer(Protocol):
@@ -46,11 +47,11 @@ def stream_table(
     if files < batches or filesystem.exists(raw.spark, landing):
         pieces = f"{landing}/{filesystem.fingerprint(raw.spark, path)}"
         if not filesystem.exists(raw.spark, f"{pieces}/_SUCCESS"):
-            piece_size = str(math.ceil(table.count() / batches))
-            FileFormat("parquet", {"maxRecordsPerFile": piece_size}).write(table, pieces)
+            _copy_in_pieces(table, pieces, batches)
         files = len(filesystem.find(raw.spark, f"{pieces}/*.parquet"))
         path = f"{landing}/*"
-    per_batch = min(max(files // batches, 1), MAX_FILES_PER_BATCH)
+    share = math.ceil(files / batches) if files >= 2 * batches else 1
+    per_batch = min(share, MAX_FILES_PER_BATCH)
     reader = raw.spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch)
     # By default a file is skipped if it is a week older than the newest one.
     return reader.option("maxFileAge", "36500d").parquet(path)
@@ -76,3 +77,11 @@ def catch_up(stream: DataFrame, consumer: Consumer, store: Store) -> DataFrame:
     """Feed the consumer everything that has arrived, then stop and return its table."""
     start(stream, consumer, store, availableNow=True).awaitTermination()
     return consumer.read()
+
+
+def _copy_in_pieces(table: DataFrame, path: str, batches: int) -> None:
+    """Copy a table to enough files that every batch can keep all cores busy."""
+    batch_size = table.count() / batches
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    piece_size = math.ceil(min(batch_size, max(batch_size / cores, ROWS_WORTH_A_TASK)))
+    FileFormat("parquet", {"maxRecordsPerFile": str(piece_size)}).write(table, path)
