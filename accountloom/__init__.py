@@ -1,4 +1,4 @@
-"""Customer-360 jobs for B2B data on Apache Spark.
+"""One view of every B2B customer, built with Apache Spark.
 
 The library loads a CRM extract and outside feeds, resolves people and companies across them,
 scores the health of every account and turns the scores into segments, rankings and briefings.

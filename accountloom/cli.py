@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Sequence
 from datetime import date
 from typing import get_args, get_type_hints
@@ -13,13 +14,17 @@ from pyspark.sql import DataFrame
 
 from accountloom.registry import Job, all_jobs, summary
 from accountloom.session import build_session
+from accountloom.sources.raw import InputSchemaError
 from accountloom.sources.store import Store
 
+CHECK_FAILED = 1
+UNUSABLE_INPUT = 2
+
 _LOCATION_PARAMETERS = ("spark", "input_dir", "output_dir")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job and store its result. Returns 1 if the job is a check that did not pass."""
+    """Run one job, store its result and return the exit code."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
@@ -27,14 +32,18 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = build_session(options.master)
     job = all_jobs()[options.job]
     values = {"spark": spark, **vars(options)}
-    result = job(**{name: values[name] for name in inspect.signature(job).parameters})
+    try:
+        result = job(**{name: values[name] for name in inspect.signature(job).parameters})
+    except (FileNotFoundError, InputSchemaError) as error:
+        print(f"accountloom {options.job}: error: {error}", file=sys.stderr)
+        return UNUSABLE_INPUT
 
     table = Store(spark, options.output_dir).table(f"results/{options.job}")
     stored = table.replace(result)
     if options.show:
         stored.show(options.show)
     print(f"{stored.count()} rows in {table.locations()[0]}")
-    return 1 if _has_failed(stored) else 0
+    return CHECK_FAILED if _has_failed(stored) else 0
 
 
 def _has_failed(result: DataFrame) -> bool:
@@ -43,7 +52,7 @@ def _has_failed(result: DataFrame) -> bool:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="accountloom", description="Run a customer-360 job.")
+    parser = argparse.ArgumentParser(prog="accountloom", description="Run a customer data job.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in all_jobs().items():
         command = commands.add_parser(name, help=summary(job), description=inspect.getdoc(job))
@@ -63,7 +72,14 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
             kind, *_ = get_args(types[name]) or [types[name]]
             command.add_argument(
                 f"--{name.replace('_', '-')}",
-                type=date.fromisoformat if kind is date else kind,
+                type=_parse_date if kind is date else kind,
                 default=parameter.default,
                 help=f"default: {parameter.default}",
             )
+
+
+def _parse_date(text: str) -> date:
+    try:
+        return date.fromisoformat(text)
+    except ValueError:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a date like 2025-03-31") from None

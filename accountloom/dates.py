@@ -1,4 +1,4 @@
-"""The reporting calendar. Jobs take their date as an argument and never read the clock."""
+"""The reporting calendar. Jobs take their date as an argument, not from the clock."""
 
 from __future__ import annotations
 

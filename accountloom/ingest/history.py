@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accountloom.functions.numbers import total
@@ -20,12 +20,11 @@ def feed_history(store: Store, source: str) -> HistoryTable:
     return store.history(f"history/{source}", ["record_id"], "snapshot_date")
 
 
-def monthly_loads(deliveries: DataFrame) -> list[DataFrame]:
-    """The deliveries as one load per calendar month of arrival, oldest first; at least one."""
+def arrival_months(deliveries: DataFrame) -> list[Column]:
+    """A filter for each calendar month in which rows arrived, oldest first; at least one."""
     month = month_of("received_at")
     spans = sorted(deliveries.select(month, F.last_day(month)).distinct().collect())
-    arrival = day_of("received_at")
-    return [deliveries.where(arrival.between(*span)) for span in spans] or [deliveries]
+    return [day_of("received_at").between(*span) for span in spans] or [F.lit(True)]
 
 
 def history_summary(history: DataFrame) -> DataFrame:

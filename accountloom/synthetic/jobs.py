@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,8 +11,7 @@ from accountloom.dates import AS_OF
 from accountloom.operators.joins import stack
 from accountloom.operators.sampling import draw_member, sample_exact, sample_per_group
 from accountloom.session import side_by_side
-from accountloom.sources import filesystem
-from accountloom.sources.files import CSV, PARQUET
+from accountloom.sources.files import CSV
 from accountloom.sources.raw import RawTables
 from accountloom.sources.scratch import materialize
 from accountloom.sources.store import Store
@@ -131,18 +131,20 @@ def synth_raw_tables(
 ) -> DataFrame:
     """Grow the account table into all inputs of a full refresh, and count their rows.
 
-    The tables go to ``synthetic/raw``, which can be given to other jobs as their input. A table
-    that is complete there is kept, so a stopped run can be continued.
+    Each run writes a new folder, which other jobs can take as their input. It is reported once
+    all its tables are complete.
     """
-    target = RawTables(spark, Store(spark, output_dir).path("synthetic/raw"))
+    store = Store(spark, output_dir)
+    target = RawTables(spark, store.path(f"synthetic/raw/{uuid4().hex}"))
     tables = raw_tables_for(RawTables(spark, input_dir)["crm_accounts"], seed, as_of)
 
     def write(name: str) -> DataFrame:
-        if not filesystem.exists(spark, f"{target.path(name)}/_SUCCESS"):
-            PARQUET.write(tables[name], target.path(name))
+        tables[name].write.parquet(target.path(name))
         return target[name].selectExpr(f"'{name}' AS table_name", "count(*) AS row_count")
 
-    return stack(side_by_side(spark, write, tables))
+    sizes = stack(side_by_side(spark, write, tables))
+    store.record("synthetic/raw", {"location": target.location, "seed": seed})
+    return sizes
 
 
 def _deliver(store: Store, name: str, records: DataFrame) -> DataFrame:

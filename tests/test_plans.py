@@ -71,6 +71,12 @@ def test_the_gate_sets_the_exit_code(spark, raw_of, store, monkeypatch, accounts
     assert (evidence["passed"], evidence["stale"]) == (exit_code == 0, True)
 
 
+def test_missing_input_has_its_own_exit_code(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    assert cli.main(["signal_trend", "--input", str(tmp_path), "--output", str(tmp_path)]) == 2
+    assert "Input location is missing" in capsys.readouterr().err
+
+
 def test_the_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])
