@@ -45,7 +45,9 @@ def recode(value: ColumnOrName, codes: Mapping[str, object], default: object) ->
 
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """An array of the names whose condition holds, in the given order."""
-    return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))
+    # Not array_compact, which would take the whole step out of generated code.
+    names = (F.when(holds, name).otherwise("") for name, holds in conditions.items())
+    return F.array_remove(F.array(*names), "")
 
 
 def first_that_holds(conditions: Mapping[str, Column]) -> Column:

@@ -12,7 +12,7 @@ from accountloom.functions.people import is_personal_email
 from accountloom.functions.text import fold, is_filled
 from accountloom.identity.parties import FEED_SOURCES, feed_rows
 from accountloom.operators.groups import count_where
-from accountloom.operators.joins import skew_join, with_match_flag
+from accountloom.operators.joins import skew_join, stack, with_match_flag
 
 _IN_SOURCE = {source: f"in_{source}" for source in FEED_SOURCES}
 
@@ -63,31 +63,14 @@ def gaps(contacts: DataFrame, web: DataFrame, product: DataFrame) -> DataFrame:
     A gap is ``fixable`` if trimming and lower-casing the emails on both sides would close it.
     """
     addresses = feed_addresses(web, product)
-    folded = fold("email")
-    holding = names_where({source: F.col(flag) for source, flag in _IN_SOURCE.items()})
-    lacking = names_where({source: ~F.col(flag) for source, flag in _IN_SOURCE.items()})
-
-    def described(rows: DataFrame, gap_type: str, fixable: Column) -> DataFrame:
-        return rows.withColumn("source_name", F.explode("sources")).select(
-            "source_name", F.lit(gap_type).alias("gap_type"), "record_key", fixable.alias("fixable")
-        )
-
-    missed = (
-        with_coverage(contacts, addresses)
-        .where("NOT (in_web AND in_product)")
-        .select("contact_id", folded, lacking)
-        .toDF("record_key", "email", "sources")
-    )
-    missed = with_coverage(missed, _folded(addresses))
-    strangers = (
-        addresses.join(contacts.select("email").distinct(), "email", "left_anti")
-        .select("email", folded, holding)
-        .toDF("record_key", "email", "sources")
+    kinds = {
+        "contact_not_in_source": _missed_contacts(contacts, addresses),
+        "email_not_in_crm": _unmatched_addresses(contacts, addresses),
+    }
+    return stack(
+        rows.select("source_name", F.lit(kind).alias("gap_type"), "record_key", "fixable")
+        for kind, rows in kinds.items()
     )
-    strangers = with_match_flag(strangers, contacts.withColumn("email", folded), "email", "in_crm")
-    return described(
-        missed, "contact_not_in_source", F.array_contains(holding, F.col("source_name"))
-    ).unionByName(described(strangers, "email_not_in_crm", F.col("in_crm")))
 
 
 def unknown_people(
@@ -109,6 +92,33 @@ def unknown_people(
     )
 
 
+def _missed_contacts(contacts: DataFrame, addresses: DataFrame) -> DataFrame:
+    """One row per contact and feed that lacks its exact email."""
+    missed = with_coverage(contacts, addresses).select(
+        F.explode(_feeds(holding=False)).alias("source_name"),
+        F.col("contact_id").alias("record_key"),
+        fold("email").alias("email"),
+    )
+    fixable = F.array_contains(_feeds(holding=True), F.col("source_name"))
+    return with_coverage(missed, _folded(addresses)).withColumn("fixable", fixable)
+
+
+def _unmatched_addresses(contacts: DataFrame, addresses: DataFrame) -> DataFrame:
+    """One row per feed and address in it that is not exactly a contact's."""
+    unmatched = addresses.join(contacts.select("email").distinct(), "email", "left_anti").select(
+        F.explode(_feeds(holding=True)).alias("source_name"),
+        F.col("email").alias("record_key"),
+        fold("email").alias("email"),
+    )
+    known = contacts.select(fold("email").alias("email"))
+    return with_match_flag(unmatched, known, "email", "fixable")
+
+
+def _feeds(holding: bool) -> Column:
+    """The names of the feeds that hold, or do not hold, a row's email."""
+    return names_where({source: F.col(flag) == holding for source, flag in _IN_SOURCE.items()})
+
+
 def _folded(addresses: DataFrame) -> DataFrame:
     """The feed addresses with those that differ only in case or padding taken together."""
     return addresses.groupBy(fold("email").alias("email")).agg(

@@ -72,9 +72,10 @@ class ActivityCounters:
         new = self.counted.admit(events, load_id).withColumns(
             {"activity_date": day_of("event_time"), "new_events": F.lit(1)}
         )
+        counters = ("new_events", *DAILY_COUNTERS)
 
         def per_day(rows: DataFrame) -> DataFrame:
-            sums = (total(name).alias(name) for name in ("new_events", *DAILY_COUNTERS))
+            sums = (total(name).alias(name) for name in counters)
             return rows.groupBy("user_email", "activity_date").agg(*sums)
 
         daily = per_day(_with_stored(materialize(per_day(new)), self.counters, "user_email"))
@@ -84,7 +85,7 @@ class ActivityCounters:
             .orderBy(F.unix_date("activity_date"))
             .rangeBetween(1 - PERIOD_DAYS, 0)
         )
-        sums = {f"{name}_30d": F.sum(name).over(trailing) for name in daily.columns[2:]}
+        sums = {f"{name}_30d": F.sum(name).over(trailing) for name in counters}
         changed = daily.withColumns(sums).where("new_events_30d > 0")
         self.counters.upsert(changed.drop("new_events", "new_events_30d"), load_id)
 

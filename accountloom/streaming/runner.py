@@ -5,12 +5,13 @@ from __future__ import annotations
 import math
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from accountloom.sources import filesystem
 from accountloom.sources.files import FileFormat
 from accountloom.sources.raw import RawTables
+from accountloom.sources.schemas import RAW_TABLES, ddl
 from accountloom.sources.store import Store
 
 CATCH_UP_BATCHES = 3
@@ -32,18 +33,27 @@ class Consumer(Protocol):
         """The main table as it stands."""
 
 
+def stream_folder(
+    spark: SparkSession, path: str, name: str, files_per_batch: int = MAX_FILES_PER_BATCH
+) -> DataFrame:
+    """The Parquet files that arrive in a folder, as a stream with a raw table's declared schema."""
+    reader = spark.readStream.schema(ddl(RAW_TABLES[name]))
+    # By default a file is skipped if it is a week older than the newest one.
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").parquet(path)
+
+
 def stream_table(
     raw: RawTables, name: str, store: Store, batches: int = CATCH_UP_BATCHES
 ) -> DataFrame:
-    """A raw table as a stream with its declared schema.
+    """What a raw table holds now, as a stream of several batches.
 
-    A folder of many files is read in place, and files added to it later become further batches.
-    A file stream cannot divide a file, so a table in fewer files than ``batches`` is first copied
-    to the store in pieces.
+    A folder of many files is read in place. A file stream cannot divide a file, so a table in
+    fewer files than ``batches`` is copied to the store in pieces, again whenever it has changed.
     """
     table, path = raw[name], raw.path(name)
     files = len(table.inputFiles())
     landing = store.path(f"landing/{name}")
+    # A checkpoint is tied to its source, so a table that was copied once keeps being copied.
     if files < batches or filesystem.exists(raw.spark, landing):
         pieces = f"{landing}/{filesystem.fingerprint(raw.spark, path)}"
         if not filesystem.exists(raw.spark, f"{pieces}/_SUCCESS"):
@@ -51,10 +61,7 @@ def stream_table(
         files = len(filesystem.find(raw.spark, f"{pieces}/*.parquet"))
         path = f"{landing}/*"
     share = math.ceil(files / batches) if files >= 2 * batches else 1
-    per_batch = min(share, MAX_FILES_PER_BATCH)
-    reader = raw.spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch)
-    # By default a file is skipped if it is a week older than the newest one.
-    return reader.option("maxFileAge", "36500d").parquet(path)
+    return stream_folder(raw.spark, path, name, min(share, MAX_FILES_PER_BATCH))
 
 
 def start(stream: DataFrame, consumer: Consumer, store: Store, **trigger: object) -> StreamingQuery:

@@ -11,6 +11,8 @@ from pyspark.errors import StreamingQueryException
 from accountloom.health.signals import AccountBook
 from accountloom.sources.tables import HistoryTable, UpsertTable
 from accountloom.streaming import jobs
+from accountloom.streaming.profiles import CompanyProfiles
+from accountloom.streaming.runner import start, stream_folder
 from accountloom.streaming.scores import LiveScores, tagged_changes
 from tests.support import arrow_table, assert_agrees_with_sql, bag, read_tables, reports
 
@@ -29,10 +31,11 @@ STREAMS = {
 
 
 def deliver(folder: Path, name: str, rows: list[dict]) -> None:
-    """Add one file to a table's folder."""
+    """Add one file to a table's folder, all at once."""
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"{len(list(table.iterdir()))}.parquet")
+    pq.write_table(arrow_table(name, rows), table / ".arriving")
+    (table / ".arriving").rename(table / f"{len(list(table.iterdir()))}.parquet")
 
 
 def interrupt(monkeypatch, path: str) -> None:
@@ -87,6 +90,24 @@ def test_a_single_file_is_read_in_several_batches(spark, small_dir, store):
     assert all(rate["match_pct"] == 100 * rate["matched"] // rate["emails"] for rate in rates)
 
 
+def test_a_running_stream_takes_in_files_as_they_arrive(spark, tmp_path, store):
+    name, profiles = "firmographic_enrichment", CompanyProfiles(store)
+    deliver(tmp_path, name, [{"record_id": 5, "domain": "a.example", "company_name": "New"}])
+    stream = stream_folder(spark, str(tmp_path / f"{name}.parquet"), name)
+    query = start(stream, profiles, store, processingTime="200 milliseconds")
+    try:
+        query.processAllAvailable()
+        older = {"record_id": 4, "domain": " A.example", "company_name": "Old"}
+        deliver(tmp_path, name, [older, {"record_id": 6, "domain": " "}])
+        # The first wait may end on a listing that began before the file was there.
+        for _ in range(2):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert bag(profiles.read().select("domain", "company_name")) == bag([("a.example", "New")])
+    assert bag(profiles.quarantine.read().select("record_id")) == bag([[6]])
+
+
 def test_only_touched_accounts_are_rescored(raw_of, store):
     raw = raw_of(
         crm_accounts=[{"account_id": name} for name in ("left", "joined", "visited", "quiet")],
