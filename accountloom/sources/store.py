@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from accountloom.session import side_by_side
 from accountloom.sources import filesystem
 from accountloom.sources.files import PARQUET, FileFormat
-from accountloom.sources.scratch import scratch_path
+from accountloom.sources.scratch import materialize, scratch_path
 from accountloom.sources.tables import HistoryTable, SnapshotTable, Table, UpsertTable
 
 log = logging.getLogger(__name__)
@@ -70,15 +70,12 @@ class Store:
 
         The table gets ``columns``; the quarantine gets the ``evidence`` columns and the reason.
         """
-        checked = checked.select(*dict.fromkeys([*columns, *evidence]), "reason").persist()
+        checked = materialize(checked.select(*dict.fromkeys([*columns, *evidence]), "reason"))
         writes = [
             (name, checked.where("reason IS NULL").select(*columns)),
             (f"quarantine/{name}", checked.where("reason IS NOT NULL").select(*evidence, "reason")),
         ]
-        try:
-            return Loaded(*side_by_side(self.spark, lambda write: self.publish(*write), writes))
-        finally:
-            checked.unpersist()
+        return Loaded(*side_by_side(self.spark, lambda write: self.publish(*write), writes))
 
     def record(self, name: str, *entries: Mapping[str, object]) -> None:
         """Log a few facts about a run and keep them as JSON lines under ``reports/<name>``."""
