@@ -1,17 +1,14 @@
 """Connected components, and clustering of rows that share keys.
 
-Large graphs are shrunk by randomised contraction (Bögeholz, Brand and Todor, "In-database
-connected component analysis", ICDE 2020). It needs a logarithmic number of passes whatever the
-shape of the graph, and never has more edges than it started with.
+Graphs are shrunk by randomised contraction (Bögeholz, Brand and Todor, "In-database connected
+component analysis", ICDE 2020) until no edge is left. That takes a logarithmic number of passes
+whatever the shape of the graph, and there are never more edges than at the start.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,33 +16,27 @@ from accountloom.operators.groups import with_group_totals
 from accountloom.operators.joins import skew_join, stack
 from accountloom.sources.scratch import materialize
 
-REMNANT_EDGES = 500_000
-"""Contraction stops once the graph is down to this many edges, some tens of megabytes."""
-
 MAX_PASSES = 100
 
 
 class UnfinishedComponents(RuntimeError):
-    """The graph did not shrink enough in the allowed number of passes."""
+    """The graph still had edges after the allowed number of passes."""
 
 
-def connected_components(
-    edges: DataFrame, remnant_edges: int = REMNANT_EDGES, max_passes: int = MAX_PASSES
-) -> DataFrame:
+def connected_components(edges: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame:
     """Label the nodes of the undirected edges ``(a, b)`` with the smallest node they reach.
 
     Returns ``(node, component)`` for every node that has an edge to another one.
     """
     edges = materialize(_simplified(edges))
     passes: list[DataFrame] = []
-    while (left := edges.count()) > remnant_edges:
+    while not edges.isEmpty():
         if len(passes) == max_passes:
-            raise UnfinishedComponents(f"{left} edges are left after {max_passes} passes")
+            raise UnfinishedComponents(f"{edges.count()} edges are left after {max_passes} passes")
         leaders = materialize(_leaders(edges, seed=len(passes)))
         edges = materialize(_simplified(_between_leaders(edges, leaders)))
         passes.append(leaders)
-    labels = _label_remnant(edges)
-    return _expand(labels, passes) if passes else labels
+    return _expand(passes) if passes else edges.toDF("node", "component")
 
 
 def cluster_by_shared_keys(
@@ -88,12 +79,17 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, whichever of itself and its neighbours comes first in a random order."""
-    first_end = F.least(
-        *(F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in ("a", "b"))
+    """For each node, its first neighbour in a random order, or that one's first if it is earlier.
+
+    The second step collapses a whole star in one pass, wherever its centre falls in the order.
+    """
+    offers = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)").selectExpr(
+        "node", f"(xxhash64({seed}, neighbour) AS place, neighbour AS node) AS offer"
     )
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("leader"))
+    firsts = offers.groupBy("node").agg(F.min("offer").alias("near"))
+    onward = firsts.selectExpr("node AS via", "near AS far")
+    steps = skew_join(firsts.withColumn("via", F.col("near.node")), onward, "via", "left")
+    return steps.select("node", F.least("near", "far")["node"].alias("leader"))
 
 
 def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -104,30 +100,10 @@ def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return edges
 
 
-def _label_remnant(edges: DataFrame) -> DataFrame:
-    """Finish a graph that was counted and found small, by hooking roots and halving paths."""
-
-    # Nested, so that it is shipped by value and workers need not have this package installed.
-    def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
-        ends = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in batches])
-        nodes = pc.unique(ends).sort()
-        a, b = np.split(pc.index_in(ends, nodes).to_numpy(), 2)
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "component": nodes.take(root)})
-
-    return edges.coalesce(1).mapInArrow(label, edges.toDF("node", "component").schema)
-
-
-def _expand(labels: DataFrame, passes: Sequence[DataFrame]) -> DataFrame:
-    """Carry the labels of the contracted graph back to the original nodes."""
-    for leaders in reversed(passes):
+def _expand(passes: Sequence[DataFrame]) -> DataFrame:
+    """Follow the leaders through all passes, and name each group after its smallest node."""
+    labels = passes[-1].toDF("node", "label")
+    for leaders in reversed(passes[:-1]):
         inherited = skew_join(leaders, labels.toDF("leader", "label"), "leader", "left")
         labels = materialize(inherited.select("node", F.coalesce("label", "leader").alias("label")))
     named = with_group_totals(labels, "label", F.min("node").alias("component"))

@@ -101,8 +101,7 @@ def test_a_group_is_numbered_across_partitions(spark, hot_rows):
     assert numbered.count() == 60_000
 
 
-@pytest.mark.parametrize("remnant_edges", [0, 60, 10_000])
-def test_components_of_chains_stars_and_random_graphs(spark, remnant_edges):
+def test_components_of_chains_stars_and_random_graphs(spark):
     random = Random(3)
     edges = [
         *pairwise(f"chain{number:03}" for number in range(150)),
@@ -110,14 +109,14 @@ def test_components_of_chains_stars_and_random_graphs(spark, remnant_edges):
         *((f"n{random.randrange(200)}", f"n{random.randrange(200)}") for _ in range(130)),
         ("loop", "loop"),
     ]
-    found = connected_components(spark.createDataFrame(edges, "a string, b string"), remnant_edges)
+    found = connected_components(spark.createDataFrame(edges, "a string, b string"))
     assert bag(found) == bag(brute_force.components(edges).items())
 
 
 def test_unfinished_components_are_an_error(spark):
     chain = spark.range(500).selectExpr("id AS a", "id + 1 AS b")
     with pytest.raises(UnfinishedComponents):
-        connected_components(chain, remnant_edges=0, max_passes=2)
+        connected_components(chain, max_passes=2)
 
 
 def test_keys_with_too_many_holders_link_nothing(spark):
