@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from accountloom.llm.decontamination import contamination_report
 from accountloom.llm.language import fit_language_model, identify_languages
+from accountloom.llm.licenses import scan_licenses
+from accountloom.llm.near_duplicates import Resemblance, near_duplicate_groups
+from accountloom.llm.neighbours import nearest_neighbours
+from accountloom.llm.passages import repeated_passages
+from accountloom.llm.piece_encoding import encode_documents
 from accountloom.llm.piece_model import PieceModel
 from accountloom.llm.ppm import score_documents
 from accountloom.llm.token_counts import count_tokens
@@ -27,6 +33,18 @@ def token_counts(spark: SparkSession, input_dir: str, model_path: str | None = N
     return count_tokens(read_table(spark, input_dir, "documents"), PieceModel.load(model_path))
 
 
+def near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Group the documents that share four fifths of their word pairs."""
+    docs = read_table(spark, input_dir, "documents")
+    return near_duplicate_groups(docs, Resemblance(shingle_words=2))
+
+
+def embedding_neighbours(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Find the twenty largest inner products among all embeddings for every twentieth of them."""
+    vectors = read_table(spark, input_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
 def language_predictions(spark: SparkSession, input_dir: str) -> DataFrame:
     """Predict every document's language by a network that is learned from three in four."""
     docs = read_table(spark, input_dir, "documents").withColumn("held_out", _held_out(folds=4))
@@ -34,5 +52,26 @@ def language_predictions(spark: SparkSession, input_dir: str) -> DataFrame:
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def passage_repeats(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Cut from every document the passages of fifty words or more that an earlier one holds."""
+    return repeated_passages(read_table(spark, input_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Say of every document whether it holds an item of the benchmark."""
+    docs, benchmark = (read_table(spark, input_dir, name) for name in ("documents", "benchmark"))
+    return contamination_report(docs, benchmark)
+
+
+def piece_ids(spark: SparkSession, input_dir: str, model_path: str | None = None) -> DataFrame:
+    """Encode every document as SentencePiece ids, and check that they decode to its text."""
+    return encode_documents(read_table(spark, input_dir, "documents"), PieceModel.load(model_path))
+
+
+def license_findings(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the licenses that every document names, and the most restrictive of their terms."""
+    return scan_licenses(read_table(spark, input_dir, "documents"))
+
+
 def _held_out(folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(2)
