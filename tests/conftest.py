@@ -6,6 +6,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from accountloom.session import build_session
 from accountloom.sources.raw import RawTables
@@ -73,6 +74,25 @@ def raw_of(spark, tmp_path_factory):
     return lambda **tables: RawTables(spark, write_tables(tmp_path_factory.mktemp("raw"), **tables))
 
 
+@pytest.fixture
+def job_on(spark, raw_of):
+    """Runs a job on raw tables that are given as lists of partial rows."""
+    return lambda job, **tables: job(spark, raw_of(**tables).location)
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def written(monkeypatch) -> list[DataFrame]:
+    """Every frame that is written during the test."""
+    frames, create = [], DataFrameWriter.__init__
+
+    def recording(writer, rows):
+        frames.append(rows)
+        create(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", recording)
+    return frames

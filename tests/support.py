@@ -67,6 +67,11 @@ def bag(rows: DataFrame | Iterable[Iterable]) -> Counter:
     return Counter(map(_comparable, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
+def assert_rows(result: DataFrame, *expected: Iterable) -> None:
+    """The result must have just these rows, in any order."""
+    assert bag(result) == bag(expected)
+
+
 def run_sql(folder: str, sql: str) -> duckdb.DuckDBPyRelation:
     """Run DuckDB SQL over the raw tables in the folder."""
     connection = duckdb.connect()
