@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accountloom.sources.schemas import Fields, ddl
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# The next member value that is a number with a fraction or exponent, and all that comes before.
-_UP_TO_DECIMAL = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|-?[0-9]++(?![.eE]))*+)'
-_DECIMAL = r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*[,}])"
+# What the parser keeps as it is written: texts, punctuation, and whole numbers other than -0.
+_KEPT = r'"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|(?!-0)-?[0-9]++(?![.eE])'
+_NUMBER = r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*[,}\]])"
 
 
 def json_records(uploads: DataFrame, file_name: str, fields: Fields) -> DataFrame:
@@ -21,13 +24,12 @@ def json_records(uploads: DataFrame, file_name: str, fields: Fields) -> DataFram
     it is written. A file that is not one whole array of objects gives a single row, which has a
     ``reason`` and the ``unreadable_text``, and none of its records.
     """
-    # The parser would rewrite 1.50 as 1.5, so such numbers are put in quotes first.
-    text = F.regexp_replace("file_text", _UP_TO_DECIMAL + _DECIMAL, '$1"$2"')
     # On its own the parser takes a lone object for an array and ignores what follows the array.
-    # Inside an outer array, it reaches the closing null only if the text is exactly one array.
-    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
-    parsed = F.from_json(wrapped, f"array<array<struct<{ddl(fields)}>>>", _STRICT)
-    is_one_array = "size(parsed) = 2 AND get(parsed, 1) IS NULL"
+    # Inside an outer array, it reaches a marker that no file can know only after exactly one array.
+    marker = uuid4().hex
+    wrapped = F.concat(F.lit("["), _numbers_quoted(fields), F.lit(f',[{{"_end":"{marker}"}}]]'))
+    parsed = F.from_json(wrapped, f"array<array<struct<{ddl(fields)}, _end string>>>", _STRICT)
+    is_one_array = f"size(parsed) = 2 AND get(get(parsed, 1), 0)._end = '{marker}'"
     is_whole = f"{is_one_array} AND forall(parsed[0], item -> item IS NOT NULL)"
     return (
         uploads.where(F.col("file_name") == file_name)
@@ -43,8 +45,15 @@ def json_records(uploads: DataFrame, file_name: str, fields: Fields) -> DataFram
             "file_id",
             "uploaded_at",
             "position",
-            "record.*",
+            *(f"record.`{name}`" for name in fields),
             "unreadable_text",
             "if(unreadable_text IS NULL, NULL, 'unreadable_file') AS reason",
         )
     )
+
+
+def _numbers_quoted(fields: Fields) -> Column:
+    """The file with quotes around the numbers that the parser would rewrite, such as 1.50."""
+    numeric = (re.escape(name) for name, data_type in fields.items() if data_type != "string")
+    kept = "|".join([*(rf'"{name}"\s*:\s*-0(?![.eE0-9])' for name in numeric), _KEPT])
+    return F.regexp_replace("file_text", rf"\G((?:{kept})*+){_NUMBER}", '$1"$2"')
