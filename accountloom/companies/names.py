@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from accountloom.companies.vendor import vendor_companies
 from accountloom.functions.companies import company_name_key, website_host
 from accountloom.operators.components import cluster_by_shared_keys
+from accountloom.operators.flatten import join_in_cells
 from accountloom.operators.groups import first_per_key, with_group_totals
 from accountloom.operators.joins import skew_join
 from accountloom.operators.near_matches import pairs_within_two_errors
@@ -19,7 +20,8 @@ def name_matches(accounts: DataFrame, firmographics: DataFrame) -> DataFrame:
 
     ``same_domain`` tells a confirmed match from a possible namesake.
     """
-    matched = skew_join(_keyed_accounts(accounts), _keyed_companies(firmographics), "name_key")
+    sides = {"account_id": _keyed_accounts(accounts), "domain": _keyed_companies(firmographics)}
+    matched = join_in_cells(sides, "name_key")
     return matched.selectExpr("account_id", "domain", "name_key", "domain <=> host AS same_domain")
 
 

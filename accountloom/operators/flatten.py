@@ -1,17 +1,34 @@
-"""Joining several kinds of children to their parents when the result is far larger than they."""
+"""Joins whose result is far larger than their inputs.
+
+Adaptive execution judges a join by its input, so it would leave a key with a few thousand rows on
+each side, and millions of result rows, to one task. Here each side's rows of a large key are cut
+into pieces, and every choice of one piece per side is a cell that is joined by itself.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accountloom.operators.joins import skew_join, stack
+from accountloom.operators.joins import key_list, skew_join, stack
 from accountloom.sources.scratch import materialize
 
 PIECE_SIZE = 100
-"""A parent's children of one kind are cut into pieces of about this many."""
+"""A key's rows on one side are cut into pieces of about this many."""
+
+_FEWEST_TASKS = 32
+
+
+def join_in_cells(
+    sides: Mapping[str, DataFrame], keys: str | Sequence[str], piece_size: int = PIECE_SIZE
+) -> DataFrame:
+    """The inner join of the sides on ``keys``. Each side is given by the name of its id column."""
+    cells = _Cells(sides, key_list(keys), piece_size)
+    placed = (cells.place(rows, side) for side, rows in sides.items())
+    return reduce(lambda left, right: left.join(right, cells.keys), placed).drop(*cells.pieces)
 
 
 def flatten_children(
@@ -20,27 +37,31 @@ def flatten_children(
     """The rows of ``parents LEFT JOIN child LEFT JOIN child ...``, all on ``key``.
 
     ``children`` gives each kind by the name of its id column.
-
-    Adaptive execution judges a join by its input, so it would leave a parent with a few thousand
-    children of each kind, and billions of result rows, to one task. Here each kind is cut into
-    pieces, and every choice of one piece per kind is a cell that is joined by itself.
     """
-    cell = [f"_piece_of_{kind}" for kind in children]
-    ids = stack(rows.select(key, kind) for kind, rows in children.items())
-    counts = ids.groupBy(key).agg(*(F.count(kind).alias(f"_{kind}s") for kind in children))
-    large = materialize(counts.where(F.array_max(F.array(counts.columns[1:])) > piece_size))
-
-    def in_cells(rows: DataFrame, own_kind: str | None = None) -> DataFrame:
-        """Each row in one piece of its own kind, and beside every piece of the other kinds."""
-        placed = skew_join(rows, large, key, "left")
-        for kind, piece in zip(children, cell):
-            pieces = f"greatest(ceil(_{kind}s / {piece_size}), 1)"
-            own, every = f"pmod(xxhash64({kind}), {pieces})", f"explode(sequence(0, {pieces} - 1))"
-            placed = placed.withColumn(piece, F.expr(own if kind == own_kind else every))
-        return placed.select(*rows.columns, *cell)
-
-    flat = in_cells(parents)
+    cells = _Cells(children, [key], piece_size)
+    flat = cells.place(parents)
     for kind, rows in children.items():
-        # A broadcast join would keep all cells of a parent in the task that made them.
-        flat = flat.join(in_cells(rows, kind).hint("merge"), [key, *cell], "left")
-    return flat.drop(*cell)
+        flat = flat.join(cells.place(rows, kind), cells.keys, "left")
+    return flat.drop(*cells.pieces)
+
+
+class _Cells:
+    def __init__(self, sides: Mapping[str, DataFrame], keys: list[str], piece_size: int) -> None:
+        self.pieces = {f"_piece_of_{side}": side for side in sides}
+        self.join_keys, self.keys = keys, [*keys, *self.pieces]
+        ids = stack(rows.select(*keys, side) for side, rows in sides.items())
+        pieces = [F.ceil(F.count(side) / piece_size).alias(f"_{side}_pieces") for side in sides]
+        counts = ids.groupBy(*keys).agg(*pieces)
+        self.large = materialize(counts.where(F.array_max(F.array(counts.columns[len(keys) :])) > 1))
+
+    def place(self, rows: DataFrame, own_side: str | None = None) -> DataFrame:
+        """Each row in one piece of its own side, and beside every piece of the other sides."""
+        placed = skew_join(rows, self.large, self.join_keys, "left")
+        for piece, side in self.pieces.items():
+            pieces = f"greatest(_{side}_pieces, 1)"
+            own, every = f"pmod(xxhash64({side}), {pieces})", f"explode(sequence(0, {pieces} - 1))"
+            placed = placed.withColumn(piece, F.expr(own if side == own_side else every))
+        # Without a stated number of partitions Spark would merge the small cells again, and a
+        # broadcast join would keep them in the task that made them.
+        tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _FEWEST_TASKS)
+        return placed.select(*rows.columns, *self.pieces).repartition(tasks, *self.keys).hint("merge")
