@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 import sys
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Callable, Sequence
+from datetime import date, datetime
+from functools import partial
 from typing import get_args, get_type_hints
 
 from pyspark.sql import DataFrame
 
+from accountloom.identity.points import MatchRule, Ruleset
+from accountloom.model.mapping import SourceMapping, remapped
 from accountloom.registry import Job, all_jobs, summary
 from accountloom.session import build_session
 from accountloom.sources.raw import InputSchemaError
@@ -70,16 +74,41 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
     for name, parameter in inspect.signature(job).parameters.items():
         if name not in _LOCATION_PARAMETERS:
             kind, *_ = get_args(types[name]) or [types[name]]
+            parse = _PARSERS.get(kind)
             command.add_argument(
                 f"--{name.replace('_', '-')}",
-                type=_parse_date if kind is date else kind,
+                type=partial(_parsed, parse) if parse else kind,
                 default=parameter.default,
-                help=f"default: {parameter.default}",
+                help=parse.__doc__ if parse else f"default: {parameter.default}",
             )
 
 
-def _parse_date(text: str) -> date:
+def _parsed(parse: Callable[[str], object], text: str) -> object:
     try:
-        return date.fromisoformat(text)
-    except ValueError:
-        raise argparse.ArgumentTypeError(f"{text!r} is not a date like 2025-03-31") from None
+        return parse(text)
+    except (AttributeError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(f"{error}. Expected: {parse.__doc__}") from None
+
+
+def _date(text: str) -> date:
+    """A date like 2025-03-31."""
+    return date.fromisoformat(text)
+
+
+def _time(text: str) -> datetime:
+    """A time like 2025-04-02T00:00."""
+    return datetime.fromisoformat(text)
+
+
+def _mappings(text: str) -> list[SourceMapping]:
+    """Renamed source columns by model and field, like {"individual": {"contact_email": "mail"}}."""
+    return remapped(json.loads(text))
+
+
+def _rulesets(text: str) -> list[Ruleset]:
+    """Rules by name, like {"phones": [{"kind": "phone", "form": "digits", "max_holders": 5}]}."""
+    listed = json.loads(text).items()
+    return [Ruleset(name, [MatchRule(**rule) for rule in rules]) for name, rules in listed]
+
+
+_PARSERS = {date: _date, datetime: _time, SourceMapping: _mappings, Ruleset: _rulesets}

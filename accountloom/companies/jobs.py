@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from accountloom.companies import names, usage, vendor
+from accountloom.companies import merging, names, usage, vendor
+from accountloom.health.score import score_accounts
+from accountloom.health.signals import AccountBook
+from accountloom.session import side_by_side
 from accountloom.sources.raw import RawTables
 from accountloom.sources.store import Store
 
@@ -45,6 +50,26 @@ def duplicate_account_clusters(spark: SparkSession, input_dir: str) -> DataFrame
     return names.duplicate_accounts(RawTables(spark, input_dir)["crm_accounts"])
 
 
+def duplicate_account_merge(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Merge duplicate accounts, move their children to the merged one, and score it as a whole.
+
+    The map of ids, the merged accounts and the moved children are stored under ``merged``.
+    """
+    book, store = AccountBook.read(RawTables(spark, input_dir)), Store(spark, output_dir)
+    ids = names.duplicate_accounts(book.accounts).selectExpr("account_id", "cluster_id AS merged_id")
+    id_map = store.publish("merged/account_ids", ids)
+    tables = {"accounts": merging.unified_accounts(book.accounts, id_map)}
+    for name in ("contacts", "opportunities", "cases"):
+        tables[name] = merging.with_merged_accounts(getattr(book, name), id_map)
+    stored = side_by_side(spark, lambda name: store.publish(f"merged/{name}", tables[name]), tables)
+    merged = replace(book, **dict(zip(tables, stored)))
+    return score_accounts(merged).selectExpr(
+        *merged.accounts.columns, "contacts", "deals AS opportunities", "cases", "health_score"
+    )
+
+
 def external_id_crosswalk(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -71,6 +96,5 @@ def domain_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
     return usage.domain_totals(raw["web_analytics"], raw["product_usage"])
 
 
-def _company_tables(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
-    raw = RawTables(spark, input_dir)
-    return raw["crm_accounts"], raw["firmographic_enrichment"]
+def _company_tables(spark: SparkSession, input_dir: str) -> list[DataFrame]:
+    return RawTables(spark, input_dir).several("crm_accounts", "firmographic_enrichment")

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date, timedelta
 
 AS_OF = date(2025, 3, 31)
-"""The reporting date of a job that is given none."""
+"""The reporting date of a job that is given none. Scores are then computed from all rows."""
 
 PERIOD_DAYS = 30
 """Days between two feed snapshots, and the length of the trailing activity counters."""
@@ -24,3 +25,9 @@ def snapshot_dates(last: date, count: int) -> list[date]:
 def first_day(last: date, days: int = PERIOD_DAYS) -> date:
     """The first day of the span of ``days`` calendar days that ends with ``last``."""
     return last - timedelta(days=days - 1)
+
+
+def weeks_around(days: Iterable[date], reach: int) -> set[date]:
+    """The Mondays of the weeks that come within ``reach`` days of any of the days."""
+    near = {day + timedelta(days=step) for day in days for step in range(-reach, reach + 1)}
+    return {day - timedelta(days=day.weekday()) for day in near}

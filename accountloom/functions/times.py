@@ -31,6 +31,11 @@ def day_of(moment: ColumnOrName) -> Column:
     return as_column(moment).cast("date")
 
 
+def week_of(moment: ColumnOrName) -> Column:
+    """The Monday of the week of a date or a zoneless timestamp."""
+    return F.trunc(day_of(moment), "week")
+
+
 def month_of(moment: ColumnOrName) -> Column:
     """The first day of the month of a zoneless timestamp."""
     return F.trunc(day_of(moment), "month")

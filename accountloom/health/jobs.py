@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accountloom.dates import AS_OF, periods_before, snapshot_dates
+from accountloom.dates import AS_OF, snapshot_dates
 from accountloom.health import segments
 from accountloom.health.score import (
     SCORE_TABLE_COLUMNS,
@@ -17,6 +17,7 @@ from accountloom.health.score import (
     score_resolved_people,
 )
 from accountloom.health.signals import AccountBook
+from accountloom.health.staleness import check_staleness, scores_computed_at
 from accountloom.health.trend import score_history, score_trend
 from accountloom.identity.parties import all_parties
 from accountloom.identity.resolution import resolve_by_rules
@@ -25,18 +26,20 @@ from accountloom.sources.raw import RawTables
 from accountloom.sources.store import Store
 
 HISTORY_SNAPSHOTS = 4
+SCORED_AT = datetime(2025, 4, 2)
 
 
 def account_health_score(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Score every account from product adoption, web engagement, support cases and open deals.
 
-    The scores are stored as the snapshot of ``as_of``; a rerun replaces only that snapshot.
+    With ``as_of``, later snapshots, cases and deals are left out. The scores are stored as the
+    snapshot of that day, or of the default one; a rerun replaces only that snapshot.
     """
-    scores = score_accounts(_book(spark, input_dir)).select(*SCORE_TABLE_COLUMNS)
+    scores = score_accounts(AccountBook.read(RawTables(spark, input_dir), as_of))
     table = Store(spark, output_dir).snapshots("health_scores", "score_date")
-    return table.day(as_of).replace(scores)
+    return table.day(as_of or AS_OF).replace(scores.select(*SCORE_TABLE_COLUMNS))
 
 
 def health_score_breakdown(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -103,9 +106,30 @@ def health_score_history(
     return table.replace(history, stored_days)
 
 
-def signal_trend(spark: SparkSession, input_dir: str, as_of: date = AS_OF) -> DataFrame:
+def score_staleness_alerts(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    computed_at: datetime = SCORED_AT,
+) -> DataFrame:
+    """Check stored scores against the data that arrived after them, and alert on stale ones.
+
+    The scores of the day of ``computed_at`` are stored first, unless they are there already. The
+    alert table holds each account once per stored snapshot, however often that is checked.
+    """
+    book, store, day = _book(spark, input_dir), Store(spark, output_dir), computed_at.date()
+    snapshot = store.snapshots("timed_health_scores", "score_date").day(day)
+    if not snapshot.exists():
+        snapshot.replace(scores_computed_at(book, computed_at))
+    checked = store.publish("score_staleness", check_staleness(book, snapshot.read()))
+    alerts = store.history("stale_score_alerts", ["account_id", "score_date"], "score_date")
+    alerts.append(checked.where("stale").withColumn("score_date", F.lit(day)))
+    return checked
+
+
+def signal_trend(spark: SparkSession, input_dir: str, as_of: date | None = None) -> DataFrame:
     """Show how score, adoption, web engagement and user count changed over the last 30 days."""
-    return score_trend(_book(spark, input_dir), since=periods_before(as_of)).select(
+    return score_trend(_book(spark, input_dir), as_of).select(
         "account_id", "health_score", "score_change", "adoption_change", "web_change", "user_change"
     )
 
@@ -140,7 +164,7 @@ def segment_audience_export(
     book = _book(spark, input_dir)
     members = segments.segment_members(score_accounts(book))
     audiences = segments.segment_audiences(members, book.contacts)
-    export = Store(spark, output_dir).table("exports/audiences", CSV, partition_by=["segment"])
+    export = Store(spark, output_dir).export("audiences", CSV, partition_by=["segment"])
     return export.replace(audiences).select(*audiences.columns)
 
 

@@ -7,7 +7,7 @@ deals and contacts never multiply each other. Spark drops the signals that a job
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -15,11 +15,27 @@ from pyspark.sql import functions as F
 
 from accountloom.functions.crm import LATE_STAGES, is_escalated, is_open_case, is_open_deal
 from accountloom.functions.lookups import literals
+from accountloom.functions.text import is_filled
 from accountloom.functions.times import day_of
-from accountloom.operators.groups import newest_records
+from accountloom.model.mapping import with_standard_names
+from accountloom.operators.groups import FEED_VERSION, newest_records
 from accountloom.operators.joins import skew_join
+from accountloom.session import side_by_side
 from accountloom.sources.raw import RawTables
 from accountloom.sources.schemas import PRODUCT_ACTIVITY, WEB_ACTIVITY
+from accountloom.sources.store import Store
+
+# The raw tables of an account book, and the model table that each becomes.
+BOOK_MODELS = {
+    "crm_accounts": "account",
+    "crm_contacts": "individual",
+    "crm_opportunities": "sales_order",
+    "crm_cases": "case",
+    "web_analytics": "web_analytics",
+    "product_usage": "product_usage",
+}
+
+_FIGURES = {"in_web": WEB_ACTIVITY, "in_product": (*PRODUCT_ACTIVITY, "active_users")}
 
 # Signals over an account's users. Totals are 0 without data; levels are null.
 USER_TOTALS = {
@@ -52,10 +68,7 @@ CRM_TOTALS = (
 
 @dataclass(frozen=True)
 class AccountBook:
-    """The six tables that account health is computed from.
-
-    ``by`` names further columns, present in all six, for whose values separate results are wanted.
-    """
+    """The six tables that account health is computed from."""
 
     accounts: DataFrame
     contacts: DataFrame
@@ -63,41 +76,29 @@ class AccountBook:
     cases: DataFrame
     web: DataFrame
     product: DataFrame
-    by: tuple[str, ...] = ()
 
     @classmethod
-    def read(cls, raw: RawTables) -> AccountBook:
-        """The book that the raw tables hold."""
-        return cls(
-            raw["crm_accounts"],
-            raw["crm_contacts"],
-            raw["crm_opportunities"],
-            raw["crm_cases"],
-            raw["web_analytics"],
-            raw["product_usage"],
-        )
-
-    def on_dates(self, days: Sequence[date]) -> AccountBook:
-        """The book as it stood on each of the days, told apart by a ``score_date`` column.
-
-        Later snapshots, cases and deals are hidden. Contacts, stages and statuses have no
-        history, so they are the present ones on every day.
-        """
-        each_day = F.explode(literals(days))
-
-        def dated(rows: DataFrame, known_from: str | None = None) -> DataFrame:
-            rows = rows.withColumn("score_date", each_day)
-            return rows.where(day_of(known_from) <= F.col("score_date")) if known_from else rows
-
-        return AccountBook(
-            dated(self.accounts),
-            dated(self.contacts),
-            dated(self.opportunities, "created_at"),
-            dated(self.cases, "created_at"),
-            dated(self.web, "snapshot_date"),
-            dated(self.product, "snapshot_date"),
-            by=(*self.by, "score_date"),
-        )
+    def read(cls, raw: RawTables, as_of: date | None = None) -> AccountBook:
+        """The book that the raw tables hold, as it stood on a day if one is given."""
+        return cls(*(known_on(rows, as_of) for rows in raw.several(*BOOK_MODELS)))
+
+    @classmethod
+    def of_model(cls, store: Store) -> AccountBook:
+        """The book that the stored model tables hold."""
+        tables = {name: store.table(f"model/{name}") for name in BOOK_MODELS.values()}
+        stored = side_by_side(store.spark, lambda table: table.read(), tables.values())
+        return cls(*map(with_standard_names, tables, stored))
+
+
+def known_on(rows: DataFrame, day: Column | date | None) -> DataFrame:
+    """A table without the snapshots, cases or deals of later days; whole if there is no day.
+
+    Accounts, contacts, stages and statuses have no history, so they are always the present ones.
+    """
+    for known_from in ("snapshot_date", "created_at"):
+        if day is not None and known_from in rows.columns:
+            return rows.where(day_of(known_from) <= day)
+    return rows
 
 
 def with_activity(
@@ -106,7 +107,6 @@ def with_activity(
     product: DataFrame,
     key: str = "email",
     feed_key: str = "user_email",
-    by: Sequence[str] = (),
 ) -> DataFrame:
     """Put the figures of each person's newest web and product rows beside them.
 
@@ -114,34 +114,58 @@ def with_activity(
     ``in_web`` and ``in_product`` say whether there is such a row.
     """
 
-    def current(feed: DataFrame, flag: str, *figures: str) -> DataFrame:
-        newest = newest_records(feed, feed_key, by)
-        return newest.selectExpr(f"{feed_key} AS {key}", *by, f"true AS {flag}", *figures)
+    def current(feed: DataFrame, flag: str) -> DataFrame:
+        newest = newest_records(feed, feed_key)
+        return newest.selectExpr(f"{feed_key} AS {key}", f"true AS {flag}", *_FIGURES[flag])
 
-    keys = [key, *by]
-    activity = current(web, "in_web", *WEB_ACTIVITY).join(
-        current(product, "in_product", *PRODUCT_ACTIVITY, "active_users"), keys, "full"
-    )
-    return skew_join(people, activity, keys, "left").fillna(False, ["in_web", "in_product"])
+    activity = current(web, "in_web").join(current(product, "in_product"), key, "full")
+    return skew_join(people, activity, key, "left").fillna(False, list(_FIGURES))
 
 
-def account_users(
-    contacts: DataFrame, web: DataFrame, product: DataFrame, by: Sequence[str] = ()
-) -> DataFrame:
+def account_users(contacts: DataFrame, web: DataFrame, product: DataFrame) -> DataFrame:
     """One row per account and contact email, with its activity and its number of ``contacts``."""
-    users = contacts.groupBy("account_id", "email", *by).agg(F.count("*").alias("contacts"))
-    return with_activity(users, web, product, by=by)
+    return with_activity(_account_emails(contacts), web, product)
 
 
 def account_signals(book: AccountBook) -> DataFrame:
     """Every account with the signals of its users, cases and deals."""
-    users = account_users(book.contacts, book.web, book.product, book.by)
-    return with_user_signals(crm_signals(book), users, book.by)
+    return with_user_signals(crm_signals(book), account_users(book.contacts, book.web, book.product))
+
+
+def dated_signals(book: AccountBook, days: Sequence[date]) -> DataFrame:
+    """The :func:`account_signals` of each ``score_date``, from what was :func:`known_on` it.
+
+    No input row is shuffled more than once. A feed is reduced to one row per person with the
+    newest record of each date, and rows are copied per date only on their way into a sum.
+    """
+
+    def dated(rows: DataFrame) -> DataFrame:
+        copies = rows.select("*", F.posexplode(literals(days)).alias("day_no", "score_date"))
+        return known_on(copies, F.col("score_date"))
+
+    def newest_per_day(feed: DataFrame, flag: str) -> DataFrame:
+        record = F.struct(*FEED_VERSION, *_FIGURES[flag])
+        newest = (F.max(F.when(F.col("snapshot_date") <= day, record)) for day in days)
+        people = feed.where(is_filled("user_email")).groupBy(F.col("user_email").alias("email"))
+        return people.agg(F.array(*newest).alias(flag))
+
+    web, product = newest_per_day(book.web, "in_web"), newest_per_day(book.product, "in_product")
+    activity = web.join(product, "email", "full")
+    users = dated(skew_join(_account_emails(book.contacts), activity, "email", "left")).selectExpr(
+        "account_id",
+        "score_date",
+        "contacts",
+        *(f"{flag}[day_no] IS NOT NULL AS {flag}" for flag in _FIGURES),
+        *(f"{flag}[day_no].{name} AS {name}" for flag in _FIGURES for name in _FIGURES[flag]),
+    )
+    crm = {name: dated(getattr(book, name)) for name in ("accounts", "opportunities", "cases")}
+    by = ["score_date"]
+    return with_user_signals(crm_signals(replace(book, **crm), by), users, by).drop("day_no")
 
 
-def crm_signals(book: AccountBook) -> DataFrame:
-    """Every account with the signals of its cases and deals."""
-    keys = ["account_id", *book.by]
+def crm_signals(book: AccountBook, by: Sequence[str] = ()) -> DataFrame:
+    """Every account with the signals of its cases and deals, for each value of the ``by`` columns."""
+    keys = ["account_id", *by]
     return (
         book.accounts.join(book.cases.groupBy(*keys).agg(*case_signals()), keys, "left")
         .join(book.opportunities.groupBy(*keys).agg(*deal_signals()), keys, "left")
@@ -183,3 +207,7 @@ def deal_signals() -> list[Column]:
         F.sum(F.when(is_open, F.col("amount"))).alias("open_deal_amount"),
         F.avg(F.when(is_open, F.col("probability"))).alias("mean_open_probability"),
     ]
+
+
+def _account_emails(contacts: DataFrame) -> DataFrame:
+    return contacts.groupBy("account_id", "email").agg(F.count("*").alias("contacts"))

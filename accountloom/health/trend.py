@@ -8,8 +8,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from accountloom.health.score import STANDARD_FORMULA, Formula, score_accounts
-from accountloom.health.signals import AccountBook
+from accountloom.dates import AS_OF, periods_before
+from accountloom.health.score import STANDARD_FORMULA, Formula
+from accountloom.health.signals import AccountBook, dated_signals
 
 
 def score_history(
@@ -19,13 +20,16 @@ def score_history(
 
     All dates are computed in one pass over the inputs.
     """
-    scored = score_accounts(book.on_dates(days), formula)
+    scored = dated_signals(book, days).withColumns(formula.scores())
     return scored.withColumn("score_change", _change(F.col("health_score")))
 
 
-def score_trend(book: AccountBook, since: date, formula: Formula = STANDARD_FORMULA) -> DataFrame:
-    """Every account scored on all data, with the change of its signals since the given day.
+def score_trend(
+    book: AccountBook, as_of: date | None = None, formula: Formula = STANDARD_FORMULA
+) -> DataFrame:
+    """Every account scored on a day, with the change of its signals over the 30 days before.
 
+    Without a day, all rows count, and the comparison is with 30 days before the default one.
     ``adoption_change``, ``web_change`` and ``user_change`` are null where either side has no data
     to compare, so that an account's first delivery does not look like growth.
     """
@@ -36,7 +40,8 @@ def score_trend(book: AccountBook, since: date, formula: Formula = STANDARD_FORM
         "web_change": _change(web),
         "user_change": _change(F.col("reported_users").cast("bigint")),
     }
-    compared = score_history(book, [since, date.max], formula).withColumns(changes)
+    since = periods_before(as_of or AS_OF)
+    compared = score_history(book, [since, as_of or date.max], formula).withColumns(changes)
     return compared.where(F.col("score_date") > since).drop("score_date")
 
 

@@ -37,9 +37,9 @@ def resolution_summary(links: DataFrame) -> DataFrame:
     return summary.select(F.inline("per_source"), "people")
 
 
-def report_resolution(store: Store, links: DataFrame) -> None:
+def report_resolution(store: Store, links: DataFrame, name: str = "identity_resolution") -> None:
     """Record the :func:`resolution_summary`, and warn about a source that matches no contact."""
-    for source in store.report("identity_resolution", resolution_summary(links)):
+    for source in store.report(name, resolution_summary(links)):
         if source["matched"] == 0:
             log.warning("No %s record matches a CRM contact", source["source_name"])
 

@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from accountloom.identity import audits, coverage
 from accountloom.identity.incremental import id_changes, relink
-from accountloom.identity.parties import (
-    all_parties,
-    contact_parties,
-    email_points,
-    split_shared_mailboxes,
-)
+from accountloom.identity.parties import all_parties, email_points, split_shared_mailboxes
+from accountloom.identity.points import RULESETS, Ruleset, contact_point_table, resolve_points
 from accountloom.identity.profiles import unified_profiles
 from accountloom.identity.resolution import (
     resolve_by_exact_email,
     resolve_by_rules,
     with_party_count,
 )
-from accountloom.model.profiles import winning_updates
+from accountloom.model.profiles import contact_profiles, merge_contacts
+from accountloom.operators.joins import stack
+from accountloom.session import side_by_side
 from accountloom.sources.raw import RawTables
 from accountloom.sources.scratch import materialize
 from accountloom.sources.store import Store
@@ -67,13 +68,40 @@ def identity_resolution_ruleset(
     return Store(spark, output_dir).publish("identity_links", links)
 
 
+def contact_point_resolution(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    rulesets: Sequence[Ruleset] = RULESETS,
+) -> DataFrame:
+    """Unify people by all emails and phones that they ever had, under each of some rulesets.
+
+    The contact points are stored, and so are each ruleset's links and its matches per source. If
+    the chains of any ruleset cannot be followed to their end, no links are published.
+    """
+    contacts, web, product = _people_tables(spark, input_dir)
+    versions = stack([contacts, RawTables(spark, input_dir)["crm_contact_updates"]])
+    parties, store = materialize(all_parties(versions, web, product)), Store(spark, output_dir)
+    points = store.publish("party_contact_points", contact_point_table(parties))
+    resolved = side_by_side(spark, lambda rules: resolve_points(parties, points, rules), rulesets)
+
+    def publish(ruleset: Ruleset, links: DataFrame) -> DataFrame:
+        stored = store.publish(f"point_links/{ruleset.name}", links)
+        audits.report_resolution(store, stored, f"point_resolution/{ruleset.name}")
+        columns = ("party_id", "unified_id", "party_count", "point_count")
+        return stored.select(F.lit(ruleset.name).alias("ruleset"), *columns)
+
+    return stack(side_by_side(spark, lambda pair: publish(*pair), zip(rulesets, resolved)))
+
+
 def identity_incremental_update(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Apply the contact change feed to the stored links, and list the parties that moved.
+    """Bring the stored links up to date with a delivery, and list the parties that moved.
 
-    The first run stores the links of the CRM extract. The list holds each party's latest move,
-    so applying the same changes again leaves both tables as they are.
+    The first run stores the links of the CRM extract. After that, changed contacts, new contacts
+    and new feed addresses all count. The list holds each party's latest move, so applying the same
+    delivery again leaves both tables as they are.
     """
     contacts, web, product = _people_tables(spark, input_dir)
     store = Store(spark, output_dir)
@@ -82,8 +110,9 @@ def identity_incremental_update(
     if not links.exists():
         links.replace(resolve_by_rules(all_parties(contacts, web, product)))
 
-    updated = winning_updates(contacts, RawTables(spark, input_dir)["crm_contact_updates"])
-    relinked = materialize(relink(links.read(), contact_parties(updated)))
+    updates = RawTables(spark, input_dir)["crm_contact_updates"]
+    current = merge_contacts(contact_profiles(store), contacts, updates)
+    relinked = materialize(relink(links.read(), all_parties(current, web, product)))
     # Moves go first: once the links are updated, a rerun could no longer tell what had moved.
     moves.upsert(id_changes(relinked))
     links.upsert(relinked.drop("old_unified_id"))
@@ -136,6 +165,5 @@ def unknown_people_at_accounts(spark: SparkSession, input_dir: str) -> DataFrame
     return coverage.unknown_people(accounts, *_people_tables(spark, input_dir))
 
 
-def _people_tables(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    raw = RawTables(spark, input_dir)
-    return raw["crm_contacts"], raw["web_analytics"], raw["product_usage"]
+def _people_tables(spark: SparkSession, input_dir: str) -> list[DataFrame]:
+    return RawTables(spark, input_dir).several("crm_contacts", "web_analytics", "product_usage")

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accountloom.companies.vendor import with_vendor_profile
-from accountloom.dates import AS_OF, periods_before
+from accountloom.dates import AS_OF
 from accountloom.health.score import score_accounts
-from accountloom.health.signals import AccountBook
+from accountloom.health.signals import AccountBook, known_on
 from accountloom.health.trend import score_trend
-from accountloom.insights import actions, briefing, people, risk
+from accountloom.insights import actions, briefing, outreach, people, risk
 from accountloom.sources.raw import RawTables
 from accountloom.sources.store import Store
 
@@ -25,47 +25,59 @@ def account_briefing(
     return Store(spark, output_dir).publish("account_briefings", rows)
 
 
+def account_outreach_briefing(
+    spark: SparkSession, input_dir: str, as_of: date | None = None
+) -> DataFrame:
+    """Brief every account on its trend since last quarter, and on whom to engage and why."""
+    raw = RawTables(spark, input_dir)
+    book = AccountBook.read(raw, as_of)
+    return outreach.outreach_briefings(book, raw["activity_events"], as_of or AS_OF)
+
+
 def grounding_context(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Fill the assistant's briefing template for every account, and record what fed it.
 
     The audit table keeps the first context of each account and run date.
     """
     store = Store(spark, output_dir)
-    accounts = _profiled_accounts(RawTables(spark, input_dir))
+    accounts = _profiled_accounts(RawTables(spark, input_dir), as_of)
     contexts = store.publish("grounding_contexts", briefing.grounding_contexts(accounts))
     audit = store.history("grounding_audit", ["account_id", "run_date"], "run_date")
-    audit.append(contexts.withColumn("run_date", F.lit(as_of)))
+    audit.append(contexts.withColumn("run_date", F.lit(as_of or AS_OF)))
     return contexts
 
 
-def at_risk_ranking(spark: SparkSession, input_dir: str, as_of: date = AS_OF) -> DataFrame:
+def at_risk_ranking(spark: SparkSession, input_dir: str, as_of: date | None = None) -> DataFrame:
     """Rank all At Risk accounts by urgency, with four risk signals as evidence."""
     trend = _trend(RawTables(spark, input_dir), as_of)
-    return risk.rank_at_risk(trend, as_of, *risk.risk_signals())
+    return risk.rank_at_risk(trend, as_of or AS_OF, *risk.risk_signals())
 
 
-def at_risk_context(spark: SparkSession, input_dir: str, as_of: date = AS_OF) -> DataFrame:
+def at_risk_context(spark: SparkSession, input_dir: str, as_of: date | None = None) -> DataFrame:
     """Write the assistant's note on each At Risk account: why, how urgent, next step, contact."""
-    trend = _trend(RawTables(spark, input_dir), as_of)
-    return briefing.at_risk_contexts(trend, most_active_contact(spark, input_dir), as_of)
+    book = AccountBook.read(RawTables(spark, input_dir), as_of)
+    contacts = people.most_active_contacts(book.accounts, book.contacts, book.web, book.product)
+    return briefing.at_risk_contexts(score_trend(book, as_of), contacts, as_of or AS_OF)
 
 
-def upsell_candidates(spark: SparkSession, input_dir: str, as_of: date = AS_OF) -> DataFrame:
+def upsell_candidates(spark: SparkSession, input_dir: str, as_of: date | None = None) -> DataFrame:
     """Rank all Upsell Ready accounts, with the evidence of their readiness."""
     return actions.rank_for_upsell(_trend(RawTables(spark, input_dir), as_of))
 
 
-def next_best_action(spark: SparkSession, input_dir: str, as_of: date = AS_OF) -> DataFrame:
+def next_best_action(spark: SparkSession, input_dir: str, as_of: date | None = None) -> DataFrame:
     """Recommend prioritised actions from each account's trend, cases, segment and engagement."""
     return actions.recommended_actions(_trend(RawTables(spark, input_dir), as_of))
 
 
-def churn_signal_accounts(spark: SparkSession, input_dir: str, as_of: date = AS_OF) -> DataFrame:
+def churn_signal_accounts(
+    spark: SparkSession, input_dir: str, as_of: date | None = None
+) -> DataFrame:
     """Find accounts where falling adoption, competitor research and escalations come together."""
     raw = RawTables(spark, input_dir)
-    return risk.churn_signals(_trend(raw, as_of), raw["activity_events"], as_of)
+    return risk.churn_signals(_trend(raw, as_of), raw["activity_events"], as_of or AS_OF)
 
 
 def open_deals_at_risk(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -75,12 +87,12 @@ def open_deals_at_risk(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def contacts_needing_attention(
-    spark: SparkSession, input_dir: str, as_of: date = AS_OF
+    spark: SparkSession, input_dir: str, as_of: date | None = None
 ) -> DataFrame:
     """List the people at At Risk accounts who stopped logging in or wait on an escalated case."""
-    book = AccountBook.read(RawTables(spark, input_dir))
+    book = AccountBook.read(RawTables(spark, input_dir), as_of)
     scored = score_accounts(book)
-    return risk.contacts_to_call(scored, book.contacts, book.cases, book.product, as_of)
+    return risk.contacts_to_call(scored, book.contacts, book.cases, book.product, as_of or AS_OF)
 
 
 def contact_activity(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -104,10 +116,10 @@ def account_activity_drilldown(spark: SparkSession, input_dir: str) -> DataFrame
     return people.drilldown(AccountBook.read(RawTables(spark, input_dir)))
 
 
-def _profiled_accounts(raw: RawTables) -> DataFrame:
-    scored = score_accounts(AccountBook.read(raw))
-    return with_vendor_profile(scored, raw["firmographic_enrichment"])
+def _profiled_accounts(raw: RawTables, as_of: date | None = None) -> DataFrame:
+    scored = score_accounts(AccountBook.read(raw, as_of))
+    return with_vendor_profile(scored, known_on(raw["firmographic_enrichment"], as_of))
 
 
-def _trend(raw: RawTables, as_of: date) -> DataFrame:
-    return score_trend(AccountBook.read(raw), since=periods_before(as_of))
+def _trend(raw: RawTables, as_of: date | None) -> DataFrame:
+    return score_trend(AccountBook.read(raw, as_of), as_of)

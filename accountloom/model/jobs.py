@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from accountloom.model import checks, fields, profiles
-from accountloom.model.mapping import MAPPINGS, SourceMapping
+from accountloom.model.mapping import MAPPINGS, SourceMapping, read_sources
 from accountloom.model.specs import CUSTOM_MODELS, ModelSpec, publish_model
 from accountloom.operators.groups import newest_records
 from accountloom.operators.joins import stack
@@ -16,16 +18,19 @@ from accountloom.sources.store import Store
 
 
 def raw_to_model_mapping(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    mappings: Sequence[SourceMapping] = MAPPINGS,
 ) -> DataFrame:
     """Map the seven raw tables to the model, with lineage, and profile every stored field."""
-    raw, store = RawTables(spark, input_dir), Store(spark, output_dir)
+    sources, store = read_sources(RawTables(spark, input_dir), mappings), Store(spark, output_dir)
 
     def write(mapping: SourceMapping) -> tuple[ModelSpec, DataFrame]:
-        rows = mapping.apply(raw[mapping.source_object])
+        rows = mapping.apply(sources[mapping.source_object])
         return mapping.spec, store.publish(f"model/{mapping.spec.name}", rows)
 
-    return checks.field_profile(side_by_side(spark, write, MAPPINGS))
+    return checks.field_profile(side_by_side(spark, write, mappings))
 
 
 def custom_models_deploy(
@@ -42,26 +47,21 @@ def custom_models_deploy(
     return outcomes.selectExpr("*", "size(mismatches) = 0 AS passed")
 
 
-def model_row_checks(spark: SparkSession, input_dir: str) -> DataFrame:
+def model_row_checks(
+    spark: SparkSession, input_dir: str, mappings: Sequence[SourceMapping] = MAPPINGS
+) -> DataFrame:
     """Count the blank keys, repeated keys and failed casts that each mapping would let through."""
-    raw = RawTables(spark, input_dir)
-    return stack(checks.mapping_faults(mapping, raw[mapping.source_object]) for mapping in MAPPINGS)
+    sources = read_sources(RawTables(spark, input_dir), mappings)
+    return stack(checks.mapping_faults(each, sources[each.source_object]) for each in mappings)
 
 
 def contact_profile_upsert(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the contact change feed into the stored profiles, so that the latest version wins.
-
-    The first run starts the table from the CRM extract.
-    """
-    raw = RawTables(spark, input_dir)
-    contacts = raw["crm_contacts"]
+    """Merge the extract and the change feed into the stored profiles; the latest version wins."""
+    contacts, updates = RawTables(spark, input_dir).several("crm_contacts", "crm_contact_updates")
     table = profiles.contact_profiles(Store(spark, output_dir))
-    if not table.exists():
-        table.replace(profiles.extract_versions(contacts))
-    table.upsert(profiles.update_versions(raw["crm_contact_updates"]))
-    return profiles.with_merge_outcome(table.read(), contacts)
+    return profiles.with_merge_outcome(profiles.merge_contacts(table, contacts, updates), contacts)
 
 
 def contact_department(spark: SparkSession, input_dir: str) -> DataFrame:

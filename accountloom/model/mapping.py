@@ -1,19 +1,21 @@
 """The mapping from the seven raw tables to the canonical model.
 
-It is the only place that knows both sets of names, so a renamed source column needs a change
-here and nowhere else.
+It is the only place that knows both sets of names, so a renamed source column needs a change of
+the mapping and nothing else. Jobs take it as an argument; :func:`remapped` adapts the standard one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accountloom.model.specs import ENGAGEMENT, PROFILE, ModelSpec
-from accountloom.operators.groups import newest_records
+from accountloom.operators.groups import FEED_VERSION, newest_records
+from accountloom.session import side_by_side
+from accountloom.sources.raw import InputSchemaError, RawTables
 from accountloom.sources.schemas import FIRMOGRAPHIC, PRODUCT, WEB, Feed
 
 
@@ -31,17 +33,33 @@ class SourceMapping:
     source_columns: Mapping[str, str] = field(default_factory=dict)
     has_snapshots: bool = False
 
+    def source_of(self, name: str) -> str:
+        """The raw name of a model field."""
+        return self.source_columns.get(name, name)
+
+    def absent_columns(self, raw: DataFrame) -> list[str]:
+        """The source columns that the mapping names and the raw table lacks."""
+        needed = [*self.spec.fields, *self._version]
+        return [source for source in map(self.source_of, needed) if source not in raw.columns]
+
     def renamed(self, raw: DataFrame) -> DataFrame:
         """The raw rows that belong in the model, under its field names but not yet its types."""
         rows = raw.withColumns({name: raw[source] for name, source in self.source_columns.items()})
         return newest_records(rows, self.spec.key) if self.has_snapshots else rows
 
     def apply(self, raw: DataFrame) -> DataFrame:
-        """The model table, with lineage columns that name where its rows came from."""
+        """The model table, with lineage columns that name where its rows came from.
+
+        For a source with snapshots, the date and the id of the chosen record are among them.
+        """
         lineage = {"source_system": self.source_system, "source_object": self.source_object}
-        shaped = self.spec.shape(self.renamed(raw))
+        shaped = self.spec.shape(self.renamed(raw), *self._version)
         return shaped.withColumns({name: F.lit(value) for name, value in lineage.items()})
 
+    @property
+    def _version(self) -> Sequence[str]:
+        return FEED_VERSION if self.has_snapshots else ()
+
 
 def _feed_mapping(feed: Feed, category: str, source_system: str) -> SourceMapping:
     spec = ModelSpec(feed.name, category, feed.key, feed.fields)
@@ -126,3 +144,40 @@ MAPPINGS = (
     _feed_mapping(PRODUCT, ENGAGEMENT, "product"),
     _feed_mapping(FIRMOGRAPHIC, PROFILE, "vendor"),
 )
+
+
+def remapped(
+    source_columns: Mapping[str, Mapping[str, str]], mappings: Sequence[SourceMapping] = MAPPINGS
+) -> list[SourceMapping]:
+    """The mappings with other source columns, given by model and field.
+
+    For example, ``{"individual": {"contact_email": "mail"}}``.
+    """
+    fields = {mapping.spec.name: {*mapping.spec.fields, *FEED_VERSION} for mapping in mappings}
+    for model, changes in source_columns.items():
+        if unknown := changes.keys() - fields.get(model, set()):
+            raise ValueError(f"The model has no field {model}.{min(unknown)}")
+    return [
+        replace(old, source_columns={**old.source_columns, **source_columns.get(old.spec.name, {})})
+        for old in mappings
+    ]
+
+
+def read_sources(raw: RawTables, mappings: Sequence[SourceMapping]) -> dict[str, DataFrame]:
+    """The mappings' raw tables as delivered, by name, or one error for all columns they lack."""
+    names = [mapping.source_object for mapping in mappings]
+    sources = dict(zip(names, side_by_side(raw.spark, raw.stored, names)))
+    absent = [
+        f"{mapping.source_object}.{column} is missing"
+        for mapping in mappings
+        for column in mapping.absent_columns(sources[mapping.source_object])
+    ]
+    if absent:
+        raise InputSchemaError(absent)
+    return sources
+
+
+def with_standard_names(model: str, rows: DataFrame) -> DataFrame:
+    """A model table under the column names that transformations of its raw table use."""
+    (standard,) = (mapping for mapping in MAPPINGS if mapping.spec.name == model)
+    return rows.select(*(F.col(name).alias(standard.source_of(name)) for name in standard.spec.fields))

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accountloom.operators.groups import latest_per_key
-from accountloom.operators.joins import stack
 from accountloom.sources.schemas import CONTACT_FIELDS
 from accountloom.sources.store import Store
 from accountloom.sources.tables import UpsertTable
@@ -30,16 +28,13 @@ def update_versions(updates: DataFrame) -> DataFrame:
     return updates.select(*CONTACT_FIELDS, "update_id")
 
 
-def current_contacts(contacts: DataFrame, updates: DataFrame) -> DataFrame:
-    """The winning version of every contact in the extract or the change feed."""
-    versions = stack([extract_versions(contacts), update_versions(updates)])
-    return latest_per_key(versions, "contact_id", CONTACT_VERSION)
-
-
-def winning_updates(contacts: DataFrame, updates: DataFrame) -> DataFrame:
-    """The latest update of each contact, unless the extract holds a later version."""
-    named = contacts.join(updates.select("contact_id").distinct(), "contact_id", "left_semi")
-    return current_contacts(named, updates).where("update_id IS NOT NULL")
+def merge_contacts(
+    table: UpsertTable, contacts: DataFrame, updates: DataFrame, label: str | None = None
+) -> DataFrame:
+    """Merge an extract and a change feed into the stored profiles, and return all of those."""
+    table.offer(extract_versions(contacts))
+    table.upsert(update_versions(updates), label)
+    return table.read()
 
 
 def with_merge_outcome(profiles: DataFrame, contacts: DataFrame) -> DataFrame:

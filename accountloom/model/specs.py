@@ -49,8 +49,8 @@ class ModelSpec:
         fields = {field.name: field.dataType.simpleString() for field in schema}
         return cls(name, category, key, fields)
 
-    def shape(self, rows: DataFrame) -> DataFrame:
-        """The spec's fields of the rows; a value that is not of its field's type becomes null.
+    def shape(self, rows: DataFrame, *more: str) -> DataFrame:
+        """The spec's fields, then any ``more``; a value not of its field's type becomes null.
 
         Category and key travel as column metadata, so they are stored together with the data.
         """
@@ -60,7 +60,7 @@ class ModelSpec:
             .alias(name, metadata={"category": self.category, "is_key": name == self.key})
             for name, data_type in self.fields.items()
         ]
-        return rows.select(columns)
+        return rows.select(*columns, *more)
 
     def mismatches(self, stored: ModelSpec) -> list[str]:
         """The ways in which a stored table fails this spec. Extra stored fields are allowed."""

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from accountloom.dates import AS_OF
 from accountloom.health.signals import AccountBook
+from accountloom.model.mapping import MAPPINGS, SourceMapping
+from accountloom.plans.deliveries import publish_delivery, published_scores
 from accountloom.plans.readiness import readiness
 from accountloom.plans.refresh import Refresh
 from accountloom.sources.files import JSON_LINES
@@ -16,13 +19,29 @@ from accountloom.sources.store import Store
 
 
 def full_refresh(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    as_of: date | None = None,
+    mappings: Sequence[SourceMapping] = MAPPINGS,
 ) -> DataFrame:
     """Run everything from raw tables to identities, scores, segments and briefings.
 
     Started again on the same locations, it resumes without redoing what is finished.
     """
-    return Refresh(RawTables(spark, input_dir), Store(spark, output_dir), as_of).run()
+    return Refresh(RawTables(spark, input_dir), Store(spark, output_dir), as_of, mappings).run()
+
+
+def mapped_scores_publish(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    mappings: Sequence[SourceMapping] = MAPPINGS,
+) -> DataFrame:
+    """Publish the model, scores and segments of a delivery, unless it does not fit the mapping."""
+    store = Store(spark, output_dir)
+    publish_delivery(RawTables(spark, input_dir), store, mappings)
+    return published_scores(store)
 
 
 def readiness_gate(

@@ -2,30 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from zlib import crc32
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accountloom.companies.vendor import vendor_links
+from accountloom.dates import AS_OF
 from accountloom.health.score import SCORE_TABLE_COLUMNS, score_accounts
 from accountloom.health.segments import segment_members, segment_sizes
-from accountloom.health.signals import AccountBook
+from accountloom.health.signals import AccountBook, known_on
 from accountloom.identity.audits import report_resolution
 from accountloom.identity.parties import all_parties, contact_parties
 from accountloom.identity.resolution import resolve_by_exact_email
 from accountloom.insights.briefing import briefings
-from accountloom.model.mapping import MAPPINGS, SourceMapping
-from accountloom.model.profiles import contact_profiles, current_contacts
+from accountloom.model.mapping import MAPPINGS, SourceMapping, read_sources
+from accountloom.model.profiles import contact_profiles, merge_contacts
 from accountloom.session import side_by_side
 from accountloom.sources import filesystem
-from accountloom.sources.raw import RawTables
+from accountloom.sources.raw import RawTables, with_declared_columns
 from accountloom.sources.store import Store
 from accountloom.sources.tables import Snapshot, Table
 
-INPUTS = (*(mapping.source_object for mapping in MAPPINGS), "crm_contact_updates")
-
+_CONTACTS, _UPDATES = "crm_contacts", "crm_contact_updates"
 _ONE_ROW_PER_ACCOUNT = ("vendor_links", "health_scores", "account_briefings")
 
 
@@ -37,17 +38,27 @@ class Refresh:
     """One refresh of a store from a set of raw tables.
 
     Every table is written under the id of the run. A table that carries it already is not built
-    again, which is how a stopped run resumes. By default the id is derived from the date and the
-    state of the input files, so new input starts a new run.
+    again, which is how a stopped run resumes. By default the id is derived from the date, the
+    mappings and the state of the input files, so new input starts a new run.
+
+    Only the first two stages read raw tables; the others build on the model. With ``as_of``, later
+    snapshots, cases and deals stay out of it.
     """
 
     def __init__(
-        self, raw: RawTables, store: Store, as_of: date, run_id: str | None = None
+        self,
+        raw: RawTables,
+        store: Store,
+        as_of: date | None = None,
+        mappings: Sequence[SourceMapping] = MAPPINGS,
+        run_id: str | None = None,
     ) -> None:
-        raw.check_schemas(INPUTS)
-        self.raw, self.store, self.as_of = raw, store, as_of
-        inputs = map(raw.path, INPUTS)
-        self.run_id = run_id or f"{as_of}-{filesystem.fingerprint(raw.spark, *inputs)}"
+        self.store, self.as_of, self.mappings = store, as_of, mappings
+        self.sources = {**read_sources(raw, mappings), _UPDATES: raw.stored(_UPDATES)}
+        for name in (_CONTACTS, _UPDATES):
+            self.sources[name] = _as_declared(self.sources[name], name, _contact_mapping(mappings))
+        inputs = filesystem.fingerprint(raw.spark, *map(raw.path, self.sources))
+        self.run_id = run_id or f"{as_of or 'all'}-{crc32(repr([*mappings]).encode()):x}-{inputs}"
         self.tables: dict[str, DataFrame] = {}
         self.row_counts: dict[str, int] = {}
         self.built: set[str] = set()
@@ -80,7 +91,7 @@ class Refresh:
             self.store.record("refresh", {**entry, "outcome": "failed", "error": str(error)})
             raise
         names = [table for table in self.tables if table not in self.row_counts]
-        counts = side_by_side(self.raw.spark, lambda table: self.tables[table].count(), names)
+        counts = side_by_side(self.store.spark, lambda table: self.tables[table].count(), names)
         self.row_counts.update(zip(names, counts))
         outcome = "completed" if self.built.intersection(names) else "already_done"
         self.store.record(
@@ -93,7 +104,7 @@ class Refresh:
 
     def verify(self) -> None:
         """Raise unless the model, scores and segments are stored and cover every account."""
-        models = [f"model/{mapping.spec.name}" for mapping in MAPPINGS]
+        models = [f"model/{mapping.spec.name}" for mapping in self.mappings]
         for name in (*models, *_ONE_ROW_PER_ACCOUNT, "segment_members"):
             if not self.store.table(name).was_written_by(self.run_id):
                 raise IncompleteRefresh(f"Run {self.run_id} has not published {name}")
@@ -123,30 +134,35 @@ class Refresh:
         return accounts.fillna(0, ["contacts", "people"])
 
     def _merge_contacts(self) -> None:
-        merged = current_contacts(self.raw["crm_contacts"], self.raw["crm_contact_updates"])
-        self._publish("contact_profiles", merged, contact_profiles(self.store))
+        table = contact_profiles(self.store)
+        if not table.was_written_by(self.run_id):
+            merge_contacts(table, self.sources[_CONTACTS], self.sources[_UPDATES], self.run_id)
+            self.built.add("contact_profiles")
+        self.tables["contact_profiles"] = table.read()
 
     def _map_to_model(self) -> None:
         def publish(mapping: SourceMapping) -> None:
-            source = mapping.source_object
-            rows = self.tables["contact_profiles"] if source == "crm_contacts" else self.raw[source]
-            self._publish(f"model/{mapping.spec.name}", mapping.apply(rows))
+            if mapping.source_object == _CONTACTS:
+                rows = _contact_mapping(MAPPINGS).apply(self.tables["contact_profiles"])
+            else:
+                rows = mapping.apply(known_on(self.sources[mapping.source_object], self.as_of))
+            self._publish(f"model/{mapping.spec.name}", rows)
 
-        side_by_side(self.raw.spark, publish, MAPPINGS)
+        side_by_side(self.store.spark, publish, self.mappings)
 
     def _resolve_people(self) -> None:
-        book = self._book()
-        parties = all_parties(book.contacts, book.web, book.product)
+        names = ("contact_profiles", "model/web_analytics", "model/product_usage")
+        parties = all_parties(*(self.tables[name] for name in names))
         links = self._publish("exact_identity_links", resolve_by_exact_email(parties))
         report_resolution(self.store, links)
 
     def _link_vendor(self) -> None:
-        links = vendor_links(self.raw["crm_accounts"], self.raw["firmographic_enrichment"])
-        self._publish("vendor_links", links)
+        accounts, vendor = self.tables["model/account"], self.tables["model/firmographic_enrichment"]
+        self._publish("vendor_links", vendor_links(accounts, vendor))
 
     def _score(self) -> None:
-        scored = self._publish("account_signals", score_accounts(self._book()))
-        snapshot = self.store.snapshots("health_scores", "score_date").day(self.as_of)
+        scored = self._publish("account_signals", score_accounts(AccountBook.of_model(self.store)))
+        snapshot = self.store.snapshots("health_scores", "score_date").day(self.as_of or AS_OF)
         self._publish("health_scores", scored.select(*SCORE_TABLE_COLUMNS), snapshot)
 
     def _segment(self) -> None:
@@ -157,17 +173,6 @@ class Refresh:
         accounts = self.tables["account_signals"].join(self.tables["vendor_links"], "account_id")
         self._publish("account_briefings", briefings(accounts))
 
-    def _book(self) -> AccountBook:
-        """The scoring tables, with the merged contacts and the model's already reduced feeds."""
-        return AccountBook(
-            accounts=self.raw["crm_accounts"].select("account_id", "account_name", "industry"),
-            contacts=self.tables["contact_profiles"],
-            opportunities=self.raw["crm_opportunities"],
-            cases=self.raw["crm_cases"],
-            web=self.tables["model/web_analytics"],
-            product=self.tables["model/product_usage"],
-        )
-
     def _publish(
         self, name: str, rows: DataFrame, table: Table | Snapshot | None = None
     ) -> DataFrame:
@@ -179,3 +184,15 @@ class Refresh:
             self.tables[name] = table.replace(rows, self.run_id)
             self.built.add(name)
         return self.tables[name]
+
+
+def _contact_mapping(mappings: Sequence[SourceMapping]) -> SourceMapping:
+    return next(mapping for mapping in mappings if mapping.source_object == _CONTACTS)
+
+
+def _as_declared(contacts: DataFrame, name: str, mapping: SourceMapping) -> DataFrame:
+    """Contact rows under the names that their stored profiles have, whatever the source renamed."""
+    standard = _contact_mapping(MAPPINGS)
+    sources = {standard.source_of(field): mapping.source_of(field) for field in mapping.spec.fields}
+    present = {column: contacts[new] for column, new in sources.items() if new in contacts.columns}
+    return with_declared_columns(contacts.withColumns(present), name)

@@ -16,6 +16,8 @@ SETTINGS = {
     # Joins on hot keys rely on adaptive execution to split oversized partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Otherwise cached rows keep all shuffle partitions, however small, and become as many files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A refresh or a stream's batch has more stages than the default cache of compiled code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # No job adds code to its session, so a class loader per session would only slow compiling.

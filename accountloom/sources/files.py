@@ -8,6 +8,7 @@ from secrets import randbits
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -29,6 +30,13 @@ class FileFormat:
                 raise
             raise FileNotFoundError(f"Input location is missing: {', '.join(paths)}") from error
 
+    def read_any(self, spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+        """Like :meth:`read`, but no paths give no rows."""
+        if paths:
+            return self.read(spark, *paths, schema=schema)
+        nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
+        return spark.range(1).select(*nulls).limit(0)
+
     def write(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
         """Add the rows to a folder as new files, and mark it with ``_SUCCESS`` when all are in."""
         # A write that was killed leaves task files behind. Under the default attempt number the

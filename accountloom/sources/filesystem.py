@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from hashlib import sha256
 from uuid import uuid4
 
@@ -15,12 +16,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at the path."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.exists(location) and filesystem.getFileStatus(location).isDirectory()
+
+
 def find(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     filesystem, location = _resolve(spark, pattern)
     return sorted(entry.getPath().toString() for entry in filesystem.globStatus(location) or [])
 
 
+def any_of(names: Iterable[object]) -> str:
+    """The part of a glob pattern that matches just these plain names."""
+    return "{" + ",".join(map(str, names)) + "}"
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they are there."""
     filesystem, location = _resolve(spark, path)
@@ -30,17 +42,21 @@ def make_folder(spark: SparkSession, path: str) -> None:
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file, which appears under its name only once it is complete."""
     filesystem, location = _resolve(spark, path)
-    folder, name = path.rsplit("/", 1)
-    _, draft = _resolve(spark, f"{folder}/.{name}.{uuid4().hex}")
-    stream = filesystem.create(draft, False)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
-    if not filesystem.rename(draft, location):
+    if not filesystem.rename(_draft(spark, path, text), location):
         raise FileExistsError(path)
 
 
+def update_text(spark: SparkSession, path: str, text: str) -> None:
+    """Give a small text file new content in one step, or create it."""
+    filesystem, location = _resolve(spark, path)
+    rename = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    contexts = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext")
+    context = contexts.getFileContext(filesystem.getUri(), filesystem.getConf())
+    context.rename(_draft(spark, path, text), location, options)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     filesystem, location = _resolve(spark, path)
@@ -62,6 +78,18 @@ def fingerprint(spark: SparkSession, *paths: str) -> str:
     return sha256(repr(facts).encode()).hexdigest()[:16]
 
 
+def _draft(spark: SparkSession, path: str, text: str) -> JavaObject:
+    """Write the text to a new hidden file beside the path."""
+    folder, name = path.rsplit("/", 1)
+    filesystem, draft = _resolve(spark, f"{folder}/.{name}.{uuid4().hex}")
+    stream = filesystem.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    return draft
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from accountloom.session import side_by_side
 from accountloom.sources.files import PARQUET, FileFormat
-from accountloom.sources.schemas import RAW_TABLES, ddl
+from accountloom.sources.schemas import RAW_TABLES
+
+# Types that may stand in for a declared one, because all their values fit.
+_NARROWER = {"bigint": "int", "double": "float"}
 
 
 class InputSchemaError(ValueError):
-    """An input table lacks a declared column or holds it with another type."""
+    """An input table lacks a column that is needed or holds it with another type."""
+
+    def __init__(self, problems: Sequence[str]) -> None:
+        super().__init__("; ".join(problems))
+        self.problems = list(problems)
 
 
 @dataclass(frozen=True)
@@ -26,22 +34,35 @@ class RawTables:
         """Where the table lies."""
         return f"{str(self.location).rstrip('/')}/{name}.parquet"
 
+    def stored(self, name: str) -> DataFrame:
+        """The table with the columns and types that it was delivered with."""
+        return PARQUET.read(self.spark, self.path(name))
+
     def __getitem__(self, name: str) -> DataFrame:
-        """The table, read with its declared schema."""
-        return PARQUET.read(self.spark, self.path(name), schema=ddl(RAW_TABLES[name]))
-
-    def check_schemas(self, names: Iterable[str]) -> None:
-        """Raise one error that lists every declared column the stored tables do not hold."""
-        problems = []
-        for name in names:
-            stored = dict(PARQUET.read(self.spark, self.path(name)).dtypes)
-            problems += [
-                f"{name}.{column} should be {expected} but is {stored.get(column, 'missing')}"
-                for column, expected in RAW_TABLES[name].items()
-                if stored.get(column) != expected
-            ]
-        if problems:
-            raise InputSchemaError("; ".join(problems))
+        """The declared columns of the table. Raises :class:`InputSchemaError` unless it has them."""
+        return with_declared_columns(self.stored(name), name)
+
+    def several(self, *names: str) -> list[DataFrame]:
+        """The declared columns of each of the tables, which are opened side by side."""
+        return side_by_side(self.spark, self.__getitem__, names)
+
+
+def with_declared_columns(rows: DataFrame, name: str) -> DataFrame:
+    """The columns that the raw table of that name must have, or one error for all that do not fit.
+
+    Spark would read an absent column as null, and every figure built on it would be silently wrong.
+    """
+    stored, declared = dict(rows.dtypes), RAW_TABLES[name]
+    problems = [
+        f"{name}.{column} should be {expected} but is {stored.get(column, 'missing')}"
+        for column, expected in declared.items()
+        if stored.get(column) not in (expected, _NARROWER.get(expected, expected))
+    ]
+    if problems:
+        raise InputSchemaError(problems)
+    if list(stored.items()) == list(declared.items()):
+        return rows
+    return rows.selectExpr(*(f"cast({column} AS {kind})" for column, kind in declared.items()))
 
 
 def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:

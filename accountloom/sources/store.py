@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from accountloom.session import side_by_side
 from accountloom.sources import filesystem
 from accountloom.sources.files import PARQUET, FileFormat
-from accountloom.sources.scratch import materialize, scratch_path
-from accountloom.sources.tables import HistoryTable, SnapshotTable, Table, UpsertTable
+from accountloom.sources.scratch import cached, scratch_path
+from accountloom.sources.tables import Export, HistoryTable, SnapshotTable, Table, UpsertTable
 
 log = logging.getLogger(__name__)
 
@@ -40,12 +40,14 @@ class Store:
         """Where the table or folder of that name lies."""
         return f"{self.location}/{name}"
 
-    def table(
-        self, name: str, file_format: FileFormat = PARQUET, partition_by: Sequence[str] = ()
-    ) -> Table:
-        """A table or export that is replaced as a whole."""
-        path = self.path(name)
-        return Table(self.spark, path, file_format=file_format, partition_by=partition_by)
+    def table(self, name: str, file_format: FileFormat = PARQUET) -> Table:
+        """A table that is replaced as a whole."""
+        return Table(self.spark, self.path(name), file_format=file_format)
+
+    def export(self, name: str, file_format: FileFormat, partition_by: Sequence[str] = ()) -> Export:
+        """Files for outside systems, which find them through ``exports/<name>/CURRENT``."""
+        path = self.path(f"exports/{name}")
+        return Export(self.spark, path, file_format=file_format, partition_by=partition_by)
 
     def upserts(self, name: str, keys: Sequence[str], version: Sequence[str] = ()) -> UpsertTable:
         """A table in which the latest version of each key wins."""
@@ -70,12 +72,13 @@ class Store:
 
         The table gets ``columns``; the quarantine gets the ``evidence`` columns and the reason.
         """
-        checked = materialize(checked.select(*dict.fromkeys([*columns, *evidence]), "reason"))
+        checked = checked.select(*dict.fromkeys([*columns, *evidence]), "reason")
         writes = [
             (name, checked.where("reason IS NULL").select(*columns)),
             (f"quarantine/{name}", checked.where("reason IS NOT NULL").select(*evidence, "reason")),
         ]
-        return Loaded(*side_by_side(self.spark, lambda write: self.publish(*write), writes))
+        with cached(checked):
+            return Loaded(*side_by_side(self.spark, lambda write: self.publish(*write), writes))
 
     def record(self, name: str, *entries: Mapping[str, object]) -> None:
         """Log a few facts about a run and keep them as JSON lines under ``reports/<name>``."""

@@ -8,20 +8,20 @@ marked it with ``_SUCCESS``. Nothing is overwritten or deleted. A table has one
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
-from itertools import takewhile
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from accountloom.operators.groups import latest_per_key
 from accountloom.sources import filesystem
 from accountloom.sources.files import PARQUET, FileFormat
+from accountloom.sources.scratch import cached
 
 
 class Version(NamedTuple):
@@ -40,7 +40,9 @@ class Version(NamedTuple):
 
 
 @dataclass
-class _VersionedFolder:
+class VersionedFolder:
+    """A folder with one sub-folder per write."""
+
     spark: SparkSession
     path: str
     schema: StructType | str | None = None
@@ -64,8 +66,8 @@ class _VersionedFolder:
 
 
 @dataclass
-class Table(_VersionedFolder):
-    """A table or export that is replaced as a whole."""
+class Table(VersionedFolder):
+    """A table that is replaced as a whole."""
 
     file_format: FileFormat = PARQUET
     partition_by: Sequence[str] = ()
@@ -103,6 +105,15 @@ class Table(_VersionedFolder):
         return self.file_format.read(self.spark, *paths, schema=self.schema)
 
 
+@dataclass
+class Export(Table):
+    """Files for outside systems. The file ``CURRENT`` names the sub-folder with the last export."""
+
+    def _write(self, rows: DataFrame, version: Version) -> None:
+        super()._write(rows, version)
+        filesystem.update_text(self.spark, f"{self.path}/CURRENT", version.path.rsplit("/", 1)[1])
+
+
 @dataclass(kw_only=True)
 class UpsertTable(Table):
     """A table with one row per key, in which the latest version wins.
@@ -130,29 +141,30 @@ class UpsertTable(Table):
             self._write(changes, self._next_version(False, label))
         return self._read(self._versions()[-1:]).drop("_write_no")
 
-    def read(self, only: DataFrame | None = None, before: str | None = None) -> DataFrame:
-        """The winning row of every key.
-
-        ``only`` holds values of key columns and limits the result to them, before any merging.
-        ``before`` gives the table as it was before the upsert with that label.
-        """
-        versions = list(takewhile(lambda version: version.label != before, self._current()))
-        keys = list(self.keys)
+    def offer(self, extract: DataFrame) -> None:
+        """Merge in a whole extract with one row per key, storing only what is new or later."""
+        if not self.exists():
+            self.replace(extract)
+            return
+        version = F.struct(*self.version)
+        stored = self.read().select(*self.keys, version.alias("_stored"))
+        compared = extract.join(stored, list(self.keys), "left")
+        self.upsert(compared.where(F.isnull("_stored") | (version > F.col("_stored"))).drop("_stored"))
 
-        def stored(some: Sequence[Version]) -> DataFrame:
-            rows = self._read(some)
-            return rows if only is None else rows.join(only, only.columns, "left_semi")
+    def read(self) -> DataFrame:
+        """The winning row of every key."""
+        versions, keys = self._current(), list(self.keys)
 
         def winners(rows: DataFrame) -> DataFrame:
             return latest_per_key(rows, keys, [*self.version, "_write_no"])
 
         if len(versions) <= 1:
-            merged = stored(versions)
-        elif only is not None or not versions[0].is_full:
-            merged = winners(stored(versions))
+            merged = self._read(versions)
+        elif not versions[0].is_full:
+            merged = winners(self._read(versions))
         else:
             # Rows of the full copy that nothing has changed need not be shuffled.
-            full, changes = stored(versions[:1]), stored(versions[1:])
+            full, changes = self._read(versions[:1]), self._read(versions[1:])
             contested = full.join(changes, keys, "left_semi").unionByName(changes)
             merged = full.join(changes, keys, "left_anti").unionByName(winners(contested))
         return merged.drop("_write_no")
@@ -163,7 +175,7 @@ class UpsertTable(Table):
 
 
 @dataclass(kw_only=True)
-class SnapshotTable(_VersionedFolder):
+class SnapshotTable(VersionedFolder):
     """A table of dated snapshots, each of which can be replaced without touching the others."""
 
     date_column: str
@@ -174,8 +186,8 @@ class SnapshotTable(_VersionedFolder):
         for day in days:
             # A day without rows needs its folder too, to hide the earlier snapshot.
             filesystem.make_folder(self.spark, f"{folder}/snapshot={day}")
+        _store_schema(rows, folder)
         PARQUET.write(rows.withColumn("snapshot", F.col(self.date_column)), folder, ["snapshot"])
-        self.schema = rows.schema
         return self.read(days)
 
     def day(self, day: date) -> Snapshot:
@@ -184,15 +196,20 @@ class SnapshotTable(_VersionedFolder):
 
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
         """The snapshots of the given days, or of all days."""
+        if not (folders := self.locations(days)):
+            raise FileNotFoundError(f"No such snapshot has been written to {self.path}")
+        version = folders[-1].rsplit("/", 1)[0]
+        return PARQUET.read(self.spark, *folders, schema=_stored_schema(self.spark, version))
+
+    def locations(self, days: Sequence[date] | None = None) -> list[str]:
+        """The folders that hold the snapshots of the given days, or of all days."""
         finished = {version.path for version in self._versions()}
         newest = {}
         for folder in filesystem.find(self.spark, f"{self.path}/*/snapshot=*"):
             version, day = folder.rsplit("/snapshot=", 1)
             if version in finished and (days is None or date.fromisoformat(day) in days):
                 newest[day] = folder
-        if not newest:
-            raise FileNotFoundError(f"No such snapshot has been written to {self.path}")
-        return PARQUET.read(self.spark, *newest.values(), schema=self.schema)
+        return sorted(newest.values())
 
 
 @dataclass(frozen=True)
@@ -207,6 +224,10 @@ class Snapshot:
         dated = rows.withColumn(self.table.date_column, F.lit(self.day))
         return self.table.replace(dated, [self.day], label).drop(self.table.date_column)
 
+    def exists(self) -> bool:
+        """Whether the day has a snapshot."""
+        return bool(self.table.locations([self.day]))
+
     def read(self) -> DataFrame:
         """The day's rows."""
         return self.table.read([self.day]).drop(self.table.date_column)
@@ -220,8 +241,8 @@ class Snapshot:
 class HistoryTable:
     """An append-only Parquet table, partitioned by a date, that holds each record once.
 
-    Copies of a record must agree in their ``ids`` and their date. They are recognised by looking
-    at the stored ids, so there is no limit on how late a record or its copy may come.
+    Copies of a record must agree in their ``ids`` and their date, which may not be null. They are
+    recognised among the stored ids of that date, so no record or copy is ever too late.
     """
 
     spark: SparkSession
@@ -236,39 +257,44 @@ class HistoryTable:
         the first try stored, so that nothing computed from it is lost.
         """
         ids, load_id = list(self.ids), load_id or uuid4().hex
-        new = rows.dropDuplicates(ids).withColumn("load_id", F.lit(load_id))
-        nearby = F.lit(True)
-        if filesystem.exists(self.spark, self._schema_path):
-            nearby = within_bounds_of(rows, self.date_column, *self.ids)
+        load = rows.dropDuplicates(ids).withColumn("load_id", F.lit(load_id))
+        _store_schema(load, self.path)
+        with cached(load):
+            dates, low, high = load.agg(
+                F.collect_set(self.date_column), F.min(ids[0]), F.max(ids[0])
+            ).first()
+            is_in_range = F.col(ids[0]).between(F.lit(low), F.lit(high))
             # Looking the load's ids up first lets Spark scan the history instead of shuffling it.
-            known = self.read().where(nearby).join(new, ids, "left_semi")
-            new = new.join(known, ids, "left_anti").select(*new.columns)
-        else:
-            filesystem.write_text(self.spark, self._schema_path, new.schema.json())
-        PARQUET.write(new.hint("rebalance", self.date_column), self.path, [self.date_column])
-        return self.read().where(nearby & (F.col("load_id") == load_id)).select(*rows.columns)
+            known = self.read(dates).where(is_in_range).join(load, ids, "left_semi")
+            new = load.join(known, ids, "left_anti").select(*load.columns)
+            if dates:
+                PARQUET.write(new.hint("rebalance", self.date_column), self.path, [self.date_column])
+        added = self.read(dates).where(is_in_range & (F.col("load_id") == load_id))
+        return added.select(*rows.columns)
 
-    def read(self) -> DataFrame:
-        """All records, each with the ``load_id`` that brought it."""
-        schema = json.loads(filesystem.read_text(self.spark, self._schema_path))
-        return PARQUET.read(self.spark, self.path, schema=StructType.fromJson(schema))
+    def read(self, dates: Collection[date] | None = None) -> DataFrame:
+        """The records of the given dates, or all, each with the ``load_id`` that brought it.
 
-    @property
-    def _schema_path(self) -> str:
-        # Until the first record comes, there is no data file to take the schema from.
-        return f"{self.path}/_schema.json"
+        The folders of other dates are not even listed.
+        """
+        schema = _stored_schema(self.spark, self.path)
+        if dates is None:
+            return PARQUET.read(self.spark, self.path, schema=schema)
+        pattern = f"{self.path}/{self.date_column}={filesystem.any_of(dates)}"
+        partitions = FileFormat("parquet", {"basePath": self.path})
+        return partitions.read_any(self.spark, filesystem.find(self.spark, pattern), schema)
 
 
-def within_bounds_of(rows: DataFrame, *columns: str) -> Column:
-    """A condition that keeps the columns between their least and greatest values in ``rows``.
+def _store_schema(rows: DataFrame, folder: str) -> None:
+    """Keep the schema beside the data, for as long as there is no data file to take it from."""
+    if not filesystem.exists(rows.sparkSession, path := f"{folder}/_schema.json"):
+        filesystem.write_text(rows.sparkSession, path, rows.schema.json())
 
-    The bounds are constants, so a scan can skip partitions and row groups by them.
-    """
-    bounds = rows.agg(*(F.array(F.min(name), F.max(name)) for name in columns)).first()
-    condition = F.lit(True)
-    for name, (low, high) in zip(columns, bounds):
-        condition &= F.col(name).between(F.lit(low), F.lit(high))
-    return condition
+
+def _stored_schema(spark: SparkSession, folder: str) -> StructType | None:
+    if not filesystem.exists(spark, path := f"{folder}/_schema.json"):
+        return None
+    return StructType.fromJson(json.loads(filesystem.read_text(spark, path)))
 
 
 def _last_full(versions: Sequence[Version]) -> int:

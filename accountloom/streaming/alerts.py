@@ -7,16 +7,17 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from accountloom.dates import weeks_around
 from accountloom.functions.companies import website_host
 from accountloom.functions.crm import is_escalated
 from accountloom.functions.events import COMPARISON_PAGES, is_view_of
 from accountloom.functions.text import fold, is_filled
-from accountloom.functions.times import day_of, interval
+from accountloom.functions.times import interval, week_of
+from accountloom.operators.flatten import join_in_cells
 from accountloom.operators.joins import skew_join, stack
 from accountloom.session import together
-from accountloom.sources.scratch import materialize
 from accountloom.sources.store import Store
-from accountloom.sources.tables import within_bounds_of
+from accountloom.sources.tables import HistoryTable
 
 REACH = timedelta(weeks=1)
 """How long before or after the opening of a case a page view raises an alert."""
@@ -50,24 +51,33 @@ class EscalationAlerts:
             lambda: self.cases.append(cases, load_id),
             lambda: self.views.append(_by_week(compared, "event_time"), load_id),
         )
-        earlier_cases = self.cases.read().where(F.col("load_id") != load_id)
-        pairs = stack([_pairs(new_cases, self.views.read()), _pairs(new_views, earlier_cases)])
-        self.alerts.append(materialize(_by_week(pairs, "event_time")), load_id)
+        is_earlier = F.col("load_id") != load_id
+        pairs = together(
+            batch.sparkSession,
+            lambda: alert_pairs(new_cases, _stored_near(self.views, new_cases)),
+            lambda: alert_pairs(_stored_near(self.cases, new_views).where(is_earlier), new_views),
+        )
+        self.alerts.append(_by_week(stack(pairs), "event_time"), load_id)
 
     def read(self) -> DataFrame:
         """One row per case and view."""
         return self.alerts.read().drop("week", "load_id")
 
 
-def _by_week(rows: DataFrame, time: str) -> DataFrame:
-    return rows.withColumn("week", F.trunc(day_of(time), "week"))
-
-
-def _pairs(new: DataFrame, stored: DataFrame) -> DataFrame:
-    """The alerts between new rows of one side and stored rows of the other."""
-    nearby = new.withColumn("week", F.expr("explode(array(week - 7, week, week + 7))"))
+def alert_pairs(cases: DataFrame, views: DataFrame) -> DataFrame:
+    """The alerts between cases and views, each with its ``host`` and calendar ``week``."""
+    nearby = cases.withColumn("week", F.expr("explode(array(week - 7, week, week + 7))"))
     return (
-        skew_join(nearby, stored.where(within_bounds_of(nearby, "week")), ["host", "week"])
+        join_in_cells({"case_id": nearby, "event_id": views}, ["host", "week"])
         .where(F.abs(F.col("event_time") - F.col("created_at")) <= interval(REACH))
         .select("case_id", "event_id", "account_id", "user_email", "event_time")
     )
+
+
+def _by_week(rows: DataFrame, time: str) -> DataFrame:
+    return rows.withColumn("week", week_of(time))
+
+
+def _stored_near(table: HistoryTable, new: DataFrame) -> DataFrame:
+    """The stored rows from the weeks that new rows of the other side can reach."""
+    return table.read(weeks_around(new.agg(F.collect_set("week")).first()[0], REACH.days))

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from accountloom.dates import PERIOD_DAYS
+from accountloom.dates import PERIOD_DAYS, weeks_around
 from accountloom.functions.events import DEMO_PAGES, api_calls_made, is_page_view, is_view_of
 from accountloom.functions.numbers import count_true, total, whole_percent
 from accountloom.functions.people import is_personal_email
 from accountloom.functions.text import blank_to_null, fold, is_filled
-from accountloom.functions.times import day_of, month_of
+from accountloom.functions.times import day_of, week_of
 from accountloom.operators.groups import first_per_key
 from accountloom.operators.joins import stack
 from accountloom.sources.scratch import materialize
 from accountloom.sources.store import Store
-from accountloom.sources.tables import UpsertTable
+from accountloom.streaming.state import StateTable
 
 DAILY_COUNTERS = ("page_views", "demo_visits", "api_calls")
 
@@ -49,15 +51,16 @@ def daily_volumes(history: DataFrame) -> DataFrame:
 class ActivityCounters:
     """Keeps each person's counters for every active day and for the 30 days that end with it.
 
-    A late event corrects its own day and the trailing sums of the days after it. Only rows that
-    a batch changes are written.
+    A late event corrects its own day and the trailing sums of the days after it. A batch reads only
+    the weeks within 29 days of its events, and writes only the rows that it changes.
     """
 
     name = "activity_counters"
 
     def __init__(self, store: Store) -> None:
         self.counted = _Ledger(store, self.name)
-        self.counters = store.upserts(self.name, ["user_email", "activity_date"])
+        keys = ["user_email", "activity_date"]
+        self.counters = StateTable(store, self.name, keys, part=week_of("activity_date"))
 
     def apply(self, batch: DataFrame, load_id: str) -> None:
         """Add the events of one batch that have not been counted yet."""
@@ -78,7 +81,9 @@ class ActivityCounters:
             sums = (total(name).alias(name) for name in counters)
             return rows.groupBy("user_email", "activity_date").agg(*sums)
 
-        daily = per_day(_with_stored(materialize(per_day(new)), self.counters, "user_email"))
+        new = materialize(per_day(new))
+        weeks = weeks_around(new.agg(F.collect_set("activity_date")).first()[0], PERIOD_DAYS - 1)
+        daily = per_day(_with_stored(new, self.counters, weeks))
         # A person has one row per day here, so even the busiest makes a small window.
         trailing = (
             Window.partitionBy("user_email")
@@ -102,9 +107,10 @@ class IdentityLinks:
     def __init__(self, store: Store, contacts: DataFrame) -> None:
         self.store = store
         self.counted = _Ledger(store, self.name)
-        self.links = store.upserts(self.name, ["email"])
+        self.links = StateTable(store, self.name, ["email"])
         addressed = contacts.select(fold("email").alias("email"), "contact_id", "account_id")
-        self.contacts = materialize(first_per_key(addressed, "email", ["contact_id"]))
+        self.contacts = StateTable(Store(store.spark), "contacts_by_email", ["email"])
+        self.contacts.upsert(first_per_key(addressed, "email", ["contact_id"]), "extract")
 
     def apply(self, batch: DataFrame, load_id: str) -> None:
         """Update the links of the people in one batch, and record how many are in the CRM."""
@@ -128,8 +134,8 @@ class IdentityLinks:
             )
 
         people = materialize(per_person(new))
-        activity = per_person(_with_stored(people, self.links, "email"))
-        contacts = self.contacts.join(people, "email", "left_semi")
+        activity = per_person(_with_stored(people, self.links))
+        contacts = self.contacts.look_up(people.select("email"))
         changed = self.links.upsert(contacts.join(activity, "email", "right"), load_id)
         rate = changed.agg(F.count("*").alias("emails"), F.count("contact_id").alias("matched"))
         rate = rate.withColumn("match_pct", whole_percent("matched", "emails"))
@@ -144,16 +150,16 @@ class _Ledger:
     """The events that a consumer has taken in, so that a copy never counts, however late."""
 
     def __init__(self, store: Store, consumer: str) -> None:
-        self.events = store.history(f"ledgers/{consumer}", ["event_id"], "event_month")
+        self.events = store.history(f"ledgers/{consumer}", ["event_id"], "event_week")
 
     def admit(self, events: DataFrame, load_id: str) -> DataFrame:
         """The events that this load is the first to bring; the same ones if it is replayed."""
-        return self.events.append(events.withColumn("event_month", month_of("event_time")), load_id)
+        return self.events.append(events.withColumn("event_week", week_of("event_time")), load_id)
 
 
-def _with_stored(new: DataFrame, table: UpsertTable, key: str) -> DataFrame:
-    """The new rows together with what the table already holds for their keys.
+def _with_stored(new: DataFrame, table: StateTable, parts: set[date] | None = None) -> DataFrame:
+    """The new rows together with what the table already holds under their first key.
 
     If ``new`` is materialized, Spark knows when it is small and does not shuffle the table.
     """
-    return stack([new, table.read(only=new.select(key))]) if table.exists() else new
+    return stack([new, table.look_up(new.select(table.keys[0]), parts)]) if table.exists() else new

@@ -8,8 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from accountloom.health.signals import AccountBook
-from accountloom.operators.joins import stack
-from accountloom.session import side_by_side
 from accountloom.sources.raw import RawTables
 from accountloom.sources.store import Store
 from accountloom.streaming.alerts import EscalationAlerts
@@ -20,8 +18,8 @@ from accountloom.streaming.events import (
     daily_volumes,
 )
 from accountloom.streaming.profiles import CompanyProfiles
-from accountloom.streaming.runner import catch_up, stream_table
-from accountloom.streaming.scores import LiveScores, tagged_changes
+from accountloom.streaming.runner import catch_up
+from accountloom.streaming.scores import SCORE_STREAMS, LiveScores, tagged_changes
 
 
 def stream_profile_upsert(
@@ -29,8 +27,7 @@ def stream_profile_upsert(
 ) -> DataFrame:
     """Keep company profiles current from vendor versions; a late, older version never wins."""
     raw, store = RawTables(spark, input_dir), Store(spark, output_dir)
-    versions = stream_table(raw, "firmographic_enrichment", store)
-    return catch_up(versions, CompanyProfiles(store), store)
+    return catch_up(raw, ["firmographic_enrichment"], CompanyProfiles(store), store)
 
 
 def stream_engagement_append(
@@ -38,8 +35,7 @@ def stream_engagement_append(
 ) -> DataFrame:
     """Append raw activity to a dated table, each event exactly once, and return daily volumes."""
     raw, store = RawTables(spark, input_dir), Store(spark, output_dir)
-    events = stream_table(raw, "activity_events", store)
-    return daily_volumes(catch_up(events, EventHistory(store), store))
+    return daily_volumes(catch_up(raw, ["activity_events"], EventHistory(store), store))
 
 
 def stream_activity_30d(
@@ -47,7 +43,7 @@ def stream_activity_30d(
 ) -> DataFrame:
     """Maintain each person's daily and trailing 30-day activity counters."""
     raw, store = RawTables(spark, input_dir), Store(spark, output_dir)
-    return catch_up(stream_table(raw, "activity_events", store), ActivityCounters(store), store)
+    return catch_up(raw, ["activity_events"], ActivityCounters(store), store)
 
 
 def stream_identity_links(
@@ -55,8 +51,7 @@ def stream_identity_links(
 ) -> DataFrame:
     """Tie the people in the event stream to CRM contacts, and track when they were active."""
     raw, store = RawTables(spark, input_dir), Store(spark, output_dir)
-    events = stream_table(raw, "activity_events", store)
-    return catch_up(events, IdentityLinks(store, raw["crm_contacts"]), store)
+    return catch_up(raw, ["activity_events"], IdentityLinks(store, raw["crm_contacts"]), store)
 
 
 def stream_score_refresh(
@@ -66,8 +61,7 @@ def stream_score_refresh(
     raw, store = RawTables(spark, input_dir), Store(spark, output_dir)
     scores = LiveScores(store)
     scores.set_up(AccountBook.read(raw))
-    streams = _streams(raw, store, "web_analytics", "product_usage", "crm_contact_updates")
-    return catch_up(tagged_changes(*streams), scores, store)
+    return catch_up(raw, SCORE_STREAMS, scores, store, combine=tagged_changes)
 
 
 def stream_escalation_alerts(
@@ -75,9 +69,5 @@ def stream_escalation_alerts(
 ) -> DataFrame:
     """Alert when someone at an account studies competitors within a week of an escalated case."""
     raw, store = RawTables(spark, input_dir), Store(spark, output_dir)
-    stream = stack(_streams(raw, store, "crm_cases", "activity_events"))
-    return catch_up(stream, EscalationAlerts(store, raw["crm_accounts"]), store)
-
-
-def _streams(raw: RawTables, store: Store, *names: str) -> list[DataFrame]:
-    return side_by_side(raw.spark, lambda name: stream_table(raw, name, store), names)
+    alerts = EscalationAlerts(store, raw["crm_accounts"])
+    return catch_up(raw, ["crm_cases", "activity_events"], alerts, store)

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from accountloom.operators.joins import stack
+from accountloom.session import side_by_side
 from accountloom.sources import filesystem
-from accountloom.sources.files import FileFormat
+from accountloom.sources.files import PARQUET, FileFormat
 from accountloom.sources.raw import RawTables
 from accountloom.sources.schemas import RAW_TABLES, ddl
+from accountloom.sources.scratch import materialize
 from accountloom.sources.store import Store
 
 CATCH_UP_BATCHES = 3
@@ -42,31 +46,28 @@ def stream_folder(
     return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").parquet(path)
 
 
-def stream_table(
-    raw: RawTables, name: str, store: Store, batches: int = CATCH_UP_BATCHES
-) -> DataFrame:
-    """What a raw table holds now, as a stream of several batches.
+def replay_file(raw: RawTables, name: str, store: Store) -> str:
+    """Deal a table that is one file out to a folder in the store, and return that folder.
 
-    A folder of many files is read in place. A file stream cannot divide a file, so a table in
-    fewer files than ``batches`` is copied to the store in pieces, again whenever it has changed.
+    A stream reads folders and cannot divide a file. If the file is later replaced, only the rows
+    that the folder does not hold yet are added to it.
     """
-    table, path = raw[name], raw.path(name)
-    files = len(table.inputFiles())
-    landing = store.path(f"landing/{name}")
-    # A checkpoint is tied to its source, so a table that was copied once keeps being copied.
-    if files < batches or filesystem.exists(raw.spark, landing):
-        pieces = f"{landing}/{filesystem.fingerprint(raw.spark, path)}"
-        if not filesystem.exists(raw.spark, f"{pieces}/_SUCCESS"):
-            _copy_in_pieces(table, pieces, batches)
-        files = len(filesystem.find(raw.spark, f"{pieces}/*.parquet"))
-        path = f"{landing}/*"
-    share = math.ceil(files / batches) if files >= 2 * batches else 1
-    return stream_folder(raw.spark, path, name, min(share, MAX_FILES_PER_BATCH))
-
-
-def start(stream: DataFrame, consumer: Consumer, store: Store, **trigger: object) -> StreamingQuery:
+    rows, folder = raw[name], store.path(f"replays/{name}")
+    dealt = f"{folder}/_dealt-{filesystem.fingerprint(raw.spark, raw.path(name))}"
+    if not filesystem.exists(raw.spark, dealt):
+        if filesystem.exists(raw.spark, folder):
+            rows = materialize(rows.exceptAll(PARQUET.read(raw.spark, folder, schema=rows.schema)))
+        _copy_in_pieces(rows, folder)
+        filesystem.write_text(raw.spark, dealt, raw.path(name))
+    return folder
+
+
+def start(
+    stream: DataFrame, consumer: Consumer, store: Store, sources: str = "", **trigger: object
+) -> StreamingQuery:
     """Start feeding the stream to the consumer, from where its checkpoint in the store left off.
 
+    A checkpoint is tied to the folders that it reads, so give other ones a name in ``sources``.
     ``trigger`` takes the arguments of ``DataStreamWriter.trigger``.
     """
 
@@ -75,20 +76,43 @@ def start(stream: DataFrame, consumer: Consumer, store: Store, **trigger: object
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         consumer.apply(batch, f"{stream_id}-{batch_no}")
 
-    checkpoint = store.path(f"checkpoints/{consumer.name}")
+    checkpoint = store.path(f"checkpoints/{consumer.name}{sources}")
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return writer.trigger(**trigger).start()
 
 
-def catch_up(stream: DataFrame, consumer: Consumer, store: Store) -> DataFrame:
-    """Feed the consumer everything that has arrived, then stop and return its table."""
-    start(stream, consumer, store, availableNow=True).awaitTermination()
+def catch_up(
+    raw: RawTables,
+    names: Sequence[str],
+    consumer: Consumer,
+    store: Store,
+    combine: Callable[[list[DataFrame]], DataFrame] = stack,
+) -> DataFrame:
+    """Feed the consumer what has arrived in some raw tables, then stop and return its table.
+
+    A table that is a folder is streamed in place, however few files it holds. One that is a file
+    goes through :func:`replay_file`, under a checkpoint of its own.
+    """
+    files = [name for name in names if not filesystem.is_folder(raw.spark, raw.path(name))]
+
+    def stream(name: str) -> DataFrame:
+        if name in files:
+            folder = replay_file(raw, name, store)
+            arrived = len(filesystem.find(raw.spark, f"{folder}/*.parquet"))
+        else:
+            folder, arrived = raw.path(name), len(raw[name].inputFiles())
+        share = math.ceil(arrived / CATCH_UP_BATCHES) if arrived >= 2 * CATCH_UP_BATCHES else 1
+        return stream_folder(raw.spark, folder, name, min(share, MAX_FILES_PER_BATCH))
+
+    streams = combine(side_by_side(raw.spark, stream, names))
+    replays = "".join(f".replay-{name}" for name in files)
+    start(streams, consumer, store, replays, availableNow=True).awaitTermination()
     return consumer.read()
 
 
-def _copy_in_pieces(table: DataFrame, path: str, batches: int) -> None:
+def _copy_in_pieces(table: DataFrame, path: str) -> None:
     """Copy a table to enough files that every batch can keep all cores busy."""
-    batch_size = table.count() / batches
+    batch_size = table.count() / CATCH_UP_BATCHES
     cores = table.sparkSession.sparkContext.defaultParallelism
     piece_size = math.ceil(min(batch_size, max(batch_size / cores, ROWS_WORTH_A_TASK)))
     FileFormat("parquet", {"maxRecordsPerFile": str(piece_size)}).write(table, path)

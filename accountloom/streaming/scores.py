@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -17,42 +18,50 @@ from accountloom.health.signals import (
     crm_signals,
     with_user_signals,
 )
-from accountloom.model.profiles import CONTACT_VERSION, contact_profiles, extract_versions
-from accountloom.operators.groups import FEED_VERSION
-from accountloom.operators.joins import skew_join, stack
-from accountloom.session import together
+from accountloom.model.profiles import CONTACT_VERSION, extract_versions
+from accountloom.operators.groups import FEED_VERSION, latest_per_key
+from accountloom.operators.joins import stack
+from accountloom.session import side_by_side, together
 from accountloom.sources.schemas import PRODUCT, WEB, Feed
 from accountloom.sources.scratch import materialize
 from accountloom.sources.store import Store
+from accountloom.streaming.state import StateTable
 
 CONTACT_UPDATES = "crm_contact_updates"
+SCORE_STREAMS = (WEB.name, PRODUCT.name, CONTACT_UPDATES)
 
 _CONTACT_COLUMNS = ("contact_id", "account_id", "email", *CONTACT_VERSION)
+_SET_UP = "set-up"
 
 
-def tagged_changes(web: DataFrame, product: DataFrame, contact_updates: DataFrame) -> DataFrame:
-    """The three streams as one, so that they share a checkpoint and a batch sees all of them."""
-    streams = {WEB.name: web, PRODUCT.name: product, CONTACT_UPDATES: contact_updates}
-    return stack(stream.withColumn("stream", F.lit(name)) for name, stream in streams.items())
+def tagged_changes(streams: Sequence[DataFrame]) -> DataFrame:
+    """The :data:`SCORE_STREAMS` as one, so that they share a checkpoint and a batch sees all."""
+    return stack(rows.withColumn("stream", F.lit(name)) for name, rows in zip(SCORE_STREAMS, streams))
 
 
 class LiveScores:
     """Rescores the accounts that each batch of :func:`tagged_changes` touches.
 
-    It keeps the winning contact versions and each person's newest feed rows. Cases and deals
-    stand still, so their signals are computed once, when the tables are first set up.
+    It keeps the winning contact versions, indexed by email and by account too, and each person's
+    newest feed rows. All are bucketed, so a batch reads only the buckets of what it touches. Cases
+    and deals stand still; their signals are computed once, when the tables are first set up.
     """
 
     name = "live_scores"
 
     def __init__(self, store: Store) -> None:
+        def state(name: str, keys: Sequence[str], version: Sequence[str] = ()) -> StateTable:
+            return StateTable(store, f"live_score_inputs/{name}", keys, version)
+
         self.spark = store.spark
-        self.scores = store.upserts(self.name, ["account_id"])
+        self.scores = StateTable(store, self.name, ["account_id"])
         self.snapshots = store.history("live_score_history", ["batch", "account_id"], "score_date")
-        self.accounts = store.table("live_score_inputs/accounts")
-        self.contacts = contact_profiles(store, "live_score_inputs/contacts")
-        self.web = store.upserts("live_score_inputs/web", ["user_email"], FEED_VERSION)
-        self.product = store.upserts("live_score_inputs/product", ["user_email"], FEED_VERSION)
+        self.accounts = state("accounts", ["account_id"])
+        self.contacts = state("contacts", ["contact_id"], CONTACT_VERSION)
+        self.by_email = state("contacts_by_email", ["email", "contact_id"])
+        self.by_account = state("contacts_by_account", ["account_id", "contact_id"])
+        self.web = state("web", ["user_email"], FEED_VERSION)
+        self.product = state("product", ["user_email"], FEED_VERSION)
 
     def set_up(self, book: AccountBook) -> None:
         """Score all accounts from the book's CRM tables alone, unless that has been done."""
@@ -60,13 +69,14 @@ class LiveScores:
             return
         signals = crm_signals(replace(book, accounts=book.accounts.select("account_id")))
         contacts = extract_versions(book.contacts).select(*_CONTACT_COLUMNS)
-        accounts, _ = together(
+        accounts, *_ = together(
             self.spark,
-            lambda: self.accounts.replace(signals),
-            lambda: self.contacts.replace(contacts),
+            lambda: self.accounts.upsert(signals, _SET_UP),
+            lambda: self.contacts.upsert(contacts, _SET_UP),
+            lambda: self._index(_entries(contacts, is_current=True), _SET_UP),
         )
         without_users = accounts.withColumns(dict.fromkeys(USER_LEVELS, F.lit(None)))
-        self.scores.replace(_scores(without_users))
+        self.scores.upsert(_scores(without_users), _SET_UP)
 
     def apply(self, batch: DataFrame, load_id: str) -> None:
         """Store the changes of one batch, then the new scores of the accounts they touch."""
@@ -99,20 +109,30 @@ class LiveScores:
 
     def _touched_accounts(self, emails: DataFrame, updated: DataFrame, load_id: str) -> DataFrame:
         """The accounts that hold one of the emails, or held or hold an updated contact."""
-        contacts = [
-            skew_join(self.contacts.read(), emails, "email", "left_semi"),
-            self.contacts.read(only=updated, before=load_id),
-            self.contacts.read(only=updated),
-        ]
-        return materialize(stack(contacts).select("account_id").distinct())
+        old, new = self.contacts.look_up(updated, before=load_id), self.contacts.look_up(updated)
+        moves = materialize(stack([_entries(old, is_current=False), _entries(new, is_current=True)]))
+        self._index(moves, load_id)
+        holders = self.by_email.look_up(emails).where("is_current")
+        return materialize(stack([moves, holders]).select("account_id").distinct())
+
+    def _index(self, entries: DataFrame, load_id: str) -> None:
+        def update(index: StateTable) -> None:
+            keyed = entries.dropna(subset=index.keys)
+            index.upsert(latest_per_key(keyed, index.keys, ["is_current"]), load_id)
+
+        side_by_side(self.spark, update, [self.by_email, self.by_account])
 
     def _rescore(self, touched: DataFrame) -> DataFrame:
-        contacts = skew_join(self.contacts.read(), touched, "account_id", "left_semi")
-        contacts = materialize(contacts.select("account_id", "email"))
+        contacts = materialize(self.by_account.look_up(touched).where("is_current"))
         emails = contacts.selectExpr("email AS user_email").distinct()
-        users = account_users(contacts, self.web.read(only=emails), self.product.read(only=emails))
-        accounts = self.accounts.read().join(touched, "account_id", "left_semi")
-        return _scores(with_user_signals(accounts, users))
+        lookups = [(self.accounts, touched), (self.web, emails), (self.product, emails)]
+        accounts, *feeds = side_by_side(self.spark, lambda pair: StateTable.look_up(*pair), lookups)
+        return _scores(with_user_signals(accounts, account_users(contacts, *feeds)))
+
+
+def _entries(contacts: DataFrame, is_current: bool) -> DataFrame:
+    """Index rows. One that is not current says that the contact has left its email or account."""
+    return contacts.selectExpr("contact_id", "account_id", "email", f"{is_current} AS is_current")
 
 
 def _scores(signals: DataFrame) -> DataFrame:

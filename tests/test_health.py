@@ -4,17 +4,21 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, datetime
+from pathlib import Path
 from typing import NamedTuple
 
 import pytest
 from pyspark.sql import functions as F
 
+from accountloom.dates import AS_OF, snapshot_dates
 from accountloom.health import jobs
 from accountloom.health.score import SCORES, Formula, score_accounts
 from accountloom.health.segments import segment_members
 from accountloom.health.signals import AccountBook
+from accountloom.health.trend import score_history
 from accountloom.operators.groups import FEED_VERSION
-from tests.support import bag, read_tables, reports
+from tests.rows import EARLIER, account, case, contact, usage
+from tests.support import assert_rows, bag, physical_plan, read_tables, reports
 
 
 class Account(NamedTuple):
@@ -64,38 +68,38 @@ def worked(raw_of):
     def add(table, **row):
         tables[table].append(row)
 
-    for name, account in ACCOUNTS.items():
-        emails = [f"{number}@{name}.example" for number in range(account.contacts)]
+    for name, facts in ACCOUNTS.items():
+        emails = [f"{number}@{name}.example" for number in range(facts.contacts)]
         add("crm_accounts", account_id=name)
         for email in emails:
             add("crm_contacts", account_id=name, email=email)
-        for email, score in zip(emails, account.adoption):
+        for email, score in zip(emails, facts.adoption):
             add("product_usage", user_email=email, feature_adoption_score=score)
-        for email, (views, demos) in zip(emails, account.visits):
+        for email, (views, demos) in zip(emails, facts.visits):
             add("web_analytics", user_email=email, page_views_30d=views, demo_page_visits=demos)
-        for status in account.statuses:
+        for status in facts.statuses:
             add("crm_cases", account_id=name, status=status)
-        for stage, probability in account.deals:
+        for stage, probability in facts.deals:
             add("crm_opportunities", account_id=name, stage_name=stage, probability=probability)
     return raw_of(**tables)
 
 
 def test_components_and_score(spark, worked):
     scores = jobs.account_health_score(spark, worked.location).select("account_id", *SCORES)
-    assert bag(scores) == bag((name, *case.scores) for name, case in CASES.items())
+    assert bag(scores) == bag((name, *outcome.scores) for name, outcome in CASES.items())
 
 
 def test_flat_join_score(spark, worked):
     scores = jobs.health_score_as_written(spark, worked.location)
     assert bag(scores.select("account_id", "health_score", "documented_score")) == bag(
-        (name, case.flat_join_score, case.scores[-1]) for name, case in CASES.items()
+        (name, outcome.flat_join_score, outcome.scores[-1]) for name, outcome in CASES.items()
     )
 
 
 def test_segments_are_published_and_counted(spark, worked, store):
     jobs.segment_publish(spark, worked.location, store.location)
     members = store.table("segment_members").read().select("account_id", "segment")
-    assert bag(members) == bag((name, case.segment) for name, case in CASES.items() if case.segment)
+    assert bag(members) == bag((name, outcome.segment) for name, outcome in CASES.items() if outcome.segment)
     sizes = {entry["segment"]: entry["accounts"] for entry in reports(store, "segment_sizes")}
     assert sizes == {"At Risk": 3, "Healthy": 3, "Upsell Ready": 1}
 
@@ -145,3 +149,46 @@ def test_later_rows_never_change_an_earlier_score(spark, odd_dir, raw_of):
         for folder in (odd_dir, raw_of(**tables).location)
     )
     assert bag(whole) == bag(cut)
+
+
+def test_a_score_as_of_a_date_is_that_of_the_history(spark, odd_dir):
+    history = jobs.health_score_history(spark, odd_dir)
+    for day in snapshot_dates(AS_OF, 4):
+        then = history.where(F.col("score_date") == day)
+        scores = jobs.account_health_score(spark, odd_dir, as_of=day)
+        assert bag(scores.select("account_id", *SCORES)) == bag(then.select("account_id", *SCORES))
+
+    changes = ["account_id", "health_score", "score_change"]
+    trend = jobs.signal_trend(spark, odd_dir, as_of=date(2025, 1, 30)).select(changes)
+    assert bag(trend) == bag(history.where("score_date = '2025-01-30'").select(changes))
+
+
+def test_contacts_and_feeds_are_not_copied_per_date_before_a_shuffle(worked):
+    plan = physical_plan(score_history(AccountBook.read(worked), snapshot_dates(AS_OF, 4)))
+    shuffles = [line for line in plan.splitlines() if "Exchange hash" in line and "email" in line]
+    assert shuffles and not any("score_date" in line for line in shuffles)
+
+
+def test_a_score_is_stale_once_a_record_that_counts_arrives_after_it(spark, raw_of, store):
+    late, later = datetime(2025, 4, 2), datetime(2025, 4, 3)
+    raw = raw_of(
+        crm_accounts=map(account, ["corrected", "superseded", "same score"]),
+        crm_contacts=[contact(name, name, name) for name in ("corrected", "superseded")],
+        product_usage=[
+            usage("corrected", 10),
+            usage("superseded", 10),
+            *[usage("corrected", 50, received_at=late, record_id=7)] * 2,
+            usage("superseded", 90, received_at=late, **EARLIER),
+        ],
+        crm_cases=[case("same score", "Closed", created_at=later)],
+    )
+    for _ in range(2):
+        assert_rows(
+            jobs.score_staleness_alerts(spark, raw.location, store.location),
+            ("corrected", True, 1, late, 24, 40, True),
+            ("superseded", False, 0, None, 24, 24, False),
+            ("same score", True, 1, later, 20, 20, False),
+        )
+    alerts = spark.read.parquet(store.path("stale_score_alerts"))
+    assert_rows(alerts.select("account_id"), ["corrected"], ["same score"])
+    assert len(list(Path(store.path("timed_health_scores")).iterdir())) == 1

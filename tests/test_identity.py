@@ -8,7 +8,7 @@ from accountloom.identity import jobs
 from accountloom.identity.incremental import relink
 from accountloom.identity.parties import all_parties, contact_parties
 from accountloom.identity.resolution import resolve_by_rules
-from accountloom.model.profiles import current_contacts
+from accountloom.model.jobs import contact_profile_upsert
 from tests.odd_tables import odd_tables
 from tests.support import bag, reports
 
@@ -88,7 +88,7 @@ def test_updates_merge_split_and_cross_the_holder_limit(spark, raw_of):
 @pytest.mark.parametrize("seed", [2, 3])
 def test_updated_links_equal_a_fresh_resolution(spark, raw_of, store, seed):
     raw = raw_of(**odd_tables(seed))
-    fresh = links_of(raw, current_contacts(raw["crm_contacts"], raw["crm_contact_updates"]))
+    fresh = links_of(raw, contact_profile_upsert(spark, raw.location))
     stored = store.upserts("maintained_identity_links", ["party_id"])
 
     moves = bag(jobs.identity_incremental_update(spark, raw.location, store.location))

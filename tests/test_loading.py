@@ -39,6 +39,12 @@ def test_no_loaded_crm_row_refers_to_one_that_was_not(spark, odd_dir, store):
     assert counts in reports(store, "crm_load")
 
 
+def test_a_load_writes_each_row_once(spark, store, written):
+    checked = spark.range(10).selectExpr("id", "if(id < 3, 'bad', NULL) AS reason")
+    store.load("t", checked, ["id"], evidence=["id"])
+    assert sorted(rows.count() for rows in written) == [3, 7]
+
+
 def test_history_keeps_every_record_once_with_all_columns(spark, odd_dir, store):
     for _ in range(2):
         ingest.engagement_snapshot_append(spark, odd_dir, store.location)

@@ -1,6 +1,7 @@
 """The full refresh, the readiness gate and the command line."""
 
 import json
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -12,6 +13,7 @@ from accountloom.plans import jobs, refresh
 from accountloom.plans.refresh import IncompleteRefresh, Refresh
 from accountloom.registry import all_jobs, summary
 from accountloom.sources.raw import InputSchemaError, RawTables
+from tests.rows import EARLIER, account, case, contact, usage
 from tests.support import assert_agrees_with_sql, reports, write_tables
 
 
@@ -39,6 +41,16 @@ def test_a_stopped_refresh_resumes_where_it_was(spark, odd_dir, store, monkeypat
     assert_agrees_with_sql(profiles, odd_dir, "contact_profile_upsert")
 
 
+def test_a_refresh_as_of_a_date_leaves_later_rows_out(spark, raw_of):
+    raw = raw_of(
+        crm_accounts=[account("a")],
+        crm_contacts=[contact("c", "a", "c@a.example")],
+        product_usage=[usage("c@a.example", 50, **EARLIER), usage("c@a.example", 100)],
+        crm_cases=[case("a", created_at=datetime(2025, 3, 2))],
+    )
+    assert jobs.full_refresh(spark, raw.location, as_of=date(2025, 3, 1)).first().health_score == 40
+
+
 def test_new_input_starts_a_new_run(spark, tmp_path, store):
     inputs = write_tables(tmp_path / "raw", crm_accounts=[{}])
     assert jobs.full_refresh(spark, inputs, store.location).count() == 1

@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from accountloom.sources import filesystem
 from accountloom.sources.federation import FederatedTable
 from accountloom.sources.files import CSV, JSON_ARRAY, JSON_LINES
 from accountloom.sources.raw import InputSchemaError, RawTables
@@ -61,13 +62,36 @@ def test_a_stopped_replacement_leaves_the_earlier_table(spark, store):
 
 
 def test_an_export_replaces_all_its_partitions(spark, store):
-    export = store.table("t", CSV, partition_by=["part"])
+    export = store.export("t", CSV, partition_by=["part"])
     export.replace(spark.createDataFrame([(1, "a b"), (2, "c")], "id int, part string"))
     assert bag(export.replace(spark.createDataFrame([(3, "a b")], "id int, part string"))) == bag(
         [(3, "a b")]
     )
 
 
+def test_an_outside_reader_finds_the_last_finished_export_at_one_path(spark, store):
+    export = store.export("t", JSON_LINES)
+    for rows in (spark.range(5), spark.range(7, 9)):
+        export.replace(rows)
+    with pytest.raises(Exception, match="stopped on purpose"):
+        export.replace(failing(spark.range(9)))
+    folder = Path(store.location, "exports", "t")
+    files = (folder / (folder / "CURRENT").read_text()).glob("*.json")
+    assert sorted(line for file in files for line in file.read_text().split()) == [
+        '{"id":7}',
+        '{"id":8}',
+    ]
+    assert filesystem.read_text(spark, f"{folder}/CURRENT") == Path(export.locations()[0]).name
+
+
+def test_an_extract_that_is_offered_again_stores_only_what_changed(spark, store):
+    table, schema = store.upserts("t", ["key"], ["version"]), "key string, version int"
+    table.offer(spark.createDataFrame([("same", 1), ("older", 2), ("newer", 1)], schema))
+    table.offer(spark.createDataFrame([("same", 1), ("older", 1), ("newer", 2), ("new", 1)], schema))
+    assert spark.read.parquet(table.locations()[-1]).count() == 2
+    assert bag(table.read()) == bag([("same", 1), ("older", 2), ("newer", 2), ("new", 1)])
+
+
 def test_upserts_keep_the_latest_version_through_compaction(spark, store):
     table = store.upserts("t", ["key"], ["version"])
     table.max_changes = 2
@@ -88,7 +112,6 @@ def test_an_upsert_is_not_repeated_under_its_label(spark, store):
     for value in (1, 2, 3):
         table.upsert(row(value), f"batch-{value}")
     assert bag(table.upsert(row(99), "batch-3")) == bag(table.read()) == bag([("a", 3)])
-    assert bag(table.read(before="batch-3")) == bag([("a", 2)])
 
 
 def test_a_snapshot_is_replaced_alone(spark, store):
@@ -139,9 +162,9 @@ def test_schema_check_names_every_problem(spark, raw_of, tmp_path):
     spark.range(1).selectExpr("'x' AS grant_id", "id AS reader_id").write.parquet(
         str(tmp_path / "account_grants.parquet")
     )
-    raw_of().check_schemas(["account_grants", "agent_responses"])
+    raw_of().several("account_grants", "agent_responses")
     with pytest.raises(InputSchemaError, match="grant_id should be bigint.*account_id .* missing"):
-        RawTables(spark, str(tmp_path)).check_schemas(["account_grants"])
+        RawTables(spark, str(tmp_path))["account_grants"]
 
 
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):

@@ -3,17 +3,20 @@
 from itertools import count
 from pathlib import Path
 from random import Random
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from accountloom.health.signals import AccountBook
-from accountloom.sources.tables import HistoryTable, UpsertTable
+from accountloom.sources.raw import RawTables
+from accountloom.sources.tables import HistoryTable
 from accountloom.streaming import jobs
 from accountloom.streaming.profiles import CompanyProfiles
-from accountloom.streaming.runner import start, stream_folder
-from accountloom.streaming.scores import LiveScores, tagged_changes
+from accountloom.streaming.runner import catch_up, start, stream_folder
+from accountloom.streaming.scores import SCORE_STREAMS, LiveScores, tagged_changes
+from accountloom.streaming.state import StateTable
 from tests.support import arrow_table, assert_agrees_with_sql, bag, read_tables, reports
 
 # The tables that each job reads as streams, and the table whose writes are interrupted.
@@ -52,7 +55,7 @@ def interrupt(monkeypatch, path: str) -> None:
 
         return wrapper
 
-    monkeypatch.setattr(UpsertTable, "upsert", interrupted(UpsertTable.upsert))
+    monkeypatch.setattr(StateTable, "upsert", interrupted(StateTable.upsert))
     monkeypatch.setattr(HistoryTable, "append", interrupted(HistoryTable.append))
 
 
@@ -90,6 +93,21 @@ def test_a_single_file_is_read_in_several_batches(spark, small_dir, store):
     assert all(rate["match_pct"] == 100 * rate["matched"] // rate["emails"] for rate in rates)
 
 
+@pytest.mark.parametrize("is_folder", [True, False])
+def test_only_what_was_added_is_processed(spark, tmp_path, store, is_folder):
+    name, batches = "firmographic_enrichment", []
+    consumer = SimpleNamespace(name="t", apply=lambda rows, _: batches.append(rows.count()), read=list)
+    rows = [{"record_id": number} for number in range(31)]
+    for start_at, stop in [(0, 30), (30, 31)]:
+        if is_folder:
+            deliver(tmp_path, name, rows[start_at:stop])
+        else:
+            pq.write_table(arrow_table(name, rows[:stop]), tmp_path / f"{name}.parquet")
+        catch_up(RawTables(spark, str(tmp_path)), [name], consumer, store)
+    assert batches == ([30, 1] if is_folder else [10, 10, 10, 1])
+    assert Path(store.path("replays")).exists() != is_folder
+
+
 def test_a_running_stream_takes_in_files_as_they_arrive(spark, tmp_path, store):
     name, profiles = "firmographic_enrichment", CompanyProfiles(store)
     deliver(tmp_path, name, [{"record_id": 5, "domain": "a.example", "company_name": "New"}])
@@ -121,8 +139,7 @@ def test_only_touched_accounts_are_rescored(raw_of, store):
     )
     scores = LiveScores(store)
     scores.set_up(AccountBook.read(raw))
-    changes = tagged_changes(raw["web_analytics"], raw["product_usage"], raw["crm_contact_updates"])
-    scores.apply(changes, "first")
+    scores.apply(tagged_changes(raw.several(*SCORE_STREAMS)), "first")
     snapshot = scores.snapshots.read().select("account_id", "health_score")
     assert bag(snapshot) == bag([("left", 20), ("joined", 20), ("visited", 30)])
     assert scores.read().count() == 4
