@@ -24,7 +24,7 @@ from accountloom.sources.scratch import materialize
 
 TOKEN_LIMIT = 4096
 
-HEAD_SIZE = 120_000
+HEAD_SIZE = 500_000
 """The most pre-tokens whose counts are sent to the tasks."""
 
 HEAD_BYTES = 64
@@ -71,7 +71,8 @@ def _repeated_pre_tokens(texts: DataFrame) -> DataFrame:
         tally = pa.record_batch({"pre_token": found.distinct, "count": counts})
         return tally.filter(pa.array(is_short & (counts >= _LOCALLY_FREQUENT)))
 
-    partial = map_chunks(texts.select("text"), repeated, "pre_token binary, count long", _CHUNK_SIZE)
+    schema = "pre_token binary, count long"
+    partial = map_chunks(texts.select("text"), repeated, schema, _CHUNK_SIZE)
     return partial.groupBy("pre_token").agg(F.sum("count").alias("count"))
 
 
@@ -84,8 +85,10 @@ def _frequencies(texts: DataFrame, head: pa.Array, head_pieces: np.ndarray) -> D
 
     def frequencies(chunk: pa.RecordBatch) -> pa.RecordBatch:
         found = pre_tokens(as_bytes(chunk["text"]))
-        in_head = pc.index_in(found.distinct, head).fill_null(-1).to_numpy()
-        pieces = np.append(head_pieces, 0)[in_head][found.indices]
+        # What the chunk lacks of the head is written to one spare place at the end.
+        known = np.zeros(len(found.distinct) + 1, np.int64)
+        known[pc.index_in(head, found.distinct).fill_null(-1).to_numpy()] = head_pieces
+        pieces = known[found.indices]
         rows = np.arange(chunk.num_rows)
         owners = np.repeat(rows, np.diff(found.bounds))
         head_sums = np.bincount(owners, pieces, len(rows)).astype(np.int64)
