@@ -158,10 +158,11 @@ def format_conversations(
 
 
 def read_pages(pages: DataFrame, template: Template = Template()) -> DataFrame:
-    """Add the ``turns`` and the ``loss_text`` that are read back from ``formatted`` and its spans."""
+    """Add the ``turns`` and ``loss_text`` that are read back from ``formatted`` and its spans."""
 
     def parse(turn: Column) -> Column:
-        parts = F.split(F.substr(turn, F.lit(len(template.start) + 1)), re.escape(template.separator))
+        body = F.substr(turn, F.lit(len(template.start) + 1))
+        parts = F.split(body, re.escape(template.separator))
         role, text = (template.unescape(parts[index]) for index in range(2))
         return F.struct(role.alias("role"), text.alias("text"))
 

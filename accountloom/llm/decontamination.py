@@ -56,7 +56,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     nothing, and neither does a null or empty document. Repeated rows on either side count once,
     ties go to the earliest place, other columns are ignored, and an empty table gives no rows.
     """
-    items = benchmark.where("text IS NOT NULL").selectExpr("item_id", "text", "xxhash64(text) AS key")
+    items = benchmark.selectExpr("item_id", "text", "xxhash64(text) AS key").dropna(subset="text")
     texts = materialize(items.select("key", "text").distinct())
     size = texts.agg(F.sum(F.octet_length("text") + _BYTES_PER_WINDOW)).first()[0] or 0
     entries = size // _BYTES_PER_WINDOW * HammingIndex.entries_per_fingerprint(rules.radius)
@@ -113,7 +113,8 @@ class _ItemIndex:
             size = _CLASS_LENGTHS[number] - stride + 1
             items, offsets = unroll((self.words.counts - size + 1) * (class_numbers == number))
             (prints,) = _fingerprints(self.words, [(self.words.bounds[items] + offsets, size)])
-            self.classes.append(_SizeClass(size, stride, HammingIndex(prints, radius), items, offsets))
+            index = HammingIndex(prints, radius)
+            self.classes.append(_SizeClass(size, stride, index, items, offsets))
 
     def candidates(self, words: Words) -> set[tuple[int, int, int]]:
         """Each text, item, and word of the text at which the item may start."""
@@ -123,7 +124,8 @@ class _ItemIndex:
             places.append((owners, steps * stride))
             windows.append((words.bounds[owners] + steps * stride, size))
         found = set()
-        for kind, (owners, starts), prints in zip(self.classes, places, _fingerprints(words, windows)):
+        series = _fingerprints(words, windows)
+        for kind, (owners, starts), prints in zip(self.classes, places, series):
             for at in range(0, len(prints), _WORDS_AT_ONCE):
                 own, near = kind.index.search(prints[at : at + _WORDS_AT_ONCE])
                 columns = owners[at + own], kind.items[near], starts[at + own] - kind.offsets[near]

@@ -98,7 +98,8 @@ def sum_weights(
             order = np.lexsort((keys, owners))
             firsts = run_starts(owners[order], keys[order])
             times, order = np.diff(firsts, append=len(order)), order[firsts]
-            yield _joinable(chunk, owners[order], keys[order], times, pa.nulls(len(order), sums.type))
+            no_sums = pa.nulls(len(order), sums.type)
+            yield _joinable(chunk, owners[order], keys[order], times, no_sums)
 
     parts = id_and_text(docs, F.hash("text").alias("text_hash")).mapInArrow(
         look_up,
@@ -110,7 +111,7 @@ def sum_weights(
         .groupBy(*DOCUMENT)
         .agg(
             F.max("head.n_features").alias("n_features"),
-            F.expr("sum(nvl(head.n_counted, if(count > 0, times, 0))) div count(head) AS n_counted"),
+            F.expr("sum(nvl(head.n_counted, if(count > 0, times, 0))) div count(head) n_counted"),
             F.expr("sum(nvl(head.weight, times * weight)) / count(head) AS weight"),
         )
     )

@@ -90,7 +90,9 @@ LICENSES = (
         ),
     ),
     License(
-        "MPL-2.0", COPYLEFT, ("Mozilla Public License, v. 2.0", "Mozilla Public License Version 2.0")
+        "MPL-2.0",
+        COPYLEFT,
+        ("Mozilla Public License, v. 2.0", "Mozilla Public License Version 2.0"),
     ),
     _gnu("GPL-2.0", "GNU General Public License", "2"),
     _gnu("GPL-3.0", "GNU General Public License", "3"),

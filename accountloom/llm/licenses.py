@@ -54,7 +54,9 @@ _LONG, _SHORT = Banding(piece=3, window=4, rows=2), Banding(piece=1, window=1, r
 
 
 def find_notices(
-    docs: DataFrame, licenses: Sequence[License] = LICENSES, min_containment: float = MIN_CONTAINMENT
+    docs: DataFrame,
+    licenses: Sequence[License] = LICENSES,
+    min_containment: float = MIN_CONTAINMENT,
 ) -> DataFrame:
     """``(doc_id, license, usage, containment, near_word)``: each license's best match in a text.
 
@@ -84,7 +86,9 @@ def find_notices(
 
 
 def scan_licenses(
-    docs: DataFrame, licenses: Sequence[License] = LICENSES, min_containment: float = MIN_CONTAINMENT
+    docs: DataFrame,
+    licenses: Sequence[License] = LICENSES,
+    min_containment: float = MIN_CONTAINMENT,
 ) -> DataFrame:
     """Per ``doc_id``: its ``licenses``, their most restrictive ``usage``, and the ``notices``.
 
@@ -143,7 +147,7 @@ def _retrieve(texts: DataFrame, wordings: DataFrame, banding: Banding) -> DataFr
             "doc_id",
             "wording",
             "near_word",
-            f"slice(words, greatest(near_word - {_SLACK}, 0) + 1, length + {3 * _SLACK}) AS excerpt",
+            f"slice(words, greatest(near_word - {_SLACK}, 0) + 1, length + {3 * _SLACK}) excerpt",
         )
     )
 

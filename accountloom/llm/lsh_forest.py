@@ -127,7 +127,8 @@ class Forest:
             .agg(F.min("doc_id").alias("area"), (F.min("label") < F.max("label")).alias("is_mixed"))
             .where("is_mixed")
         )
-        members = skew_join(regions, mixed, "region").select("area", "doc_id", "label", "n_shingles")
+        members = skew_join(regions, mixed, "region")
+        members = members.select("area", "doc_id", "label", "n_shingles")
         members = materialize(members.distinct())
         load = F.sum(F.col("n_shingles") + _DOCUMENT_WEIGHT) / self.block_weight
         layout = (

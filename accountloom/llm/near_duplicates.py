@@ -54,7 +54,8 @@ class Resemblance:
     def links(self, sets: Sequence[np.ndarray]) -> np.ndarray:
         """Which of a bounded number of sets are linked, as a square matrix."""
         sizes = np.array([len(members) for members in sets])
-        _, places, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        shingles = np.concatenate(sets)
+        _, places, holders = np.unique(shingles, return_inverse=True, return_counts=True)
         is_shared = holders[places] > 1
         rows = np.repeat(np.arange(len(sets)), sizes)[is_shared]
         columns = (np.cumsum(holders > 1) - 1)[places[is_shared]]

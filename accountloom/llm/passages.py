@@ -105,7 +105,7 @@ def cut_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules())
 
 
 def _with_cuts(texts: DataFrame, rules: PassageRules) -> DataFrame:
-    # A key that is never null adds no filter to either join, so both share one shuffle of the texts.
+    # A key that is never null adds no filter to either join, so they share one shuffle of texts.
     keyed = texts.withColumn("key", F.coalesce("doc_id", F.xxhash64("text")))
     chains = _chains(_matches(texts, rules), rules).withColumnRenamed("doc_id", "target_id")
     excerpt = "substring(binary(if(doc_id = source_id, text, '')), first_byte + 1, n_bytes)"
@@ -139,7 +139,8 @@ def _seeds(texts: DataFrame, rules: PassageRules) -> DataFrame:
         # same occurrence in a source instead of only with its first.
         _, numbers = unroll(np.diff(run_starts(owners, hashes[picks]), append=len(picks)))
         later = np.flatnonzero(numbers)
-        keys = np.append(hashes[picks], mix(hashes[picks[later]] + numbers[later].astype(np.uint64)))
+        numbered = mix(hashes[picks[later]] + numbers[later].astype(np.uint64))
+        keys = np.append(hashes[picks], numbered)
         owners, picks = np.append(owners, owners[later]), np.append(picks, picks[later])
         first_word = np.maximum(picks - rules.min_words, words.bounds[owners])
         last_word = np.minimum(picks + size + rules.min_words, words.bounds[owners + 1]) - 1
@@ -206,7 +207,8 @@ def _chains(matches: DataFrame, rules: PassageRules) -> DataFrame:
         for pair, (start, stop) in zip(ids, pairwise(bounds)):
             found = sorted(set(everything[start:stop]))
             for indices in collinear_chains([entry[:2] for entry in found], 2 * rules.max_gap):
-                (_, y, first_byte, _), (*_, last_byte, n_bytes) = found[indices[0]], found[indices[-1]]
+                _, y, first_byte, _ = found[indices[0]]
+                _, _, last_byte, n_bytes = found[indices[-1]]
                 places = np.array([found[index][:2] for index in indices], np.int32)
                 places[:, 1] -= max(y - rules.min_words, 0)
                 rows.append((*pair, places.tobytes(), first_byte, last_byte + n_bytes - first_byte))

@@ -124,7 +124,8 @@ class PieceLattice:
         for first, stop in pairwise([*run_starts(places[order]), len(order)]):
             edges = order[first:stop]
             origins, offered = starts[edges], pieces[edges]
-            taken = self._stay_apart(np.where(is_cut[origins], _FOREIGN, arriving[origins]), offered)
+            before = np.where(is_cut[origins], _FOREIGN, arriving[origins])
+            taken = self._stay_apart(before, offered)
             arriving[ends[edges[taken]]] = offered[taken]
 
         is_on_path, at = is_cut.copy(), np.flatnonzero(is_cut)[1:]

@@ -76,8 +76,8 @@ def edge_probabilities(edges: DataFrame, order: int) -> DataFrame:
     A context that saw ``total`` symbols of ``kinds`` kinds escapes with the probability
     ``kinds / (total + kinds)``. After an escape the next shorter context predicts, without the
     symbols that are excluded because the longer one would have predicted them. Edges with a count
-    of zero take that way. A node has at most 257 edges and an edge at most 257 suffix links pointing
-    at it, so no window or join key is large, however frequent a context is.
+    of zero take that way. A node has at most 257 edges, and at most 257 suffix links point
+    at an edge, so no window or join key is large, however frequent a context is.
     """
     node = Window.partitionBy(F.shiftright("key", _SYMBOL_BITS))
     is_seen = F.col("count") > 0

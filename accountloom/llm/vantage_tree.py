@@ -38,7 +38,8 @@ class VantageTree:
         self.columns = np.ascontiguousarray(vectors.T)
         norms = np.linalg.norm(vectors, axis=1)
         self.scale = norms.max()
-        self.points = np.column_stack([vectors / self.scale, np.sqrt(1 - (norms / self.scale) ** 2)])
+        lift = np.sqrt(1 - (norms / self.scale) ** 2)
+        self.points = np.column_stack([vectors / self.scale, lift])
         self.root = self._grow(np.arange(len(vectors)), leaf_size)
 
     def search(
@@ -72,7 +73,7 @@ class VantageTree:
                 is_other = own_rows[asking[who]] != leaf[which]
                 who, which = asking[who[is_other]], leaf[which[is_other]]
                 # Adding up in one fixed order gives equal vectors equal scores, to the last bit.
-                exact = sum(ours[who] * theirs[which] for ours, theirs in zip(columns, self.columns))
+                exact = sum(own[who] * other[which] for own, other in zip(columns, self.columns))
                 changed = _merge(rows, scores, who, which, exact)
                 closeness[changed] = scores[changed, -1] / (norms[changed] * self.scale)
                 reach[changed] = _distance(closeness[changed]) / factor + _ROUNDING

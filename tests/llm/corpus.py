@@ -49,7 +49,8 @@ def with_changes(words: list[str], places: Iterable[int], seed: object = 0) -> l
 def documents(spark: SparkSession, texts: Iterable[str | list[str] | None]) -> DataFrame:
     """A table of the texts, or lists of words, with ids from 0, in several partitions."""
     texts = [" ".join(text) if isinstance(text, list) else text for text in texts]
-    table = {"doc_id": pa.array(range(len(texts)), pa.int64()), "text": pa.array(texts, pa.string())}
+    ids = pa.array(range(len(texts)), pa.int64())
+    table = {"doc_id": ids, "text": pa.array(texts, pa.string())}
     return spark.createDataFrame(pa.table(table)).repartition(3)
 
 

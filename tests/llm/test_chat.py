@@ -28,8 +28,8 @@ def test_events_fold_whatever_their_order_and_repeats(spark):
     histories = {
         "Hello": [("message", "He"), ("delta", "l"), ("delta", "l"), ("delta", "o")],
         "right": [("message", "wrnog"), ("edit", "wrong"), ("edit", "right")],
-        "new answer": [("message", "old"), ("delta", "!"), ("regenerate", "new"), ("delta", " answer")],
-        "no start": [("delta", "no"), ("delta", None), ("typing", "?"), (None, "?"), ("delta", " start")],
+        "new one": [("message", "old"), ("delta", "!"), ("regenerate", "new"), ("delta", " one")],
+        "bare": [("delta", "ba"), ("delta", None), ("typing", "?"), (None, "?"), ("delta", "re")],
         "back": [("message", "here"), ("delete", None), ("edit", "back")],
         None: [("message", "gone"), ("delete", None), ("delta", "late")],
     }
@@ -56,7 +56,8 @@ def test_the_template_and_the_loss_mask(spark):
 def test_any_role_and_text_is_read_back_and_cannot_forge_a_turn(spark):
     random, controls = Random(1), Template().controls
     parts = [*controls, "\\", "\\\\", "<", "|", "<\\", "/s>", "$1", "\n", "é", "[", "im_end|>"]
-    texts = [*ODD_TEXTS, "x" * 2_000_000, *("".join(random.choices(parts, k=6)) for _ in range(300))]
+    forgeries = ["".join(random.choices(parts, k=6)) for _ in range(300)]
+    texts = [*ODD_TEXTS, "x" * 2_000_000, *forgeries]
     turns = [(1, at, ["assistant", text][at % 2], text) for at, text in enumerate(texts)]
     pages = read_pages(formatted(spark, turns)).orderBy("page").collect()
     assert [tuple(turn) for page in pages for turn in page.turns] == [
@@ -77,7 +78,7 @@ def test_digests_of_ties_repeats_and_nulls_across_pages(spark):
 
 
 def test_a_huge_conversation_is_cut_into_pages(spark):
-    turns = spark.range(20_000).selectExpr("1 AS conv_id", "id AS turn", "'user' AS role", "'' AS text")
+    turns = spark.range(20_000).selectExpr("1 conv_id", "id turn", "'user' role", "'' text")
     pages = format_conversations(turns_as_events(turns))
     assert tuple(pages.selectExpr("max(n_turns)", "sum(n_turns)").first()) == (64, 20_000)
 

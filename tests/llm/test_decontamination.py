@@ -37,7 +37,7 @@ def test_sample_documents(spark, medium_dir):
 def test_a_copy_of_any_length_is_found_at_any_place(spark, rules):
     wanted = [made_up_words(length, length) for length in [*range(2, 70), 140, 141, 211, 700]]
     planted = [(item, lead) for item in range(len(wanted)) for lead in range(0, 48, 5)]
-    texts = [made_up_words(lead, "lead") + wanted[item] + ["end"] * (lead % 2) for item, lead in planted]
+    texts = [made_up_words(n, "lead") + wanted[item] + ["end"] * (n % 2) for item, n in planted]
     found = find_leaks(documents(spark, texts), items(spark, wanted), rules)
     assert bag(found) == bag((at, item, lead, 1.0) for at, (item, lead) in enumerate(planted))
 
@@ -70,7 +70,8 @@ def test_empty_tables(spark):
 def test_the_index_finds_exactly_the_fingerprints_within_its_radius(radius):
     rng = np.random.default_rng(radius)
     stored = rng.integers(0, 2**64, 300, np.uint64)
-    queries = np.repeat(stored, 10) ^ np.packbits(rng.random(3000 * 64) < radius / 64).view(np.uint64)
+    flips = np.packbits(rng.random(3000 * 64) < radius / 64).view(np.uint64)
+    queries = np.repeat(stored, 10) ^ flips
     expected = np.nonzero(np.bitwise_count(queries[:, None] ^ stored) <= radius)
     assert np.array_equal(HammingIndex(stored, radius).search(queries), expected)
 

@@ -33,7 +33,8 @@ def test_sample_documents(spark, medium_dir):
 def test_every_wording_names_its_own_license_at_any_place(spark):
     planted = [(name, text, lead) for name, text in WORDINGS for lead in (0, 1, 6, 7, 8, 9)]
     texts = [[*made_up_words(lead, 0), text, *["end"] * (lead % 3)] for _, text, lead in planted]
-    found = scan_licenses(documents(spark, texts)).select("doc_id", "licenses", "notices.containment")
+    scanned = scan_licenses(documents(spark, texts))
+    found = scanned.select("doc_id", "licenses", "notices.containment")
     assert bag(found) == bag((at, [name], [1.0]) for at, (name, *_) in enumerate(planted))
 
 

@@ -43,7 +43,8 @@ def test_factor_one_is_exact_with_ties_copies_and_unequal_lengths(spark):
 
 def test_a_larger_factor_compares_fewer_vectors():
     rng = np.random.default_rng(1)
-    vectors = rng.normal(size=(30, 12))[rng.integers(30, size=6000)] + rng.normal(0, 0.2, (6000, 12))
+    centres = rng.normal(size=(30, 12))
+    vectors = centres[rng.integers(30, size=6000)] + rng.normal(0, 0.2, (6000, 12))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     tree, queries = VantageTree(vectors, leaf_size=32), vectors[:100]
     exact, usual, loose = (tree.search(queries, 10, factor) for factor in (1, FACTOR, 8))

@@ -55,12 +55,13 @@ def test_odd_and_repeated_rows_encode_and_decode_as_in_the_library(spark, model,
     ids = [library.encode(text or "") for text in TEXTS]
     expected = [(at, own, len(own), "▁" not in (TEXTS[at] or "")) for at, own in enumerate(ids)]
     assert bag(encoded) == bag(expected * 2)
-    assert bag(decode_documents(encoded, model)) == bag(list(enumerate(map(library.decode, ids))) * 2)
+    decoded = list(enumerate(map(library.decode, ids)))
+    assert bag(decode_documents(encoded, model)) == bag(decoded * 2)
 
 
 def test_ids_that_no_text_encodes_to(spark, model, library):
     word, stray_byte = library.piece_to_id(["▁word", "<0xE2>"])
-    rows = [(0, [1, word, word, 2]), (1, [word, stray_byte, word]), (2, [0]), (3, [None, -5, 10**6])]
+    rows = list(enumerate([[1, word, word, 2], [word, stray_byte, word], [0], [None, -5, 10**6]]))
     encoded = spark.createDataFrame([*rows, (4, None)], "doc_id long, ids array<int>")
     expected = [*(library.decode(ids) for _, ids in rows[:3]), " ⁇ " * 3, ""]
     assert bag(decode_documents(encoded, model)) == bag(enumerate(expected))
@@ -78,7 +79,8 @@ def test_tables_without_text(spark, model, texts):
 def test_any_text_is_segmented_as_by_the_library(lattice, library, texts):
     texts = [text.replace("▁", " ") for text in texts if text]
     ids, bounds = lattice.segment([" " + text for text in texts])
-    assert [part.tolist() for part in np.split(ids, bounds[1:])[:-1]] == [*map(library.encode, texts)]
+    segmented = [part.tolist() for part in np.split(ids, bounds[1:])[:-1]]
+    assert segmented == [library.encode(text) for text in texts]
 
 
 def test_every_piece_and_run_of_spaces_is_segmented_as_by_the_library(lattice, library):
