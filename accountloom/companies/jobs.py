@@ -58,7 +58,8 @@ def duplicate_account_merge(
     The map of ids, the merged accounts and the moved children are stored under ``merged``.
     """
     book, store = AccountBook.read(RawTables(spark, input_dir)), Store(spark, output_dir)
-    ids = names.duplicate_accounts(book.accounts).selectExpr("account_id", "cluster_id AS merged_id")
+    clusters = names.duplicate_accounts(book.accounts)
+    ids = clusters.selectExpr("account_id", "cluster_id AS merged_id")
     id_map = store.publish("merged/account_ids", ids)
     tables = {"accounts": merging.unified_accounts(book.accounts, id_map)}
     for name in ("contacts", "opportunities", "cases"):

@@ -45,7 +45,7 @@ def check_score_claims(claims: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def audit_score_claims(store: Store, claims: DataFrame) -> DataFrame:
-    """Check claims against the store's score history, and keep the first verdict on each response."""
+    """Check claims against the stored score history, and keep each response's first verdict."""
     history = store.snapshots("health_score_history", "score_date").read()
     verdicts = materialize(check_score_claims(claims, history))
     audit = store.history("score_claim_audit", ["response_id"], "response_month")

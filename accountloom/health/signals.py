@@ -129,7 +129,8 @@ def account_users(contacts: DataFrame, web: DataFrame, product: DataFrame) -> Da
 
 def account_signals(book: AccountBook) -> DataFrame:
     """Every account with the signals of its users, cases and deals."""
-    return with_user_signals(crm_signals(book), account_users(book.contacts, book.web, book.product))
+    users = account_users(book.contacts, book.web, book.product)
+    return with_user_signals(crm_signals(book), users)
 
 
 def dated_signals(book: AccountBook, days: Sequence[date]) -> DataFrame:
@@ -164,7 +165,7 @@ def dated_signals(book: AccountBook, days: Sequence[date]) -> DataFrame:
 
 
 def crm_signals(book: AccountBook, by: Sequence[str] = ()) -> DataFrame:
-    """Every account with the signals of its cases and deals, for each value of the ``by`` columns."""
+    """Every account with the signals of its cases and deals, per value of the ``by`` columns."""
     keys = ["account_id", *by]
     return (
         book.accounts.join(book.cases.groupBy(*keys).agg(*case_signals()), keys, "left")

@@ -67,7 +67,8 @@ def _arrivals(book: AccountBook) -> DataFrame:
     """``(account_id, arrived_at)`` for every record that the present scores are computed from."""
     users = book.contacts.selectExpr("account_id", "email AS user_email").distinct()
     feeds = stack(
-        newest_records(feed).select("user_email", "received_at") for feed in (book.web, book.product)
+        newest_records(feed).select("user_email", "received_at")
+        for feed in (book.web, book.product)
     )
     used = skew_join(users, feeds, "user_email").select("account_id", "received_at")
     created = (rows.select("account_id", "created_at") for rows in (book.opportunities, book.cases))

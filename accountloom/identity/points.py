@@ -53,7 +53,7 @@ class Ruleset:
 
     def __post_init__(self) -> None:
         if not (self.name.isidentifier() and self.rules):
-            raise ValueError("A ruleset needs a rule, and a name of letters, digits and underscores")
+            raise ValueError("A ruleset needs a rule, and a name that is one word")
 
 
 RULESETS = (
@@ -93,7 +93,8 @@ def resolve_points(parties: DataFrame, points: DataFrame, ruleset: Ruleset) -> D
         .distinct()
     )
     totals = F.min("party_id").alias("first_holder"), F.count("*").alias("holders")
-    usable = with_group_totals(held, ["rule_no", "key"], *totals).where("holders > most IS NOT TRUE")
+    counted = with_group_totals(held, ["rule_no", "key"], *totals)
+    usable = counted.where("most IS NULL OR holders <= most")
     people = connected_components(usable.selectExpr("party_id AS a", "first_holder AS b"))
     links = (
         parties.select("party_id", "source_name")

@@ -46,11 +46,14 @@ def outreach_briefings(book: AccountBook, events: DataFrame, as_of: date) -> Dat
     active = first_by(contacts, *ACTIVITY_ORDER).where(~is_idle)
     idle = first_by(contacts.where(is_idle), "days_idle")
     comparing = first_by(contacts.where("competitor_views > 0"), "competitor_views")
-    waiting = first_per_key(book.cases.where(is_escalated()), "account_id", ["created_at", "case_id"])
+    escalated = book.cases.where(is_escalated())
+    waiting = first_per_key(escalated, "account_id", ["created_at", "case_id"])
     roles = [
         active.selectExpr("account_id", "contact_id AS active_contact_id"),
         idle.selectExpr("account_id", "contact_id AS idle_contact_id", "days_idle"),
-        comparing.selectExpr("account_id", "contact_id AS comparing_contact_id", "competitor_views"),
+        comparing.selectExpr(
+            "account_id", "contact_id AS comparing_contact_id", "competitor_views"
+        ),
         waiting.select(
             "account_id",
             F.col("case_id").alias("escalated_case_id"),

@@ -180,4 +180,5 @@ def read_sources(raw: RawTables, mappings: Sequence[SourceMapping]) -> dict[str,
 def with_standard_names(model: str, rows: DataFrame) -> DataFrame:
     """A model table under the column names that transformations of its raw table use."""
     (standard,) = (mapping for mapping in MAPPINGS if mapping.spec.name == model)
-    return rows.select(*(F.col(name).alias(standard.source_of(name)) for name in standard.spec.fields))
+    fields = standard.spec.fields
+    return rows.select(*fields).toDF(*map(standard.source_of, fields))

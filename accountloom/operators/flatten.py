@@ -52,7 +52,8 @@ class _Cells:
         ids = stack(rows.select(*keys, side) for side, rows in sides.items())
         pieces = [F.ceil(F.count(side) / piece_size).alias(f"_{side}_pieces") for side in sides]
         counts = ids.groupBy(*keys).agg(*pieces)
-        self.large = materialize(counts.where(F.array_max(F.array(counts.columns[len(keys) :])) > 1))
+        most_pieces = F.array_max(F.array(counts.columns[len(keys) :]))
+        self.large = materialize(counts.where(most_pieces > 1))
 
     def place(self, rows: DataFrame, own_side: str | None = None) -> DataFrame:
         """Each row in one piece of its own side, and beside every piece of the other sides."""
@@ -64,4 +65,5 @@ class _Cells:
         # Without a stated number of partitions Spark would merge the small cells again, and a
         # broadcast join would keep them in the task that made them.
         tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _FEWEST_TASKS)
-        return placed.select(*rows.columns, *self.pieces).repartition(tasks, *self.keys).hint("merge")
+        placed = placed.select(*rows.columns, *self.pieces)
+        return placed.repartition(tasks, *self.keys).hint("merge")

@@ -1,4 +1,4 @@
-"""Scoring a delivery through the model, so that a source's schema change touches only the mapping."""
+"""Scoring a delivery through the model, so that a schema change touches only the mapping."""
 
 from __future__ import annotations
 

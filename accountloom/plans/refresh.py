@@ -157,7 +157,8 @@ class Refresh:
         report_resolution(self.store, links)
 
     def _link_vendor(self) -> None:
-        accounts, vendor = self.tables["model/account"], self.tables["model/firmographic_enrichment"]
+        accounts = self.tables["model/account"]
+        vendor = self.tables["model/firmographic_enrichment"]
         self._publish("vendor_links", vendor_links(accounts, vendor))
 
     def _score(self) -> None:

@@ -39,7 +39,7 @@ class RawTables:
         return PARQUET.read(self.spark, self.path(name))
 
     def __getitem__(self, name: str) -> DataFrame:
-        """The declared columns of the table. Raises :class:`InputSchemaError` unless it has them."""
+        """The table's declared columns. Raises :class:`InputSchemaError` unless it has them."""
         return with_declared_columns(self.stored(name), name)
 
     def several(self, *names: str) -> list[DataFrame]:

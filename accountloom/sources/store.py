@@ -44,7 +44,9 @@ class Store:
         """A table that is replaced as a whole."""
         return Table(self.spark, self.path(name), file_format=file_format)
 
-    def export(self, name: str, file_format: FileFormat, partition_by: Sequence[str] = ()) -> Export:
+    def export(
+        self, name: str, file_format: FileFormat, partition_by: Sequence[str] = ()
+    ) -> Export:
         """Files for outside systems, which find them through ``exports/<name>/CURRENT``."""
         path = self.path(f"exports/{name}")
         return Export(self.spark, path, file_format=file_format, partition_by=partition_by)

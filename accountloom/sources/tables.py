@@ -149,7 +149,8 @@ class UpsertTable(Table):
         version = F.struct(*self.version)
         stored = self.read().select(*self.keys, version.alias("_stored"))
         compared = extract.join(stored, list(self.keys), "left")
-        self.upsert(compared.where(F.isnull("_stored") | (version > F.col("_stored"))).drop("_stored"))
+        is_later = F.isnull("_stored") | (version > F.col("_stored"))
+        self.upsert(compared.where(is_later).drop("_stored"))
 
     def read(self) -> DataFrame:
         """The winning row of every key."""
@@ -268,7 +269,8 @@ class HistoryTable:
             known = self.read(dates).where(is_in_range).join(load, ids, "left_semi")
             new = load.join(known, ids, "left_anti").select(*load.columns)
             if dates:
-                PARQUET.write(new.hint("rebalance", self.date_column), self.path, [self.date_column])
+                by_date = new.hint("rebalance", self.date_column)
+                PARQUET.write(by_date, self.path, [self.date_column])
         added = self.read(dates).where(is_in_range & (F.col("load_id") == load_id))
         return added.select(*rows.columns)
 

@@ -36,7 +36,8 @@ _SET_UP = "set-up"
 
 def tagged_changes(streams: Sequence[DataFrame]) -> DataFrame:
     """The :data:`SCORE_STREAMS` as one, so that they share a checkpoint and a batch sees all."""
-    return stack(rows.withColumn("stream", F.lit(name)) for name, rows in zip(SCORE_STREAMS, streams))
+    named = zip(SCORE_STREAMS, streams)
+    return stack(rows.withColumn("stream", F.lit(name)) for name, rows in named)
 
 
 class LiveScores:
@@ -110,7 +111,8 @@ class LiveScores:
     def _touched_accounts(self, emails: DataFrame, updated: DataFrame, load_id: str) -> DataFrame:
         """The accounts that hold one of the emails, or held or hold an updated contact."""
         old, new = self.contacts.look_up(updated, before=load_id), self.contacts.look_up(updated)
-        moves = materialize(stack([_entries(old, is_current=False), _entries(new, is_current=True)]))
+        entries = [_entries(old, is_current=False), _entries(new, is_current=True)]
+        moves = materialize(stack(entries))
         self._index(moves, load_id)
         holders = self.by_email.look_up(emails).where("is_current")
         return materialize(stack([moves, holders]).select("account_id").distinct())

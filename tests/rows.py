@@ -31,7 +31,8 @@ def visits(email, views=None, demos=None, **more):
 
 
 def usage(email, adoption=None, login=None, **more):
-    return {"user_email": email, "feature_adoption_score": adoption, "last_login_date": login, **more}
+    figures = {"feature_adoption_score": adoption, "last_login_date": login}
+    return {"user_email": email, **figures, **more}
 
 
 def vendor(domain, name=None, **more):

@@ -22,7 +22,10 @@ def test_grants_add_up_for_their_own_reader_and_account_only(job_on):
         jobs.reader_access_filter,
         crm_accounts=[account("a", "A", **facts), account("b", "B", **facts)],
         crm_opportunities=[deal("a", stage, amount=5) for stage in ("New", "Closed Won", None)],
-        account_grants=[dict(zip(("reader_id", "account_id", "readable_fields"), g)) for g in grants],
+        account_grants=[
+            {"reader_id": reader, "account_id": account_id, "readable_fields": fields}
+            for reader, account_id, fields in grants
+        ],
     )
     assert_rows(
         visible,

@@ -99,7 +99,8 @@ def test_flat_join_score(spark, worked):
 def test_segments_are_published_and_counted(spark, worked, store):
     jobs.segment_publish(spark, worked.location, store.location)
     members = store.table("segment_members").read().select("account_id", "segment")
-    assert bag(members) == bag((name, outcome.segment) for name, outcome in CASES.items() if outcome.segment)
+    segments = {name: outcome.segment for name, outcome in CASES.items() if outcome.segment}
+    assert bag(members) == bag(segments.items())
     sizes = {entry["segment"]: entry["accounts"] for entry in reports(store, "segment_sizes")}
     assert sizes == {"At Risk": 3, "Healthy": 3, "Upsell Ready": 1}
 

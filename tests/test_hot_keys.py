@@ -48,6 +48,6 @@ def test_the_alerts_of_one_company_and_week(spark):
     shared = {"host": F.lit("a.example"), "week": F.lit(date(2025, 3, 3))}
     time = f"TIMESTAMP_NTZ '{datetime(2025, 3, 4)}'"
     cases = spark.range(1000).selectExpr("id AS case_id", "'a' AS account_id", f"{time} created_at")
-    views = spark.range(2000).selectExpr("id AS event_id", "'x' AS user_email", f"{time} event_time")
+    views = spark.range(2000).selectExpr("id AS event_id", "'' AS user_email", f"{time} event_time")
     stored = (materialize(rows.withColumns(shared)) for rows in (cases, views))
     assert_spread(alert_pairs(*stored), 2_000_000)

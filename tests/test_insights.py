@@ -159,7 +159,9 @@ def test_an_empty_band_is_counted_as_zero(spark, book):
 
 def test_moves_between_bands(spark, book):
     assert_rows(
-        health.segment_transitions(spark, book).where("score_date = '2025-03-31'").drop("score_date"),
+        health.segment_transitions(spark, book)
+        .where("score_date = '2025-03-31'")
+        .drop("score_date"),
         ("At Risk", "At Risk", 4, 1000),
         *((band, "Upsell Ready", 1, 0) for band in ("At Risk", "Healthy", "Upsell Ready")),
     )

@@ -75,7 +75,11 @@ def test_coverage_has_all_six_groups(spark, people):
 def test_a_gap_is_fixable_if_case_and_padding_cause_it(spark, people):
     assert_rows(
         jobs.coverage_gaps(spark, people),
-        *((feed, "contact_not_in_source", c, c == "2") for feed in ("web", "product") for c in "234"),
+        *(
+            (feed, "contact_not_in_source", contact_id, contact_id == "2")
+            for feed in ("web", "product")
+            for contact_id in "234"
+        ),
         ("web", "email_not_in_crm", "Ann@a.example", True),
         ("web", "email_not_in_crm", "New@a.example", False),
         ("product", "email_not_in_crm", "info@a.example", False),
@@ -89,7 +93,10 @@ def test_unknown_people_go_to_the_smallest_account_of_their_host(spark, people):
 
 def test_a_party_with_two_emails_joins_two_people_under_any_rules(spark, raw_of, store):
     raw = raw_of(
-        crm_contacts=[contact("1", email="old@a.example", phone="555-0100"), contact("2", email=" ")],
+        crm_contacts=[
+            contact("1", email="old@a.example", phone="555-0100"),
+            contact("2", email=" "),
+        ],
         crm_contact_updates=[
             *[contact("1", email="new@a.example", phone="555-0100", update_id=1)] * 2,
             contact("3", phone="555 0100"),
@@ -114,7 +121,8 @@ def test_a_party_with_two_emails_joins_two_people_under_any_rules(spark, raw_of,
             for party, count in points.items()
         ),
     )
-    assert store.table("party_contact_points").read().select("contact_point_id").distinct().count() == 7
+    point_ids = store.table("party_contact_points").read().select("contact_point_id")
+    assert point_ids.distinct().count() == sum(points.values())
     web, _ = reports(store, "point_resolution/exact_email")
     assert web == {"source_name": "web", "parties": 2, "matched": 1, "people": 4}
 
@@ -141,5 +149,7 @@ def test_every_pair_of_namesakes_and_of_near_phones_is_scored(raw_of):
 def test_a_crowd_of_namesakes_is_split_and_keeps_its_likely_duplicates(raw_of):
     crowd = [contact(f"{n:03}", "a", f"x@{n}.example", "Test/User") for n in range(200)]
     copies = [contact(f"copy{n:03}", "a", None, "No/Address") for n in range(100)]
-    pairs = pairs_of(raw_of(crm_contacts=[*crowd, *copies, contact("again", "a", "y@150.example", "Test/User")]))
-    assert pairs == {("crm:again", "crm:150"), *((f"crm:copy{n:03}", "crm:copy000") for n in range(1, 100))}
+    again = contact("again", "a", "y@150.example", "Test/User")
+    pairs = pairs_of(raw_of(crm_contacts=[*crowd, *copies, again]))
+    with_first_copy = {(f"crm:copy{n:03}", "crm:copy000") for n in range(1, 100)}
+    assert pairs == {("crm:again", "crm:150"), *with_first_copy}

@@ -70,7 +70,8 @@ def test_a_refused_delivery_is_reported_and_changes_no_table(spark, empty_dir, c
 def test_a_value_of_another_type_is_counted_as_a_failed_cast(spark, tmp_path):
     folder = write_tables(tmp_path, crm_accounts=[{}] * 3)
     as_text = "annual_revenue", pa.array(["12", "twelve", None])
-    rewrite(folder, "crm_accounts", lambda t: t.drop_columns("annual_revenue").append_column(*as_text))
+    rewrite(folder, "crm_accounts", lambda table: table.drop_columns("annual_revenue"))
+    rewrite(folder, "crm_accounts", lambda table: table.append_column(*as_text))
     accounts = model_row_checks(spark, folder).where("model_name = 'account'").first()
     assert (accounts.row_count, accounts.failed_casts, accounts.passed) == (3, 1, False)
 

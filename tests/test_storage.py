@@ -87,7 +87,8 @@ def test_an_outside_reader_finds_the_last_finished_export_at_one_path(spark, sto
 def test_an_extract_that_is_offered_again_stores_only_what_changed(spark, store):
     table, schema = store.upserts("t", ["key"], ["version"]), "key string, version int"
     table.offer(spark.createDataFrame([("same", 1), ("older", 2), ("newer", 1)], schema))
-    table.offer(spark.createDataFrame([("same", 1), ("older", 1), ("newer", 2), ("new", 1)], schema))
+    extract = [("same", 1), ("older", 1), ("newer", 2), ("new", 1)]
+    table.offer(spark.createDataFrame(extract, schema))
     assert spark.read.parquet(table.locations()[-1]).count() == 2
     assert bag(table.read()) == bag([("same", 1), ("older", 2), ("newer", 2), ("new", 1)])
 

@@ -96,7 +96,9 @@ def test_a_single_file_is_read_in_several_batches(spark, small_dir, store):
 @pytest.mark.parametrize("is_folder", [True, False])
 def test_only_what_was_added_is_processed(spark, tmp_path, store, is_folder):
     name, batches = "firmographic_enrichment", []
-    consumer = SimpleNamespace(name="t", apply=lambda rows, _: batches.append(rows.count()), read=list)
+    consumer = SimpleNamespace(
+        name="counter", apply=lambda rows, _: batches.append(rows.count()), read=list
+    )
     rows = [{"record_id": number} for number in range(31)]
     for start_at, stop in [(0, 30), (30, 31)]:
         if is_folder:
