@@ -79,41 +79,61 @@ def chain_scores(matches: Sequence[Match], reward: int) -> tuple[list[int], list
     return scores, previous
 
 
-def collinear_chains(matches: Sequence[Match], reward: int) -> Iterator[list[int]]:
-    """Divide all matches into chains, the best first; each is a list of indices in rising order."""
-    scores, previous = chain_scores(matches, reward)
+def collinear_chains(matches: Sequence[Match], max_gap: int) -> Iterator[list[int]]:
+    """Divide all matches into chains, the best first; each is a list of indices in rising order.
+
+    One match pays for a step of ``max_gap`` words in both texts, and a longer step ends a chain.
+    """
+    scores, previous = chain_scores(matches, reward=2 * max_gap)
     used = {-1}
     for index in sorted(range(len(matches)), key=scores.__getitem__, reverse=True):
-        chain = []
-        while index not in used:
+        chain, reached = [], sum(matches[index])
+        while index not in used and reached - sum(matches[index]) <= 2 * max_gap:
             used.add(index)
             chain.append(index)
-            index = previous[index]
+            index, reached = previous[index], sum(matches[index])
         if chain:
             yield chain[::-1]
 
 
-def equal_runs(
+def extended_matches(
     words: Sequence[bytes], source: Sequence[bytes], chain: Sequence[Match]
+) -> list[Stretch]:
+    """The matches of a chain, each extended both ways for as long as the words agree."""
+    runs: list[Stretch] = []
+    for x, y in chain:
+        shift = x - y
+        if runs and x < runs[-1].stop and shift == runs[-1].start - runs[-1].source_start:
+            continue
+        first, last = max(shift, 0), min(len(words), len(source) + shift)
+        start = stop = x
+        while stop < last and words[stop] == source[stop - shift]:
+            stop += 1
+        while first < start < stop and words[start - 1] == source[start - 1 - shift]:
+            start -= 1
+        if start < stop:
+            runs.append(Stretch.exact(start, start - shift, stop - start))
+    return runs
+
+
+def aligned_runs(
+    words: Sequence[bytes], source: Sequence[bytes], runs: Sequence[Stretch]
 ) -> Iterator[Stretch]:
     """The runs of equal words that align an excerpt of a source with a text, in order.
 
-    Each match is extended both ways for as long as the words agree. What lies between the extended
-    matches, and out to the ends of the excerpt, is aligned on its own.
+    The given runs are trimmed where they overlap. What lies between them, and out to the ends of
+    the excerpt, is aligned on its own.
     """
-    done, source_done = max(chain[0][0] - chain[0][1] - _SHORTEST_RUN, 0), 0
-    for x, y in chain:
-        if x < done or y < source_done:
-            continue
-        while x > done and source_done < y <= len(source) and words[x - 1 : x] == source[y - 1 : y]:
-            x, y = x - 1, y - 1
-        length, room = 0, min(len(words) - x, len(source) - y)
-        while length < room and words[x + length] == source[y + length]:
-            length += 1
-        if length:
+    if not runs:
+        return
+    done, source_done = max(runs[0].start - runs[0].source_start - _SHORTEST_RUN, 0), 0
+    for run in runs:
+        overlap = max(done - run.start, source_done - run.source_start, 0)
+        if overlap < run.matched:
+            x, y = run.start + overlap, run.source_start + overlap
             yield from _runs_in_gap(words[done:x], source[source_done:y], done, source_done)
-            yield Stretch.exact(x, y, length)
-            done, source_done = x + length, y + length
+            yield Stretch.exact(x, y, run.matched - overlap)
+            done, source_done = run.stop, run.source_stop
     flank = words[done : done + len(source) - source_done + _SHORTEST_RUN]
     yield from _runs_in_gap(flank, source[source_done:], done, source_done)
 

@@ -1,11 +1,11 @@
 """Removing passages that an earlier document already holds, word for word or nearly.
 
-1. **Seed.** Each text gives the minimisers of its word k-mers (Schleimer, Wilkerson and Aiken,
-   SIGMOD 2003), so two texts that share a long enough run of words share a seed.
-2. **Join.** An occurrence of a seed is matched with the seed's first holder and with a recent one.
-   That is two matches, not one per pair, however many documents share a passage.
-3. **Chain.** The matches between two documents are chained in order, with gap costs.
-4. **Align.** Each chain fetches its excerpt of the source and is aligned on the words themselves.
+1. **Seed.** Shared k-mers are joined into matches with earlier documents; see ``seeds``.
+2. **Chain.** The matches between two documents are chained in order, with gap costs.
+3. **Align.** Each chain fetches its excerpt of the source and is aligned on the words themselves.
+
+Every exact repeat of the least length is found. An edited one is found if it shares a seed with a
+document that is the first to hold that seed.
 """
 
 from __future__ import annotations
@@ -17,19 +17,19 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
-from accountloom.llm.batches import as_bytes, bounds_of, id_and_text, map_chunks, run_starts, unroll
-from accountloom.llm.chaining import collinear_chains, equal_runs, similar_stretches
-from accountloom.llm.words import mix, shingle_hashes, split_words
-from accountloom.operators.groups import first_per_key
-from accountloom.operators.joins import skew_join
-from accountloom.sources.scratch import materialize
+from accountloom.llm.batches import bounds_of, id_and_text, map_chunks
+from accountloom.llm.chaining import (
+    aligned_runs,
+    collinear_chains,
+    extended_matches,
+    similar_stretches,
+)
+from accountloom.llm.seeds import Seeding, seed_matches, with_excerpts, with_join_key
 
-_HOLDERS_PER_RUN = 512
 _WORD_AND_SPACE = re.compile(rb"\S+\s*")
 
 _CHAIN = pa.schema(
@@ -53,18 +53,12 @@ _CUT = pa.struct({"text": pa.string(), "removed_words": pa.int64(), "passages":
 
 
 @dataclass(frozen=True)
-class PassageRules:
-    """What counts as a repeated passage, and how densely texts are seeded.
+class PassageRules(Seeding):
+    """A passage has at least ``min_words``, and at least this share of them equal their source."""
 
-    Two texts that share ``seed_words + seed_spacing - 1`` words in a row share a seed.
-    """
-
-    min_words: int = 50
     min_identity_percent: int = 80
-    seed_words: int = 8
-    seed_spacing: int = 18
     max_gap: int = 100
-    """A single match carries a chain across about this many words."""
+    """The most words between two matches of a chain."""
 
 
 def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -105,99 +99,21 @@ def cut_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules())
 
 
 def _with_cuts(texts: DataFrame, rules: PassageRules) -> DataFrame:
-    # A key that is never null adds no filter to either join, so they share one shuffle of texts.
-    keyed = texts.withColumn("key", F.coalesce("doc_id", F.xxhash64("text")))
-    chains = _chains(_matches(texts, rules), rules).withColumnRenamed("doc_id", "target_id")
-    excerpt = "substring(binary(if(doc_id = source_id, text, '')), first_byte + 1, n_bytes)"
-    per_document = (
-        chains.join(keyed.hint("merge"), F.col("source_id") == F.col("key"))
-        .groupBy("target_id")
-        .agg(F.expr(f"collect_set((source_id, matches, string({excerpt}) AS excerpt)) AS chains"))
+    chains = with_excerpts(_chains(seed_matches(texts, rules), rules), "source_id", texts)
+    per_document = chains.groupBy(F.col("doc_id").alias("target_id")).agg(
+        F.collect_set(F.struct("source_id", "matches", "excerpt")).alias("chains")
     )
-    rows = keyed.join(per_document, F.col("key") == F.col("target_id"), "left")
+    rows = with_join_key(texts).join(per_document, F.col("key") == F.col("target_id"), "left")
     suspect_text = F.when(F.col("doc_id") == F.col("target_id"), F.col("text"))
     return rows.select("doc_id", "text", _cut(suspect_text, F.col("chains"), rules).alias("cut"))
 
 
-def _seeds(texts: DataFrame, rules: PassageRules) -> DataFrame:
-    """Each seed's ``position`` in words, and the bytes around it that an alignment may need."""
-    size, spacing = rules.seed_words, rules.seed_spacing
-
-    def seeds(chunk: pa.RecordBatch) -> pa.RecordBatch:
-        words = split_words(as_bytes(chunk["text"]))
-        hashes = np.append(shingle_hashes(words, size), np.zeros(spacing, np.uint64))
-        is_long = words.counts >= max(rules.min_words, size + spacing - 1)
-        owners, places = unroll(np.where(is_long, words.counts - size - spacing + 2, 0))
-        windows = words.bounds[owners] + places
-        picks = windows + _window_minima(hashes, spacing)[windows]
-        # In a run of equal k-mers every window picks another; one per stretch is enough.
-        distinct = run_starts(owners, hashes[picks], (picks - words.bounds[owners]) // spacing)
-        distinct = distinct[np.lexsort((hashes[picks[distinct]], owners[distinct]))]
-        owners, picks = owners[distinct], picks[distinct]
-
-        # A seed's later occurrences in a text also get numbered seeds, which pair them with the
-        # same occurrence in a source instead of only with its first.
-        _, numbers = unroll(np.diff(run_starts(owners, hashes[picks]), append=len(picks)))
-        later = np.flatnonzero(numbers)
-        numbered = mix(hashes[picks[later]] + numbers[later].astype(np.uint64))
-        keys = np.append(hashes[picks], numbered)
-        owners, picks = np.append(owners, owners[later]), np.append(picks, picks[later])
-        first_word = np.maximum(picks - rules.min_words, words.bounds[owners])
-        last_word = np.minimum(picks + size + rules.min_words, words.bounds[owners + 1]) - 1
-        return pa.record_batch(
-            {
-                "seed": keys.view(np.int64),
-                "doc_id": chunk["doc_id"].take(owners),
-                "is_first": np.append(numbers == 0, np.ones(len(later), bool)),
-                "position": (picks - words.bounds[owners]).astype(np.int32),
-                "first_byte": words.starts[first_word].astype(np.int32),
-                "n_bytes": (words.ends[last_word] - words.starts[first_word]).astype(np.int32),
-            }
-        )
-
-    schema = "seed long, doc_id long, is_first boolean, position int, first_byte int, n_bytes int"
-    return map_chunks(texts.where("doc_id IS NOT NULL"), seeds, schema)
-
-
-def _window_minima(hashes: np.ndarray, width: int, step: int = 1 << 14) -> np.ndarray:
-    """Where in each window of that width the smallest hash lies."""
-    windows = sliding_window_view(hashes, width)
-    slabs = range(0, len(windows), step)
-    return np.concatenate([windows[at : at + step].argmin(axis=1) for at in slabs])
-
-
-def _matches(texts: DataFrame, rules: PassageRules) -> DataFrame:
-    """``(doc_id, position, source)``, where ``source`` is the seed in an earlier document."""
-    seeds = _seeds(texts, rules)
-    holders = seeds.where("is_first").groupBy("seed").agg(F.count("*").alias("holders"))
-    shared = materialize(skew_join(seeds, holders.where("holders > 1"), "seed"))
-
-    occurrence = F.struct("doc_id", "position", "first_byte", "n_bytes")
-    firsts = first_per_key(shared.where("is_first"), "seed", ["doc_id", "position"])
-    # The first holder may have only a fragment of a passage, which is why a recent one is asked
-    # too. Frequent seeds look for it within a bounded run of their holders.
-    runs = F.expr(f"shiftleft(1L, int(greatest(ceil(log2(holders / {_HOLDERS_PER_RUN})), 0)))")
-    earlier = (
-        Window.partitionBy("seed", F.pmod(F.xxhash64("doc_id"), runs))
-        .orderBy("doc_id")
-        .rangeBetween(Window.unboundedPreceding, -1)
-    )
-    return (
-        skew_join(shared, firsts.select("seed", occurrence.alias("first")), "seed")
-        .withColumn("recent", F.max(F.when(F.col("is_first"), occurrence)).over(earlier))
-        .selectExpr("doc_id", "position", "explode(array(first, nullif(recent, first))) AS source")
-        .where("source.doc_id < doc_id")
-    )
-
-
 def _chains(matches: DataFrame, rules: PassageRules) -> DataFrame:
     """One row per chain, with its excerpt of the source and its matches counted from there."""
-    match = F.struct("position", "source.position", "source.first_byte", "source.n_bytes")
-    match = match.cast("struct<x: int, y: int, first_byte: int, n_bytes: int>")
-    # A pair has at most two matches per seed of one document.
-    pairs = matches.groupBy("doc_id", F.col("source.doc_id").alias("source_id")).agg(
-        F.collect_list(match).alias("matches")
-    )
+    stop_byte = F.col("source_byte") + F.col("source_n_bytes")
+    match = F.struct("position", "source_position", "source_word", "source_byte", stop_byte)
+    # A pair has at most a few matches per seed of one document.
+    pairs = matches.groupBy("doc_id", "source_id").agg(F.collect_list(match).alias("matches"))
 
     def chain(chunk: pa.RecordBatch) -> pa.RecordBatch:
         fields = [field.to_numpy().tolist() for field in chunk["matches"].flatten().flatten()]
@@ -206,12 +122,11 @@ def _chains(matches: DataFrame, rules: PassageRules) -> DataFrame:
         ids, rows = zip(chunk["doc_id"].to_pylist(), chunk["source_id"].to_pylist()), []
         for pair, (start, stop) in zip(ids, pairwise(bounds)):
             found = sorted(set(everything[start:stop]))
-            for indices in collinear_chains([entry[:2] for entry in found], 2 * rules.max_gap):
-                _, y, first_byte, _ = found[indices[0]]
-                _, _, last_byte, n_bytes = found[indices[-1]]
-                places = np.array([found[index][:2] for index in indices], np.int32)
-                places[:, 1] -= max(y - rules.min_words, 0)
-                rows.append((*pair, places.tobytes(), first_byte, last_byte + n_bytes - first_byte))
+            for indices in collinear_chains([entry[:2] for entry in found], rules.max_gap):
+                xs, ys, first_words, first_bytes, stop_bytes = zip(*(found[at] for at in indices))
+                places = (np.column_stack([xs, ys]) - [0, min(first_words)]).astype(np.int32)
+                first_byte = min(first_bytes)
+                rows.append((*pair, places.tobytes(), first_byte, max(stop_bytes) - first_byte))
         return pa.record_batch(list(zip(*rows)), schema=_CHAIN)
 
     return map_chunks(pairs, chain, from_arrow_schema(_CHAIN), size=1 << 17, column="matches")
@@ -236,8 +151,10 @@ def _cut_text(text: bytes, chains: Sequence[dict], rules: PassageRules) -> tuple
         reach = rules.min_words + rules.seed_words
         if 0 not in is_removed[max(matches[0][0] - reach, 0) : matches[-1][0] + reach]:
             continue
-        runs = equal_runs(words, chain["excerpt"].encode().lower().split(), matches)
-        for found in similar_stretches(runs, rules.min_identity_percent):
+        source = chain["excerpt"].encode().lower().split()
+        exact = extended_matches(words, source, matches)
+        similar = similar_stretches(aligned_runs(words, source, exact), rules.min_identity_percent)
+        for found in similar + exact:
             length = found.stop - found.start
             if length >= rules.min_words and 0 in is_removed[found.start : found.stop]:
                 is_removed[found.start : found.stop] = b"\1" * length

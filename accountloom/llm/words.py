@@ -81,3 +81,17 @@ def shingle_hashes(words: Words, size: int) -> np.ndarray:
         hashes *= _GOLDEN
         hashes += padded[step : step + length]
     return mix(hashes[spaced])
+
+
+class SpanHasher:
+    """A polynomial hash of any span of a sequence of words, in constant time."""
+
+    def __init__(self, hashes: np.ndarray) -> None:
+        inverse = np.uint64(pow(int(_GOLDEN), -1, 1 << 64))
+        powers = np.full(len(hashes), _GOLDEN).cumprod()
+        self.inverse_powers = np.full(len(hashes), inverse).cumprod()
+        self.sums = np.append(np.uint64(0), (hashes * powers).cumsum())
+
+    def hashes(self, starts: np.ndarray, stops: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+        """Equal for spans that hold the same words at the same distances from their anchors."""
+        return mix((self.sums[stops] - self.sums[starts]) * self.inverse_powers[anchors])

@@ -1,5 +1,7 @@
 """Repeated passages against a table of all fifty-word runs, and chaining against plain search."""
 
+from random import Random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -63,9 +65,23 @@ def test_reordered_and_doubled_passages(spark):
 
 
 def test_earlier_fragments_do_not_hide_a_passage(spark):
-    inserts = [PASSAGE[:45], PASSAGE[10:55], PASSAGE[:55], PASSAGE[:55]]
-    rows = by_id(repeated_passages(documents(spark, map(around, inserts, range(4)))))
-    assert [rows[at].removed_words for at in range(4)] == [0, 0, 0, 55]
+    inserts = [PASSAGE[:45], PASSAGE[10:55], PASSAGE[:55]] * 2
+    rows = by_id(repeated_passages(documents(spark, map(around, inserts, range(6)))))
+    assert [rows[at].removed_words for at in range(6)] == [0, 0, 0, 0, 0, 55]
+
+
+def test_no_exact_repeat_is_missed_among_shuffled_and_repeated_lines(spark):
+    random = Random(2)
+    lines = [made_up_words(size, size) for size in (1, 2, 5, 9, 14, 23, 31)]
+
+    def text(seed):
+        parts = [random.choice(lines) * random.choice([1, 1, 2, 5, 30]) for _ in range(6)]
+        return " ".join(sum(parts, made_up_words(seed % 3, f"own {seed}")))
+
+    texts = dict(enumerate(map(text, range(150))))
+    rows = by_id(repeated_passages(documents(spark, texts.values())))
+    for doc_id, places in places_in_earlier_runs(texts, 50).items():
+        assert places <= removed_places(rows[doc_id])
 
 
 def test_a_passage_in_thousands_of_documents(spark):
