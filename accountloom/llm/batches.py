@@ -7,13 +7,15 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 CHUNK_SIZE = 1 << 20
 """Bytes of text that a task works on at once. A longer text is a chunk by itself."""
 
 _ROW_SIZE = 64
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
 
 
 def id_and_text(docs: DataFrame, *more: Column) -> DataFrame:
@@ -21,6 +23,25 @@ def id_and_text(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *more)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python a few megabytes at a time, unless the session says otherwise.
+
+    Both sides hold several copies of a batch, and neither counts against the executor's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
+def map_batches(
+    rows: DataFrame,
+    work: Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]],
+    schema: StructType | str,
+) -> DataFrame:
+    """Apply ``work`` to the batches of every partition, after :func:`bound_batches`."""
+    bound_batches(rows.sparkSession)
+    return rows.mapInArrow(work, schema)
+
+
 def chunks(
     batches: Iterable[pa.RecordBatch], size: int = CHUNK_SIZE, column: str = "text"
 ) -> Iterator[pa.RecordBatch]:
@@ -39,12 +60,12 @@ def chunks(
 def map_chunks(
     rows: DataFrame,
     work: Callable[[pa.RecordBatch], pa.RecordBatch],
-    schema: str,
+    schema: StructType | str,
     size: int = CHUNK_SIZE,
     column: str = "text",
 ) -> DataFrame:
     """Apply ``work`` to each of the :func:`chunks` of every partition."""
-    return rows.mapInArrow(lambda batches: map(work, chunks(batches, size, column)), schema)
+    return map_batches(rows, lambda batches: map(work, chunks(batches, size, column)), schema)
 
 
 def as_bytes(texts: pa.Array) -> list[bytes]:

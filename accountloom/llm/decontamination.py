@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accountloom.llm.batches import as_bytes, chunks, id_and_text, unroll
+from accountloom.llm.batches import as_bytes, chunks, id_and_text, map_batches, unroll
 from accountloom.llm.simhash import MAX_WEIGHT, HammingIndex, WindowHasher
 from accountloom.llm.words import AT_PUNCTUATION, Words, split_words
 from accountloom.operators.joins import skew_join, stack
@@ -160,7 +160,7 @@ def _search(texts: DataFrame, items: pa.Table, rules: LeakRules) -> DataFrame:
                 columns = [chunk["doc_id"].take(rows), keys[found], starts, similarities]
                 yield pa.record_batch(columns, ["doc_id", "key", "first_word", "similarity"])
 
-    return texts.mapInArrow(search, "doc_id long, key long, first_word long, similarity double")
+    return map_batches(texts, search, "doc_id long, key long, first_word long, similarity double")
 
 
 def _words(texts: Sequence[bytes]) -> Words:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accountloom.llm.batches import as_bytes, chunks, id_and_text, run_starts
+from accountloom.llm.batches import as_bytes, chunks, id_and_text, map_batches, run_starts
 
 Features = Callable[[Sequence[bytes]], tuple[np.ndarray, np.ndarray]]
 """From texts to their signed 64-bit feature keys, laid end to end, and their number per text."""
@@ -60,7 +60,7 @@ def count_features(texts: DataFrame, features: Features) -> DataFrame:
         if tallies:
             yield pa.record_batch(list(_merged(tallies)), ["key", "count"])
 
-    partial = texts.select("text", "counted").mapInArrow(tally, "key long, count long")
+    partial = map_batches(texts.select("text", "counted"), tally, "key long, count long")
     return partial.groupBy("key").agg(F.sum("count").alias("count"))
 
 
@@ -101,7 +101,8 @@ def sum_weights(
             no_sums = pa.nulls(len(order), sums.type)
             yield _joinable(chunk, owners[order], keys[order], times, no_sums)
 
-    parts = id_and_text(docs, F.hash("text").alias("text_hash")).mapInArrow(
+    parts = map_batches(
+        id_and_text(docs, F.hash("text").alias("text_hash")),
         look_up,
         "doc_id long, text_hash int, key long, times long,"
         " head struct<n_features: long, n_counted: long, weight: double>",

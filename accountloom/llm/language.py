@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from accountloom.llm.batches import as_bytes, chunks, unroll
+from accountloom.llm.batches import as_bytes, bound_batches, chunks, unroll
 from accountloom.llm.gru import PADDING, Network, label_positions, train
 
 UNDETERMINED = "und"
@@ -90,7 +90,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     knows no language. A tie goes to the language that sorts first. Repeated rows stay repeated,
     and columns that already have the two names are replaced.
     """
-    prediction = _prediction(model)
+    prediction = _prediction(docs, model)
     return docs.withColumns({name: prediction[name] for name in ("lang_pred", "score")})
 
 
@@ -98,11 +98,11 @@ def keep_identified(
     docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE
 ) -> DataFrame:
     """The rows, unchanged, whose language is determined with at least that probability."""
-    score = _prediction(model)["score"]
+    score = _prediction(docs, model)["score"]
     return docs.where((score > 0) & (score >= min_score))
 
 
-def _prediction(model: LanguageModel) -> Column:
+def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
     if not model.languages:
         return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
 
@@ -114,7 +114,8 @@ def _prediction(model: LanguageModel) -> Column:
         names = pa.array([*model.languages, UNDETERMINED]).take(best)
         return pa.StructArray.from_arrays([names, pa.array(scores)], ["lang_pred", "score"])
 
-    readable = F.when(_has_letter(), F.col("text"))
+    bound_batches(docs.sparkSession)
+    readable = F.when(_has_letter(), docs["text"])
     return F.arrow_udf(predict, "lang_pred string, score double")(readable)
 
 

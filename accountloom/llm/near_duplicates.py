@@ -22,6 +22,7 @@ from accountloom.llm.batches import (
     chunks,
     id_and_text,
     list_array,
+    map_batches,
     map_chunks,
     run_starts,
     whole_groups,
@@ -141,7 +142,7 @@ def _confirmed_links(members: DataFrame, resemblance: Resemblance) -> DataFrame:
             yield pa.record_batch({"a": labels, "b": reached}).filter(pa.array(labels != reached))
 
     together = members.select("cell", "label", "text").repartition("cell")
-    return together.sortWithinPartitions("cell").mapInArrow(confirm, "a long, b long")
+    return map_batches(together.sortWithinPartitions("cell"), confirm, "a long, b long")
 
 
 def _smallest_reached(links: np.ndarray, labels: np.ndarray) -> np.ndarray:

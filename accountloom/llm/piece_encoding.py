@@ -11,7 +11,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accountloom.llm.batches import as_bytes, bounds_of, chunks, id_and_text, list_array
+from accountloom.llm.batches import (
+    as_bytes,
+    bounds_of,
+    chunks,
+    id_and_text,
+    list_array,
+    map_batches,
+)
 from accountloom.llm.piece_lattice import PieceLattice
 from accountloom.llm.piece_model import SPACE_MARK, PieceModel, pre_tokens
 
@@ -46,7 +53,7 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
             )
 
     schema = "doc_id long, ids array<int>, n_tokens long, round_trip boolean"
-    return id_and_text(docs).mapInArrow(encode, schema)
+    return map_batches(id_and_text(docs), encode, schema)
 
 
 def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
@@ -63,7 +70,7 @@ def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
             yield pa.record_batch({"doc_id": chunk["doc_id"], "text": decoder.decode(chunk["ids"])})
 
     rows = encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>"))
-    return rows.mapInArrow(decode, "doc_id long, text string")
+    return map_batches(rows, decode, "doc_id long, text string")
 
 
 def _encode(lattice: PieceLattice, texts: pa.Array) -> pa.ListArray:

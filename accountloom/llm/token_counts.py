@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from accountloom.llm.batches import as_bytes, id_and_text, map_chunks
+from accountloom.llm.batches import as_bytes, id_and_text, map_batches, map_chunks
 from accountloom.llm.features import DOCUMENT, frequent_rows
 from accountloom.llm.piece_model import PieceModel, pre_tokens
 from accountloom.sources.scratch import materialize
@@ -121,7 +121,7 @@ def _with_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:
             pieces = _piece_counts(processor, encoded.dictionary).take(encoded.indices)
             yield batch.append_column("pieces", pieces)
 
-    return rows.mapInArrow(count, f"{rows.schema.toDDL()}, pieces long")
+    return map_batches(rows, count, f"{rows.schema.toDDL()}, pieces long")
 
 
 def _piece_counts(processor: SentencePieceProcessor, distinct: pa.Array) -> pa.Array:
