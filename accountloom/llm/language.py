@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from accountloom.functions.lookups import recode
 from accountloom.llm.batches import as_bytes, bound_batches, chunks, unroll
 from accountloom.llm.gru import PADDING, Network, label_positions, train
 
@@ -62,19 +63,7 @@ def fit_language_model(
     The sample takes up to ``per_language`` documents of every language and ``sample_size`` in all.
     Texts without a letter are left out. With no rows to learn from, the model knows no language.
     """
-    draw = F.xxhash64("text")
-    start = F.pmod(draw, F.greatest(F.length("text") - EXCERPT_CHARACTERS + 1, F.lit(1))) + 1
-    excerpt = F.substring("text", start.cast("int"), F.lit(EXCERPT_CHARACTERS))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    sample = (
-        docs.where(F.isnotnull("lang") & _has_letter())
-        .select(F.col("lang").cast("string"), draw.alias("draw"), excerpt.alias("excerpt"))
-        .withColumn("place", place)
-        .where(F.col("place") <= per_language)
-        .orderBy("place", "lang")
-        .limit(sample_size)
-        .toArrow()
-    )
+    sample = _sample(docs, per_language, sample_size)
     if not sample.num_rows:
         return LanguageModel((), None)
     labels = sample["lang"].combine_chunks().dictionary_encode()
@@ -102,6 +91,27 @@ def keep_identified(
     return docs.where((score > 0) & (score >= min_score))
 
 
+def _sample(docs: DataFrame, per_language: int, sample_size: int) -> pa.Table:
+    """``(lang, excerpt)`` for documents that are drawn by their id."""
+    labelled = docs.selectExpr("string(lang)", "text", "xxhash64(doc_id) AS draw").dropna()
+    sizes = docs.groupBy(F.col("lang").cast("string")).count().dropna()
+    sizes = dict(sizes.orderBy(F.desc("count"), "lang").limit(sample_size).collect())
+    # Thinning out where the rows lie keeps a large language from crowding the task that ranks it.
+    is_drawn = F.pmod("draw", recode("lang", sizes, None)) < 2 * per_language if sizes else "false"
+    start = F.pmod("draw", F.greatest(F.length("text") - EXCERPT_CHARACTERS + 1, F.lit(1))) + 1
+    excerpt = F.substring("text", start.cast("int"), F.lit(EXCERPT_CHARACTERS))
+    return (
+        labelled.where(is_drawn)
+        .where(_has_letter())
+        .select("lang", "draw", excerpt.alias("excerpt"))
+        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+        .where(F.col("place") <= per_language)
+        .orderBy("place", "lang")
+        .limit(sample_size)
+        .toArrow()
+    )
+
+
 def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
     if not model.languages:
         return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
