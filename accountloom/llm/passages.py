@@ -17,7 +17,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
@@ -73,7 +73,7 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
     get the same result, rows without an id are unchanged, other columns are ignored, and an empty
     table gives no rows.
     """
-    return _with_cuts(id_and_text(docs), rules).selectExpr(
+    return _with_cuts(_with_chains(id_and_text(docs), rules), rules).selectExpr(
         "doc_id",
         "cut.text IS NOT NULL AS has_repeats",
         "cut.removed_words",
@@ -85,27 +85,22 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
 def cut_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
     """The rows with their :func:`repeated_passages` cut from ``text`` and all other columns kept.
 
-    A document of which the cuts leave no word is dropped.
+    A document of which the cuts leave no word is dropped. Rows with one id get the same text.
     """
-    others = [name for name in docs.columns if name not in ("doc_id", "text")]
-    extras = docs.select("doc_id", F.struct(F.lit(0), *map(docs.__getitem__, others)).alias("rest"))
-    rows = _with_cuts(id_and_text(docs), rules).join(
-        extras.dropDuplicates(["doc_id"]), "doc_id", "left"
-    )
-    columns = {name: F.col("rest")[name] for name in others}
-    columns |= {"doc_id": F.col("doc_id"), "text": F.coalesce("cut.text", "text")}
-    left = rows.where("cut.text IS DISTINCT FROM ''")
-    return left.select(*(columns[name].alias(name) for name in docs.columns))
+    others = F.struct(*(docs[f"`{name}`"] for name in docs.columns if name != "text"))
+    originals = with_join_key(id_and_text(docs, others.alias("rest"))).select("key", "rest")
+    chained = _with_chains(id_and_text(docs), rules).dropDuplicates(["key"]).join(originals, "key")
+    left = _with_cuts(chained, rules).where("cut.text IS DISTINCT FROM ''")
+    return left.selectExpr("rest.*", "coalesce(cut.text, text) AS text").to(docs.schema)
 
 
-def _with_cuts(texts: DataFrame, rules: PassageRules) -> DataFrame:
+def _with_chains(texts: DataFrame, rules: PassageRules) -> DataFrame:
     chains = with_excerpts(_chains(seed_matches(texts, rules), rules), "source_id", texts)
     per_document = chains.groupBy(F.col("doc_id").alias("target_id")).agg(
         F.collect_set(F.struct("source_id", "matches", "excerpt")).alias("chains")
     )
     rows = with_join_key(texts).join(per_document, F.col("key") == F.col("target_id"), "left")
-    suspect_text = F.when(F.col("doc_id") == F.col("target_id"), F.col("text"))
-    return rows.select("doc_id", "text", _cut(suspect_text, F.col("chains"), rules).alias("cut"))
+    return rows.withColumnRenamed("holder_id", "doc_id")
 
 
 def _chains(matches: DataFrame, rules: PassageRules) -> DataFrame:
@@ -132,15 +127,18 @@ def _chains(matches: DataFrame, rules: PassageRules) -> DataFrame:
     return map_chunks(pairs, chain, from_arrow_schema(_CHAIN), size=1 << 17, column="matches")
 
 
-def _cut(text: Column, chains: Column, rules: PassageRules) -> Column:
-    """What the chains remove from a text; its ``text`` is null if that is nothing."""
+def _with_cuts(rows: DataFrame, rules: PassageRules) -> DataFrame:
+    """Add the ``cut`` that its chains make in each text; its ``text`` is null if there is none."""
 
     def cut(texts: pa.Array, chain_lists: pa.Array) -> pa.Array:
         pairs = zip(texts.cast(pa.large_binary()), chain_lists)
         cuts = [_cut_text(text.as_py() or b"", own.as_py() or [], rules) for text, own in pairs]
         return pa.array(cuts, _CUT)
 
-    return F.arrow_udf(cut, from_arrow_type(_CUT)).asNondeterministic()(text, chains)
+    # The mark keeps Spark from aligning every text once more for a filter on the result.
+    align = F.arrow_udf(cut, from_arrow_type(_CUT)).asNondeterministic()
+    suspect_text = F.when(F.col("doc_id") == F.col("target_id"), F.col("text"))
+    return rows.withColumn("cut", align(suspect_text, "chains"))
 
 
 def _cut_text(text: bytes, chains: Sequence[dict], rules: PassageRules) -> tuple:

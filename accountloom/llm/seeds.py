@@ -5,7 +5,7 @@ The seeds of a text are the minimisers of its word k-mers (Schleimer, Wilkerson
 holder may have just a fragment of a passage, so two further joins make the search exact:
 
 - Every run of ``min_words`` has a seed near its middle. A seed's *context* is all runs that it can
-  be the middle of, and it is also matched with the first holder of that whole context.
+  be the middle of. If an earlier document holds that whole context, the seed is matched with it.
 - The *core* of a context is what all those runs have in common. Where a core comes in several
   contexts, the first holder of each lists its runs, and these are matched one by one.
 
@@ -32,6 +32,8 @@ from accountloom.sources.scratch import materialize
 _OCCURRENCE = ("doc_id", "position", "first_word", "first_byte", "n_bytes")
 _SOURCE = ("source_id", "source_position", "source_word", "source_byte", "source_n_bytes")
 _MATCH = ("doc_id", "position", *_SOURCE)
+_CONTEXT_BITS = 40
+"""A ``context`` has a hash of itself in this many low bits, and one of its core above them."""
 _WINDOWS_AT_ONCE = 1 << 14
 
 
@@ -55,18 +57,18 @@ class Seeding:
 
 
 def with_join_key(texts: DataFrame) -> DataFrame:
-    """Add the id as a ``key`` that is never null.
+    """The rows with their id as ``holder_id``, and as a ``key`` that is never null.
 
     Such a key adds no filter to a join, so all joins of a plan share one shuffle of the texts.
     """
-    return texts.withColumn("key", F.coalesce("doc_id", F.xxhash64("text"))).hint("merge")
+    keyed = texts.selectExpr("*", "coalesce(doc_id, xxhash64('no id', text)) AS key")
+    return keyed.withColumnRenamed("doc_id", "holder_id").hint("merge")
 
 
 def with_excerpts(rows: DataFrame, id_column: str, texts: DataFrame) -> DataFrame:
     """Add the ``excerpt`` of ``n_bytes`` from ``first_byte`` of the text with that id."""
-    holders = with_join_key(texts).withColumnRenamed("doc_id", "holder_id")
     whole = f"binary(if(holder_id = {id_column}, text, ''))"
-    return rows.join(holders, F.col(id_column) == F.col("key")).selectExpr(
+    return rows.join(with_join_key(texts), F.col(id_column) == F.col("key")).selectExpr(
         *rows.columns, f"string(substring({whole}, first_byte + 1, n_bytes)) AS excerpt"
     )
 
@@ -74,26 +76,30 @@ def with_excerpts(rows: DataFrame, id_column: str, texts: DataFrame) -> DataFram
 def seed_matches(texts: DataFrame, seeding: Seeding) -> DataFrame:
     """Each match: a ``doc_id`` and ``position``, and the same words in an earlier ``source_id``."""
     seeds = _seeds(texts.where("doc_id IS NOT NULL"), seeding)
-    repeated = seeds.groupBy("seed").count().where("count > 1")
-    shared = materialize(skew_join(seeds, repeated, "seed", "left_semi"))
+    # Stored, the repeated seeds get a shuffle of their own, which lets Spark split a hot one.
+    repeated = materialize(seeds.groupBy("seed").count().where("count > 1").select("seed"))
+    shared = materialize(seeds.join(repeated, "seed", "left_semi"))
     shared = shared.selectExpr("*", f"greatest(position - {seeding.min_words}, 0) AS first_word")
 
-    by_context = _with_first_holder(shared, "seed", "core", "context")
-    varies = F.expr("min(context) < max(context) AND min(doc_id) < max(doc_id) AS varies")
-    varying = shared.groupBy("seed", "core").agg(varies).where("varies")
-    originals = by_context.where("source_id = doc_id")
-    unsettled = skew_join(originals, varying, ["seed", "core"], "left_semi").select(*_OCCURRENCE)
-    runs = _runs(with_excerpts(unsettled, "doc_id", texts), seeding)
+    by_context = materialize(_with_first_holder(shared, "seed", "context"))
+    originals = by_context.where("source_id = doc_id").drop(*_SOURCE)
+    cores = originals.withColumn("core", F.xxhash64("seed", F.shiftright("context", _CONTEXT_BITS)))
+    varying = cores.groupBy("core").agg(F.expr("min(doc_id) < max(doc_id) AS varies"))
+    unsettled = skew_join(cores, varying.where("varies"), "core", "left_semi").select(*_OCCURRENCE)
+    runs = _runs(with_excerpts(materialize(unsettled), "doc_id", texts), seeding)
     # Of the matched runs that start close together, the first and the last cover all the others.
     outermost = (
-        _with_first_holder(runs, "seed")
-        .where("source_id < doc_id")
+        _earlier(_with_first_holder(runs, "seed"))
         .groupBy("doc_id", F.expr(f"position div {seeding.min_words}"))
         .agg(F.array(F.min(F.struct(*_MATCH)), F.max(F.struct(*_MATCH))).alias("ends"))
         .select(F.inline("ends"))
     )
-    found = stack([_with_first_holder(shared, "seed"), by_context, outermost])
-    return found.where("source_id < doc_id").select(*_MATCH)
+    by_seed = materialize(_earlier(_with_first_holder(originals, "seed")))
+    return stack([by_seed, _earlier(by_context), outermost])
+
+
+def _earlier(matched: DataFrame) -> DataFrame:
+    return matched.where("source_id < doc_id").select(*_MATCH)
 
 
 def _with_first_holder(occurrences: DataFrame, *keys: str) -> DataFrame:
@@ -108,10 +114,9 @@ def _seeds(texts: DataFrame, seeding: Seeding) -> DataFrame:
 
     def seeds(chunk: pa.RecordBatch) -> pa.RecordBatch:
         words = split_words(as_bytes(chunk["text"]))
-        hashes = np.append(shingle_hashes(words, size), np.zeros(spacing, np.uint64))
+        hashes = shingle_hashes(words, size)
         owners, places = unroll((words.counts - size - spacing + 2) * (words.counts >= length))
-        windows = words.bounds[owners] + places
-        picks = windows + _window_minima(hashes, spacing)[windows]
+        picks = _minimisers(hashes, words.bounds[owners] + places, spacing)
         distinct = run_starts(picks)
         owners, picks = owners[distinct], picks[distinct]
         text_starts, text_stops = words.bounds[owners], words.bounds[owners + 1]
@@ -121,11 +126,11 @@ def _seeds(texts: DataFrame, seeding: Seeding) -> DataFrame:
 
         hasher = SpanHasher(words.hashes)
         contexts = hasher.hashes(*around(most_lead, length - least_lead), picks)
+        cores = hasher.hashes(*around(least_lead, length - most_lead), picks)
         first, stop = around(length, size + length)
         found = {
             "seed": hashes[picks].view(np.int64),
-            "core": hasher.hashes(*around(least_lead, length - most_lead), picks).astype(np.int32),
-            "context": contexts.astype(np.int32),
+            "context": (cores << _CONTEXT_BITS | contexts >> 64 - _CONTEXT_BITS).view(np.int64),
             "doc_id": chunk["doc_id"].take(owners),
             "position": (picks - text_starts).astype(np.int32),
             "first_byte": words.starts[first].astype(np.int32),
@@ -138,28 +143,32 @@ def _seeds(texts: DataFrame, seeding: Seeding) -> DataFrame:
         return pa.record_batch(found).filter(pa.array(is_kept))
 
     where = "doc_id long, position int, first_byte int, n_bytes int"
-    return map_chunks(texts, seeds, f"seed long, core int, context int, {where}")
+    return map_chunks(texts, seeds, f"seed long, context long, {where}")
 
 
-def _window_minima(hashes: np.ndarray, width: int) -> np.ndarray:
-    """Where in each window of that width the smallest hash lies."""
-    windows = sliding_window_view(hashes, width)
-    slabs = range(0, len(windows), _WINDOWS_AT_ONCE)
-    return np.concatenate([windows[at : at + _WINDOWS_AT_ONCE].argmin(axis=1) for at in slabs])
+def _minimisers(hashes: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """Where the first smallest hash lies in each window of that width."""
+    windows = sliding_window_view(np.append(hashes, np.zeros(width, np.uint64)), width)
+    slabs = np.array_split(starts, len(starts) // _WINDOWS_AT_ONCE + 1)
+    return starts + np.concatenate([windows[slab].argmin(axis=1) for slab in slabs])
 
 
 def _runs(seeds: DataFrame, seeding: Seeding) -> DataFrame:
-    """Each run of ``min_words`` in the seeds' contexts, as a seed that is its own excerpt."""
+    """The runs of ``min_words`` that the seeds are the middle of, each as its own excerpt."""
 
     def runs(chunk: pa.RecordBatch) -> pa.RecordBatch:
         words = split_words(as_bytes(chunk["excerpt"]))
         position, first_word, first_byte = (chunk[name].to_numpy() for name in _OCCURRENCE[1:4])
-        places = (position - first_word)[:, None] - np.array(seeding.leads)
-        fits = (places >= 0) & (places + seeding.min_words <= words.counts[:, None])
-        owners, places = np.nonzero(fits)[0], places[fits]
-        starts = words.bounds[owners] + places
+        middles = words.bounds[:-1] + position - first_word
+        starts = middles[:, None] - np.array(seeding.leads)
+        last_starts = words.bounds[1:, None] - seeding.min_words
+        fits = (starts >= words.bounds[:-1, None]) & (starts <= last_starts)
+        owners, starts = np.nonzero(fits)[0], starts[fits]
+        k_mers = shingle_hashes(words, seeding.seed_words)
+        is_own = _minimisers(k_mers, starts + seeding.leads[0], seeding.spacing) == middles[owners]
+        owners, starts = owners[is_own], starts[is_own]
         stops = starts + seeding.min_words
-        positions = (first_word[owners] + places).astype(np.int32)
+        positions = (first_word[owners] + starts - words.bounds[owners]).astype(np.int32)
         return pa.record_batch(
             {
                 "seed": SpanHasher(words.hashes).hashes(starts, stops, starts).view(np.int64),
