@@ -7,7 +7,7 @@ import inspect
 import json
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from functools import partial
 from typing import get_args, get_type_hints
@@ -27,14 +27,15 @@ UNUSABLE_INPUT = 2
 _LOCATION_PARAMETERS = ("spark", "input_dir", "output_dir")
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job, store its result and return the exit code."""
-    options = _parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
+    """Run one of the jobs, store its result and return the exit code."""
+    jobs = jobs or all_jobs()
+    options = _parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
 
     spark = build_session(options.master)
-    job = all_jobs()[options.job]
+    job = jobs[options.job]
     values = {"spark": spark, **vars(options)}
     try:
         result = job(**{name: values[name] for name in inspect.signature(job).parameters})
@@ -55,10 +56,10 @@ def _has_failed(result: DataFrame) -> bool:
     return "passed" in result.columns and not result.where("NOT passed").isEmpty()
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="accountloom", description="Run a customer data job.")
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="accountloom", description="Run a data job.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         command = commands.add_parser(name, help=summary(job), description=inspect.getdoc(job))
         command.add_argument("--input", dest="input_dir", required=True, help="the raw tables")
         command.add_argument("--output", dest="output_dir", required=True, help="the store")

@@ -6,6 +6,7 @@ import inspect
 from collections.abc import Callable
 from importlib import import_module
 from importlib.resources import files
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -31,8 +32,12 @@ _USES = "-- uses:"
 
 
 def all_jobs() -> dict[str, Job]:
-    """The public functions of every subject's ``jobs`` module, by name."""
-    modules = [import_module(f"{__package__}.{subject}.jobs") for subject in SUBJECTS]
+    """The jobs of every subject's ``jobs`` module, by name."""
+    return jobs_of(*(import_module(f"{__package__}.{subject}.jobs") for subject in SUBJECTS))
+
+
+def jobs_of(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions that the modules define, by name."""
     return {
         name: member
         for module in modules

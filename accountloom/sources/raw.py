@@ -47,6 +47,11 @@ class RawTables:
         return side_by_side(self.spark, self.__getitem__, names)
 
 
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Any table ``<name>.parquet`` of a folder, as it is stored."""
+    return RawTables(spark, folder).stored(name)
+
+
 def with_declared_columns(rows: DataFrame, name: str) -> DataFrame:
     """The columns that the raw table of that name must have, or one error for all that do not fit.
 

@@ -73,10 +73,11 @@ def assert_rows(result: DataFrame, *expected: Iterable) -> None:
 
 
 def run_sql(folder: str, sql: str) -> duckdb.DuckDBPyRelation:
-    """Run DuckDB SQL over the raw tables in the folder."""
+    """Run DuckDB SQL over the tables in the folder."""
     connection = duckdb.connect()
-    for name in RAW_TABLES:
-        connection.register(name, pq.read_table(Path(folder) / f"{name}.parquet"))
+    for file in Path(folder).glob("*.parquet"):
+        if file.stem in sql:
+            connection.register(file.stem, pq.read_table(file))
     return connection.sql(sql)
 
 

@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from accountloom.health.signals import AccountBook
 from accountloom.sources.raw import RawTables
-from accountloom.sources.tables import HistoryTable
+from accountloom.sources.tables import HistoryTable, UpsertTable
 from accountloom.streaming import jobs
 from accountloom.streaming.profiles import CompanyProfiles
 from accountloom.streaming.runner import catch_up, start, stream_folder
@@ -55,7 +55,8 @@ def interrupt(monkeypatch, path: str) -> None:
 
         return wrapper
 
-    monkeypatch.setattr(StateTable, "upsert", interrupted(StateTable.upsert))
+    for table in (StateTable, UpsertTable):
+        monkeypatch.setattr(table, "upsert", interrupted(table.upsert))
     monkeypatch.setattr(HistoryTable, "append", interrupted(HistoryTable.append))
 
 
