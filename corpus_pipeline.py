@@ -2,7 +2,7 @@
 
 Each stage works on all that the one before has kept. Its result is written to the shared folder
 and read again, so a lost executor costs no more than part of one stage. Every stage but the last
-returns the columns it was given.
+returns the columns of ``documents``, and any others that it was given.
 """
 
 from __future__ import annotations
@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accountloom.llm.decontamination import drop_contaminated
-from accountloom.llm.jobs import read_table
 from accountloom.llm.language import fit_language_model, keep_identified
 from accountloom.llm.near_duplicates import drop_near_duplicates
 from accountloom.llm.passages import cut_repeated_passages
 from accountloom.llm.piece_encoding import encode_documents
 from accountloom.llm.piece_model import PieceModel
+from accountloom.sources.raw import read_table
 from accountloom.sources.scratch import materialize
 
 
@@ -41,8 +41,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
     A document that consists of such passages goes. Null and empty texts pass unchanged.
     """
-    rows = cut_repeated_passages(docs)
-    return rows.withColumn("n_chars", F.length("text")).to(docs.schema)
+    return cut_repeated_passages(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
