@@ -13,6 +13,7 @@ reaches each position.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import lru_cache
 from itertools import pairwise
 from math import inf
 
@@ -25,7 +26,9 @@ from accountloom.llm.piece_model import PieceModel
 _FOREIGN = 0
 """The piece that stands for a character outside the vocabulary. It merges with nothing."""
 _FOREIGN_TEXT = "\ud800"
-_REMEMBERED_PAIRS = 500_000
+_REMEMBERED_PAIRS = 1 << 18
+_SHARED_PLACES = 256
+"""Too few stretches are longer than this for array operations to pay off on the rest of them."""
 
 
 def suffix_array(symbols: np.ndarray, depth: int) -> np.ndarray:
@@ -71,7 +74,7 @@ class PieceLattice:
         self.least, self.greatest = limits.view(f"S{2 * self.depth}")[..., 0]
 
         self._histories: dict[int, list[tuple[str, str, float]]] = {}
-        self._verdicts: dict[int, bool] = {}
+        self._verdict = lru_cache(_REMEMBERED_PAIRS)(self._merge_side_by_side)
 
     def segment(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words, laid end to end, and the bounds between the words."""
@@ -119,6 +122,7 @@ class PieceLattice:
         is_cut = np.maximum.accumulate(reach) == positions
         places = ends - np.maximum.accumulate(positions * is_cut)[starts]
         order = np.argsort(places.astype(np.min_scalar_type(places.max())), kind="stable")
+        order, beyond = np.split(order, [np.count_nonzero(places <= _SHARED_PLACES)])
 
         arriving = np.full(size + 1, _FOREIGN, np.int32)
         for first, stop in pairwise([*run_starts(places[order]), len(order)]):
@@ -127,6 +131,10 @@ class PieceLattice:
             before = np.where(is_cut[origins], _FOREIGN, arriving[origins])
             taken = self._stay_apart(before, offered)
             arriving[ends[edges[taken]]] = offered[taken]
+        for edges in np.array_split(beyond, len(beyond) // _REMEMBERED_PAIRS + 1):
+            for start, end, piece in zip(*(own[edges].tolist() for own in (starts, ends, pieces))):
+                if self._verdict(arriving.item(start) * len(self.pieces) + piece):
+                    arriving[end] = piece
 
         is_on_path, at = is_cut.copy(), np.flatnonzero(is_cut)[1:]
         while len(at):
@@ -138,15 +146,12 @@ class PieceLattice:
 
     def _stay_apart(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
         pairs = pa.array(lefts.astype(np.int64) * len(self.pieces) + rights).dictionary_encode()
-        distinct, verdicts = pairs.dictionary.to_numpy().tolist(), self._verdicts
-        if len(verdicts) > _REMEMBERED_PAIRS:
-            verdicts.clear()
-        for pair in set(distinct).difference(verdicts):
-            verdicts[pair] = self._merge_side_by_side(*divmod(pair, len(self.pieces)))
-        return np.fromiter(map(verdicts.get, distinct), bool)[pairs.indices.to_numpy()]
-
-    def _merge_side_by_side(self, left: int, right: int) -> bool:
-        """Whether both pieces are built up before any merge across their border wins."""
+        verdicts = np.fromiter(map(self._verdict, pairs.dictionary.to_numpy().tolist()), bool)
+        return verdicts[pairs.indices.to_numpy()]
+
+    def _merge_side_by_side(self, pair: int) -> bool:
+        """Whether two pieces are both built up before any merge across their border wins."""
+        left, right = divmod(pair, len(self.pieces))
         lefts, rights = iter(self._history(left)), iter(self._history(right))
         (_, tail, left_score), (head, _, right_score) = next(lefts), next(rights)
         while True:
