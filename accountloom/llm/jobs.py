@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from accountloom.llm.chat import format_conversations, turns_as_events
 from accountloom.llm.decontamination import contamination_report
 from accountloom.llm.language import fit_language_model, identify_languages
 from accountloom.llm.licenses import scan_licenses
@@ -15,12 +16,7 @@ from accountloom.llm.piece_encoding import encode_documents
 from accountloom.llm.piece_model import PieceModel
 from accountloom.llm.ppm import score_documents
 from accountloom.llm.token_counts import count_tokens
-from accountloom.sources.files import PARQUET
-
-
-def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """The table ``<name>.parquet`` of the folder."""
-    return PARQUET.read(spark, f"{str(input_dir).rstrip('/')}/{name}.parquet")
+from accountloom.sources.raw import read_table
 
 
 def ppm_scores(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -45,6 +41,11 @@ def embedding_neighbours(spark: SparkSession, input_dir: str) -> DataFrame:
     return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
 
 
+def chat_pages(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Format every conversation as training text, with a loss mask over the assistant's turns."""
+    return format_conversations(turns_as_events(read_table(spark, input_dir, "conversations")))
+
+
 def language_predictions(spark: SparkSession, input_dir: str) -> DataFrame:
     """Predict every document's language by a network that is learned from three in four."""
     docs = read_table(spark, input_dir, "documents").withColumn("held_out", _held_out(folds=4))

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from accountloom.llm import jobs
 from accountloom.llm.gru import PADDING, Network, gradient, label_positions
 from accountloom.llm.language import fit_language_model, identify_languages, keep_identified
+from accountloom.sources.raw import read_table
 from tests.llm.corpus import ODD_TEXTS, awkward, by_id, documents
 from tests.support import bag, read_rows
 
 
 @pytest.fixture(scope="module")
 def model(spark, small_dir):
-    return fit_language_model(awkward(jobs.read_table(spark, small_dir, "documents")))
+    return fit_language_model(awkward(read_table(spark, small_dir, "documents")))
 
 
 @pytest.fixture(scope="module")
