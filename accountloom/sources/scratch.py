@@ -10,6 +10,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused path that every executor can reach."""
@@ -27,6 +29,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_and_free(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for a step whose shuffles are about as large as the input.
+
+    Spark lets go of them at once, instead of whenever its garbage is next collected.
+    """
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        return materialize(rows)
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, before)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[None]:
     """Compute the rows once for several actions. What a lost executor held is computed again."""

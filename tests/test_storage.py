@@ -11,7 +11,7 @@ from accountloom.sources import filesystem
 from accountloom.sources.federation import FederatedTable
 from accountloom.sources.files import CSV, JSON_ARRAY, JSON_LINES
 from accountloom.sources.raw import InputSchemaError, RawTables
-from accountloom.sources.scratch import materialize, scratch_path
+from accountloom.sources.scratch import materialize, materialize_and_free, scratch_path
 from tests.odd_tables import TEXTS
 from tests.support import bag, physical_plan
 
@@ -173,6 +173,15 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert all(file.startswith(shared) for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_large_step_leaves_no_shuffle_files(spark):
+    manager = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    folder = Path(manager.localDirsString()[0])
+    before = set(folder.rglob("shuffle_*"))
+    stored = materialize_and_free(spark.range(1000).repartition(4))
+    assert set(folder.rglob("shuffle_*")) <= before
+    assert stored.count() == 1000
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
