@@ -23,6 +23,8 @@ from accountloom.sources import filesystem
 from accountloom.sources.files import PARQUET, FileFormat
 from accountloom.sources.scratch import cached
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Version(NamedTuple):
     """A finished write. Its folder is named ``<number>.<full or changes>.<token>.<label>``."""
@@ -242,8 +244,8 @@ class Snapshot:
 class HistoryTable:
     """An append-only Parquet table, partitioned by a date, that holds each record once.
 
-    Copies of a record must agree in their ``ids`` and their date, which may not be null. They are
-    recognised among the stored ids of that date, so no record or copy is ever too late.
+    Copies of a record must agree in their ``ids`` and their date. They are recognised among the
+    stored ids of that date, so there is no limit on how late a record or its copy may come.
     """
 
     spark: SparkSession
@@ -261,9 +263,8 @@ class HistoryTable:
         load = rows.dropDuplicates(ids).withColumn("load_id", F.lit(load_id))
         _store_schema(load, self.path)
         with cached(load):
-            dates, low, high = load.agg(
-                F.collect_set(self.date_column), F.min(ids[0]), F.max(ids[0])
-            ).first()
+            folder = F.coalesce(F.col(self.date_column).cast("string"), F.lit(_NULL_PARTITION))
+            dates, low, high = load.agg(F.collect_set(folder), F.min(ids[0]), F.max(ids[0])).first()
             is_in_range = F.col(ids[0]).between(F.lit(low), F.lit(high))
             # Looking the load's ids up first lets Spark scan the history instead of shuffling it.
             known = self.read(dates).where(is_in_range).join(load, ids, "left_semi")
@@ -274,7 +275,7 @@ class HistoryTable:
         added = self.read(dates).where(is_in_range & (F.col("load_id") == load_id))
         return added.select(*rows.columns)
 
-    def read(self, dates: Collection[date] | None = None) -> DataFrame:
+    def read(self, dates: Collection[date | str] | None = None) -> DataFrame:
         """The records of the given dates, or all, each with the ``load_id`` that brought it.
 
         The folders of other dates are not even listed.

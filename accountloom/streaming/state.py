@@ -81,6 +81,11 @@ class StateTable(VersionedFolder):
             parts = keys.agg(F.collect_set(self.part)).first()[0]
         return self._winners(self._parts(filesystem.any_of(parts), before), keys)
 
+    def superseded(self) -> list[str]:
+        """Folders that new readers no longer use, for a retention process to clear."""
+        in_use = {folder.rsplit("/", 1)[0] for part in self._parts() for folder in part}
+        return [version.path for version in self._versions()[:-1] if version.path not in in_use]
+
     def _parts(self, pattern: str = "*", before: str | None = None) -> list[list[str]]:
         """For each part, its folders from the last whole one on."""
         versions = {version.path: version for version in self._versions()}

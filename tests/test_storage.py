@@ -133,7 +133,9 @@ def test_history_holds_each_record_once(spark, store):
     table.append(load((3, APRIL)), "resumed")
     added = table.append(load((1, MARCH), (3, APRIL), (4, MARCH)), "resumed")
     assert bag(added) == bag([(3, APRIL), (4, MARCH)])
-    assert bag(table.read().select("id")) == bag([[1], [2], [3], [4]])
+    for _ in range(2):
+        table.append(load((5, None)))
+    assert bag(table.read().select("id")) == bag([[1], [2], [3], [4], [5]])
 
 
 def test_history_ignores_the_leftovers_of_a_killed_write(spark, store):

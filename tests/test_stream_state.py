@@ -113,3 +113,5 @@ def test_a_busy_bucket_is_folded_alone_and_a_replay_writes_nothing(spark, store,
     assert_rows(table.look_up(key, before="batch-3"), (7, 2))
     assert_rows(table.read(), *((number, 3 * (number == 7)) for number in range(50)))
     assert len({folder.name for folder in Path(table.path).glob("*.full.*/part=*")}) == 1
+    labels = [path.rsplit(".", 1)[1] for path in table.superseded()]
+    assert labels == ["batch-1", "write", "batch-2"]
