@@ -20,7 +20,7 @@ from accountloom.llm.batches import bounds_of
 from accountloom.llm.words import mix
 from accountloom.operators.groups import first_per_key, with_group_totals
 from accountloom.operators.joins import skew_join
-from accountloom.sources.scratch import materialize
+from accountloom.sources.scratch import materialize_and_free
 
 ROOT_DEPTH = 6
 PATH_DEPTH = 4
@@ -77,7 +77,7 @@ class Forest:
             "doc_id", "n_shingles", "inline(arrays_zip(roots, paths)) AS (root, path)"
         )
         sizes = entries.groupBy("root").agg(F.count("*").alias("size")).where("size > 1")
-        shared = materialize(skew_join(entries, sizes, "root"))
+        shared = materialize_and_free(skew_join(entries, sizes, "root"))
 
         is_crowded = F.col("size") > self.region_size
         extra = self.max_depth - ROOT_DEPTH
@@ -129,7 +129,7 @@ class Forest:
         )
         members = skew_join(regions, mixed, "region")
         members = members.select("area", "doc_id", "label", "n_shingles")
-        members = materialize(members.distinct())
+        members = materialize_and_free(members.distinct())
         load = F.sum(F.col("n_shingles") + _DOCUMENT_WEIGHT) / self.block_weight
         layout = (
             members.groupBy("area", "label")

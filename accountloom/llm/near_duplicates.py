@@ -32,7 +32,7 @@ from accountloom.llm.words import shingle_hashes, split_words
 from accountloom.operators.components import connected_components
 from accountloom.operators.groups import first_per_key, with_group_totals
 from accountloom.operators.joins import skew_join
-from accountloom.sources.scratch import materialize
+from accountloom.sources.scratch import materialize, materialize_and_free
 
 _COLUMNS_AT_ONCE = 4096
 
@@ -84,8 +84,9 @@ def near_duplicate_groups(
     texts = id_and_text(docs).where("doc_id IS NOT NULL")
     sketches = materialize(_sketches(texts, resemblance, forest.trees))
     originals = first_per_key(sketches.where("digest IS NOT NULL"), "digest", ["doc_id"])
-    regions = materialize(forest.regions(originals))
-    suspects = materialize(texts.join(regions.select("doc_id").distinct(), "doc_id", "left_semi"))
+    regions = materialize_and_free(forest.regions(originals))
+    suspect_ids = regions.select("doc_id").distinct()
+    suspects = materialize_and_free(texts.join(suspect_ids, "doc_id", "left_semi"))
 
     def merges(cells: DataFrame) -> DataFrame:
         links = _confirmed_links(cells.join(suspects, "doc_id"), resemblance)

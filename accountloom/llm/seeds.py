@@ -26,7 +26,7 @@ from accountloom.llm.batches import as_bytes, map_chunks, run_starts, unroll
 from accountloom.llm.words import SpanHasher, shingle_hashes, split_words
 from accountloom.operators.groups import first_per_key
 from accountloom.operators.joins import skew_join, stack
-from accountloom.sources.scratch import materialize
+from accountloom.sources.scratch import materialize_and_free
 
 # Where a seed lies, in words, and the excerpt around it that an alignment may need.
 _OCCURRENCE = ("doc_id", "position", "first_word", "first_byte", "n_bytes")
@@ -77,16 +77,16 @@ def seed_matches(texts: DataFrame, seeding: Seeding) -> DataFrame:
     """Each match: a ``doc_id`` and ``position``, and the same words in an earlier ``source_id``."""
     seeds = _seeds(texts.where("doc_id IS NOT NULL"), seeding)
     # Stored, the repeated seeds get a shuffle of their own, which lets Spark split a hot one.
-    repeated = materialize(seeds.groupBy("seed").count().where("count > 1").select("seed"))
-    shared = materialize(seeds.join(repeated, "seed", "left_semi"))
+    repeated = materialize_and_free(seeds.groupBy("seed").count().where("count > 1").select("seed"))
+    shared = materialize_and_free(seeds.join(repeated, "seed", "left_semi"))
     shared = shared.selectExpr("*", f"greatest(position - {seeding.min_words}, 0) AS first_word")
 
-    by_context = materialize(_with_first_holder(shared, "seed", "context"))
+    by_context = materialize_and_free(_with_first_holder(shared, "seed", "context"))
     originals = by_context.where("source_id = doc_id").drop(*_SOURCE)
     cores = originals.withColumn("core", F.xxhash64("seed", F.shiftright("context", _CONTEXT_BITS)))
     varying = cores.groupBy("core").agg(F.expr("min(doc_id) < max(doc_id) AS varies"))
     unsettled = skew_join(cores, varying.where("varies"), "core", "left_semi").select(*_OCCURRENCE)
-    runs = _runs(with_excerpts(materialize(unsettled), "doc_id", texts), seeding)
+    runs = _runs(with_excerpts(materialize_and_free(unsettled), "doc_id", texts), seeding)
     # Of the matched runs that start close together, the first and the last cover all the others.
     outermost = (
         _earlier(_with_first_holder(runs, "seed"))
@@ -94,7 +94,7 @@ def seed_matches(texts: DataFrame, seeding: Seeding) -> DataFrame:
         .agg(F.array(F.min(F.struct(*_MATCH)), F.max(F.struct(*_MATCH))).alias("ends"))
         .select(F.inline("ends"))
     )
-    by_seed = materialize(_earlier(_with_first_holder(originals, "seed")))
+    by_seed = materialize_and_free(_earlier(_with_first_holder(originals, "seed")))
     return stack([by_seed, _earlier(by_context), outermost])
 
 
