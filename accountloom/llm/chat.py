@@ -7,7 +7,7 @@ first three name a message, and ``seq`` orders its events:
 - ``delta`` appends a streamed piece of text;
 - ``delete`` removes it, unless a later event starts it anew.
 
-Conversations are handled in pages of a bounded number of turns, so that even a huge one is spread
+Conversations are handled in pages of consecutive turn numbers, so that even a huge one is spread
 over many tasks. The formatted conversation is its pages, in order, laid end to end.
 """
 

@@ -60,8 +60,9 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn ``lang`` from ``text``, on a repeatable sample of the rows that have both.
 
-    The sample takes up to ``per_language`` documents of every language and ``sample_size`` in all.
-    Texts without a letter are left out. With no rows to learn from, the model knows no language.
+    The sample is drawn by ``doc_id``. It takes up to ``per_language`` documents of every language
+    and ``sample_size`` in all, without those that have no letter. With no rows to learn from, the
+    model knows no language.
     """
     sample = _sample(docs, per_language, sample_size)
     if not sample.num_rows:

@@ -10,7 +10,7 @@ from accountloom.llm.piece_encoding import decode_documents, encode_documents
 from accountloom.llm.piece_lattice import PieceLattice, suffix_array
 from accountloom.llm.piece_model import PieceModel
 from accountloom.llm.token_counts import count_tokens
-from tests.llm.corpus import ODD_TEXTS, awkward, by_id, documents, made_up_words
+from tests.llm.corpus import ODD_TEXTS, awkward, documents, made_up_words
 from tests.support import bag, read_rows
 
 TEXTS = [*ODD_TEXTS, " ".join(made_up_words(5000, 1)), "".join(made_up_words(2000, 2))]
