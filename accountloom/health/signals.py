@@ -6,7 +6,7 @@ deals and contacts never multiply each other. Spark drops the signals that a job
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -90,12 +90,15 @@ class AccountBook:
         return cls(*map(with_standard_names, tables, stored))
 
 
-def known_on(rows: DataFrame, day: Column | date | None) -> DataFrame:
+def known_on(
+    rows: DataFrame, day: Column | date | None, name_of: Callable[[str], str] = str
+) -> DataFrame:
     """A table without the snapshots, cases or deals of later days; whole if there is no day.
 
     Accounts, contacts, stages and statuses have no history, so they are always the present ones.
+    ``name_of`` gives the table's own name for a standard column.
     """
-    for known_from in ("snapshot_date", "created_at"):
+    for known_from in map(name_of, ("snapshot_date", "created_at")):
         if day is not None and known_from in rows.columns:
             return rows.where(day_of(known_from) <= day)
     return rows

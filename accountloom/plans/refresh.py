@@ -145,7 +145,8 @@ class Refresh:
             if mapping.source_object == _CONTACTS:
                 rows = _contact_mapping(MAPPINGS).apply(self.tables["contact_profiles"])
             else:
-                rows = mapping.apply(known_on(self.sources[mapping.source_object], self.as_of))
+                source = self.sources[mapping.source_object]
+                rows = mapping.apply(known_on(source, self.as_of, mapping.source_of))
             self._publish(f"model/{mapping.spec.name}", rows)
 
         side_by_side(self.store.spark, publish, self.mappings)

@@ -14,6 +14,7 @@ from accountloom.model.mapping import remapped
 from accountloom.plans.jobs import full_refresh, mapped_scores_publish
 from accountloom.sources.raw import InputSchemaError
 from accountloom.streaming.jobs import stream_score_refresh
+from tests.rows import EARLIER, account, contact, visits
 from tests.support import assert_agrees_with_sql, read_tables, reports, write_tables
 
 RENAMED = {
@@ -67,6 +68,19 @@ def test_a_refused_delivery_is_reported_and_changes_no_table(spark, empty_dir, c
     ]
 
 
+def test_a_date_cuts_a_feed_whose_snapshot_column_was_renamed(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        crm_accounts=[account("a")],
+        crm_contacts=[contact("c", "a", "c@a.example")],
+        web_analytics=[visits("c@a.example", 250, **EARLIER), visits("c@a.example", 500)],
+    )
+    rewrite(folder, "web_analytics", lambda table: table.rename_columns(RENAMED["web_analytics"]))
+    mappings = remapped({"web_analytics": RENAMED["web_analytics"]})
+    refreshed = full_refresh(spark, folder, as_of=EARLIER["snapshot_date"], mappings=mappings)
+    assert refreshed.first().health_score == 25
+
+
 def test_a_value_of_another_type_is_counted_as_a_failed_cast(spark, tmp_path):
     folder = write_tables(tmp_path, crm_accounts=[{}] * 3)
     as_text = "annual_revenue", pa.array(["12", "twelve", None])
