@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accountloom.llm.batches import bounds_of
@@ -50,6 +50,16 @@ def signatures(sets: Sequence[np.ndarray], trees: int) -> tuple[np.ndarray, np.n
     return roots.T.astype(np.int64), paths.T.astype(np.int32)
 
 
+def mixed_regions(regions: DataFrame) -> DataFrame:
+    """The rows of the regions that hold several labels, with their first document as ``area``."""
+    mixed = (
+        regions.groupBy("region")
+        .agg(F.min("doc_id").alias("area"), (F.min("label") < F.max("label")).alias("is_mixed"))
+        .where("is_mixed")
+    )
+    return skew_join(regions, mixed.drop("is_mixed"), "region")
+
+
 @dataclass(frozen=True)
 class Forest:
     """The shape of the forest.
@@ -115,6 +125,20 @@ class Forest:
         )
         return members.distinct().selectExpr("cell", "member AS doc_id", "member AS label")
 
+    def pivot_cells(self, regions: DataFrame) -> DataFrame:
+        """``(cell, doc_id)``: each document beside the ``pivot`` of its few largest regions.
+
+        This connects the documents that resemble one of a crowd, such as the original of many
+        edited copies, but not each other.
+        """
+        offers = regions.groupBy("doc_id", "n_shingles", "pivot").agg(F.max("size").alias("size"))
+        chosen = first_per_key(offers, "doc_id", [F.desc("size"), "pivot"], self.neighbours)
+        members = with_group_totals(chosen, "pivot", self._load()).selectExpr(
+            "xxhash64(pivot, pmod(xxhash64(doc_id), ceil(load))) AS cell",
+            "explode(array(doc_id, pivot)) AS member",
+        )
+        return members.distinct().toDF("cell", "doc_id")
+
     def remaining_cells(self, regions: DataFrame) -> DataFrame:
         """``(cell, doc_id, label)``, such that any two of a region meet if their ``label`` differs.
 
@@ -122,18 +146,11 @@ class Forest:
         the documents of the heaviest label need not meet each other, and they form blocks of their
         own. A cell is a block of the others together with any second block.
         """
-        mixed = (
-            regions.groupBy("region")
-            .agg(F.min("doc_id").alias("area"), (F.min("label") < F.max("label")).alias("is_mixed"))
-            .where("is_mixed")
-        )
-        members = skew_join(regions, mixed, "region")
-        members = members.select("area", "doc_id", "label", "n_shingles")
+        members = mixed_regions(regions).select("area", "doc_id", "label", "n_shingles")
         members = materialize_and_free(members.distinct())
-        load = F.sum(F.col("n_shingles") + _DOCUMENT_WEIGHT) / self.block_weight
         layout = (
             members.groupBy("area", "label")
-            .agg(load.alias("load"))
+            .agg(self._load())
             .groupBy("area")
             .agg(
                 F.expr("max((load, label)).label AS heaviest"),
@@ -152,3 +169,7 @@ class Forest:
                 "xxhash64(area, least(block, met), greatest(block, met)) AS cell", "doc_id", "label"
             )
         )
+
+    def _load(self) -> Column:
+        """How many blocks a group of documents fills."""
+        return (F.sum(F.col("n_shingles") + _DOCUMENT_WEIGHT) / self.block_weight).alias("load")

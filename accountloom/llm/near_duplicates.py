@@ -1,14 +1,16 @@
 """Grouping documents whose sets of word shingles are nearly the same.
 
-Documents with equal sets are collapsed first. An LSH forest then proposes candidates in two
-steps: neighbours by longest common prefix, and after that everything else that shares a region and
-is not connected yet. Every link is confirmed on the two full sets.
+Documents with equal sets are collapsed first. An LSH forest then proposes candidates: neighbours by
+longest common prefix, and after that everything else that shares a region and is not connected yet.
+In between, regions that are crowded at every depth are divided; see ``crowds``. Every link is
+confirmed on the two full sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from hashlib import blake2b
 from itertools import pairwise
 
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 
 from accountloom.llm.batches import (
     as_bytes,
+    bounds_of,
     chunks,
     id_and_text,
     list_array,
@@ -27,11 +30,12 @@ from accountloom.llm.batches import (
     run_starts,
     whole_groups,
 )
-from accountloom.llm.lsh_forest import Forest, signatures
+from accountloom.llm.crowds import divide_crowd
+from accountloom.llm.lsh_forest import Forest, mixed_regions, signatures
 from accountloom.llm.words import shingle_hashes, split_words
 from accountloom.operators.components import connected_components
 from accountloom.operators.groups import first_per_key, with_group_totals
-from accountloom.operators.joins import skew_join
+from accountloom.operators.joins import skew_join, stack
 from accountloom.sources.scratch import materialize, materialize_and_free
 
 _COLUMNS_AT_ONCE = 4096
@@ -93,13 +97,21 @@ def near_duplicate_groups(
         return materialize(connected_components(links))
 
     nearest = merges(forest.neighbour_cells(regions))
-    labelled = _relabelled(regions.withColumn("label", F.col("doc_id")), nearest)
-    remaining = merges(forest.remaining_cells(labelled))
+    undecided = materialize_and_free(mixed_regions(_labelled(regions, nearest)))
+
+    is_crowded = F.col("size") > forest.region_size
+    crowd_ids = undecided.where(is_crowded).select("doc_id").distinct()
+    crowd = materialize_and_free(suspects.join(crowd_ids, "doc_id", "left_semi").distinct())
+    divided = divide_crowd(_shingles(crowd, resemblance), resemblance.min_percent)
+    central = merges(_labelled(forest.pivot_cells(divided.where(is_crowded)), nearest))
+
+    rest = stack([undecided.where(~is_crowded), divided]).select("doc_id", "n_shingles", "region")
+    remaining = merges(forest.remaining_cells(_labelled(rest, nearest, central)))
 
     members = sketches.select("doc_id", "n_shingles", "digest").distinct()
     members = with_group_totals(members, "digest", F.min("doc_id").alias("original"))
     members = members.withColumn("label", F.coalesce("original", "doc_id"))
-    return _relabelled(_relabelled(members, nearest), remaining).selectExpr(
+    return reduce(_relabelled, (nearest, central, remaining), members).selectExpr(
         "doc_id", "n_shingles", "label AS component_id", "doc_id = label AS kept"
     )
 
@@ -130,6 +142,18 @@ def _sketches(texts: DataFrame, resemblance: Resemblance, trees: int) -> DataFra
     return map_chunks(texts, sketch, schema, size=1 << 19)
 
 
+def _shingles(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
+    def listed(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        sets = resemblance.sets(as_bytes(chunk["text"]))
+        bounds = bounds_of([len(held) for held in sets])
+        shingles = list_array(np.concatenate(sets).view(np.int64), bounds)
+        return pa.record_batch({"doc_id": chunk["doc_id"], "shingles": shingles})
+
+    return map_chunks(texts, listed, "doc_id long, shingles array<long>").selectExpr(
+        "doc_id", "bigint(size(shingles)) AS n_shingles", "explode(shingles) AS shingle"
+    )
+
+
 def _confirmed_links(members: DataFrame, resemblance: Resemblance) -> DataFrame:
     """Edges ``(a, b)`` from each label in a cell to the smallest that it is connected to there."""
 
@@ -153,6 +177,11 @@ def _smallest_reached(links: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return labels
 
 
+def _labelled(rows: DataFrame, *merges: DataFrame) -> DataFrame:
+    """Add the ``label`` that each ``doc_id`` has after these successive merges."""
+    return reduce(_relabelled, merges, rows.withColumn("label", F.col("doc_id")))
+
+
 def _relabelled(rows: DataFrame, components: DataFrame) -> DataFrame:
     merged = skew_join(rows, components.toDF("label", "merged"), "label", "left")
     return merged.withColumn("label", F.coalesce("merged", "label")).drop("merged")

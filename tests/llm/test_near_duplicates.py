@@ -5,8 +5,10 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from accountloom.llm import jobs
+from accountloom.llm.crowds import divide_crowd
 from accountloom.llm.lsh_forest import ROOT_DEPTH, Forest, signatures
 from accountloom.llm.near_duplicates import Resemblance, drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpus import ODD_TEXTS, awkward, documents, made_up_words, with_changes
@@ -62,6 +64,53 @@ def test_a_crowd_around_the_threshold_loses_no_link(spark):
     assert bag(found) == bag(all_pairs_groups(dict(enumerate(texts)), 5))
 
 
+@pytest.mark.parametrize("size", [2, 5])
+def test_pages_of_one_template_lose_no_link(spark, size):
+    random, template = Random(7), made_up_words(200, 7)
+    texts = [template + made_up_words(random.randint(15, 60), ("own", n)) for n in range(300)]
+    texts += [with_changes(words, [100, 205]) for words in texts[:20]]
+    forest = Forest(region_size=8, neighbours=1, block_weight=40_000)
+    found = near_duplicate_groups(awkward(documents(spark, texts)), Resemblance(size), forest)
+    assert bag(found) == bag(all_pairs_groups(dict(enumerate(texts)), size))
+
+
+def regions_of(spark, sets: list[set[int]]) -> list[set[int]]:
+    rows = [(number, len(held), shingle) for number, held in enumerate(sets) for shingle in held]
+    shingles = spark.createDataFrame(rows, "doc_id long, n_shingles long, shingle long")
+    regions = [set() for _ in sets]
+    for row in divide_crowd(shingles, 80).collect():
+        regions[row.doc_id].add(row.region)
+    return regions
+
+
+def test_every_linked_pair_of_a_divided_crowd_shares_a_region(spark):
+    random = Random(8)
+    sets = [set(random.sample(range(14), random.randint(1, 12))) for _ in range(400)]
+    linked = [
+        (a, b)
+        for a, b in combinations(range(len(sets)), 2)
+        if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])
+    ]
+    regions = regions_of(spark, sets)
+    assert len(linked) > 100 and all(regions[a] & regions[b] for a, b in linked)
+
+
+def test_pages_that_share_only_their_template_are_not_compared(spark):
+    sets = [{*range(100), *range(1000 * page, 1000 * page + 13)} for page in range(1, 300)]
+    sets.append(sets[0] - {5})
+    regions = regions_of(spark, sets)
+    assert [page for page, own in enumerate(regions) if own] == [0, len(sets) - 1]
+
+
+def test_a_crowd_meets_its_pivot_in_small_cells(spark):
+    regions = spark.range(20_000).selectExpr(
+        "id AS doc_id", "200L AS n_shingles", "20000L AS size", "7L AS pivot"
+    )
+    cells = Forest().pivot_cells(regions).groupBy("cell").agg(F.collect_set("doc_id")).collect()
+    assert all(7 in members and len(members) < 300 for _, members in cells)
+    assert sum(len(members) - 1 for _, members in cells) == 19_999
+
+
 def test_a_huge_region_is_compared_in_small_cells_and_linear_work(spark):
     regions = spark.range(20_000).selectExpr(
         "id AS doc_id", "200L AS n_shingles", "1L AS region", "if(id < 3, id, 3) AS label"
