@@ -85,11 +85,19 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
 def cut_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
     """The rows with their :func:`repeated_passages` cut from ``text`` and all other columns kept.
 
-    A document of which the cuts leave no word is dropped. Rows with one id get the same text.
+    A document of which the cuts leave no word is dropped. Different texts under one id are not
+    compared with each other, and each loses only its own passages.
     """
     others = F.struct(*(docs[f"`{name}`"] for name in docs.columns if name != "text"))
-    originals = with_join_key(id_and_text(docs, others.alias("rest"))).select("key", "rest")
-    chained = _with_chains(id_and_text(docs), rules).dropDuplicates(["key"]).join(originals, "key")
+    originals = with_join_key(id_and_text(docs, others.alias("rest")))
+    # Written as an equality, the match of the texts would become a join key and shuffle them anew.
+    chained = (
+        _with_chains(id_and_text(docs), rules)
+        .withColumn("text_hash", F.xxhash64("text"))
+        .dropDuplicates(["key", "text_hash"])
+        .join(originals.selectExpr("key", "rest", "xxhash64(text) AS own_hash"), "key")
+        .where("text_hash ^ own_hash = 0")
+    )
     left = _with_cuts(chained, rules).where("cut.text IS DISTINCT FROM ''")
     return left.selectExpr("rest.*", "coalesce(cut.text, text) AS text").to(docs.schema)
 
@@ -149,7 +157,7 @@ def _cut_text(text: bytes, chains: Sequence[dict], rules: PassageRules) -> tuple
         reach = rules.min_words + rules.seed_words
         if 0 not in is_removed[max(matches[0][0] - reach, 0) : matches[-1][0] + reach]:
             continue
-        source = chain["excerpt"].encode().lower().split()
+        source = chain["excerpt"].lower().split()
         exact = extended_matches(words, source, matches)
         similar = similar_stretches(aligned_runs(words, source, exact), rules.min_identity_percent)
         for found in similar + exact:

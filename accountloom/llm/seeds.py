@@ -66,10 +66,10 @@ def with_join_key(texts: DataFrame) -> DataFrame:
 
 
 def with_excerpts(rows: DataFrame, id_column: str, texts: DataFrame) -> DataFrame:
-    """Add the ``excerpt`` of ``n_bytes`` from ``first_byte`` of the text with that id."""
-    whole = f"binary(if(holder_id = {id_column}, text, ''))"
+    """Add the ``excerpt`` of ``n_bytes`` from ``first_byte`` of the text with that id, as bytes."""
+    whole = f"binary(if(holder_id = {id_column}, nvl(text, ''), ''))"
     return rows.join(with_join_key(texts), F.col(id_column) == F.col("key")).selectExpr(
-        *rows.columns, f"string(substring({whole}, first_byte + 1, n_bytes)) AS excerpt"
+        *rows.columns, f"substring({whole}, first_byte + 1, n_bytes) AS excerpt"
     )
 
 

@@ -96,6 +96,18 @@ def test_odd_and_repeated_rows_keep_their_columns_and_copies_go(spark):
     assert bag(cut_repeated_passages(docs)) == bag(docs.where(f"doc_id <= {len(ODD_TEXTS)}"))
 
 
+def test_different_texts_under_one_id_or_none_each_stay_their_own(spark):
+    first, second = (" ".join(around(PASSAGE, seed)) for seed in range(2))
+    untouched = [
+        (doc_id, text)
+        for doc_id in (0, 1, None)
+        for text in (f"日本語😀{doc_id} " * 400, "x" + "é" * 3000, None)
+    ]
+    rows = [(*row, note) for note, row in enumerate([(1, second), (0, first), *untouched])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, note int")
+    assert bag(cut_repeated_passages(docs)) == bag([(1, " ".join(around([], 1)), 0), *rows[1:]])
+
+
 @pytest.mark.parametrize("operator", [repeated_passages, cut_repeated_passages])
 def test_an_empty_table(spark, operator):
     assert operator(documents(spark, [])).isEmpty()
