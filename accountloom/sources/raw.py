@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from accountloom.session import side_by_side
 from accountloom.sources.files import PARQUET, FileFormat
+from accountloom.sources.filesystem import is_folder
 from accountloom.sources.schemas import RAW_TABLES
 
 # Types that may stand in for a declared one, because all their values fit.
 _NARROWER = {"bigint": "int", "double": "float"}
 
+_ALL_FILES = FileFormat("binaryFile", {"recursiveFileLookup": "true"})
+
 
 class InputSchemaError(ValueError):
     """An input table lacks a column that is needed or holds it with another type."""
@@ -35,8 +38,19 @@ class RawTables:
         return f"{str(self.location).rstrip('/')}/{name}.parquet"
 
     def stored(self, name: str) -> DataFrame:
-        """The table with the columns and types that it was delivered with."""
-        return PARQUET.read(self.spark, self.path(name))
+        """The table with the columns and types that it was delivered with.
+
+        A folder has only the columns that both its oldest and its newest file hold. One that a
+        source has renamed or dropped in between counts as missing, instead of being partly null.
+        """
+        path = self.path(name)
+        rows = PARQUET.read(self.spark, path)
+        if is_folder(self.spark, path):
+            for file in _oldest_and_newest(self.spark, path):
+                part = FileFormat("parquet", {"basePath": path}).read(self.spark, file)
+                held = {column.lower() for column in part.columns}
+                rows = rows.drop(*(column for column in rows.columns if column.lower() not in held))
+        return rows
 
     def __getitem__(self, name: str) -> DataFrame:
         """The table's declared columns. Raises :class:`InputSchemaError` unless it has them."""
@@ -49,7 +63,7 @@ class RawTables:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Any table ``<name>.parquet`` of a folder, as it is stored."""
-    return RawTables(spark, folder).stored(name)
+    return PARQUET.read(spark, RawTables(spark, folder).path(name))
 
 
 def with_declared_columns(rows: DataFrame, name: str) -> DataFrame:
@@ -75,11 +89,17 @@ def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     A file's id is derived from its path, and its upload time is when it was last modified.
     """
-    files = FileFormat("binaryFile", {"recursiveFileLookup": "true"}).read(spark, folder)
-    return files.selectExpr(
+    return _ALL_FILES.read(spark, folder).selectExpr(
         "xxhash64(path) AS file_id",
         "substring_index(path, '/', -1) AS file_name",
         "TIMESTAMP_NTZ '1970-01-01' + unix_micros(modificationTime) * INTERVAL 1 MICROSECOND"
         " AS uploaded_at",
         "string(content) AS file_text",
     )
+
+
+def _oldest_and_newest(spark: SparkSession, folder: str) -> set[str]:
+    """The first and the last file that were written to a folder; no content is read."""
+    files = _ALL_FILES.read(spark, folder).coalesce(spark.sparkContext.defaultParallelism)
+    ends = (f"{end}((modificationTime, path)).path" for end in ("min", "max"))
+    return set(files.selectExpr(*ends).first())

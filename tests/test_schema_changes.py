@@ -1,5 +1,6 @@
 """Deliveries whose Parquet files have another schema than the declared one."""
 
+import shutil
 from pathlib import Path
 
 import pyarrow as pa
@@ -12,7 +13,7 @@ from accountloom.identity.jobs import contact_points
 from accountloom.model.jobs import model_row_checks, raw_to_model_mapping
 from accountloom.model.mapping import remapped
 from accountloom.plans.jobs import full_refresh, mapped_scores_publish
-from accountloom.sources.raw import InputSchemaError
+from accountloom.sources.raw import InputSchemaError, RawTables
 from accountloom.streaming.jobs import stream_score_refresh
 from tests.rows import EARLIER, account, contact, visits
 from tests.support import assert_agrees_with_sql, read_tables, reports, write_tables
@@ -57,6 +58,35 @@ def test_a_missing_column_is_an_error_and_never_null(spark, changed_dir, job):
         job(spark, changed_dir)
 
 
+def contacts_delivered_twice(odd_dir: str, folder: Path, change) -> str:
+    """The tables, with the contacts in two files of which the later one is changed."""
+    for file in Path(odd_dir).glob("*.parquet"):
+        if file.stem != "crm_contacts":
+            shutil.copy(file, folder)
+    contacts = pq.read_table(Path(odd_dir, "crm_contacts.parquet"))
+    for day, part in enumerate([contacts[:5], change(contacts[5:])], start=1):
+        file = folder / "crm_contacts.parquet" / f"day={day}" / "part.parquet"
+        file.parent.mkdir(parents=True)
+        pq.write_table(part, file)
+    return str(folder)
+
+
+@pytest.mark.parametrize("job", [account_health_score, raw_to_model_mapping])
+def test_a_column_that_only_later_files_lack_is_an_error(spark, odd_dir, tmp_path, job):
+    names = RENAMED["crm_contacts"]
+    folder = contacts_delivered_twice(odd_dir, tmp_path, lambda part: part.rename_columns(names))
+    with pytest.raises(InputSchemaError, match="crm_contacts.email"):
+        job(spark, folder)
+
+
+def test_a_column_that_only_later_files_add_does_no_harm(spark, odd_dir, tmp_path):
+    folder = contacts_delivered_twice(
+        odd_dir, tmp_path, lambda part: part.append_column("nickname", part["first_name"])
+    )
+    assert_agrees_with_sql(contact_points(spark, folder), odd_dir, "contact_points")
+    assert "day" in RawTables(spark, folder).stored("crm_contacts").columns
+
+
 def test_a_refused_delivery_is_reported_and_changes_no_table(spark, empty_dir, changed_dir, store):
     mapped_scores_publish(spark, empty_dir, store.location)
     published = set(Path(store.location).rglob("_SUCCESS"))
