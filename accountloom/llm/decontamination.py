@@ -76,16 +76,17 @@ def contamination_report(
 ) -> DataFrame:
     """Per ``doc_id``: whether it is ``contaminated``, by ``n_items``, and the closest of them.
 
-    ``item_id`` is null and ``similarity`` is 0 for a clean document. See :func:`find_leaks`.
+    ``item_id`` is null and ``similarity`` is 0 for a clean document. Rows without an id are
+    reported together, under a null id. See :func:`find_leaks`.
     """
     closest = F.min(F.struct(-F.col("similarity"), "item_id"))["item_id"]
     leaks = find_leaks(docs, benchmark, rules).groupBy("doc_id")
     summary = leaks.agg(
         F.count("*").alias("n_items"), closest.alias("item_id"), F.max("similarity").alias("best")
     )
-    ids = id_and_text(docs).select("doc_id").distinct()
-    return ids.join(summary, "doc_id", "left").selectExpr(
-        "doc_id",
+    ids = id_and_text(docs).selectExpr("doc_id AS id").distinct()
+    return ids.join(summary, F.expr("id <=> doc_id"), "left").selectExpr(
+        "id AS doc_id",
         "n_items IS NOT NULL AS contaminated",
         "nvl(n_items, 0) AS n_items",
         "item_id",
@@ -96,9 +97,14 @@ def contamination_report(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()
 ) -> DataFrame:
-    """The rows, with all their columns, in which :func:`find_leaks` finds nothing."""
-    leaked = find_leaks(docs, benchmark, rules).select("doc_id").distinct()
-    return docs.join(materialize(leaked), "doc_id", "left_anti").to(docs.schema)
+    """The rows, with all their columns, in which :func:`find_leaks` finds nothing.
+
+    Rows with one id stay or go together. A row without an id is judged by its own text.
+    """
+    key = F.coalesce(docs["doc_id"].cast("long"), F.xxhash64(docs["text"]))
+    leaks = find_leaks(docs.select(key.alias("doc_id"), "text"), benchmark, rules)
+    leaked = materialize(leaks.select("doc_id").distinct())
+    return docs.join(leaked, key == leaked["doc_id"], "left_anti")
 
 
 class _ItemIndex:

@@ -61,6 +61,15 @@ def test_odd_and_repeated_rows(spark):
     assert bag(drop_contaminated(docs, benchmark)) == bag(docs.where("doc_id >= 2"))
 
 
+def test_a_leak_without_an_id_is_not_overlooked(spark):
+    item = " ".join(made_up_words(20, "item"))
+    clean = [(None, "nothing to see"), (None, None), (1, "nor here")]
+    docs = spark.createDataFrame([(None, f"it says {item}"), *clean], "doc_id long, text string")
+    assert bag(drop_contaminated(docs, items(spark, [item]))) == bag(clean)
+    report = contamination_report(docs, items(spark, [item]))
+    assert bag(report.select("doc_id", "contaminated")) == bag([(None, True), (1, False)])
+
+
 def test_empty_tables(spark):
     assert contamination_report(documents(spark, []), items(spark, ["a b c"])).isEmpty()
     assert drop_contaminated(documents(spark, ["a b c"]), items(spark, [])).count() == 1
