@@ -26,6 +26,8 @@ ROOT_DEPTH = 6
 PATH_DEPTH = 4
 
 _SORTED_RUN = 4096
+_SALT_ROWS = 128
+_MOST_SALTS = 1 << 20
 _DOCUMENT_WEIGHT = 800
 
 
@@ -51,13 +53,23 @@ def signatures(sets: Sequence[np.ndarray], trees: int) -> tuple[np.ndarray, np.n
 
 
 def mixed_regions(regions: DataFrame) -> DataFrame:
-    """The rows of the regions that hold several labels, with their first document as ``area``."""
+    """The rows of the regions that hold several labels, with their first document as ``area``.
+
+    A region is salted according to its ``size``, so a huge one is spread over many tasks.
+    """
+    salts = f"least(size div {_SALT_ROWS} + 1, {_MOST_SALTS})"
+    salted = regions.selectExpr("*", f"pmod(xxhash64(doc_id), {salts}) AS salt")
     mixed = (
-        regions.groupBy("region")
-        .agg(F.min("doc_id").alias("area"), (F.min("label") < F.max("label")).alias("is_mixed"))
+        salted.groupBy("region")
+        .agg(
+            F.min("doc_id").alias("area"),
+            F.max("salt").alias("last_salt"),
+            (F.min("label") < F.max("label")).alias("is_mixed"),
+        )
         .where("is_mixed")
+        .selectExpr("region", "area", "explode(sequence(0, last_salt)) AS salt")
     )
-    return skew_join(regions, mixed.drop("is_mixed"), "region")
+    return salted.join(mixed, ["region", "salt"]).drop("salt")
 
 
 @dataclass(frozen=True)

@@ -34,7 +34,7 @@ from accountloom.llm.crowds import divide_crowd
 from accountloom.llm.lsh_forest import Forest, mixed_regions, signatures
 from accountloom.llm.words import shingle_hashes, split_words
 from accountloom.operators.components import connected_components
-from accountloom.operators.groups import first_per_key, with_group_totals
+from accountloom.operators.groups import first_per_key
 from accountloom.operators.joins import skew_join, stack
 from accountloom.sources.scratch import materialize, materialize_and_free
 
@@ -105,14 +105,22 @@ def near_duplicate_groups(
     divided = divide_crowd(_shingles(crowd, resemblance), resemblance.min_percent)
     central = merges(_labelled(forest.pivot_cells(divided.where(is_crowded)), nearest))
 
-    rest = stack([undecided.where(~is_crowded), divided]).select("doc_id", "n_shingles", "region")
+    rest = stack([undecided.where(~is_crowded).drop("area"), divided])
     remaining = merges(forest.remaining_cells(_labelled(rest, nearest, central)))
 
+    # Each distinct set gets its label first, so that its copies take part in one join only.
+    moved = _labelled(suspects.select("doc_id").distinct(), nearest, central, remaining)
+    labels = (
+        sketches.groupBy("digest")
+        .agg(F.min("doc_id").alias("doc_id"))
+        .join(moved.where("label <> doc_id"), "doc_id", "left")
+        .selectExpr("digest", "coalesce(label, doc_id) AS label")
+    )
     members = sketches.select("doc_id", "n_shingles", "digest").distinct()
-    members = with_group_totals(members, "digest", F.min("doc_id").alias("original"))
-    members = members.withColumn("label", F.coalesce("original", "doc_id"))
-    return reduce(_relabelled, (nearest, central, remaining), members).selectExpr(
-        "doc_id", "n_shingles", "label AS component_id", "doc_id = label AS kept"
+    return (
+        skew_join(members, labels, "digest", "left")
+        .selectExpr("doc_id", "n_shingles", "coalesce(label, doc_id) AS component_id")
+        .withColumn("kept", F.col("doc_id") == F.col("component_id"))
     )
 
 

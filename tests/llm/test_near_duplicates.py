@@ -114,7 +114,7 @@ def test_a_crowd_meets_its_pivot_in_small_cells(spark):
 def test_a_huge_region_is_compared_in_small_cells_and_linear_work(spark):
     regions = spark.range(20_000).selectExpr(
         "id AS doc_id", "200L AS n_shingles", "1L AS region", "if(id < 3, id, 3) AS label"
-    )
+    ).withColumn("size", F.lit(20_000))
     sizes = dict(Forest().remaining_cells(regions).groupBy("cell").count().collect()).values()
     assert max(sizes) < 300 and 20_000 <= sum(sizes) < 21_000
 
