@@ -39,6 +39,7 @@ from accountloom.operators.joins import skew_join, stack
 from accountloom.sources.scratch import materialize, materialize_and_free
 
 _COLUMNS_AT_ONCE = 4096
+_FIRST_STAND_IN = 1 << 62
 
 
 @dataclass(frozen=True)
@@ -125,9 +126,31 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
-    """One row, with all its columns, of each of the :func:`near_duplicate_groups`."""
-    kept = near_duplicate_groups(docs, resemblance).where("kept")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).to(docs.schema)
+    """One row, with all its columns, of each of the :func:`near_duplicate_groups`.
+
+    A text without an id, or a further one under the same id, is judged by itself and yields to a
+    copy that has an id of its own. Of rows with one id and text, the same one stays in every run.
+    """
+    rows = _with_own_ids(id_and_text(docs, F.struct("*").alias("row")))
+    kept = near_duplicate_groups(rows, resemblance).where("kept")
+    survivors = rows.select("doc_id", "row").join(kept, "doc_id", "left_semi")
+    other_values = F.xxhash64(F.col("row").dropFields("text").cast("string"))
+    return first_per_key(survivors, "doc_id", [other_values]).select("row.*")
+
+
+def _with_own_ids(rows: DataFrame) -> DataFrame:
+    """Give a large stand-in ``doc_id`` to every text that has none or must share one."""
+    hashed = rows.withColumn("text_hash", F.xxhash64("text"))
+    shared_ids = (
+        hashed.groupBy("doc_id")
+        .agg(F.min("text_hash").alias("owner"), F.max("text_hash").alias("other"))
+        .where("owner < other")
+    )
+    is_owner = "doc_id IS NOT NULL AND nvl(owner, text_hash) = text_hash"
+    stand_in = f"{_FIRST_STAND_IN} + shiftrightunsigned(xxhash64(doc_id, text_hash), 2)"
+    return skew_join(hashed, materialize(shared_ids), "doc_id", "left").withColumn(
+        "doc_id", F.expr(f"if({is_owner}, doc_id, {stand_in})")
+    )
 
 
 def _sketches(texts: DataFrame, resemblance: Resemblance, trees: int) -> DataFrame:

@@ -132,5 +132,25 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert bag(drop_near_duplicates(docs)) == bag(docs.where("doc_id NOT IN (2, 3)").distinct())
 
 
+def test_texts_that_lack_an_id_or_share_one_are_judged_each_by_itself(spark):
+    words = made_up_words(200, 9)
+    original, edited = " ".join(words), " ".join(with_changes(words, [7]))
+    own = [" ".join(made_up_words(30, ("own", number))) for number in range(6)]
+    clean = [(1, original), *zip([2, 3, 4, 4, None, None], own)]
+    copies = [(2, original), (3, edited), (None, edited), (None, own[-1])]
+    docs = spark.createDataFrame([*copies, *clean], "doc_id long, text string")
+    assert bag(drop_near_duplicates(docs)) == bag(clean)
+
+
+def test_the_row_that_stays_does_not_depend_on_the_order_of_arrival(spark):
+    rows = [(1, "one text", {"crawl": crawl}) for crawl in range(5)]
+    schema = "doc_id int, text string, `row.tags` map<string, int>"
+    forwards, backwards = (
+        drop_near_duplicates(spark.createDataFrame(order, schema).coalesce(1)).collect()
+        for order in (rows, rows[::-1])
+    )
+    assert forwards == backwards and len(forwards) == 1
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
