@@ -31,7 +31,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of copies, and one of repeated rows.
 
-    Rows without an id go. Texts without words are copies of nothing.
+    Texts that lack an id or share one are judged each by itself. Those without words are copies
+    of nothing.
     """
     return drop_near_duplicates(docs)
 
