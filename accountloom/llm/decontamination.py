@@ -8,6 +8,8 @@ by the weighted Jaccard similarity of the item's word pairs and those at its pla
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -28,6 +30,10 @@ _CLASS_LENGTHS = (2, 3, 4, 6, 9, 13, 19, 28, 42, 63, 94, 141, 211)
 _WORDS_AT_ONCE = 1 << 13
 _BYTES_PER_WINDOW = 8
 
+# Punctuation and spaces beyond ASCII, such as curly quotes, dashes and the ideographic full stop.
+_MARKS = "".join(c for c in map(chr, range(128, 1 << 16)) if unicodedata.category(c)[0] in "PZ")
+_SEPARATOR = re.compile(f"[{_MARKS}]")
+
 
 @dataclass(frozen=True)
 class LeakRules:
@@ -51,10 +57,12 @@ class _SizeClass(NamedTuple):
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """``(doc_id, item_id, first_word, similarity)``: the best place of each item in each document.
 
-    Words lie between white space and ASCII punctuation and compare in lower case, and a pair of
-    words weighs as much as it is long. An item that is null or has under two words matches
-    nothing, and neither does a null or empty document. Repeated rows on either side count once,
-    ties go to the earliest place, other columns are ignored, and an empty table gives no rows.
+    Words lie between white space and punctuation. They compare regardless of case and Unicode
+    form, so typesetting hides no item, and a pair of them weighs as much as it is long.
+
+    An item that is null or has under two words matches nothing, and neither does a null or empty
+    document. Repeated rows on either side count once, ties go to the earliest place, other columns
+    are ignored, and an empty table gives no rows.
     """
     items = benchmark.selectExpr("item_id", "text", "xxhash64(text) AS key").dropna(subset="text")
     texts = materialize(items.select("key", "text").distinct())
@@ -170,8 +178,12 @@ def _search(texts: DataFrame, items: pa.Table, rules: LeakRules) -> DataFrame:
 
 
 def _words(texts: Sequence[bytes]) -> Words:
-    lowered = [text.decode(errors="replace").lower().encode() for text in texts]
-    return split_words(lowered, AT_PUNCTUATION)
+    return split_words([text if text.isascii() else _plain(text) for text in texts], AT_PUNCTUATION)
+
+
+def _plain(text: bytes) -> bytes:
+    folded = unicodedata.normalize("NFKC", text.decode(errors="replace")).casefold()
+    return _SEPARATOR.sub(" ", folded).encode()
 
 
 def _weights(words: Words, span: slice) -> np.ndarray:

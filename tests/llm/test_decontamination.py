@@ -1,6 +1,7 @@
 """Benchmark leaks against a substring search, and the Hamming index against all pairs."""
 
 import re
+import unicodedata
 
 import numpy as np
 import pytest
@@ -50,6 +51,19 @@ def test_edited_copies_are_found_but_not_shuffled_words(spark):
     assert all(row.doc_id == row.item_id and 0.7 < row.similarity < 1 for row in found)
 
 
+def test_typesetting_hides_no_item(spark):
+    # A made-up question, and the forms that web pages and extracted print give it.
+    item = "Who said \"it's fine\" in the café's well-known first-floor office?"
+    typeset = [
+        item.translate(str.maketrans("\"'-", "”’–")),
+        item.replace(" ", "\N{NO-BREAK SPACE}"),
+        item.replace("fi", "\N{LATIN SMALL LIGATURE FI}"),
+        unicodedata.normalize("NFD", item.upper()),
+    ]
+    found = find_leaks(documents(spark, typeset), items(spark, [item]))
+    assert bag(found) == bag((at, 0, 0, 1.0) for at in range(len(typeset)))
+
+
 def test_odd_and_repeated_rows(spark):
     item = ["Ärger", *made_up_words(20, "item")]
     leaks = [[f"{word.upper()}!!" for word in item], made_up_words(200_000, "long") + item]
