@@ -101,11 +101,12 @@ def _sample(docs: DataFrame, per_language: int, sample_size: int) -> pa.Table:
     is_drawn = F.pmod("draw", recode("lang", sizes, None)) < 2 * per_language if sizes else "false"
     start = F.pmod("draw", F.greatest(F.length("text") - EXCERPT_CHARACTERS + 1, F.lit(1))) + 1
     excerpt = F.substring("text", start.cast("int"), F.lit(EXCERPT_CHARACTERS))
+    in_order = Window.partitionBy("lang").orderBy("draw", "excerpt")
     return (
         labelled.where(is_drawn)
         .where(_has_letter())
         .select("lang", "draw", excerpt.alias("excerpt"))
-        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+        .withColumn("place", F.row_number().over(in_order))
         .where(F.col("place") <= per_language)
         .orderBy("place", "lang")
         .limit(sample_size)
