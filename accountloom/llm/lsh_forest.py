@@ -57,8 +57,7 @@ def mixed_regions(regions: DataFrame) -> DataFrame:
 
     A region is salted according to its ``size``, so a huge one is spread over many tasks.
     """
-    salts = f"least(size div {_SALT_ROWS} + 1, {_MOST_SALTS})"
-    salted = regions.selectExpr("*", f"pmod(xxhash64(doc_id), {salts}) AS salt")
+    salted = _salted(regions)
     mixed = (
         salted.groupBy("region")
         .agg(
@@ -72,6 +71,12 @@ def mixed_regions(regions: DataFrame) -> DataFrame:
     return salted.join(mixed, ["region", "salt"]).drop("salt")
 
 
+def _salted(members: DataFrame) -> DataFrame:
+    """Add a ``salt`` that cuts a group of the given ``size`` into small parts."""
+    salts = f"least(size div {_SALT_ROWS} + 1, {_MOST_SALTS})"
+    return members.selectExpr("*", f"pmod(xxhash64(doc_id), {salts}) AS salt")
+
+
 @dataclass(frozen=True)
 class Forest:
     """The shape of the forest.
@@ -104,12 +109,14 @@ class Forest:
         is_crowded = F.col("size") > self.region_size
         extra = self.max_depth - ROOT_DEPTH
         prefixes = (
-            shared.where(is_crowded)
+            _salted(shared.where(is_crowded))
             .drop("size")
             .selectExpr("*", f"explode(sequence(1, {extra})) AS depth")
             .selectExpr("*", f"xxhash64(root, depth, path >> 8 * ({PATH_DEPTH} - depth)) AS region")
         )
-        sized = with_group_totals(prefixes, "region", F.count("*").alias("size"))
+        total = F.sum("count").over(Window.partitionBy("region")).alias("size")
+        parts = prefixes.groupBy("region", "salt").count().select("region", "salt", total)
+        sized = prefixes.join(parts, ["region", "salt"]).drop("salt")
         fitting = sized.where(~is_crowded | (F.col("depth") == extra))
         deepened = first_per_key(fitting, ["doc_id", "root"], ["depth"]).where("size > 1")
         shallow = shared.where(~is_crowded).withColumnRenamed("root", "region")
