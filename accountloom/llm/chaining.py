@@ -6,14 +6,14 @@ source.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
 from difflib import SequenceMatcher
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 Match = tuple[int, int]
 
-_SHORTEST_RUN = 3
-
 
 class Stretch(NamedTuple):
     """Words ``start`` to ``stop`` of a text, aligned with words of its source."""
@@ -96,6 +96,14 @@ def collinear_chains(matches: Sequence[Match], max_gap: int) -> Iterator[list[in
             yield chain[::-1]
 
 
+def may_share_passage(
+    words: Sequence[bytes], source: Sequence[bytes], min_words: int, min_percent: int
+) -> bool:
+    """Whether the texts share as many word pairs as any passage must; an edit spoils two at most."""
+    shared = sum(map(set(pairwise(source)).__contains__, pairwise(words)))
+    return 100 * (shared + 1) >= min_words * (2 * min_percent - 100)
+
+
 def extended_matches(
     words: Sequence[bytes], source: Sequence[bytes], chain: Sequence[Match]
 ) -> list[Stretch]:
@@ -126,15 +134,16 @@ def aligned_runs(
     """
     if not runs:
         return
-    done, source_done = max(runs[0].start - runs[0].source_start - _SHORTEST_RUN, 0), 0
+    done, source_done = max(runs[0].start - runs[0].source_start, 0), 0
     for run in runs:
         overlap = max(done - run.start, source_done - run.source_start, 0)
         if overlap < run.matched:
             x, y = run.start + overlap, run.source_start + overlap
-            yield from _runs_in_gap(words[done:x], source[source_done:y], done, source_done)
+            gap = words[done:x], source[source_done:y]
+            yield from _runs_in_gap(*gap, done, source_done, from_end=run is runs[0])
             yield Stretch.exact(x, y, run.matched - overlap)
             done, source_done = run.stop, run.source_stop
-    flank = words[done : done + len(source) - source_done + _SHORTEST_RUN]
+    flank = words[done : done + len(source) - source_done]
     yield from _runs_in_gap(flank, source[source_done:], done, source_done)
 
 
@@ -178,13 +187,61 @@ def similar_stretches(runs: Iterable[Stretch], min_percent: int) -> list[Stretch
     ]
 
 
-def _runs_in_gap(
-    words: Sequence[bytes], source: Sequence[bytes], start: int, source_start: int
-) -> Iterator[Stretch]:
-    def shortest_runs(text: Sequence[bytes]) -> Iterator[tuple[bytes, ...]]:
-        return zip(*(text[step:] for step in range(_SHORTEST_RUN)))
+def long_stretches(runs: Sequence[Stretch], min_words: int, min_percent: int) -> list[Stretch]:
+    """The stretches of at least that length and identity, from an equal word to an equal word.
 
-    if not set(shortest_runs(words)).isdisjoint(shortest_runs(source)):
-        for x, y, length in SequenceMatcher(None, words, source, False).get_matching_blocks():
-            if length >= _SHORTEST_RUN:
-                yield Stretch.exact(start + x, source_start + y, length)
+    Most are :func:`similar_stretches`. The runs between those are searched for passages that reach
+    the length only together with an end that does not pay for itself.
+    """
+    similar = similar_stretches(runs, min_percent)
+    found = [one for one in similar if one.stop - one.start >= min_words]
+    starts = [run.start for run in runs]
+    cuts = [0, *(bisect_left(starts, end) for one in found for end in one[:2]), len(runs)]
+    left = [runs[first:stop] for first, stop in zip(cuts[::2], cuts[1::2])]
+    while left:
+        part = left.pop()
+        if span := _best_span(part, min_words, min_percent):
+            inside = part[span]
+            whole = inside[0]._replace(stop=inside[-1].stop, source_stop=inside[-1].source_stop)
+            matched, edits = sum(run.matched for run in inside), sum(_gaps(inside))
+            found.append(whole._replace(matched=matched, edits=edits))
+            left += [part[: span.start], part[span.stop :]]
+    return found
+
+
+def _best_span(runs: Sequence[Stretch], min_words: int, min_percent: int) -> slice | None:
+    """The runs in a row that score most among those of that length and identity, if any are."""
+    earned = [0, *accumulate(run.matched * (100 - min_percent) for run in runs)]
+    paid = [0, *accumulate(edits * min_percent for edits in _gaps(runs))]
+    best, span, first, allowed = -1, None, 0, 0
+    for last, run in enumerate(runs):
+        while allowed <= last and run.stop - runs[allowed].start >= min_words:
+            if earned[allowed] - paid[allowed] < earned[first] - paid[first]:
+                first = allowed
+            allowed += 1
+        score = earned[last + 1] - earned[first] - (paid[last] - paid[first])
+        if allowed and score > best:
+            best, span = score, slice(first, last + 1)
+    return span
+
+
+def _gaps(runs: Sequence[Stretch]) -> Iterator[int]:
+    """The edits between each run and the next."""
+    return (max(b.start - a.stop, b.source_start - a.source_stop) for a, b in pairwise(runs))
+
+
+def _runs_in_gap(
+    words: Sequence[bytes],
+    source: Sequence[bytes],
+    start: int,
+    source_start: int,
+    from_end: bool = False,
+) -> list[Stretch]:
+    """The equal runs, down to single words; ties go to the gap's start, or else to its end."""
+    if set(words).isdisjoint(source):
+        return []
+    step = -1 if from_end else 1
+    blocks = SequenceMatcher(None, words[::step], source[::step], False).get_matching_blocks()[:-1]
+    if from_end:
+        blocks = [(len(words) - x - size, len(source) - y - size, size) for x, y, size in blocks]
+    return [Stretch.exact(start + x, source_start + y, size) for x, y, size in blocks[::step]]

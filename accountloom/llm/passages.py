@@ -1,11 +1,13 @@
 """Removing passages that an earlier document already holds, word for word or nearly.
 
-1. **Seed.** Shared k-mers are joined into matches with earlier documents; see ``seeds``.
+1. **Seed.** Shared k-mers are joined into matches with earlier documents; see ``seeds`` for exact
+   repeats and ``dense_seeds`` for edited ones.
 2. **Chain.** The matches between two documents are chained in order, with gap costs.
 3. **Align.** Each chain fetches its excerpt of the source and is aligned on the words themselves.
 
-Every exact repeat of the least length is found. An edited one is found if it shares a seed with a
-document that is the first to hold that seed.
+Every exact repeat of the least length is found. An edited one always shares dense seeds with its
+source, at least seven under the default rules. It is aligned if the source is the first document to
+hold two of them that lie close together.
 """
 
 from __future__ import annotations
@@ -21,24 +23,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
-from accountloom.llm.batches import bounds_of, id_and_text, map_chunks
+from accountloom.llm.batches import (
+    as_bytes,
+    bounds_of,
+    id_and_text,
+    list_array,
+    map_chunks,
+    unroll,
+)
 from accountloom.llm.chaining import (
     aligned_runs,
     collinear_chains,
     extended_matches,
-    similar_stretches,
+    long_stretches,
+    may_share_passage,
 )
+from accountloom.llm.dense_seeds import dense_matches
 from accountloom.llm.seeds import Seeding, seed_matches, with_excerpts, with_join_key
+from accountloom.llm.words import split_words
+from accountloom.operators.joins import skew_join, stack
+from accountloom.sources.scratch import materialize_and_free
 
 _WORD_AND_SPACE = re.compile(rb"\S+\s*")
+_WORDS_PER_MARK = 8
+"""Excerpts start and stop at marks, which lie this many words apart."""
 
 _CHAIN = pa.schema(
     {
         "doc_id": pa.int64(),
         "source_id": pa.int64(),
         "matches": pa.binary(),
-        "first_byte": pa.int32(),
-        "n_bytes": pa.int32(),
+        "first_mark": pa.int32(),
+        "last_mark": pa.int32(),
     }
 )
 _PASSAGE = pa.struct(
@@ -60,6 +76,14 @@ class PassageRules(Seeding):
     max_gap: int = 100
     """The most words between two matches of a chain."""
 
+    @property
+    def dense_seed_words(self) -> int:
+        """The longest k-mers of which every passage shares two or more with its source."""
+        # The edits cut the equal words into runs, and a run has k - 1 fewer k-mers than words.
+        lengths = range(self.min_words, self.min_words + 100)
+        worst = ((length, length * (100 - self.min_identity_percent) // 100) for length in lengths)
+        return max(min((length - edits - 2) // (edits + 1) for length, edits in worst), 0) + 1
+
 
 def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
     """Every document without the passages that it shares with one of a smaller ``doc_id``.
@@ -103,7 +127,9 @@ def cut_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules())
 
 
 def _with_chains(texts: DataFrame, rules: PassageRules) -> DataFrame:
-    chains = with_excerpts(_chains(seed_matches(texts, rules), rules), "source_id", texts)
+    dense = dense_matches(texts, rules.dense_seed_words, rules.max_gap)
+    chains = _chains(stack([dense, seed_matches(texts, rules)]), rules)
+    chains = with_excerpts(materialize_and_free(_in_bytes(chains, texts)), "source_id", texts)
     per_document = chains.groupBy(F.col("doc_id").alias("target_id")).agg(
         F.collect_set(F.struct("source_id", "matches", "excerpt")).alias("chains")
     )
@@ -113,8 +139,7 @@ def _with_chains(texts: DataFrame, rules: PassageRules) -> DataFrame:
 
 def _chains(matches: DataFrame, rules: PassageRules) -> DataFrame:
     """One row per chain, with its excerpt of the source and its matches counted from there."""
-    stop_byte = F.col("source_byte") + F.col("source_n_bytes")
-    match = F.struct("position", "source_position", "source_word", "source_byte", stop_byte)
+    match = F.struct("position", "source_position")
     # A pair has at most a few matches per seed of one document.
     pairs = matches.groupBy("doc_id", "source_id").agg(F.collect_list(match).alias("matches"))
 
@@ -125,16 +150,40 @@ def _chains(matches: DataFrame, rules: PassageRules) -> DataFrame:
         ids, rows = zip(chunk["doc_id"].to_pylist(), chunk["source_id"].to_pylist()), []
         for pair, (start, stop) in zip(ids, pairwise(bounds)):
             found = sorted(set(everything[start:stop]))
-            for indices in collinear_chains([entry[:2] for entry in found], rules.max_gap):
-                xs, ys, first_words, first_bytes, stop_bytes = zip(*(found[at] for at in indices))
-                places = (np.column_stack([xs, ys]) - [0, min(first_words)]).astype(np.int32)
-                first_byte = min(first_bytes)
-                rows.append((*pair, places.tobytes(), first_byte, max(stop_bytes) - first_byte))
+            for indices in collinear_chains(found, rules.max_gap):
+                places = np.array([found[at] for at in indices], np.int32)
+                first_mark = max(found[indices[0]][1] - rules.min_words, 0) // _WORDS_PER_MARK
+                stop_word = found[indices[-1]][1] + rules.seed_words + rules.min_words
+                places[:, 1] -= first_mark * _WORDS_PER_MARK
+                rows.append((*pair, places.tobytes(), first_mark, -(-stop_word // _WORDS_PER_MARK)))
         return pa.record_batch(list(zip(*rows)), schema=_CHAIN)
 
     return map_chunks(pairs, chain, from_arrow_schema(_CHAIN), size=1 << 17, column="matches")
 
 
+def _in_bytes(chains: DataFrame, texts: DataFrame) -> DataFrame:
+    """The chains with the ``first_byte`` and ``n_bytes`` of their excerpts in place of marks."""
+
+    def marks(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        whole = as_bytes(chunk["text"])
+        words = split_words(whole)
+        counts = -(-words.counts // _WORDS_PER_MARK)
+        owners, steps = unroll(counts)
+        starts = words.starts[words.bounds[owners] + steps * _WORDS_PER_MARK]
+        offsets = np.insert(starts, counts.cumsum(), [*map(len, whole)]).astype(np.int32)
+        lists = list_array(offsets, bounds_of(counts + 1))
+        return pa.record_batch({"source_id": chunk["doc_id"], "marks": lists})
+
+    marked = map_chunks(texts, marks, "source_id long, marks array<int>")
+    return skew_join(chains, marked.hint("merge"), "source_id").selectExpr(
+        "doc_id",
+        "source_id",
+        "matches",
+        "marks[least(first_mark, size(marks) - 1)] AS first_byte",
+        "marks[least(last_mark, size(marks) - 1)] - first_byte AS n_bytes",
+    )
+
+
 def _with_cuts(rows: DataFrame, rules: PassageRules) -> DataFrame:
     """Add the ``cut`` that its chains make in each text; its ``text`` is null if there is none."""
 
@@ -158,8 +207,13 @@ def _cut_text(text: bytes, chains: Sequence[dict], rules: PassageRules) -> tuple
         if 0 not in is_removed[max(matches[0][0] - reach, 0) : matches[-1][0] + reach]:
             continue
         source = chain["excerpt"].lower().split()
+        # Insertions can make a passage longer in the text than in its source.
+        around = words[max(matches[0][0] - 2 * reach, 0) : matches[-1][0] + 2 * reach]
+        if not may_share_passage(around, source, rules.min_words, rules.min_identity_percent):
+            continue
         exact = extended_matches(words, source, matches)
-        similar = similar_stretches(aligned_runs(words, source, exact), rules.min_identity_percent)
+        runs = list(aligned_runs(words, source, exact))
+        similar = long_stretches(runs, rules.min_words, rules.min_identity_percent)
         for found in similar + exact:
             length = found.stop - found.start
             if length >= rules.min_words and 0 in is_removed[found.start : found.stop]:

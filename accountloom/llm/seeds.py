@@ -10,6 +10,7 @@ holder may have just a fragment of a passage, so two further joins make the sear
   contexts, the first holder of each lists its runs, and these are matched one by one.
 
 So every run of ``min_words`` that an earlier document holds is matched with a document that has it.
+Edited passages can fall between these seeds; ``dense_seeds`` has theirs.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from accountloom.sources.scratch import materialize_and_free
 
 # Where a seed lies, in words, and the excerpt around it that an alignment may need.
 _OCCURRENCE = ("doc_id", "position", "first_word", "first_byte", "n_bytes")
-_SOURCE = ("source_id", "source_position", "source_word", "source_byte", "source_n_bytes")
+_SOURCE = ("source_id", "source_position")
 _MATCH = ("doc_id", "position", *_SOURCE)
 _CONTEXT_BITS = 40
 """A ``context`` has a hash of itself in this many low bits, and one of its core above them."""
@@ -104,7 +105,7 @@ def _earlier(matched: DataFrame) -> DataFrame:
 
 def _with_first_holder(occurrences: DataFrame, *keys: str) -> DataFrame:
     firsts = first_per_key(occurrences, keys, ["doc_id", "position"])
-    sources = firsts.select(*keys, *_OCCURRENCE).toDF(*keys, *_SOURCE)
+    sources = firsts.select(*keys, "doc_id", "position").toDF(*keys, *_SOURCE)
     return skew_join(occurrences, sources, keys)
 
 
@@ -174,11 +175,7 @@ def _runs(seeds: DataFrame, seeding: Seeding) -> DataFrame:
                 "seed": SpanHasher(words.hashes).hashes(starts, stops, starts).view(np.int64),
                 "doc_id": chunk["doc_id"].take(owners),
                 "position": positions,
-                "first_word": positions,
-                "first_byte": (first_byte[owners] + words.starts[starts]).astype(np.int32),
-                "n_bytes": (words.ends[stops - 1] - words.starts[starts]).astype(np.int32),
             }
         )
 
-    schema = "seed long, doc_id long, position int, first_word int, first_byte int, n_bytes int"
-    return map_chunks(seeds, runs, schema, column="excerpt")
+    return map_chunks(seeds, runs, "seed long, doc_id long, position int", column="excerpt")

@@ -1,5 +1,6 @@
 """Repeated passages against a table of all fifty-word runs, and chaining against plain search."""
 
+from itertools import product
 from random import Random
 
 import pytest
@@ -57,6 +58,39 @@ def test_exact_and_edited_passages_are_cut_and_the_first_stays(spark):
     assert bag(rows[2].passages) == bag([(70, len(edited), 0, 115 / 122)])
 
 
+def edited_at(words, places, kind):
+    if kind == "replaced":
+        return with_changes(words, places)
+    if kind == "deleted":
+        return [word for at, word in enumerate(words) if at not in places]
+    return [new for at, word in enumerate(words) for new in [f"more{at}"] * (at in places) + [word]]
+
+
+def test_passages_with_up_to_a_fifth_of_their_words_edited_are_all_cut(spark):
+    # The passages and their edits are made up for the test.
+    random, texts, cases = Random(3), [], []
+    kinds = ("replaced", "inserted", "deleted")
+    for case in product((50, 60, 100), (5, 10, 15, 20), kinds, range(6)):
+        length, percent, kind, trial = case
+        edits = length * percent // 100
+        words = made_up_words(length + edits * (kind == "deleted"), case)
+        evenly = [3 + step * length // edits for step in range(edits)]
+        places = random.sample(range(1, len(words) - 1), edits) if trial else evenly
+        texts += [around(words, case), around(edited_at(words, places, kind), ("copy", case))]
+        cases.append(case)
+    rows = by_id(repeated_passages(documents(spark, texts)))
+    assert [case for at, case in enumerate(cases) if rows[2 * at + 1].removed_words < 50] == []
+    for at in range(0, len(texts), 2):
+        assert not rows[at].has_repeats
+        assert removed_places(rows[at + 1]) <= set(range(70, len(texts[at + 1]) - 60))
+
+
+def test_a_passage_with_a_quarter_of_its_words_edited_stays(spark):
+    edited = with_changes(PASSAGE, [at for at in range(120) if at % 8 > 5])
+    rows = by_id(repeated_passages(documents(spark, [around(PASSAGE, 0), around(edited, 1)])))
+    assert not rows[1].has_repeats
+
+
 def test_reordered_and_doubled_passages(spark):
     other = made_up_words(80, "other")
     texts = [PASSAGE + other, around(other, 1) + PASSAGE + ["between"] + PASSAGE]
