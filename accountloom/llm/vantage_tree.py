@@ -38,6 +38,7 @@ class VantageTree:
         self.columns = np.ascontiguousarray(vectors.T)
         norms = np.linalg.norm(vectors, axis=1)
         self.scale = norms.max()
+        self.shortest = norms.min() / self.scale
         lift = np.sqrt(1 - (norms / self.scale) ** 2)
         self.points = np.column_stack([vectors / self.scale, lift])
         self.root = self._grow(np.arange(len(vectors)), leaf_size)
@@ -47,9 +48,11 @@ class VantageTree:
     ) -> Neighbours:
         """The ``k`` largest inner products of each query, with ties going to the earlier row.
 
-        A subtree is skipped if the triangle inequality puts it further away than the present
-        ``k``-th neighbour divided by ``factor``. So 1 is exact, and otherwise no neighbour found is
-        more than ``factor`` times as far as the true one. A query never finds its ``own_rows``.
+        A subtree is skipped if the triangle inequality shows that it cannot beat the present
+        ``k``-th score by a margin. That is ``1 - 1 / factor**2`` of what the shortest vector could
+        still gain, so 1 is exact and long vectors never widen it. Among vectors of one length, no
+        neighbour found is more than ``factor`` times as far from the query's direction as the true
+        one. A query never finds its ``own_rows``.
         """
         count, norms = len(queries), np.linalg.norm(queries, axis=1)
         own_rows = np.full(count, -1) if own_rows is None else own_rows
@@ -76,7 +79,8 @@ class VantageTree:
                 exact = sum(own[who] * other[which] for own, other in zip(columns, self.columns))
                 changed = _merge(rows, scores, who, which, exact)
                 closeness[changed] = scores[changed, -1] / (norms[changed] * self.scale)
-                reach[changed] = _distance(closeness[changed]) / factor + _ROUNDING
+                relaxed = self.shortest - (self.shortest - closeness[changed]) / factor**2
+                reach[changed] = _distance(np.maximum(closeness[changed], relaxed)) + _ROUNDING
         return Neighbours(rows, scores, compared)
 
     def _grow(self, rows: np.ndarray, leaf_size: int) -> _Split | np.ndarray:

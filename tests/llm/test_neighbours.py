@@ -53,6 +53,19 @@ def test_a_larger_factor_compares_fewer_vectors():
     assert np.mean([np.isin(*rows).mean() for rows in zip(exact.rows, usual.rows)]) >= 0.95
 
 
+@pytest.mark.parametrize("spread", [0.2, 100])
+@pytest.mark.parametrize("lengths", [[5], [10], [5, 7, 10]])
+def test_a_few_long_vectors_cost_no_neighbours(lengths, spread):
+    rng = np.random.default_rng(2)
+    centres = rng.normal(size=(30, 64))
+    vectors = centres[rng.integers(30, size=8192)] + rng.normal(0, spread, (8192, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[-len(lengths) :] *= np.array(lengths)[:, None]
+    found = VantageTree(vectors).search(vectors[:100], 20, FACTOR)
+    exact = np.argsort(-vectors[:100] @ vectors.T)[:, :20]
+    assert np.mean([np.isin(*rows).mean() for rows in zip(exact, found.rows)]) >= 0.99
+
+
 def test_odd_and_repeated_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [*enumerate([[1.0, 2.0], [-3.0, 0.5], [1.0, 2.0, 3.0], *unusable]), (None, [1.0, 1.0])]
