@@ -1,6 +1,7 @@
 """Profiles, audits and coverage of resolved people, on rows that were worked out by hand."""
 
 from datetime import date, datetime
+from itertools import combinations
 
 import pytest
 
@@ -146,10 +147,19 @@ def test_every_pair_of_namesakes_and_of_near_phones_is_scored(raw_of):
     assert pairs_of(raw) == {(f"crm:{a}", f"crm:{b}") for a, b in ("21", "31", "32", "54")}
 
 
-def test_a_crowd_of_namesakes_is_split_and_keeps_its_likely_duplicates(raw_of):
+def test_a_crowd_of_namesakes_keeps_all_its_pairs(raw_of):
     crowd = [contact(f"{n:03}", "a", f"x@{n}.example", "Test/User") for n in range(200)]
     copies = [contact(f"copy{n:03}", "a", None, "No/Address") for n in range(100)]
     again = contact("again", "a", "y@150.example", "Test/User")
     pairs = pairs_of(raw_of(crm_contacts=[*crowd, *copies, again]))
     with_first_copy = {(f"crm:copy{n:03}", "crm:copy000") for n in range(1, 100)}
-    assert pairs == {("crm:again", "crm:150"), *with_first_copy}
+    namesakes = ["crm:again", *(f"crm:{n:03}" for n in reversed(range(200)))]
+    assert pairs == {*combinations(namesakes, 2), *with_first_copy}
+
+
+def test_a_feed_address_meets_every_contact_in_a_crowd_of_alike_mailboxes(raw_of):
+    # The addresses are made up for the test.
+    crowd = [contact(f"{n:02}", "a", f"john.smith{n or ''}@a.example") for n in range(41)]
+    raw = raw_of(crm_contacts=crowd, web_analytics=[visits("johnsmith@a.example")])
+    parties = ["web:johnsmith@a.example", *(f"crm:{n:02}" for n in reversed(range(41)))]
+    assert pairs_of(raw) == set(combinations(parties, 2))
