@@ -8,9 +8,10 @@ import pytest
 
 from accountloom.health.score import COMPONENTS
 from accountloom.learning import clusters, jobs
-from accountloom.learning.logistic import LogisticModel
+from accountloom.learning.logistic import LogisticModel, prediction_quality
 from accountloom.registry import cross_check_sql
 from accountloom.synthetic import words
+from tests.rows import contact
 from tests.support import bag, read_rows, read_tables, reports, run_sql
 
 
@@ -113,6 +114,32 @@ def test_person_matches_are_probabilities(spark, any_dir):
     assert len({pair[:2] for pair in pairs}) == len(pairs)
 
 
+def test_all_pairs_behind_a_switchboard_are_scored_but_never_stored(job_on, written):
+    # The colleagues and their phone number are made up for the test.
+    colleagues = [
+        contact(f"{n:03}", "a", f"desk{n}@a.example", "Test/User", phone="202-555-0188")
+        for n in range(200)
+    ]
+    pairs = job_on(jobs.person_match_model, crm_contacts=colleagues).collect()
+    assert len({pair[:2] for pair in pairs}) == len(pairs) == 200 * 199 // 2
+    assert max(frame.count() for frame in written) <= 20 * len(colleagues)
+
+
+def test_counted_examples_teach_and_measure_like_repeated_ones(spark):
+    rows = [(0.0, False, 9000), (0.0, True, 3), (0.5, False, 40), (1.0, True, 25), (None, True, 2)]
+    counted = spark.createDataFrame(rows, "x double, won boolean, n long")
+    counted = counted.selectExpr("*", "0.1D AS constant", "double(NULL) AS unknown").coalesce(1)
+    repeated = counted.selectExpr("*", "explode(sequence(1, n))")
+    features = ["x", "constant", "unknown"]
+    model = LogisticModel.fit(counted, features, "won", count="n")
+    expected = LogisticModel.fit(repeated, features, "won")
+    assert [term.feature for term in model.terms] == ["x"]
+    assert model.intercept == pytest.approx(expected.intercept)
+    assert model.terms[0][1:] == pytest.approx(expected.terms[0][1:])
+    counted, repeated = (side.withColumn("p", model.probability()) for side in (counted, repeated))
+    assert prediction_quality(counted, "p", "won", "n") == prediction_quality(repeated, "p", "won")
+
+
 def test_clusters_are_tight_repeatable_and_stored(spark, medium_dir, raw_of, store):
     rows = jobs.account_behavior_clusters(spark, medium_dir, store.location).collect()
     points = np.array([[row[name] for name in COMPONENTS] for row in rows], dtype=float)

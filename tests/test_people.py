@@ -163,3 +163,11 @@ def test_a_feed_address_meets_every_contact_in_a_crowd_of_alike_mailboxes(raw_of
     raw = raw_of(crm_contacts=crowd, web_analytics=[visits("johnsmith@a.example")])
     parties = ["web:johnsmith@a.example", *(f"crm:{n:02}" for n in reversed(range(41)))]
     assert pairs_of(raw) == set(combinations(parties, 2))
+
+
+def test_a_search_in_several_passes_finds_the_same_pairs(raw_of, monkeypatch):
+    # The addresses are made up for the test.
+    contacts = [contact(f"{n:02}", None, f"ann{n}@{n // 2}.example", None) for n in range(40)]
+    monkeypatch.setattr("accountloom.learning.person_matches.RECORDS_PER_PASS", 15)
+    twins = {(f"crm:{n + 1:02}", f"crm:{n:02}") for n in range(0, 40, 2)}
+    assert pairs_of(raw_of(crm_contacts=contacts)) == twins
