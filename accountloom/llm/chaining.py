@@ -80,10 +80,17 @@ def chain_scores(matches: Sequence[Match], reward: int) -> tuple[list[int], list
 
 
 def collinear_chains(matches: Sequence[Match], max_gap: int) -> Iterator[list[int]]:
-    """Divide all matches into chains, the best first; each is a list of indices in rising order.
+    """Divide sorted matches into chains, the best first; each is a list of rising indices.
 
     One match pays for a step of ``max_gap`` words in both texts, and a longer step ends a chain.
     """
+    pays = [a < x and b < y and x - a + y - b < 2 * max_gap for (a, b), (x, y) in pairwise(matches)]
+    if matches and all(pays):
+        yield list(range(len(matches)))
+        return
+    if len(matches) == 2:
+        yield from ([0], [1])
+        return
     scores, previous = chain_scores(matches, reward=2 * max_gap)
     used = {-1}
     for index in sorted(range(len(matches)), key=scores.__getitem__, reverse=True):
@@ -96,14 +103,6 @@ def collinear_chains(matches: Sequence[Match], max_gap: int) -> Iterator[list[in
             yield chain[::-1]
 
 
-def may_share_passage(
-    words: Sequence[bytes], source: Sequence[bytes], min_words: int, min_percent: int
-) -> bool:
-    """Whether the texts share as many word pairs as any passage must; an edit spoils two at most."""
-    shared = sum(map(set(pairwise(source)).__contains__, pairwise(words)))
-    return 100 * (shared + 1) >= min_words * (2 * min_percent - 100)
-
-
 def extended_matches(
     words: Sequence[bytes], source: Sequence[bytes], chain: Sequence[Match]
 ) -> list[Stretch]:
@@ -193,6 +192,8 @@ def long_stretches(runs: Sequence[Stretch], min_words: int, min_percent: int) ->
     Most are :func:`similar_stretches`. The runs between those are searched for passages that reach
     the length only together with an end that does not pay for itself.
     """
+    if 100 * sum(run.matched for run in runs) < min_words * min_percent:
+        return []
     similar = similar_stretches(runs, min_percent)
     found = [one for one in similar if one.stop - one.start >= min_words]
     starts = [run.start for run in runs]

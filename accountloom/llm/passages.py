@@ -3,7 +3,8 @@
 1. **Seed.** Shared k-mers are joined into matches with earlier documents; see ``seeds`` for exact
    repeats and ``dense_seeds`` for edited ones.
 2. **Chain.** The matches between two documents are chained in order, with gap costs.
-3. **Align.** Each chain fetches its excerpt of the source and is aligned on the words themselves.
+3. **Align.** Each chain fetches its excerpt of the source and is aligned on the words themselves,
+   unless ``alignment_bounds`` proves that no passage can come of it.
 
 Every exact repeat of the least length is found. An edited one always shares dense seeds with its
 source, at least seven under the default rules. It is aligned if the source is the first document to
@@ -19,13 +20,17 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
+from accountloom.llm.alignment_bounds import Spans, may_hold_passage
 from accountloom.llm.batches import (
     as_bytes,
+    binary_array,
     bounds_of,
+    chunks,
     id_and_text,
     list_array,
     map_chunks,
@@ -36,7 +41,6 @@ from accountloom.llm.chaining import (
     collinear_chains,
     extended_matches,
     long_stretches,
-    may_share_passage,
 )
 from accountloom.llm.dense_seeds import dense_matches
 from accountloom.llm.seeds import Seeding, seed_matches, with_excerpts, with_join_key
@@ -47,6 +51,7 @@ from accountloom.sources.scratch import materialize_and_free
 _WORD_AND_SPACE = re.compile(rb"\S+\s*")
 _WORDS_PER_MARK = 8
 """Excerpts start and stop at marks, which lie this many words apart."""
+_EXCERPT_BYTES_AT_ONCE = 1 << 18
 
 _CHAIN = pa.schema(
     {
@@ -147,16 +152,22 @@ def _chains(matches: DataFrame, rules: PassageRules) -> DataFrame:
         fields = [field.to_numpy().tolist() for field in chunk["matches"].flatten().flatten()]
         everything = list(zip(*fields))
         bounds = bounds_of(chunk["matches"].value_lengths().to_numpy())
-        ids, rows = zip(chunk["doc_id"].to_pylist(), chunk["source_id"].to_pylist()), []
-        for pair, (start, stop) in zip(ids, pairwise(bounds)):
+        owners, sizes, ordered = [], [], []
+        for owner, (start, stop) in enumerate(pairwise(bounds.tolist())):
             found = sorted(set(everything[start:stop]))
             for indices in collinear_chains(found, rules.max_gap):
-                places = np.array([found[at] for at in indices], np.int32)
-                first_mark = max(found[indices[0]][1] - rules.min_words, 0) // _WORDS_PER_MARK
-                stop_word = found[indices[-1]][1] + rules.seed_words + rules.min_words
-                places[:, 1] -= first_mark * _WORDS_PER_MARK
-                rows.append((*pair, places.tobytes(), first_mark, -(-stop_word // _WORDS_PER_MARK)))
-        return pa.record_batch(list(zip(*rows)), schema=_CHAIN)
+                owners.append(owner)
+                sizes.append(len(indices))
+                for at in indices:
+                    ordered += found[at]
+        places, ends = np.array(ordered, np.int32).reshape(-1, 2), bounds_of(sizes)
+        first_marks = np.maximum(places[ends[:-1], 1] - rules.min_words, 0) // _WORDS_PER_MARK
+        stop_words = places[ends[1:] - 1, 1] + rules.seed_words + rules.min_words
+        places[:, 1] -= np.repeat(first_marks, sizes) * _WORDS_PER_MARK
+        ids = chunk.select(["doc_id", "source_id"]).take(owners).columns
+        packed = binary_array(places.tobytes(), ends * places[0].nbytes)
+        last_marks = -(-stop_words // _WORDS_PER_MARK)
+        return pa.record_batch([*ids, packed, first_marks, last_marks], schema=_CHAIN)
 
     return map_chunks(pairs, chain, from_arrow_schema(_CHAIN), size=1 << 17, column="matches")
 
@@ -188,8 +199,11 @@ def _with_cuts(rows: DataFrame, rules: PassageRules) -> DataFrame:
     """Add the ``cut`` that its chains make in each text; its ``text`` is null if there is none."""
 
     def cut(texts: pa.Array, chain_lists: pa.Array) -> pa.Array:
-        pairs = zip(texts.cast(pa.large_binary()), chain_lists)
-        cuts = [_cut_text(text.as_py() or b"", own.as_py() or [], rules) for text, own in pairs]
+        cuts = []
+        for chunk in chunks([pa.record_batch({"text": texts, "chains": chain_lists})]):
+            whole = as_bytes(chunk["text"])
+            pairs = zip(whole, _promising(whole, chunk["chains"], rules))
+            cuts += [_cut_text(text, own, rules) if own else (None, 0, []) for text, own in pairs]
         return pa.array(cuts, _CUT)
 
     # The mark keeps Spark from aligning every text once more for a filter on the result.
@@ -198,6 +212,29 @@ def _with_cuts(rows: DataFrame, rules: PassageRules) -> DataFrame:
     return rows.withColumn("cut", align(suspect_text, "chains"))
 
 
+def _promising(texts: Sequence[bytes], chain_lists: pa.Array, rules: PassageRules) -> list[list]:
+    """The chains of each text, without those that cannot lead to a passage."""
+    words, kept = split_words(texts), [[] for _ in texts]
+    owners, _ = unroll(chain_lists.value_lengths().fill_null(0).to_numpy())
+    chains = pa.RecordBatch.from_struct_array(chain_lists.flatten()).append_column("owner", owners)
+    for some in chunks([chains], _EXCERPT_BYTES_AT_ONCE, "excerpt"):
+        excerpts = some["excerpt"].dictionary_encode()
+        sources, chosen = split_words(as_bytes(excerpts.dictionary)), excerpts.indices.to_numpy()
+        xs, ys = np.frombuffer(b"".join(as_bytes(some["matches"])), np.int32).reshape(-1, 2).T
+        firsts = bounds_of(pc.binary_length(some["matches"]).to_numpy())[:-1] // (2 * xs.itemsize)
+        # An alignment stays within the places that its matches give the excerpt in the text.
+        least, most = (pick.reduceat(xs - ys, firsts) for pick in (np.minimum, np.maximum))
+        begins, ends = (words.bounds[some["owner"].to_numpy() + step] for step in (0, 1))
+        starts = begins + np.maximum(least, 0)
+        stops = np.minimum(begins + most + sources.counts[chosen], ends)
+        spans = Spans(words.hashes, starts, stops - starts)
+        source_spans = Spans(sources.hashes, sources.bounds[chosen], sources.counts[chosen])
+        left = may_hold_passage(spans, source_spans, rules.min_words, rules.min_identity_percent)
+        for chain in some.take(left).to_pylist():
+            kept[chain["owner"]].append(chain)
+    return kept
+
+
 def _cut_text(text: bytes, chains: Sequence[dict], rules: PassageRules) -> tuple:
     words = text.lower().split()
     is_removed, passages = bytearray(len(words)), []
@@ -207,10 +244,6 @@ def _cut_text(text: bytes, chains: Sequence[dict], rules: PassageRules) -> tuple
         if 0 not in is_removed[max(matches[0][0] - reach, 0) : matches[-1][0] + reach]:
             continue
         source = chain["excerpt"].lower().split()
-        # Insertions can make a passage longer in the text than in its source.
-        around = words[max(matches[0][0] - 2 * reach, 0) : matches[-1][0] + 2 * reach]
-        if not may_share_passage(around, source, rules.min_words, rules.min_identity_percent):
-            continue
         exact = extended_matches(words, source, matches)
         runs = list(aligned_runs(words, source, exact))
         similar = long_stretches(runs, rules.min_words, rules.min_identity_percent)

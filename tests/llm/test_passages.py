@@ -3,13 +3,21 @@
 from itertools import product
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from accountloom.llm import jobs
 from accountloom.llm.chaining import chain_scores, collinear_chains
-from accountloom.llm.passages import cut_repeated_passages, repeated_passages
+from accountloom.llm.passages import (
+    PassageRules,
+    _cut_text,
+    _promising,
+    cut_repeated_passages,
+    repeated_passages,
+)
 from tests.llm.corpus import ODD_TEXTS, awkward, by_id, documents, made_up_words, with_changes
 from tests.support import bag, read_rows
 
@@ -91,6 +99,43 @@ def test_a_passage_with_a_quarter_of_its_words_edited_stays(spark):
     assert not rows[1].has_repeats
 
 
+def chain_to(source, *matches):
+    packed = np.array(matches, np.int32).tobytes()
+    return {"source_id": 0, "matches": packed, "excerpt": " ".join(source).encode()}
+
+
+def test_phrases_and_stutters_that_are_too_short_are_not_aligned():
+    # The texts are made up for the test.
+    cases = [
+        (around(PASSAGE[:30], 1), chain_to(around(PASSAGE[:30], 0), (70, 70))),
+        (["la"] * 400, chain_to(around(["la"] * 16, 0), (200, 70))),
+        (around(PASSAGE[:50], 1), chain_to(around(PASSAGE[:50], 0), (70, 70))),
+    ]
+    texts = [" ".join(words).encode() for words, _ in cases]
+    kept = _promising(texts, pa.array([[chain] for _, chain in cases]), PassageRules())
+    assert [len(chains) for chains in kept] == [0, 0, 1]
+
+
+@pytest.mark.parametrize("percent", [40, 80, 100])
+def test_no_chain_that_leads_to_a_passage_is_ruled_out(percent):
+    # The texts and their edits are made up for the test.
+    random, rules, texts, chains = Random(5), PassageRules(min_identity_percent=percent), [], []
+    for _ in range(600):
+        vocabulary = PASSAGE[: random.choice([3, 20, 120])]
+        source = random.choices(vocabulary, k=random.randrange(40, 70))
+        words = list(source)
+        for _ in range(random.randrange(16)):
+            at = random.randrange(1, len(words))
+            words[at : at + random.randrange(2)] = [f"new{at}"] * random.randrange(2)
+        before = made_up_words(random.randrange(3), "before")
+        texts.append(" ".join(before + words).encode())
+        chains.append([chain_to(source + ["end"] * random.randrange(12), (len(before), 0))])
+    expected = [_cut_text(text, own, rules) for text, own in zip(texts, chains)]
+    kept = _promising(texts, pa.array(chains), rules)
+    assert [_cut_text(text, own, rules) for text, own in zip(texts, kept)] == expected
+    assert any(passages for _, _, passages in expected) and not all(kept)
+
+
 def test_reordered_and_doubled_passages(spark):
     other = made_up_words(80, "other")
     texts = [PASSAGE + other, around(other, 1) + PASSAGE + ["between"] + PASSAGE]
